@@ -17,6 +17,8 @@ def local_session(
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": memory,
+        # Recording the Python line behind every column triples the time it takes to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.ui.enabled": "false",
