@@ -21,8 +21,8 @@ _MONTH_NUMBERS = {
 }
 
 _ISO = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_MONTH_FIRST = r"^([A-Za-z]{3,9}) (\d\d?), (?!0000)(\d{4})\z"
-_DAY_FIRST = r"^(\d\d?)-([A-Za-z]{3})-(\d\d)\z"
+_MONTH_FIRST = r"^[A-Za-z]{3,9} \d\d?, (?!0000)\d{4}\z"
+_DAY_FIRST = r"^\d\d?-[A-Za-z]{3}-\d\d\z"
 
 
 def publication_day(raw: Column | str) -> Column:
@@ -33,18 +33,18 @@ def publication_day(raw: Column | str) -> Column:
     spelled = F.trim(raw)
     months = constant(_MONTH_NUMBERS, "map<string, string>")
 
-    def rearranged(pattern: str, century: str, month_group: int, day_group: int) -> Column:
-        year, month, day = (
-            F.regexp_extract(spelled, pattern, group) for group in (3, month_group, day_group)
-        )
-        dash = F.lit("-")
-        return F.concat(
-            F.lit(century), year, dash, F.try_element_at(months, F.lower(month)), dash, day
-        )
+    def iso(year: Column, month_name: Column, day: Column) -> Column:
+        month = F.try_element_at(months, F.lower(month_name))
+        return F.concat(year, F.lit("-"), month, F.lit("-"), day)
 
+    def part(separator: str, number: int) -> Column:
+        return F.split_part(spelled, F.lit(separator), F.lit(number))
+
+    month_first = iso(part(" ", 3), part(" ", 1), F.replace(part(" ", 2), F.lit(",")))
+    day_first = iso(F.concat(F.lit("20"), part("-", 3)), part("-", 2), part("-", 1))
     return (
-        F.when(spelled.rlike(_MONTH_FIRST), rearranged(_MONTH_FIRST, "", 1, 2))
-        .when(spelled.rlike(_DAY_FIRST), rearranged(_DAY_FIRST, "20", 2, 1))
+        F.when(spelled.rlike(_MONTH_FIRST), month_first)
+        .when(spelled.rlike(_DAY_FIRST), day_first)
         .when(spelled.rlike(_ISO), spelled)
         .try_cast("date")
     )

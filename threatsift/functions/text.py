@@ -35,10 +35,10 @@ def strip_tags(html: Column) -> Column:
     return F.concat(F.regexp_replace(head, "<[^>]*+>", " "), tail)
 
 
-def words(text: Column | str, letters: str = r"\p{L}") -> Column:
-    """The maximal runs of the given letters in the lower-cased text; none for null."""
+def words(text: Column | str, letter: str = r"\p{L}") -> Column:
+    """The maximal runs of letters in the lower-cased text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(f"[{letters}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"{letter}++"), 0)
 
 
 def literal_pattern(text: str) -> str:

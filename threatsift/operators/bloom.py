@@ -7,6 +7,7 @@ and a question looks at a number of blocks that is logarithmic in the keys.
 """
 
 import operator
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,46 +28,51 @@ _MAX_BROADCAST_LEVEL = 17
 
 
 class SeenFilter:
-    """The filter as it is stored now. `table` must have the key `KEY`."""
+    """A stored filter. `table` must have the key `KEY`."""
 
     def __init__(self, table: Table):
         self._table = table
-        self._keys_by_level = {}
+        self._keys_by_level = Counter()
         if table.exists():
-            self._blocks = table.read()
-            self._keys_by_level = dict(self._blocks.groupBy("level").sum("keys").collect())
-
-    def screen(self, keys: DataFrame, column: str) -> DataFrame:
-        """Distinct keys with `maybe_seen`: true for all that were added, and for few others."""
+            self._keys_by_level.update(dict(table.read().groupBy("level").sum("keys").collect()))
+
+    def screen(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `maybe_seen`: true for all keys that have been added so far, and for few others."""
+        answers = rows.withColumn("maybe_seen", F.lit(False))
+        if not self._keys_by_level:
+            return answers
+        all_blocks = self._table.read()
         covered = [F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(column).items()]
         claimed = F.coalesce(reduce(operator.and_, covered), F.lit(False))
-        answers = keys.select(column, F.lit(False).alias("maybe_seen"))
         for level in self._keys_by_level:
-            blocks = self._blocks.where(F.col("level") == level).select("block", *_WORDS)
+            blocks = all_blocks.where(F.col("level") == level).select("block", *_WORDS)
             if level <= _MAX_BROADCAST_LEVEL:
                 blocks = F.broadcast(blocks)
-            answers = (
-                answers.withColumn("block", _block(column, level))
-                .join(blocks, "block", "left")
-                .select(column, (F.col("maybe_seen") | claimed).alias("maybe_seen"))
+            answers = answers.join(blocks, _block(column, level) == F.col("block"), "left").select(
+                *rows.columns, (F.col("maybe_seen") | claimed).alias("maybe_seen")
             )
         return answers
 
-    def add(self, keys: DataFrame, column: str, receipt: Receipt | None = None) -> "SeenFilter":
-        """Store these distinct keys too, and return the filter that includes them."""
-        total = sum(self._keys_by_level.values()) + keys.count()
-        level = (max(total - 1, 0) // KEYS_PER_BLOCK).bit_length()
+    def add(self, rows: DataFrame, column: str, receipt: Receipt | None = None) -> None:
+        """Store the keys in a column, which should be distinct."""
+        count = rows.count()
+        level = (max(self._keys_by_level.total() + count - 1, 0) // KEYS_PER_BLOCK).bit_length()
         blocks = (
-            keys.groupBy(_block(column, level).alias("block"))
+            rows.groupBy(_block(column, level).alias("block"))
             .agg(
                 F.count("*").alias("keys"),
                 *[F.bit_or(bits).alias(word) for word, bits in _bits(column).items()],
             )
             .withColumn("level", F.lit(level))
         )
-        united = {word: stored(word).bitwiseOR(F.col(word)) for word in _WORDS}
-        merge(self._table, blocks, united | {"keys": stored("keys") + F.col("keys")}, receipt)
-        return SeenFilter(self._table)
+        if level in self._keys_by_level:
+            united = {word: stored(word).bitwiseOR(F.col(word)) for word in _WORDS}
+            united["keys"] = stored("keys") + F.col("keys")
+            written = merge(self._table, blocks, united, receipt)
+        else:
+            written = self._table.append(blocks, receipt)
+        if written:
+            self._keys_by_level[level] += count
 
 
 def _block(column: str, level: int) -> Column:

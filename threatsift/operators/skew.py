@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 8 << 20
-_MIN_SPLIT_BYTES = 4 << 20
-
+from threatsift.sizes import estimated_bytes, leaves_cores_idle
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: the file size for stored rows, and on the high side else."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+BROADCAST_BYTES = 8 << 20
 
 
 def lookup(
@@ -38,4 +34,4 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input is already split by its files and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    return rows.repartition(cores) if leaves_cores_idle(rows) else rows

@@ -12,7 +12,7 @@ from threatsift.operators.extract import Extractor, with_text
 from threatsift.operators.merge import merge, new_or_changed_rows, new_rows, stored
 from threatsift.operators.ranking import first_per_key
 from threatsift.operators.skew import lookup, spread
-from threatsift.plans.articles import distinct_articles
+from threatsift.plans.articles import ARRIVAL_ORDER, distinct_articles, with_hashes
 from threatsift.plans.images import latest_images
 from threatsift.plans.taxonomy import Version, rules_of
 from threatsift.session import cached
@@ -140,11 +140,14 @@ def reclassify(results: Table, version: Version, changes: Table) -> int:
 
 
 def export_flagged(articles: DataFrame, rules: Rules, export: Table) -> str | None:
-    """Replace the moderators' export: JSON lines, one folder per threat category.
+    """Replace the moderators' export of flagged contents: JSON lines, one folder per category.
 
     Returns the folder that holds the category folders, or None if nothing is flagged.
     """
-    flagged = classify_titles(articles, rules).where(is_flagged())
+    # Benign articles take part in choosing the first of each content, but without their bodies.
+    hashed = classify_titles(with_hashes(articles), rules)
+    slim = hashed.withColumn("text", F.when(is_flagged(), F.col("text")))
+    flagged = first_per_key(slim, ["row_hash"], ARRIVAL_ORDER).where(is_flagged())
     export.overwrite(
         flagged.select("row_hash", "category", "keyword", "article_id", "title", "text", "date")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.dates import hours_since_midnight_of, publication_day, utc_day
+from threatsift.functions.evaluation import with_column_once
 from threatsift.functions.hashing import row_hash
 from threatsift.functions.ratios import percentage
 from threatsift.operators.bloom import SeenFilter
@@ -82,11 +83,12 @@ def frequent_headlines(articles: DataFrame, rules: Rules, share: float = 0.002)
 def delay_quantiles(classified: DataFrame) -> DataFrame:
     """Per category, the hours from publication to arrival that 50%, 90% and 99% stay within."""
     delay = hours_since_midnight_of(publication_day("date"), "received_at")
-    quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        classified.groupBy("category")
-        .agg(F.count(delay).alias("article_count"), quantiles.alias("hours"))
-        .where(F.col("article_count") > 0)
+        with_column_once(classified, "delay", delay)
+        .dropna(subset="delay")
+        .groupBy("category")
+        .agg(F.count("*").alias("article_count"), quantiles.alias("hours"))
         .select(
             "category",
             "article_count",
@@ -104,8 +106,8 @@ def screen_deliveries(articles: DataFrame, summary: Table) -> DataFrame:
     contents = articles.select("batch_no", row_hash(*ARTICLE_FIELDS).alias("row_hash"))
     seen, answers = SeenFilter(summary), []
     for batch_no, delivery in by_delivery(materialize(contents.distinct())):
-        answers.append(seen.screen(delivery, "row_hash").select(F.lit(batch_no).alias("batch_no"), "*"))
-        seen = seen.add(delivery, "row_hash", receipt_for(batch_no))
+        answers.append(seen.screen(delivery, "row_hash"))
+        seen.add(delivery, "row_hash", receipt_for(batch_no))
     return reduce(DataFrame.unionByName, answers)
 
 

@@ -1,7 +1,5 @@
 """Finding keywords that the taxonomy should have."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,43 +28,40 @@ def expand_keywords(
         titles.select(
             compact_key("title").alias("title_key"),
             F.isnotnull("keyword").alias("marked"),
-            F.array_distinct(words("title", letters="a-z")).alias("words"),
+            F.array_distinct(words("title", letter="[a-z]")).alias("words"),
         )
     )
-    uses = titles.select("title_key", "marked", F.explode("words").alias("word"))
-    adopted = []
-    for number in range(1, max_passes + 1):
-        so_far = reduce(DataFrame.unionByName, adopted) if adopted else None
-        found = materialize(_adopt(uses, so_far, min_titles).withColumn("round_no", F.lit(number)))
-        adopted.append(found)
-        if found.isEmpty():
+    adopted = materialize(_telling_words(titles, min_titles).withColumn("round_no", F.lit(1)))
+    latest = adopted
+    for number in range(2, max_passes + 1):
+        if latest.isEmpty():
             break
+        telling = _telling_words(_mark_users_of(adopted, titles), min_titles)
+        latest = materialize(
+            telling.join(adopted, "word", "left_anti").withColumn("round_no", F.lit(number))
+        )
+        adopted = adopted.unionByName(latest)
     is_keyword = F.array_contains(constant(rules.keywords, "array<string>"), F.col("word"))
-    return (
-        reduce(DataFrame.unionByName, adopted)
-        .where(~is_keyword)
-        .select("word", "round_no", "title_count", "marked_count")
-    )
+    return adopted.where(~is_keyword).select("word", "round_no", "title_count", "marked_count")
 
 
-def _adopt(uses: DataFrame, adopted: DataFrame | None, min_titles: int) -> DataFrame:
-    """The words that one pass adopts, given those of the passes before."""
-    if adopted is not None:
-        newly_marked = (
-            lookup(uses.where(~F.col("marked")), adopted.select("word"), ["word"], "title_key")
-            .select("title_key", F.lit(True).alias("by_word"))
-            .distinct()
-        )
-        uses = uses.join(newly_marked, "title_key", "left").withColumn(
-            "marked", F.col("marked") | F.isnotnull("by_word")
-        )
-    telling = (
-        uses.groupBy("word")
+def _telling_words(titles: DataFrame, min_titles: int) -> DataFrame:
+    return (
+        titles.select("marked", F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(F.count("*").alias("title_count"), F.count_if("marked").alias("marked_count"))
         .where(F.col("title_count") >= min_titles)
         .where(2 * F.col("marked_count") >= F.col("title_count"))
     )
-    return telling if adopted is None else telling.join(adopted, "word", "left_anti")
+
+
+def _mark_users_of(adopted: DataFrame, titles: DataFrame) -> DataFrame:
+    uses = titles.where(~F.col("marked")).select("title_key", F.explode("words").alias("word"))
+    users = lookup(uses, adopted.select("word"), ["word"], salt_by="title_key")
+    users = users.select("title_key", F.lit(True).alias("uses_word")).distinct()
+    return titles.join(users, "title_key", "left").withColumn(
+        "marked", F.col("marked") | F.isnotnull("uses_word")
+    )
 
 
 def shortlist_watch_terms(

@@ -59,9 +59,9 @@ def score_missed_threats(classified: DataFrame, reviews: DataFrame) -> DataFrame
     The keyword results are the only labels. Verdicts are attached afterwards, for comparison.
     """
     label = F.when(is_flagged(), "flagged").otherwise(UNKNOWN)
-    with cached(classified.select("article_id", label.alias("label"), _bag("text"))) as examples:
-        model = WordClassifier.train(examples)
-    benign = classified.where(~is_flagged()).select("article_id", _bag("text"))
+    bags = materialize(classified.select("article_id", label.alias("label"), _bag("text")))
+    model = WordClassifier.train(bags)
+    benign = bags.where(F.col("label") == UNKNOWN).drop("label")
     if model is None or "flagged" not in model.labels:
         scored = benign.withColumn("score", F.lit(0.0))
     else:

@@ -119,7 +119,7 @@ def flagged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flagged articles for moderators as JSON lines, one folder per category."""
     archive = Archive(spark, data_dir)
     export = Table.scratch(spark, "flagged_export", **enrichment.EXPORT_LAYOUT)
-    enrichment.export_flagged(distinct_articles(archive.articles), archive.rules, export)
+    enrichment.export_flagged(archive.articles, archive.rules, export)
     return export.read()
 
 

@@ -19,6 +19,8 @@ def local_session(
         "spark.driver.memory": memory,
         # Recording the Python line behind every column triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A local disk lists thousands of folders faster than a job to do so can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
         "spark.ui.enabled": "false",

@@ -3,10 +3,18 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+_listing_users: Counter[SparkSession] = Counter()
+
 
 class Location:
     """A path on one of Spark's file systems. Meant for markers and logs, not for data."""
@@ -61,6 +69,27 @@ class Location:
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
 
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """For a while, have readers list their paths with one task per core.
+
+    By default Spark starts a task for every path, which takes far longer than the listing. A
+    session that has its own setting keeps it, and any other is left as it was found.
+    """
+    with _listing_lock:
+        adjusted = _listing_users[spark] > 0 or spark.conf.get(_LISTING_TASKS, None) is None
+        if adjusted:
+            _listing_users[spark] += 1
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        with _listing_lock:
+            _listing_users[spark] -= adjusted
+            if adjusted and _listing_users[spark] == 0:
+                spark.conf.unset(_LISTING_TASKS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatsift.sources.storage import Location, scratch_folder
+from threatsift.sizes import leaves_cores_idle
+from threatsift.sources.storage import Location, one_listing_task_per_core, scratch_folder
 
 # Names a load, such as ("delivery 3", 3). A table takes each receipt only once, which makes
 # a restarted job safe. Only the latest number under each name is remembered.
@@ -65,7 +66,7 @@ class Table:
     ):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._unwritten = Snapshot(0, file_format, list(key), list(partition_by))
+        self._last_read = Snapshot(0, file_format, list(key), list(partition_by))
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, **layout) -> "Table":
@@ -76,19 +77,16 @@ class Table:
         """The table's make-up now, or after an earlier commit."""
         if version is None:
             version = (self.folder / "commits").count_entries()
-        if version == 0:
-            return self._unwritten
-        record = json.loads(self._record(version).read_text())
-        return Snapshot(**record | {"parts": [Part(**part) for part in record["parts"]]})
+        known = self._last_read
+        if version != known.version:
+            record = json.loads(self._record(version).read_text())
+            known = Snapshot(**record | {"parts": [Part(**part) for part in record["parts"]]})
+            self._last_read = known
+        return known
 
     def exists(self) -> bool:
         return self.snapshot().version > 0
 
-    def holds(self, receipt: Receipt) -> bool:
-        """Whether the load with this receipt has been committed."""
-        name, number = receipt
-        return self.snapshot().receipts.get(name) == number
-
     def read(self, version: int | None = None, only_keys: DataFrame | None = None) -> DataFrame:
         """The table's rows. Later commits don't affect the returned DataFrame.
 
@@ -116,12 +114,14 @@ class Table:
         reader = self.spark.read.format(snapshot.file_format).schema(schema)
         if parts:
             reader = reader.options(basePath=f"{self.folder}/data", mode="FAILFAST")
-        return reader.load([self.part_folder(part.name) for part in parts])
+        with one_listing_task_per_core(self.spark):
+            return reader.load([self.part_folder(part.name) for part in parts])
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, without rows, before its first load."""
-        if not self.exists():
-            self.commit(replace(self._unwritten, version=1, schema=schema.toNullable().jsonValue()))
+        snapshot = self.snapshot()
+        if snapshot.version == 0:
+            self.commit(replace(snapshot, version=1, schema=schema.toNullable().jsonValue()))
 
     def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Replace all rows, and the schema with them. Returns the number of rows written."""
@@ -158,8 +158,7 @@ class Table:
         """First half of a change: write its files where no reader looks yet."""
         name = f"v{onto.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         if onto.partition_by:
-            # Gathers each partition's rows into few files, but splits a partition that is hot.
-            rows = rows.hint("rebalance", *onto.partition_by)
+            rows = _gather_partitions(rows, onto.partition_by)
         written = Observation()
         (
             require_filled(rows, onto.key)
@@ -210,9 +209,17 @@ class Table:
 
 def require_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fail the job that consumes these rows if one of the columns is null."""
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in columns}
-    )
+    checks = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in columns}
+    return rows.withColumns(checks) if checks else rows
+
+
+def _gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files."""
+    if leaves_cores_idle(rows):
+        # Making the files is then most of the work, which one task shouldn't do alone.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    # Unlike repartition, this splits a hot partition among several tasks.
+    return rows.hint("rebalance", *columns)
 
 
 def _matching_schema(offered: StructType, stored: StructType) -> StructType:

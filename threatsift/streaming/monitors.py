@@ -40,15 +40,20 @@ def count_daily(
     contents = articles.select(
         exact_hash(*ARTICLE_FIELDS).alias("content"), "article_id", "title", "date"
     )
+    total = {"num_count": stored("num_count") + F.col("num_count")}
 
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
         unseen = new_rows(seen, first_per_key(arrived, ["content"], ["article_id"]))
         dated = classify_titles(unseen, rules).withColumn("day", publication_day("date"))
         with cached(dated):
             added = dated.dropna(subset="day").groupBy("day", "category")
-            total = {"num_count": stored("num_count") + F.col("num_count")}
-            merge(counts, added.agg(F.count("*").alias("num_count")), total, receipt)
-            undated.append(dated.where(F.isnull("day")).select(*contents.columns), receipt)
+            added = added.agg(F.count("*").alias("num_count"))
+            set_aside = dated.where(F.isnull("day")).select(*contents.columns)
+            run_together(
+                counts.spark,
+                lambda: merge(counts, added, total, receipt),
+                lambda: undated.append(set_aside, receipt),
+            )
             # Last, so that a repeated micro-batch finds the same articles unseen.
             seen.append(dated.select("content"), receipt)
 

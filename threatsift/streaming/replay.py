@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatsift.sources import deliveries
-from threatsift.sources.storage import scratch_folder
+from threatsift.sources.storage import one_listing_task_per_core, scratch_folder
 from threatsift.streaming.runner import Runner
 
 
@@ -54,11 +54,13 @@ def replay(job: Callable[..., StreamingQuery], feeds: Sequence[Feed], increments
     `job` is called with a `Runner` and one stream per feed. It stops after every increment and
     resumes from its checkpoint, as a scheduled stream does.
     """
-    workspace = scratch_folder(feeds[0].rows.sparkSession, "replay")
+    spark = feeds[0].rows.sparkSession
+    workspace = scratch_folder(spark, "replay")
     runner = Runner(f"{workspace}/checkpoint")
     folders = [f"{workspace}/landing-{number}" for number in range(len(feeds))]
     for arrived in zip(*(feed.increments(increments) for feed in feeds)):
         for feed, increment, folder in zip(feeds, arrived, folders):
             feed.land(increment, folder)
-        streams = [feed.watch(folder) for feed, folder in zip(feeds, folders)]
-        job(runner, *streams).awaitTermination()
+        with one_listing_task_per_core(spark):
+            streams = [feed.watch(folder) for feed, folder in zip(feeds, folders)]
+            job(runner, *streams).awaitTermination()
