@@ -38,7 +38,7 @@ def strip_tags(html: Column) -> Column:
 def words(text: Column | str, letter: str = r"\p{L}") -> Column:
     """The maximal runs of letters in the lower-cased text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(f"{letter}++"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"{letter}+"), 0)
 
 
 def literal_pattern(text: str) -> str:

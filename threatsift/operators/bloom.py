@@ -53,9 +53,8 @@ class SeenFilter:
             )
         return answers
 
-    def add(self, rows: DataFrame, column: str, receipt: Receipt | None = None) -> None:
-        """Store the keys in a column, which should be distinct."""
-        count = rows.count()
+    def add(self, rows: DataFrame, column: str, count: int, receipt: Receipt | None = None) -> None:
+        """Store the keys in a column: `count` distinct ones."""
         level = (max(self._keys_by_level.total() + count - 1, 0) // KEYS_PER_BLOCK).bit_length()
         blocks = (
             rows.groupBy(_block(column, level).alias("block"))

@@ -5,8 +5,10 @@ literal, already in lower case, and listed by priority.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
@@ -73,14 +75,16 @@ def _search(keywords: Sequence[str], labels: pa.Array):
             automaton.add_word(keyword, index)
         automaton.make_automaton()
         for texts in batches:
-            if screen:
-                texts = pc.if_else(pc.match_substring_regex(texts, screen), texts, None)
-            found, offsets = [], [0]
-            for text in texts.to_pylist():
-                if text and keywords:
-                    found += sorted({index for _, index in automaton.iter(text)})
-                offsets.append(len(found))
-            yield pa.ListArray.from_arrays(offsets, labels.take(pa.array(found, pa.int32())))
+            may_match = pc.match_substring_regex(texts, screen) if screen else texts.is_valid()
+            rows = pc.indices_nonzero(pc.and_(may_match, bool(keywords))).to_numpy()
+            hits = [
+                sorted({index for _, index in automaton.iter(text)})
+                for text in texts.take(rows).to_numpy(zero_copy_only=False)
+            ]
+            sizes = np.zeros(len(texts) + 1, np.int32)
+            sizes[rows + 1] = [len(found) for found in hits]
+            found = labels.take(np.fromiter(chain.from_iterable(hits), np.int32))
+            yield pa.ListArray.from_arrays(sizes.cumsum(dtype=np.int32), found)
 
     return search
 

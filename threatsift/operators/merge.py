@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatsift.sizes import MAX_BROADCAST_KEYS
 from threatsift.sources.storage import materialize
-from threatsift.sources.tables import Receipt, Table
+from threatsift.sources.tables import REPLACES, Receipt, Table
 
-LARGE_TABLE_ROWS = 5_000_000
-MAX_BROADCAST_KEYS = 250_000
+# From this many stored rows on, it pays to find out whether a load is small.
+LARGE_TABLE_ROWS = 20_000_000
 
 _STORED = "stored__"
 
@@ -30,11 +31,24 @@ def new_rows(table: Table, rows: DataFrame) -> DataFrame:
     return rows.join(_candidates(table, rows), table.snapshot().key, "left_anti")
 
 
+def beside_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with their `stored` values, and `REPLACES` to say whether there are any."""
+    key = table.snapshot().key
+    current = _candidates(table, rows)
+    values = [F.col(name).alias(_STORED + name) for name in current.columns if name not in key]
+    matches = current.select(*key, *values, F.lit(True).alias(REPLACES))
+    return rows.join(matches, key, "left").withColumn(REPLACES, F.isnotnull(REPLACES))
+
+
 def new_or_changed_rows(table: Table, rows: DataFrame, changed: Column) -> DataFrame:
-    """The rows whose key is new, or that are `changed` when set against the `stored` row."""
+    """The rows whose key is new, or that are `changed` when set against the `stored` row.
+
+    They gain the column `REPLACES`, which spares the table's readers some work after an upsert.
+    """
     if not table.exists():
-        return rows
-    return _beside_stored(table, rows).where(~_is_matched() | changed).select(*rows.columns)
+        return rows.withColumn(REPLACES, F.lit(False))
+    wanted = beside_stored(table, rows).where(~F.col(REPLACES) | changed)
+    return wanted.select(*rows.columns, REPLACES)
 
 
 def insert_new(table: Table, rows: DataFrame, receipt: Receipt | None = None) -> int:
@@ -53,25 +67,14 @@ def merge(
         return table.upsert(rows, receipt)
     key = table.snapshot().key
     merged = {
-        name: F.when(_is_matched(), update.get(name, stored(name))).otherwise(F.col(name))
+        name: F.when(F.col(REPLACES), update.get(name, stored(name))).otherwise(F.col(name))
         for name in rows.columns
         if name not in key
     }
-    changes = _beside_stored(table, rows).withColumns(merged).select(*rows.columns)
+    changes = beside_stored(table, rows).withColumns(merged).select(*rows.columns, REPLACES)
     return table.upsert(changes, receipt)
 
 
-def _is_matched() -> Column:
-    return F.col(_STORED).isNotNull()
-
-
-def _beside_stored(table: Table, rows: DataFrame) -> DataFrame:
-    key = table.snapshot().key
-    current = _candidates(table, rows)
-    values = [F.col(name).alias(_STORED + name) for name in current.columns if name not in key]
-    return rows.join(current.select(*key, *values, F.lit(True).alias(_STORED)), key, "left")
-
-
 def _candidates(table: Table, rows: DataFrame) -> DataFrame:
     """The stored rows that the incoming ones may match.
 

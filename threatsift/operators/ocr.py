@@ -1,9 +1,14 @@
-"""Reading pages that are printed in a known typeface on a fixed grid."""
+"""Reading pages that are printed in a known typeface on a fixed grid.
+
+Only decoding goes file by file. The cells of all pages in an Arrow batch are then matched
+together, and each distinct cell is compared with the glyphs once.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +21,16 @@ INK_BELOW = 128
 MAX_GLYPHS = 65_536
 
 _CELL_PIXELS = CELL_WIDTH * CELL_HEIGHT
-_MAX_COMPARISONS = 1 << 22
-_READING = pa.struct(
-    [("text", pa.string()), *[(n, pa.int64()) for n in ("cells", "inexact_cells", "distance")]]
-)
+_CELL_BYTES = _CELL_PIXELS // 8
+_MAX_COMPARISONS = 1 << 20
+_PAGES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class Typeface:
     """The symbols in code point order, and each one's cell as a number with one bit per pixel."""
 
-    symbols: np.ndarray
+    symbols: pa.Array
     bitmaps: np.ndarray
 
     @classmethod
@@ -37,7 +41,7 @@ class Typeface:
         if not 0 < len(listed) <= MAX_GLYPHS:
             raise ValueError(f"a typeface needs between 1 and {MAX_GLYPHS} usable glyphs")
         return cls(
-            np.array([glyph.symbol for glyph in listed], dtype=object),
+            pa.array([glyph.symbol for glyph in listed]),
             np.array([int(glyph.bitmap, 2) for glyph in listed], dtype=np.uint64),
         )
 
@@ -51,7 +55,8 @@ class Typeface:
 
         @F.arrow_udf("struct<text: string, cells: bigint, inexact_cells: bigint, distance: bigint>")
         def read_pages(files: pa.Array) -> pa.Array:
-            return pa.array([self.read_page(file) for file in files.to_pylist()], _READING)
+            starts = range(0, len(files), _PAGES_AT_ONCE)
+            return pa.concat_arrays([self._read(files.slice(n, _PAGES_AT_ONCE)) for n in starts])
 
         return read_pages(content)
 
@@ -59,40 +64,64 @@ class Typeface:
         """Only the text of `read`. This is an extractor."""
         return self.read(content).getField("text")
 
-    def read_page(self, content: bytes | None) -> tuple[str, int, int, int] | None:
-        pixels = decode(content)
-        if pixels is None:
-            return None
-        cells = _cells(pixels)
-        nearest, distance = self._nearest(cells.ravel())
-        symbols = self.symbols[nearest].reshape(cells.shape).tolist()
-        lines = ("".join(line).strip(" ") for line in symbols)
-        text = "\n".join(line for line in lines if line)
-        return text, cells.size, int(np.count_nonzero(distance)), int(distance.sum())
-
-    def _nearest(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shapes, shape_of_cell = np.unique(cells, return_inverse=True)
-        pieces = 1 + shapes.size * self.bitmaps.size // _MAX_COMPARISONS
+    def _read(self, files: pa.Array) -> pa.StructArray:
+        readable, rows, columns, packed = zip(*map(_cut_into_cells, files.to_pylist()))
+        nearest, distance = self._nearest(b"".join(packed))
+        lines = _joined(self.symbols.take(nearest), np.repeat(columns, rows), "")
+        lines = pc.utf8_trim(lines, " ")
+        is_filled = pc.binary_length(lines).to_numpy() > 0
+        cells = np.multiply(rows, columns)
+        measures = {
+            "text": _joined(lines.filter(is_filled), _sums(is_filled, rows), "\n"),
+            "cells": cells,
+            "inexact_cells": _sums(distance > 0, cells),
+            "distance": _sums(distance, cells),
+        }
+        return pa.StructArray.from_arrays(
+            measures.values(), list(measures), mask=pc.invert(pa.array(readable))
+        )
+
+    def _nearest(self, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """For each cell, the place of its nearest glyph and the distance to that."""
+        cells = pa.Array.from_buffers(
+            pa.binary(_CELL_BYTES), len(packed) // _CELL_BYTES, [None, pa.py_buffer(packed)]
+        ).dictionary_encode()
+        shapes = np.fromiter(map(int.from_bytes, cells.dictionary.to_numpy(False)), np.uint64)
+        pieces = np.array_split(shapes, 1 + shapes.size * self.bitmaps.size // _MAX_COMPARISONS)
         nearest = np.concatenate(
-            [
-                np.bitwise_count(piece[:, None] ^ self.bitmaps).argmin(axis=1)
-                for piece in np.array_split(shapes, pieces)
-            ]
-        )[shape_of_cell]
-        return nearest, np.bitwise_count(cells ^ self.bitmaps[nearest])
+            [np.bitwise_count(piece[:, None] ^ self.bitmaps).argmin(axis=1) for piece in pieces]
+        )
+        distance = np.bitwise_count(shapes ^ self.bitmaps[nearest])
+        shape_of_cell = cells.indices.to_numpy()
+        return nearest[shape_of_cell], distance[shape_of_cell]
 
 
-def _cells(pixels: np.ndarray) -> np.ndarray:
-    """The page's whole cells as rows x columns of bit patterns."""
+def _cut_into_cells(content: bytes | None) -> tuple[bool, int, int, bytes]:
+    """Whether a file is readable, its rows and columns of whole cells, and their ink as bits."""
+    pixels = decode(content)
+    if pixels is None:
+        return False, 0, 0, b""
     rows, columns = pixels.shape[0] // CELL_HEIGHT, pixels.shape[1] // CELL_WIDTH
     page = pixels[: rows * CELL_HEIGHT, : columns * CELL_WIDTH]
     if page.shape[2] == 1:
         ink = page[..., 0] < INK_BELOW
     else:
         ink = page[..., 0].astype(np.uint16) + page[..., 1] + page[..., 2] < 3 * INK_BELOW
-    by_cell = ink.reshape(rows, CELL_HEIGHT, columns, CELL_WIDTH).swapaxes(1, 2)
-    packed = np.zeros((rows, columns, 8), np.uint8)
-    packed[..., -_CELL_PIXELS // 8 :] = np.packbits(
-        by_cell.reshape(rows, columns, _CELL_PIXELS), axis=2
-    )
-    return packed.view(">u8")[..., 0].astype(np.uint64)
+    # Moving a cell's pixel row as one element is several times faster than moving its pixels.
+    strips = np.frombuffer(ink.tobytes(), f"V{CELL_WIDTH}").reshape(rows, CELL_HEIGHT, columns)
+    by_cell = np.frombuffer(strips.swapaxes(1, 2).copy(), np.uint8)
+    return True, rows, columns, np.packbits(by_cell).tobytes()
+
+
+def _offsets(sizes) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _sums(values: np.ndarray, sizes) -> np.ndarray:
+    """The totals of consecutive runs of values, which have the given sizes."""
+    return np.diff(_offsets(values)[_offsets(sizes)])
+
+
+def _joined(texts: pa.Array, sizes, separator: str) -> pa.Array:
+    """Consecutive runs of texts, which have the given sizes, each joined into one."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(_offsets(sizes), texts), separator)

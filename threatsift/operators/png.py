@@ -5,6 +5,7 @@ Any other file is unreadable, which is a result and never an error.
 
 import struct
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ _CHANNELS = {0: 1, 2: 3, 6: 4}
 _BGR_ORDER = {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
+# A batch of files can decode to a thousand times its size, so pixels leave in smaller portions.
+_MAX_PENDING_BYTES = 16 << 20
+
 _SHAPE = pa.struct([("height", pa.int32()), ("width", pa.int32()), ("n_channels", pa.int32())])
 
 
@@ -43,11 +47,19 @@ def bgr_pixels(content: Column | str) -> Column:
     """Pixel bytes from the top row down as grey, BGR or BGRA, like Spark's image columns."""
 
     @F.arrow_udf("binary")
-    def pixels(files: pa.Array) -> pa.Array:
-        def reordered(image: np.ndarray | None) -> bytes | None:
-            return None if image is None else image[..., _BGR_ORDER[image.shape[2]]].tobytes()
-
-        return pa.array([reordered(decode(file)) for file in files.to_pylist()], pa.binary())
+    def pixels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for files in batches:
+            pending, size = [], 0
+            for image in map(decode, files.to_pylist()):
+                if size > _MAX_PENDING_BYTES:
+                    yield pa.array(pending, pa.binary())
+                    pending, size = [], 0
+                if image is None:
+                    pending.append(None)
+                else:
+                    pending.append(image.take(_BGR_ORDER[image.shape[2]], axis=2).tobytes())
+                    size += image.size
+            yield pa.array(pending, pa.binary())
 
     return pixels(content)
 
@@ -57,6 +69,8 @@ def decode(content: bytes | None) -> np.ndarray | None:
     lines = _inflate(content)
     if lines is None:
         return None
+    if not lines.filters.any():
+        return lines.samples
     filters, pixels = lines.filters, lines.samples.copy()
     pixels[filters == _SUB] = pixels[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
     for y in np.flatnonzero(filters > _SUB):

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.sizes import estimated_bytes, leaves_cores_idle
-
-BROADCAST_BYTES = 8 << 20
+from threatsift.sizes import MAX_BROADCAST_BYTES, estimated_bytes, leaves_cores_idle
 
 
 def lookup(
@@ -20,7 +18,7 @@ def lookup(
     for the salts that occur, so rare keys cost nothing extra. This reads `rows` twice.
     """
     key = list(key)
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if estimated_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))

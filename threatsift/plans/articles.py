@@ -36,6 +36,9 @@ class LoadCounts:
     def duplicates(self) -> int:
         return self.received - self.inserted
 
+    def __str__(self) -> str:
+        return f"{self.inserted} new, {self.duplicates} duplicates removed"
+
 
 def with_hashes(articles: DataFrame) -> DataFrame:
     """Add the text table's key, `row_hash`, and its partition column, `date_hash`."""
@@ -57,10 +60,10 @@ def merge_deliveries(articles: DataFrame, text: Table) -> dict[int, LoadCounts]:
     Stored rows are never touched, so loading a delivery again changes nothing.
     """
     counts = {}
-    for batch_no, delivery in by_delivery(articles):
-        load = LoadCounts(delivery.count(), insert_new(text, distinct_articles(delivery)))
-        log.info("delivery %d: %d new, %d duplicates", batch_no, load.inserted, load.duplicates)
-        counts[batch_no] = load
+    for delivery in by_delivery(articles):
+        load = LoadCounts(delivery.size, insert_new(text, distinct_articles(delivery.rows)))
+        log.info("delivery %d: %s", delivery.batch_no, load)
+        counts[delivery.batch_no] = load
     return counts
 
 
@@ -76,7 +79,7 @@ def ingest_news_files(files: DataFrame, text: Table, quarantine: Table) -> LoadC
         smallest_first = [F.asc_nulls_last(name) for name in ARTICLE_FIELDS]
         distinct = first_per_key(with_hashes(accepted), ["row_hash"], smallest_first)
         load = LoadCounts(accepted.count(), insert_new(text, distinct))
-    log.info("news files: %d new, %d duplicates", load.inserted, load.duplicates)
+    log.info("news files: %s", load)
     return load
 
 

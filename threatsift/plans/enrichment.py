@@ -16,9 +16,9 @@ from threatsift.plans.articles import ARRIVAL_ORDER, distinct_articles, with_has
 from threatsift.plans.images import latest_images
 from threatsift.plans.taxonomy import Version, rules_of
 from threatsift.session import cached
-from threatsift.sources.deliveries import by_delivery, receipt_for
+from threatsift.sources.deliveries import by_delivery
 from threatsift.sources.storage import materialize
-from threatsift.sources.tables import Table
+from threatsift.sources.tables import REPLACES, Table
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,9 @@ def enrich_changed_images(
         F.col("changed_batch") >= stored("changed_batch")
     )
     classified = classify_files(new_or_changed_rows(results, arrived, differs), rules, extractor)
-    return results.upsert(classified.select("filename", "content_hash", "category", "changed_batch"))
+    return results.upsert(
+        classified.select("filename", "content_hash", "category", "changed_batch", REPLACES)
+    )
 
 
 def refresh_daily_report(articles: DataFrame, rules: Rules, results: Table, report: Table) -> None:
@@ -98,11 +100,11 @@ def refresh_daily_report(articles: DataFrame, rules: Rules, results: Table, repo
         "last_batch": F.greatest(stored("last_batch"), "last_batch"),
         "revisions": stored("revisions") + 1,
     }
-    for batch_no, delivery in by_delivery(articles):
-        enrich_new_articles(delivery, rules, results)
+    for delivery in by_delivery(articles):
+        enrich_new_articles(delivery.rows, rules, results)
         added = (
             results.read()
-            .where(F.col("batch_no") == batch_no)
+            .where(F.col("batch_no") == delivery.batch_no)
             .groupBy(publication_day("date").alias("day"), "category")
             .agg(
                 F.count("*").alias("num_count"),
@@ -111,7 +113,7 @@ def refresh_daily_report(articles: DataFrame, rules: Rules, results: Table, repo
                 F.lit(0).alias("revisions"),
             )
         )
-        merge(report, added.dropna(subset="day"), update, receipt_for(batch_no))
+        merge(report, added.dropna(subset="day"), update, delivery.receipt)
 
 
 def reclassify(results: Table, version: Version, changes: Table) -> int:

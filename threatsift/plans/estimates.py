@@ -13,7 +13,7 @@ from threatsift.operators.bloom import SeenFilter
 from threatsift.operators.classify import Rules, classify, is_flagged
 from threatsift.plans.reports import benign_total
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.sources.deliveries import by_delivery, receipt_for
+from threatsift.sources.deliveries import by_delivery
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import Table
 
@@ -105,9 +105,9 @@ def screen_deliveries(articles: DataFrame, summary: Table) -> DataFrame:
     """
     contents = articles.select("batch_no", row_hash(*ARTICLE_FIELDS).alias("row_hash"))
     seen, answers = SeenFilter(summary), []
-    for batch_no, delivery in by_delivery(materialize(contents.distinct())):
-        answers.append(seen.screen(delivery, "row_hash"))
-        seen.add(delivery, "row_hash", receipt_for(batch_no))
+    for delivery in by_delivery(materialize(contents.distinct(), partition_by=["batch_no"])):
+        answers.append(seen.screen(delivery.rows, "row_hash"))
+        seen.add(delivery.rows, "row_hash", delivery.size, delivery.receipt)
     return reduce(DataFrame.unionByName, answers)
 
 

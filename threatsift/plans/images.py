@@ -5,6 +5,7 @@ Empty files and files that aren't images are stored like any other.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from threatsift.functions.hashing import content_hash
 from threatsift.operators.merge import merge
 from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
-from threatsift.session import cached
-from threatsift.sources.deliveries import bare_name, by_delivery, receipt_for
+from threatsift.session import cached, run_together
+from threatsift.sources.deliveries import bare_name, by_delivery
 from threatsift.sources.files import read_files, write_files
 from threatsift.sources.tables import Receipt, Table, require_filled
 
@@ -51,8 +52,7 @@ def append_deliveries(files: DataFrame, images: Table) -> int:
     A delivery's files and its receipt enter the table in the same commit.
     """
     return sum(
-        append_images(delivery, images, receipt_for(batch_no))
-        for batch_no, delivery in by_delivery(files)
+        append_images(delivery.rows, images, delivery.receipt) for delivery in by_delivery(files)
     )
 
 
@@ -71,11 +71,12 @@ def merge_images(files: DataFrame, images: Table) -> int:
     A name keeps the `folder` and `first_batch` it was first stored with; later files replace
     only its bytes. The stored bytes are never read, so the table's size hardly matters.
     """
-    firsts = first_per_key(files, ["filename"], ["batch_no", F.desc("image_id")])
-    incoming = (
-        latest_images(files)
-        .select("filename", "imagebytes")
-        .join(firsts.select("filename", "folder", F.col("batch_no").alias("first_batch")), "filename")
+    # Within a delivery only a name's last file counts, also for the folder.
+    inserted_first = F.struct("batch_no", F.bitwise_not("image_id"))
+    incoming = files.groupBy("filename").agg(
+        F.max_by("imagebytes", F.struct("batch_no", "image_id")).alias("imagebytes"),
+        F.min_by("folder", inserted_first).alias("folder"),
+        F.min("batch_no").alias("first_batch"),
     )
     return merge(images, incoming, update={"imagebytes": F.col("imagebytes")})
 
@@ -103,8 +104,8 @@ def record_versions(files: DataFrame, history: Table) -> None:
     """
     files = files.select("filename", "batch_no", "image_id", *fingerprint())
     no_batch = F.lit(None).cast("int")
-    for batch_no, delivery in by_delivery(files):
-        arrived = latest_images(delivery).select(
+    for delivery in by_delivery(files):
+        arrived = latest_images(delivery.rows).select(
             "filename",
             F.struct(
                 F.lit(1).alias("revision"),
@@ -126,7 +127,7 @@ def record_versions(files: DataFrame, history: Table) -> None:
             .where(~F.col("new.content_hash").eqNullSafe(F.col("old.content_hash")))
             .select("filename", F.inline(F.array_compact(F.array(closed, opened))))
         )
-        history.upsert(changes, receipt_for(batch_no))
+        history.upsert(changes, delivery.receipt)
 
 
 def merge_decoded(files: DataFrame, decoded: Table, quarantine: Table) -> None:
@@ -136,10 +137,9 @@ def merge_decoded(files: DataFrame, decoded: Table, quarantine: Table) -> None:
     files do, so only the winners are decoded, after the shuffle.
     """
     files = files.select("image_id", "batch_no", origin().alias("origin"), "imagebytes")
-    for batch_no, delivery in by_delivery(files):
-        with cached(with_column_once(delivery, "shape", image_shape("imagebytes"))) as checked:
+    for delivery in by_delivery(files):
+        with cached(with_column_once(delivery.rows, "shape", image_shape("imagebytes"))) as checked:
             unreadable = checked.where(F.isnull("shape")).drop("shape")
-            quarantine.append(unreadable, receipt_for(batch_no))
             winners = latest_images(checked.where(F.isnotnull("shape")), "origin")
             rows = with_column_once(winners, "pixels", bgr_pixels("imagebytes")).select(
                 "origin",
@@ -149,7 +149,11 @@ def merge_decoded(files: DataFrame, decoded: Table, quarantine: Table) -> None:
                 "pixels",
                 content_hash("pixels").alias("pixel_hash"),
             )
-            decoded.upsert(rows, receipt_for(batch_no))
+            run_together(
+                files.sparkSession,
+                partial(quarantine.append, unreadable, delivery.receipt),
+                partial(decoded.upsert, rows, delivery.receipt),
+            )
 
 
 def gather_images(files: DataFrame, landing_folder: str) -> int:

@@ -23,45 +23,49 @@ def expand_keywords(
     `min_titles` distinct titles of which half or more are marked, and then marks all titles with
     those words. `max_passes` limits the drift towards everyday words.
     """
-    titles = classify(articles.select("title").dropna().distinct(), "title", rules)
-    titles = materialize(
-        titles.select(
-            compact_key("title").alias("title_key"),
-            F.isnotnull("keyword").alias("marked"),
-            F.array_distinct(words("title", letter="[a-z]")).alias("words"),
-        )
+    titles = classify(articles.select("title").dropna().distinct(), "title", rules).select(
+        compact_key("title").alias("title_key"),
+        F.isnotnull("keyword").alias("marked"),
+        F.array_distinct(words("title", letter="[a-z]")).alias("words"),
+    )
+    titles = materialize(titles, partition_by=["marked"])
+    candidates = materialize(
+        _each_word(titles)
+        .groupBy("word")
+        .agg(F.count("*").alias("title_count"), F.count_if("marked").alias("marked_count"))
+        .where(F.col("title_count") >= min_titles)
     )
-    adopted = materialize(_telling_words(titles, min_titles).withColumn("round_no", F.lit(1)))
-    latest = adopted
+
+    def adopt(counts: DataFrame, number: int) -> DataFrame:
+        telling = counts.where(2 * F.col("marked_count") >= F.col("title_count"))
+        return materialize(telling.withColumn("round_no", F.lit(number)))
+
+    adopted = latest = adopt(candidates, 1)
     for number in range(2, max_passes + 1):
         if latest.isEmpty():
             break
-        telling = _telling_words(_mark_users_of(adopted, titles), min_titles)
-        latest = materialize(
-            telling.join(adopted, "word", "left_anti").withColumn("round_no", F.lit(number))
+        gains = _marks_gained(titles.where(~F.col("marked")), adopted)
+        counts = (
+            candidates.join(adopted, "word", "left_anti")
+            .join(gains, "word")
+            .withColumn("marked_count", F.col("marked_count") + F.col("gained"))
         )
+        latest = adopt(counts.drop("gained"), number)
         adopted = adopted.unionByName(latest)
     is_keyword = F.array_contains(constant(rules.keywords, "array<string>"), F.col("word"))
     return adopted.where(~is_keyword).select("word", "round_no", "title_count", "marked_count")
 
 
-def _telling_words(titles: DataFrame, min_titles: int) -> DataFrame:
-    return (
-        titles.select("marked", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("title_count"), F.count_if("marked").alias("marked_count"))
-        .where(F.col("title_count") >= min_titles)
-        .where(2 * F.col("marked_count") >= F.col("title_count"))
-    )
+def _each_word(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("word", F.explode("words"))
 
 
-def _mark_users_of(adopted: DataFrame, titles: DataFrame) -> DataFrame:
-    uses = titles.where(~F.col("marked")).select("title_key", F.explode("words").alias("word"))
+def _marks_gained(unmarked: DataFrame, adopted: DataFrame) -> DataFrame:
+    """Per word, how many of its titles are marked only through the adopted words."""
+    uses = _each_word(unmarked).select("title_key", "word")
     users = lookup(uses, adopted.select("word"), ["word"], salt_by="title_key")
-    users = users.select("title_key", F.lit(True).alias("uses_word")).distinct()
-    return titles.join(users, "title_key", "left").withColumn(
-        "marked", F.col("marked") | F.isnotnull("uses_word")
-    )
+    marked = unmarked.join(users.select("title_key").distinct(), "title_key", "left_semi")
+    return _each_word(marked).groupBy("word").agg(F.count("*").alias("gained"))
 
 
 def shortlist_watch_terms(

@@ -20,16 +20,18 @@ def threat_spikes(articles: DataFrame, min_count: int = 3, factor: int = 2) -> D
 
     The feed's first week is left out, as it lacks a full history.
     """
-    first_day = articles.agg(utc_day(F.min("received_at"))).scalar()
-    week_before = Window.partitionBy("category").orderBy(F.unix_date("day")).rangeBetween(-_WEEK, -1)
+    # One row per category and day, so the windows below grow only with the calendar.
+    days = articles.groupBy("category", utc_day("received_at").alias("day")).agg(
+        F.count("*").alias("num_count")
+    )
+    by_day = Window.partitionBy("category").orderBy(F.unix_date("day"))
+    week_before = F.sum("num_count").over(by_day.rangeBetween(-_WEEK, -1))
     count, before = F.col("num_count"), F.col("before")
     return (
-        articles.where(is_flagged())
-        .groupBy("category", utc_day("received_at").alias("day"))
-        .agg(F.count("*").alias("num_count"))
-        .withColumn("before", F.coalesce(F.sum(count).over(week_before), F.lit(0)))
-        .where((count >= min_count) & (count * _WEEK >= before * factor))
-        .where(F.col("day") >= F.date_add(first_day, _WEEK))
+        days.withColumn("first_day", F.min("day").over(Window.partitionBy()))
+        .withColumn("before", F.coalesce(week_before, F.lit(0)))
+        .where(is_flagged() & (count >= min_count) & (count * _WEEK >= before * factor))
+        .where(F.col("day") >= F.date_add("first_day", _WEEK))
         .select("category", "day", count, (before / _WEEK).alias("baseline"))
     )
 

@@ -53,8 +53,8 @@ def incremental_text_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     """After each delivery, classify only the articles that haven't been seen before."""
     archive = Archive(spark, data_dir)
     results = Table.scratch(spark, "text_results", key=["row_hash"])
-    for _, delivery in by_delivery(archive.articles):
-        enrichment.enrich_new_articles(delivery, archive.rules, results)
+    for delivery in by_delivery(archive.articles):
+        enrichment.enrich_new_articles(delivery.rows, archive.rules, results)
     return results.read().select("row_hash", "title", "category", "batch_no")
 
 
@@ -67,8 +67,9 @@ def incremental_image_enrichment(spark: SparkSession, data_dir: str) -> DataFram
     """After each delivery, read and classify only the images that are new or have changed."""
     archive = Archive(spark, data_dir)
     results = Table.scratch(spark, "image_results", key=["filename"])
-    for _, delivery in by_delivery(archive.image_files):
-        enrichment.enrich_changed_images(delivery, archive.rules, archive.typeface.text, results)
+    extractor = archive.typeface.text
+    for delivery in by_delivery(archive.image_files):
+        enrichment.enrich_changed_images(delivery.rows, archive.rules, extractor, results)
     return results.read()
 
 

@@ -1,7 +1,12 @@
-"""What the planner knows of a DataFrame's size, without running anything."""
+"""The bounds on what is broadcast, and what is known of a DataFrame's size without running it."""
 
 from pyspark.sql import DataFrame
 
+# A table is broadcast only if it is known to be this small, and a set of keys only if it was
+# counted. Beyond these bounds the same joins run as shuffles.
+MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_KEYS = 250_000
+
 # Spark doesn't split input into pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 

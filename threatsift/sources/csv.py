@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from threatsift.functions.evaluation import with_column_once
 
 # Every repetition is possessive, so matching takes linear time and no stack, at any field size.
+# A field's two groups are what stands inside its quotes and what stands outside them.
 _QUOTED = r'"((?:[^"]++|"")*+)'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:{_QUOTED}"?)?+{_PLAIN}'
+_FIELD = rf'(?:{_QUOTED}"?)?+((?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_UNCLOSED_RECORD = rf"^(?:{_FIELD},)*+{_QUOTED}\z"
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -33,20 +34,23 @@ def read_records(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
     split = with_column_once(files, "records", lines)
-    names = F.transform(_raw_fields(F.get("records", 0)), _unquote)
-    records = with_column_once(split, "header", names).select(
-        *kept, "header", F.posexplode_outer("records").alias("record_no", "record")
+    named = with_column_once(split, "header", _fields(F.get("records", 0)))
+    records = named.withColumn("last_no", F.size("records") - 1).select(
+        *kept, "header", "last_no", F.posexplode_outer("records").alias("record_no", "record")
     )
-    records = with_column_once(records, "raw", _raw_fields(F.col("record")))
-    problem = F.when(F.element_at("raw", -1).rlike(rf"^{_QUOTED}\z"), "unclosed_quote").when(
-        F.size("raw") != F.size("header"), "field_count"
+    values = F.transform(_fields(F.col("record")), lambda field: F.nullif(field, F.lit("")))
+    records = with_column_once(records, "fields", values)
+    # An unclosed quote runs to the end of the file, so only the last record can have one.
+    is_unclosed = (F.col("record_no") == F.col("last_no")) & F.col("record").rlike(_UNCLOSED_RECORD)
+    problem = F.when(is_unclosed, "unclosed_quote").when(
+        F.size("fields") != F.size("header"), "field_count"
     )
     return with_column_once(records, "problem", problem).select(
         *kept,
         "header",
         F.coalesce("record_no", F.lit(0)).alias("record_no"),
         "record",
-        F.transform("raw", lambda field: F.nullif(_unquote(field), F.lit(""))).alias("fields"),
+        "fields",
         "problem",
     )
 
@@ -70,12 +74,12 @@ def field_named(name: str) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+def _fields(record: Column) -> Column:
+    def group_of_each_field(group: int) -> Column:
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"), group)
 
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, f"^{_QUOTED}", 1)
-    after_closing_quote = F.substr(field, F.length(inside) + 3)
-    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after_closing_quote)
-    return F.when(field.startswith('"'), value).otherwise(field)
+    return F.zip_with(
+        group_of_each_field(1),
+        group_of_each_field(2),
+        lambda inside, outside: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), outside),
+    )

@@ -7,28 +7,40 @@ share a name. Both are optional, so a plain folder of files reads as one deliver
 functions lay archived deliveries out in this way, to load them again.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.text import folder_key, utf8_text
 from threatsift.sources.files import read_files, write_files
+from threatsift.sources.tables import Receipt
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ARRIVAL = r"^(-?\d{1,19})~"
 
 
-def by_delivery(rows: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Each delivery's number and rows, oldest first.
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that came under one `batch_no`, and how many they are."""
 
-    No rows at all make one empty delivery, so that a load still creates its tables.
-    """
-    numbers = sorted(row.batch_no for row in rows.select("batch_no").distinct().collect())
-    return [(number, rows.where(F.col("batch_no") == number)) for number in numbers or [0]]
+    batch_no: int
+    size: int
+    rows: DataFrame
+
+    @property
+    def receipt(self) -> Receipt:
+        """What a table keeps to remember that it has taken this delivery."""
+        return f"delivery {self.batch_no}", self.batch_no
 
 
-def receipt_for(batch_no: int) -> tuple[str, int]:
-    """The receipt that a table keeps for a delivery."""
-    return f"delivery {batch_no}", batch_no
+def by_delivery(rows: DataFrame) -> list[Delivery]:
+    """The deliveries among some rows, oldest first.
+
+    No rows at all make one empty delivery, so that a load still creates its tables.
+    """
+    sizes = sorted(rows.groupBy("batch_no").count().collect()) or [(0, 0)]
+    return [Delivery(n, size, rows.where(F.col("batch_no") == n)) for n, size in sizes]
 
 
 def read_images(spark: SparkSession, folder: str) -> DataFrame:

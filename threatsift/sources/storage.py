@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +100,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     own = tempfile.mkdtemp(prefix="threatsift-")
     atexit.register(shutil.rmtree, own, ignore_errors=True)
@@ -113,13 +113,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and return them read back.
 
     This cuts their lineage in a way that outlives any executor, and tells the planner their
-    true size.
+    true size. Filters on the `partition_by` columns then read only the matching files.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,9 +1,9 @@
-"""Stored tables whose changes become visible all at once or not at all.
+"""Folders of Parquet or JSON files whose changes become visible all at once or not at all.
 
-A table is a folder. Spark writes each change into a new subfolder of `data/`, a part. Then one
-small record in `commits/` names the parts that now make up the table. Readers go by the newest
-record, so they never see a write that failed or is still running, and nothing is ever changed in
-place or deleted. One job at a time may write to a table.
+Spark writes each change into a new subfolder of `data/`, a part. Then one small file in
+`commits/` lists the parts that now make up the table. Readers go by the newest list, so they
+never see a write that failed or is still running, and nothing is changed in place or deleted.
+One job at a time may write to a table.
 """
 
 import json
@@ -15,24 +15,27 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatsift.sizes import leaves_cores_idle
+from threatsift.sizes import MAX_BROADCAST_KEYS, leaves_cores_idle
 from threatsift.sources.storage import Location, one_listing_task_per_core, scratch_folder
 
 # Names a load, such as ("delivery 3", 3). A table takes each receipt only once, which makes
 # a restarted job safe. Only the latest number under each name is remembered.
 Receipt = tuple[str, int]
 
+# Rows given to `upsert` may carry this column, false where the key is known to be new.
+REPLACES = "replaces_stored"
+
 _PART = "table_part"
 _MAX_LOOSE_PARTS = 16
 
 
 @dataclass(frozen=True)
 class Part:
-    """One finished write. If it `replaces`, its keys hide the same keys in earlier parts."""
+    """One finished write. `replacing` of its rows may hide rows of earlier parts."""
 
     name: str
     rows: int
-    replaces: bool = False
+    replacing: int
 
 
 @dataclass(frozen=True)
@@ -66,51 +69,40 @@ class Table:
     ):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._last_read = Snapshot(0, file_format, list(key), list(partition_by))
+        self._known = Snapshot(0, file_format, list(key), list(partition_by))
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, **layout) -> "Table":
         """A new table in the shared folder."""
         return cls(spark, scratch_folder(spark, name), **layout)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The table's make-up now, or after an earlier commit."""
-        if version is None:
-            version = (self.folder / "commits").count_entries()
-        known = self._last_read
-        if version != known.version:
-            record = json.loads(self._record(version).read_text())
-            known = Snapshot(**record | {"parts": [Part(**part) for part in record["parts"]]})
-            self._last_read = known
-        return known
+    def snapshot(self) -> Snapshot:
+        """The table's make-up after its latest commit."""
+        if self._commit_file(self._known.version + 1).exists():
+            latest = (self.folder / "commits").count_entries()
+            listed = json.loads(self._commit_file(latest).read_text())
+            self._known = Snapshot(**listed | {"parts": [Part(**p) for p in listed["parts"]]})
+        return self._known
 
     def exists(self) -> bool:
         return self.snapshot().version > 0
 
-    def read(self, version: int | None = None, only_keys: DataFrame | None = None) -> DataFrame:
+    def has_taken(self, receipt: Receipt | None) -> bool:
+        return receipt is not None and self.snapshot().receipts.get(receipt[0]) == receipt[1]
+
+    def read(self, only_keys: DataFrame | None = None) -> DataFrame:
         """The table's rows. Later commits don't affect the returned DataFrame.
 
         `only_keys` narrows the scan to the rows with these keys before anything is shuffled.
         """
-        snapshot = self.snapshot(version)
-
-        def scan(parts: list[Part]) -> DataFrame:
-            rows = self.scan(snapshot, parts)
-            return rows if only_keys is None else rows.join(only_keys, snapshot.key, "left_semi")
-
-        rows = scan(snapshot.parts)
-        replacing = [part for part in snapshot.parts[1:] if part.replaces]
-        if replacing:
-            later = scan(replacing).select(*snapshot.key, _PART)
-            same_key = [rows[name] == later[name] for name in snapshot.key]
-            rows = rows.join(later, [*same_key, rows[_PART] < later[_PART]], "left_anti")
-        return rows.select(*StructType.fromJson(snapshot.schema).names)
+        snapshot = self.snapshot()
+        return self._current_rows(snapshot, snapshot.parts, only_keys).drop(REPLACES)
 
     def scan(self, snapshot: Snapshot, parts: list[Part]) -> DataFrame:
         """The files of some parts as they are, replaced rows included."""
         if snapshot.version == 0:
             raise FileNotFoundError(f"there is no table at {self.folder}")
-        schema = StructType.fromJson(snapshot.schema).add(_PART, "string")
+        schema = StructType.fromJson(snapshot.schema).add(REPLACES, "boolean").add(_PART, "string")
         reader = self.spark.read.format(snapshot.file_format).schema(schema)
         if parts:
             reader = reader.options(basePath=f"{self.folder}/data", mode="FAILFAST")
@@ -125,11 +117,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Replace all rows, and the schema with them. Returns the number of rows written."""
-        return self._change(rows, receipt, keep=False)
+        return self._change(rows.drop(REPLACES), receipt, keep=False)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Add rows without looking at their keys, creating the table if it is missing."""
-        return self._change(rows, receipt, keep=True)
+        return self._change(rows.drop(REPLACES), receipt, keep=True)
 
     def upsert(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Add rows, one per key, in place of any stored rows with the same keys.
@@ -138,12 +130,17 @@ class Table:
         """
         if not self.snapshot().key:
             raise ValueError(f"the table at {self.folder} has no key to upsert on")
-        return self._change(rows, receipt, keep=True, replaces=True)
+        if REPLACES not in rows.columns:
+            rows = rows.withColumn(REPLACES, F.lit(True))
+        return self._change(rows, receipt, keep=True)
 
-    def compact(self) -> int:
-        """Rewrite the table as one part of well-sized files, without replaced rows."""
-        rows = self.read()
-        return self.overwrite(rows if self.snapshot().partition_by else rows.hint("rebalance"))
+    def compact(self, first_part: int = 0) -> None:
+        """Rewrite the parts from `first_part` on as one of well-sized files. No row changes."""
+        before = self.snapshot()
+        rows = self._current_rows(before, before.parts[first_part:])
+        part = self.write_part(rows if before.partition_by else rows.hint("rebalance"), before)
+        parts = before.parts[:first_part] + ([part] if part.rows else [])
+        self.commit(replace(before, version=before.version + 1, parts=parts))
 
     def unused_folders(self) -> list[str]:
         """Data the current version doesn't need. Safe to remove while no job uses the table."""
@@ -159,15 +156,16 @@ class Table:
         name = f"v{onto.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         if onto.partition_by:
             rows = _gather_partitions(rows, onto.partition_by)
+        replacing = F.count_if(F.col(REPLACES) if REPLACES in rows.columns else F.lit(False))
         written = Observation()
         (
             require_filled(rows, onto.key)
-            .observe(written, F.count("*").alias("rows"))
+            .observe(written, F.count("*").alias("rows"), replacing.alias("replacing"))
             .write.format(onto.file_format)
             .partitionBy(onto.partition_by)
             .save(self.part_folder(name))
         )
-        return Part(name, written.get["rows"])
+        return Part(name, **written.get)
 
     def commit(self, snapshot: Snapshot) -> None:
         """Second half of a change: make it the table's current version."""
@@ -175,35 +173,46 @@ class Table:
         draft.write_text(json.dumps(asdict(snapshot)))
         if snapshot.version == 1:
             (self.folder / "commits").make_folder()
-        draft.publish_as(self._record(snapshot.version))
+        draft.publish_as(self._commit_file(snapshot.version))
+        self._known = snapshot
 
-    def _record(self, version: int) -> Location:
+    def _commit_file(self, version: int) -> Location:
         return self.folder / f"commits/{version:010d}.json"
 
-    def _change(
-        self, rows: DataFrame, receipt: Receipt | None, keep: bool, replaces: bool = False
-    ) -> int:
-        before = self.snapshot()
-        receipts = before.receipts | dict([receipt] if receipt else [])
-        if receipt and receipts == before.receipts:
+    def _current_rows(
+        self, snapshot: Snapshot, parts: list[Part], only_keys: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(some: list[Part]) -> DataFrame:
+            rows = self.scan(snapshot, some)
+            return rows if only_keys is None else rows.join(only_keys, snapshot.key, "left_semi")
+
+        rows = scan(parts)
+        if replacing := [part for part in parts[1:] if part.replacing]:
+            later = scan(replacing).where(REPLACES).select(*snapshot.key, _PART)
+            hidden = [rows[name] == later[name] for name in snapshot.key]
+            hidden.append(rows[_PART] < later[_PART])
+            is_few = sum(part.replacing for part in replacing) <= MAX_BROADCAST_KEYS
+            rows = rows.join(F.broadcast(later) if is_few else later, hidden, "left_anti")
+        return rows.select(*StructType.fromJson(snapshot.schema).names, REPLACES)
+
+    def _change(self, rows: DataFrame, receipt: Receipt | None, keep: bool) -> int:
+        if self.has_taken(receipt):
             return 0
-        schema = rows.schema.toNullable()
+        before = self.snapshot()
+        schema = StructType([c for c in rows.schema if c.name != REPLACES]).toNullable()
         if keep and before.schema:
             schema = _matching_schema(schema, StructType.fromJson(before.schema))
-        part = replace(self.write_part(rows.select(*schema.names), before), replaces=replaces)
-        parts = (before.parts if keep else []) + ([part] if part.rows else [])
+        part = self.write_part(rows, before)
         after = replace(
             before,
             version=before.version + 1,
             schema=schema.jsonValue(),
-            parts=parts,
-            receipts=receipts,
+            parts=(before.parts if keep else []) + ([part] if part.rows else []),
+            receipts=before.receipts | dict([receipt] if receipt else []),
         )
         self.commit(after)
-        # Waiting until the later parts outweigh the first keeps the cost of compacting
-        # proportional to the rows written, however large the table is.
-        if len(parts) > _MAX_LOOSE_PARTS and after.rows_written >= 2 * parts[0].rows:
-            self.compact()
+        if len(after.parts) > _MAX_LOOSE_PARTS:
+            self.compact(_first_outweighed(after.parts))
         return part.rows
 
 
@@ -213,6 +222,15 @@ def require_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(checks) if checks else rows
 
 
+def _first_outweighed(parts: list[Part]) -> int:
+    """The first part with no more rows than all later ones together, or else the last but one.
+
+    Compacting from there leaves large old parts alone, so small loads into a large table stay cheap.
+    """
+    rows = [part.rows for part in parts]
+    return next((n for n in range(len(rows)) if rows[n] <= sum(rows[n + 1 :])), len(rows) - 2)
+
+
 def _gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files."""
     if leaves_cores_idle(rows):
