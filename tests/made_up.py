@@ -143,7 +143,8 @@ def write_archive(folder: Path) -> Path:
 def _phrase(chance: random.Random, length: int = 4) -> str | None:
     if chance.random() < 0.12:
         return chance.choice([None, "", "  ", "\t", "123"])
-    words = chance.choices(_FILLER, k=length) + chance.choices(_SPICE, k=chance.choice([0, 0, 1, 2]))
+    words = chance.choices(_FILLER, k=length)
+    words += chance.choices(_SPICE, k=chance.choice([0, 0, 1, 2]))
     return " ".join(chance.sample(words, len(words)))
 
 
@@ -184,7 +185,8 @@ def _news_files(chance: random.Random) -> list[dict]:
     header = "title,text,subject,date"
     contents = [
         f'{header}\nArson,"one, ""two""\r\nthree",local,2024-01-05\n\nshort,record\n a ,b\\,"",\n',
-        f'{header}\r\nArson,"one, ""two""\r\nthree",local,2024-01-05\r\n5" oaf,b,c,d,extra\r\nq",r,s,t',
+        f'{header}\r\nArson,"one, ""two""\r\nthree",local,2024-01-05\r\n'
+        '5" oaf,b,c,d,extra\r\nq",r,s,t',
         f'\n\n{header}\noaf,,b,\n,oaf,b,\n,,,\n""\nbotnet,"cut off\nin a quote,x,y\n',
         f'"title","text","subject","date"\n"a"b,é🔥,lone\rreturn,""""\n',
         'title,text,subject,"date',

@@ -68,7 +68,8 @@ def test_missed_threats_outscore_harmless_articles(spark, sample):
 def test_every_benign_article_gets_a_score(spark, odd_archive):
     rows = rows_of(moderation.missed_threat_scores(spark, odd_archive.folder))
     texts = {a.article_id: a.text or "" for a in odd_archive.articles if a.category == "Unknown"}
-    assert sorted(row[:2] for row in rows) == [(k, odd_archive.verdicts.get(k)) for k in sorted(texts)]
+    verdicts = [(key, odd_archive.verdicts.get(key)) for key in sorted(texts)]
+    assert sorted(row[:2] for row in rows) == verdicts
     assert all(0 <= row[2] <= 1 for row in rows)
     assert_depends_only_on(texts, {row[0]: row[2] for row in rows})
 

@@ -50,8 +50,8 @@ def test_csv_schema_infer(spark, archive):
     for file_id, file in archive.news_files.items():
         for place, name in enumerate(file.header or []):
             values = [record[place] for record in file.good if record[place] is not None]
-            kind = next((k for k, fit in fits.items() if values and all(map(fit, values))), "string")
-            expected.append((file_id, place + 1, name, len(values), kind))
+            kinds = (kind for kind, fit in fits.items() if values and all(map(fit, values)))
+            expected.append((file_id, place + 1, name, len(values), next(kinds, "string")))
     assert_same_rows(articles.csv_schema_infer(spark, archive.folder), expected)
 
 

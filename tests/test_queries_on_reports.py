@@ -70,10 +70,9 @@ def test_calendar_daily_counts(spark, archive):
 
 
 def test_latest_by_time(spark, archive):
-    rows = [("Text", r.category, r.article_id, r.title, r.received_at) for r in archive.stored_articles]
-    rows += [
-        ("Images", r.category, r.image_id, r.filename, r.received_at) for r in archive.stored_images
-    ]
+    articles, images = archive.stored_articles, archive.stored_images
+    rows = [("Text", r.category, r.article_id, r.title, r.received_at) for r in articles]
+    rows += [("Images", r.category, r.image_id, r.filename, r.received_at) for r in images]
     expected = [
         max(group, key=lambda row: (row[4], row[2]))
         for group in grouped(rows, lambda row: row[:2]).values()
@@ -98,5 +97,6 @@ def test_full_run(spark, archive):
         benign = len(groups.get((source, "Unknown"), []))
         ratio = None if category == "Unknown" else percent(len(distinct), benign)
         days = len({len(item) % 364 for item in distinct})
-        expected.append((source, category, len(items), len(distinct), ratio, days, last_item(items)))
+        counts = len(items), len(distinct)
+        expected.append((source, category, *counts, ratio, days, last_item(items)))
     assert_same_rows(reports.full_run(spark, archive.folder), expected)

@@ -44,7 +44,9 @@ def story_rows(archive) -> list[tuple]:
 def spread_rows(archive) -> list[tuple]:
     categories = {row.article_id: row.category for row in archive.articles}
     reached = hops_from(archive, [row for row in archive.articles if row.category != "Unknown"])
-    return [(key, hops, origin, categories[origin]) for key, (hops, origin) in reached.items() if hops]
+    return [
+        (key, hops, origin, categories[origin]) for key, (hops, origin) in reached.items() if hops
+    ]
 
 
 def test_repost_groups(spark, archive):
@@ -87,7 +89,8 @@ def test_watchlist_shortlist(spark, archive):
         for article in archive.articles
         if not article.keyword and archive.verdicts.get(article.article_id, "Unknown") != "Unknown"
     }
-    keywords = sorted({term.keyword.lower() for term in archive.rows("watch_terms") if term.keyword})
+    terms = archive.rows("watch_terms")
+    keywords = sorted({term.keyword.lower() for term in terms if term.keyword})
     covers = {word: {key for key, text in missed.items() if word in text} for word in keywords}
     covered, expected = set(), []
     for number in range(1, 11):

@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     while edges.count() > task_edges:
         merged_into = F.min(F.struct(F.xxhash64("b", F.lit(len(merges))), F.col("b")))
         neighbours = _arcs(edges).union(_ends(edges).select(F.col("node"), F.col("node")))
-        merge = neighbours.groupBy(F.col("a").alias("node")).agg(merged_into["b"].alias("component"))
+        merge = neighbours.groupBy("a").agg(merged_into["b"]).toDF("node", "component")
         merges.append(materialize(merge))
         edges = materialize(_merge_ends(edges, merges[-1]))
     node_type = edges.schema["a"].dataType.simpleString()

@@ -35,7 +35,7 @@ def beside_stored(table: Table, rows: DataFrame) -> DataFrame:
     """The rows with their `stored` values, and `REPLACES` to say whether there are any."""
     key = table.snapshot().key
     current = _candidates(table, rows)
-    values = [F.col(name).alias(_STORED + name) for name in current.columns if name not in key]
+    values = [F.col(name).alias(_STORED + name) for name in current.columns]
     matches = current.select(*key, *values, F.lit(True).alias(REPLACES))
     return rows.join(matches, key, "left").withColumn(REPLACES, F.isnotnull(REPLACES))
 

@@ -93,17 +93,17 @@ def check_news_files(files: DataFrame) -> DataFrame:
         .when(~csv.has_header(ARTICLE_FIELDS), "other_header")
         .otherwise(F.col("problem"))
     )
-    records = csv.read_records(files.select("file_id", "filename", "content"))
+    place = [name for name in ("file_id", "filename", "offset") if name in files.columns]
+    records = csv.read_records(files.select(*place, "content"))
     return (
         records.withColumn("reason", reason)
         .where(~csv.is_header() | _is_refused())
         .select(
-            "file_id",
-            "filename",
+            *place,
             "record_no",
             "reason",
             F.when(_is_refused(), F.col("record")).alias("record"),
-            *[F.get("fields", place).alias(name) for place, name in enumerate(ARTICLE_FIELDS)],
+            *[F.get("fields", index).alias(name) for index, name in enumerate(ARTICLE_FIELDS)],
         )
     )
 
@@ -134,9 +134,9 @@ def describe_partitions(table: Table) -> DataFrame:
     (column,) = snapshot.partition_by
     return (
         table.scan(snapshot, snapshot.parts)
-        .groupBy(F.col(column).alias("partition_value"), "_metadata.file_path", "_metadata.file_size")
+        .groupBy(column, "_metadata.file_path", "_metadata.file_size")
         .count()
-        .groupBy("partition_value", F.lit(column).alias("partition_column"))
+        .groupBy(F.col(column).alias("partition_value"), F.lit(column).alias("partition_column"))
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("file_count"),

@@ -30,10 +30,11 @@ def audit_files(files: DataFrame, quarantine: Table) -> DataFrame:
         .when(csv.has_header(ARTICLE_FIELDS), "ok")
         .otherwise("other_header")
     )
+    is_multiline = csv.is_good_record() & F.col("record").contains("\n")
     return records.groupBy("file_id", status.alias("status")).agg(
         F.count_if(~csv.is_header()).alias("record_count"),
         F.count_if(is_bad).alias("bad_records"),
-        F.count_if(csv.is_good_record() & F.col("record").contains("\n")).alias("multiline_records"),
+        F.count_if(is_multiline).alias("multiline_records"),
     )
 
 
@@ -45,9 +46,9 @@ def infer_schemas(files: DataFrame) -> DataFrame:
     cells = (
         records.where(csv.is_header() | csv.is_good_record())
         .select("*", F.posexplode("header").alias("index", "column_name"))
-        .select("file_id", (F.col("index") + 1).alias("column_pos"), "column_name", value.alias("v"))
+        .withColumns({"column_pos": F.col("index") + 1, "value": value})
     )
-    value = F.col("v")
+    value = F.col("value")
     fits = {
         "int": _whole_number(value).between(-(2**31), 2**31 - 1),
         "bigint": _whole_number(value).isNotNull(),

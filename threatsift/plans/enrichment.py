@@ -53,7 +53,7 @@ def enrich_text(text: Table, categories: Table, results: Table) -> int:
 def enrich_images(
     images: Table, categories: Table, extractor: Extractor, results: Table, unreadable: Table
 ) -> int:
-    """Read and classify every stored image; replace the results and the list of unreadable files."""
+    """Read and classify every stored image; replace the results and the unreadable names."""
     files = spread(images.read().select("filename", "imagebytes"))
     classified = classify_files(files, rules_of(categories.read()), extractor)
     with cached(classified.select("filename", "category", F.isnull("text").alias("bad"))) as pages:

@@ -99,7 +99,7 @@ def benign_topics(classified: DataFrame, topics: int = 12, top_words: int = 10)
     bags = materialize(classified.where(~is_flagged()).select("article_id", _bag("text")))
     has_words = F.size("words") > 0
     assigned = materialize(assign_topics(bags.where(has_words), topics))
-    usage = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    usage = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
     # Frequent in the topic, and concentrated there. A word has one row per topic here.
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     typical = usage.withColumn("weight", F.col("count") * concentration**2)
@@ -144,7 +144,8 @@ def _page_tokens() -> Column:
         for line in range(2)
     ]
     height, width = F.size(lines), F.array_max(F.transform(lines, lambda line: F.length(line)))
-    measures = {"height": height, "width": width, "slant": height / (width + 1), "cells": "page.cells"}
+    slant = height / (width + 1)
+    measures = {"height": height, "width": width, "slant": slant, "cells": "page.cells"}
     sizes = [
         F.concat(F.lit(f"{name}/{steps}:"), F.floor(F.log2(measure) * steps).cast("string"))
         for name, measure in measures.items()

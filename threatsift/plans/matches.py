@@ -49,7 +49,7 @@ def all_categories(articles: DataFrame, rules: Rules) -> DataFrame:
     occurrences = F.aggregate(
         "keywords",
         F.lit(0).cast("bigint"),
-        lambda total, keyword: total + _occurrences("title", keyword) + _occurrences("text", keyword),
+        lambda total, word: total + _occurrences("title", word) + _occurrences("text", word),
     )
     return (
         _with_all_ranks(articles, rules)

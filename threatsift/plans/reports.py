@@ -152,7 +152,7 @@ def category_summary(items: DataFrame) -> DataFrame:
 
 
 def as_one_list(ratio: DataFrame, daily: DataFrame, latest: DataFrame) -> DataFrame:
-    """The three reports' rows in one list: `report`, `source`, `category`, `day`, `num`, `detail`."""
+    """The reports' rows in one list: `report`, `source`, `category`, `day`, `num`, `detail`."""
     reports = {
         "daily": daily.withColumnRenamed("num_count", "num"),
         "ratio": ratio.withColumnsRenamed({"category_count": "num", "category_ratio": "detail"}),

@@ -109,7 +109,8 @@ previous AS (
     SELECT row_hash, arg_min(category, rule_rank) AS category
     FROM stored JOIN version_rules ON contains(lower(title), keyword)
     WHERE version_no = (
-        SELECT max(version_no) FROM entries WHERE version_no < (SELECT max(version_no) FROM entries))
+        SELECT max(version_no) FROM entries
+        WHERE version_no < (SELECT max(version_no) FROM entries))
     GROUP BY row_hash)
 SELECT row_hash, title, coalesce(p.category, 'Unknown') AS old_category, t.category AS new_category
 FROM text_results t LEFT JOIN previous p USING (row_hash) WHERE old_category <> new_category

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from threatsift.plans.articles import TEXT_LAYOUT
 from threatsift.queries.archive import Archive
 from threatsift.queries.shared_sql import CLASSIFIED_SQL, DAYS_SQL, STORED_SQL
+from threatsift.sources.storage import scratch_folder
 from threatsift.sources.tables import Table
 from threatsift.streaming import ingest, monitors
+from threatsift.streaming.ratio import RatioTables, maintain_ratio_report
 from threatsift.streaming.replay import Feed, NewsFileFeed, replay
 
 
@@ -48,17 +50,13 @@ def stream_image_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the threat-to-benign report current over the article and image streams."""
-    archive, report = Archive(spark, data_dir), Table.scratch(spark, "ratio_report")
+    archive = Archive(spark, data_dir)
+    tables = RatioTables.in_folder(spark, scratch_folder(spark, "ratio"))
     job = partial(
-        ingest.maintain_ratio_report,
-        rules=archive.rules,
-        extractor=archive.typeface.text,
-        text_results=Table.scratch(spark, "text_results", key=["row_hash"]),
-        image_results=Table.scratch(spark, "image_results", key=["filename"]),
-        report=report,
+        maintain_ratio_report, rules=archive.rules, extractor=archive.typeface.text, tables=tables
     )
     replay(job, [Feed(archive.articles), Feed(archive.image_files)])
-    return report.read()
+    return tables.threat_ratios()
 
 
 def stream_threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

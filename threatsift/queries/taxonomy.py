@@ -53,7 +53,8 @@ def taxonomy_lint(spark: SparkSession, data_dir: str) -> DataFrame:
 TAXONOMY_LINT_SQL = f"""
 WITH {RULES_SQL},
 listed AS (
-    SELECT 'taxonomy' AS list_name, [category_pos, keyword_pos]::BIGINT[] AS place, keyword, category
+    SELECT 'taxonomy' AS list_name, [category_pos, keyword_pos]::BIGINT[] AS place,
+        keyword, category
     FROM entries WHERE version_no = (SELECT max(version_no) FROM entries)
     UNION ALL
     SELECT 'watchlist', [term_id], lower(keyword), category

@@ -17,10 +17,10 @@ from threatsift.functions.evaluation import with_column_once
 
 # Every repetition is possessive, so matching takes linear time and no stack, at any field size.
 # A field's two groups are what stands inside its quotes and what stands outside them.
-_QUOTED = r'"((?:[^"]++|"")*+)'
-_FIELD = rf'(?:{_QUOTED}"?)?+((?:[^,\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_UNCLOSED_RECORD = rf"^(?:{_FIELD},)*+{_QUOTED}\z"
+QUOTED = r'"((?:[^"]++|"")*+)'
+FIELD = rf'(?:{QUOTED}"?)?+((?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+_UNCLOSED_RECORD = rf"^(?:{FIELD},)*+{QUOTED}\z"
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def field_named(name: str) -> Column:
 
 def _fields(record: Column) -> Column:
     def group_of_each_field(group: int) -> Column:
-        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"), group)
+        return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{FIELD}"), group)
 
     return F.zip_with(
         group_of_each_field(1),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.text import folder_key, utf8_text
+from threatsift.sources.csv_pieces import read_pieces
 from threatsift.sources.files import read_files, write_files
 from threatsift.sources.tables import Receipt
 
@@ -53,9 +54,12 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file: `file_id`, `batch_no`, `filename`, `content`."""
-    files = read_files(spark, folder)
-    return files.select(*_identity("file_id"), utf8_text("content").alias("content"))
+    """Every CSV file: `file_id`, `batch_no`, `filename`, `offset`, `content`.
+
+    A large file comes as several rows, each with the header and the records from `offset` on.
+    """
+    pieces = read_pieces(spark, folder)
+    return pieces.select(*_identity("file_id"), "offset", utf8_text("content").alias("content"))
 
 
 def watch_news(spark: SparkSession, folder: str) -> DataFrame:

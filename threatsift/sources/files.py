@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant_rows
@@ -27,7 +27,10 @@ _BYTES_PER_TASK = 128 << 20
 
 
 def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
-    """The files in a folder and, if `nested`, below it: `path` from the folder, `size_bytes`."""
+    """The files in a folder and, if `nested`, below it: `path` from the folder, `size_bytes`.
+
+    The listing is taken once and stored, so a repeated task sees the same files.
+    """
     root = str(Location(spark, folder))
     entries = constant_rows(spark, [{"path": "", "is_folder": True}], _ENTRY)
     entries = entries.mapInArrow(_lister(root, recursive=False), _ENTRY)
@@ -36,26 +39,27 @@ def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFra
         for recursive in (False, True):
             entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
             entries = entries.mapInArrow(_lister(root, recursive), _ENTRY)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    return materialize(entries.where(~F.col("is_folder")).drop("is_folder"))
 
 
 def read_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
-    """The files of `list_files` with their `content`.
-
-    The listing is taken once, so a repeated task reads the same files. Filters on the path apply
-    before any file is opened.
-    """
+    """The files of `list_files` with their `content`. Filters on the path apply before reading."""
     root = str(Location(spark, folder))
-    listing = materialize(list_files(spark, folder, nested))
-    effort = listing.agg(F.sum(F.col("size_bytes") + _OPEN_COST)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
-        system, base = _open(root)
+        system, base = open_folder(root)
         return pa.array([_read(system, f"{base}/{p}") for p in paths.to_pylist()], pa.binary())
 
-    return listing.repartition(tasks, "path").withColumn("content", content("path"))
+    listing = deal_out(list_files(spark, folder, nested), F.col("size_bytes"))
+    return listing.withColumn("content", content("path"))
+
+
+def deal_out(reads: DataFrame, size: Column) -> DataFrame:
+    """Spread rows that each stand for reading `size` bytes, so that no task reads too much."""
+    effort = reads.agg(F.sum(size + _OPEN_COST)).first()[0] or 0
+    tasks = max(reads.sparkSession.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
+    return reads.repartition(tasks, *reads.columns)
 
 
 def write_files(files: DataFrame, folder: str) -> int:
@@ -70,7 +74,7 @@ def write_files(files: DataFrame, folder: str) -> int:
 
     @F.arrow_udf("boolean")
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
-        system, base = _open(root)
+        system, base = open_folder(root)
         pairs = zip(paths.to_pylist(), contents.to_pylist())
         return pa.array([_write_new(system, base, *pair) for pair in pairs], pa.bool_())
 
@@ -78,7 +82,8 @@ def write_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.count_if("is_new")).first()[0]
 
 
-def _open(root: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_folder(root: str) -> tuple[arrow_fs.FileSystem, str]:
+    """For use in tasks: the file system of a full URI, and the folder's path on it."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
@@ -87,7 +92,7 @@ def _open(root: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def _lister(root: str, recursive: bool):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(root)
+        system, base = open_folder(root)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for path in batch.filter(batch["is_folder"])["path"].to_pylist():

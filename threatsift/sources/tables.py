@@ -225,7 +225,7 @@ def require_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _first_outweighed(parts: list[Part]) -> int:
     """The first part with no more rows than all later ones together, or else the last but one.
 
-    Compacting from there leaves large old parts alone, so small loads into a large table stay cheap.
+    Compacting from there leaves large old parts alone, which keeps small loads cheap.
     """
     rows = [part.rows for part in parts]
     return next((n for n in range(len(rows)) if rows[n] <= sum(rows[n + 1 :])), len(rows) - 2)

@@ -1,5 +1,7 @@
 """Keeping the text table and the result tables current as articles and files arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,6 @@ from threatsift.functions.hashing import row_hash
 from threatsift.operators.classify import Rules
 from threatsift.operators.extract import Extractor
 from threatsift.operators.merge import new_or_changed_rows, stored
-from threatsift.operators.ranking import first_per_key
-from threatsift.plans import reports
 from threatsift.plans.articles import (
     ARRIVAL_ORDER,
     accepted_articles,
@@ -20,18 +20,19 @@ from threatsift.plans.articles import (
 from threatsift.plans.enrichment import classify_files, classify_titles
 from threatsift.plans.images import latest_images
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.session import cached, run_together
+from threatsift.session import cached
 from threatsift.sources.tables import Receipt, Table
 from threatsift.streaming.runner import Runner
 
-_IMAGE_COLUMNS = ("filename", "batch_no", "image_id", "imagebytes")
+IMAGE_COLUMNS = ("filename", "batch_no", "image_id", "imagebytes")
 
 
 def ingest_articles(runner: Runner, articles: DataFrame, text: Table) -> StreamingQuery:
     """Keep each content once in the text table, however far apart its repeats arrive."""
 
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        text.upsert(_earlier_than_stored(text, distinct_articles(arrived)), receipt)
+        firsts = distinct_articles(arrived)
+        text.upsert(new_or_changed_rows(text, firsts, precedes_stored_article()), receipt)
 
     return runner.start(articles, apply)
 
@@ -59,67 +60,28 @@ def enrich_news_files(
 def enrich_images(
     runner: Runner, files: DataFrame, rules: Rules, extractor: Extractor, results: Table
 ) -> StreamingQuery:
-    """Keep one result per file name, for the last file that was delivered under it."""
-
-    def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        _merge_image_results(arrived, rules, extractor, results, receipt)
-
-    return runner.start(files.select(*_IMAGE_COLUMNS), apply)
-
+    """Keep one result per file name, for the last file that was delivered under it.
 
-def maintain_ratio_report(
-    runner: Runner,
-    articles: DataFrame,
-    files: DataFrame,
-    rules: Rules,
-    extractor: Extractor,
-    text_results: Table,
-    image_results: Table,
-    report: Table,
-) -> StreamingQuery:
-    """Keep both result tables, and the threat-to-benign report over them, current.
-
-    A replaced image leaves its old category, so the report is taken anew from the narrow result
-    tables. One stream carries both sources, which gives every table a single writer.
+    Text is read only from the files that win against the stored results.
     """
-    titles = articles.select(row_hash(*ARTICLE_FIELDS).alias("row_hash"), "title", *ARRIVAL_ORDER)
-
-    def merge_titles(arrived: DataFrame, receipt: Receipt) -> None:
-        firsts = first_per_key(arrived.select(*titles.columns), ["row_hash"], ARRIVAL_ORDER)
-        classified = classify_titles(_earlier_than_stored(text_results, firsts), rules)
-        text_results.upsert(classified.drop("keyword"), receipt)
 
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        is_image = F.isnotnull("image_id")
-        run_together(
-            report.spark,
-            lambda: merge_titles(arrived.where(~is_image), receipt),
-            lambda: _merge_image_results(
-                arrived.where(is_image), rules, extractor, image_results, receipt
-            ),
-        )
-        items = reports.text_and_images(text_results.read(), image_results.read())
-        report.overwrite(reports.category_ratio(items), receipt)
+        winners = new_or_changed_rows(results, latest_images(arrived), follows_stored_image())
+        results.upsert(classify_files(winners, rules, extractor).drop("text", "keyword"), receipt)
 
-    both = titles.unionByName(files.select(*_IMAGE_COLUMNS), allowMissingColumns=True)
-    return runner.start(both, apply)
+    return runner.start(files.select(*IMAGE_COLUMNS), apply)
 
 
-def _merge_image_results(
-    files: DataFrame, rules: Rules, extractor: Extractor, results: Table, receipt: Receipt
-) -> None:
-    """Text is read only from the files that win against the stored results."""
-    arrived, held = _arrival("batch_no", "image_id")
-    latest = latest_images(files.select(*_IMAGE_COLUMNS))
-    classified = classify_files(new_or_changed_rows(results, latest, arrived > held), rules, extractor)
-    results.upsert(classified.drop("text", "keyword"), receipt)
+def precedes_stored_article() -> Column:
+    """Whether an article was delivered before the stored copy, which overtook it on the way."""
+    return F.struct(*ARRIVAL_ORDER) < _stored_values(ARRIVAL_ORDER)
 
 
-def _earlier_than_stored(table: Table, articles: DataFrame) -> DataFrame:
-    """The articles that are new, or were delivered before the stored copy that overtook them."""
-    arrived, held = _arrival(*ARRIVAL_ORDER)
-    return new_or_changed_rows(table, articles, arrived < held)
+def follows_stored_image() -> Column:
+    """Whether a file was delivered after the one that is stored under its name."""
+    order = ("batch_no", "image_id")
+    return F.struct(*order) > _stored_values(order)
 
 
-def _arrival(*order: str) -> tuple[Column, Column]:
-    return F.struct(*order), F.struct(*[stored(name).alias(name) for name in order])
+def _stored_values(names: Sequence[str]) -> Column:
+    return F.struct(*[stored(name).alias(name) for name in names])

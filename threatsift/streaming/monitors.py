@@ -21,7 +21,9 @@ WAVE_GAP_MICROS = 6 * MICROS_PER_HOUR
 REVIEW_DEADLINE_MICROS = 72 * MICROS_PER_HOUR
 
 
-def raise_alerts(runner: Runner, articles: DataFrame, rules: Rules, alerts: Table) -> StreamingQuery:
+def raise_alerts(
+    runner: Runner, articles: DataFrame, rules: Rules, alerts: Table
+) -> StreamingQuery:
     """Add one alert for each threatening `title`, the first time that it arrives."""
     flagged = classify_titles(articles, rules).where(is_flagged())
     return runner.start(
@@ -71,10 +73,12 @@ def track_latest(runner: Runner, articles: DataFrame, rules: Rules, board: Table
         )
         .select("category", "latest.article_id", "latest.title", "latest.received_at", "seen_count")
     )
-    return runner.start(latest, board.overwrite, output_mode="complete")
+    return runner.mirror(latest, board)
 
 
-def track_shares(runner: Runner, articles: DataFrame, rules: Rules, shares: Table) -> StreamingQuery:
+def track_shares(
+    runner: Runner, articles: DataFrame, rules: Rules, shares: Table
+) -> StreamingQuery:
     """Keep each threat category's share of six-hour windows that start on every hour.
 
     The table's key is `window_start` and `category`. Any article changes all shares of its
@@ -98,7 +102,7 @@ def track_shares(runner: Runner, articles: DataFrame, rules: Rules, shares: Tabl
             (F.col("num_count") / F.col("total_count")).alias("share"),
         )
     )
-    return runner.start(changed, shares.upsert, output_mode="update")
+    return runner.mirror(changed, shares)
 
 
 def track_waves(runner: Runner, articles: DataFrame, rules: Rules, slots: Table) -> StreamingQuery:

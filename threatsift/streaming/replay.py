@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatsift.session import run_together
 from threatsift.sources import deliveries
 from threatsift.sources.storage import one_listing_task_per_core, scratch_folder
 from threatsift.streaming.runner import Runner
@@ -59,8 +61,8 @@ def replay(job: Callable[..., StreamingQuery], feeds: Sequence[Feed], increments
     runner = Runner(f"{workspace}/checkpoint")
     folders = [f"{workspace}/landing-{number}" for number in range(len(feeds))]
     for arrived in zip(*(feed.increments(increments) for feed in feeds)):
-        for feed, increment, folder in zip(feeds, arrived, folders):
-            feed.land(increment, folder)
+        landings = zip(feeds, arrived, folders)
+        run_together(spark, *[partial(feed.land, rows, folder) for feed, rows, folder in landings])
         with one_listing_task_per_core(spark):
             streams = [feed.watch(folder) for feed, folder in zip(feeds, folders)]
             job(runner, *streams).awaitTermination()

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threatsift.sources.tables import Receipt
+from threatsift.sources.tables import Receipt, Table
+
+Apply = Callable[[DataFrame, Receipt], object]
 
 
 @dataclass(frozen=True)
@@ -20,12 +22,7 @@ class Runner:
     checkpoint: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
 
-    def start(
-        self,
-        stream: DataFrame,
-        apply: Callable[[DataFrame, Receipt], object],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, apply: Apply, output_mode: str = "append") -> StreamingQuery:
         """Call `apply` on each micro-batch.
 
         After a crash Spark offers the last micro-batch again. It comes with the same receipt,
@@ -38,3 +35,14 @@ class Runner:
             .trigger(**self.trigger)
             .start()
         )
+
+    def mirror(self, aggregation: DataFrame, table: Table) -> StreamingQuery:
+        """Keep a keyed table equal to a streaming aggregation, writing only the changed rows."""
+
+        def apply(changed: DataFrame, receipt: Receipt) -> None:
+            if table.has_taken(receipt):
+                # Spark saves a micro-batch's state only if all its rows are computed.
+                changed.write.format("noop").mode("append").save()
+            table.upsert(changed, receipt)
+
+        return self.start(aggregation, apply, output_mode="update")
