@@ -4,6 +4,7 @@ import re
 
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows
+from tests.conditions import many_small_tasks
 from threatsift.plans import stories
 from threatsift.queries import moderation
 from threatsift.queries.archive import Archive
@@ -59,7 +60,8 @@ def test_flag_spread(spark, archive):
 
 def test_stories_too_large_for_a_task_give_the_same_results(spark, odd_archive):
     classified = Archive(spark, odd_archive.folder).classified_articles()
-    assert_same_rows(stories.group_stories(classified, task_edges=20), story_rows(odd_archive))
+    with many_small_tasks(spark):
+        assert_same_rows(stories.group_stories(classified), story_rows(odd_archive))
     assert_same_rows(stories.spread_flags(classified, task_edges=20), spread_rows(odd_archive))
 
 

@@ -2,53 +2,62 @@
 
 A graph is a DataFrame of undirected edges (`a`, `b`) between nodes of any one sortable type.
 Every step is written to the shared folder, so plans stay short and a lost executor costs one
-step. A graph, or a piece of one, goes to a single task only after its edges were counted and
-found to be at most `task_edges`.
+step.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count
+from itertools import batched
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.operators.skew import lookup
 from threatsift.sources.storage import materialize
 
+# A component is searched within a task only if it was counted and has at most this many edges.
 TASK_EDGES = 250_000
 
+# How many Arrow batches of edges a task contracts at a time.
+_BATCHES_AT_ONCE = 25
+
 # How far a search advances through the large components before it looks at what is left of them.
 _HOPS_BETWEEN_SPLITS = 8
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for each end of an edge. A component is named by one of its nodes.
 
-    Each step merges every node into the neighbour with the lowest hash. With a fresh hash per
-    step, a constant share of the nodes goes whatever the graph's shape, so a chain of n nodes
-    takes about log n steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    In each step, every task contracts the edges that it happens to hold into stars around their
+    lightest node, the root. A node that different tasks gave different roots links those roots,
+    and these links are the next, smaller graph. Weights are drawn afresh in every step, so a
+    chain of n nodes takes about log n steps. A hub leaves a task as one row, not one per edge.
     """
-    edges = materialize(edges.select("a", "b"))
-    merges = []
-    while edges.count() > task_edges:
-        merged_into = F.min(F.struct(F.xxhash64("b", F.lit(len(merges))), F.col("b")))
-        neighbours = _arcs(edges).union(_ends(edges).select(F.col("node"), F.col("node")))
-        merge = neighbours.groupBy("a").agg(merged_into["b"]).toDF("node", "component")
-        merges.append(materialize(merge))
-        edges = materialize(_merge_ends(edges, merges[-1]))
     node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.groupBy(F.lit(0).alias("piece")).applyInPandas(
-        _label_components, f"node {node_type}, component {node_type}"
-    )
+    lightest = F.min_by("root", "weight").over(Window.partitionBy("node"))
+    merges = []
+    while True:
+        weights = {f"weight_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
+        stars = materialize(
+            edges.withColumns(weights)
+            .mapInPandas(_contract, f"node {node_type}, root {node_type}, weight long")
+            .withColumn("component", lightest)
+        )
+        merges.append(stars.select("node", "component").distinct())
+        links = stars.where(F.col("root") != F.col("component")).select("root", "component")
+        if links.isEmpty():
+            break
+        edges = links.distinct().toDF("a", "b")
+    labels = materialize(merges.pop())
     for merge in reversed(merges):
-        final = materialize(labels).toDF("component", "final")
-        labels = lookup(merge, final, ["component"], salt_by="node", how="left").select(
-            "node", F.coalesce("final", "component").alias("component")
+        final = labels.toDF("component", "final")
+        renamed = lookup(merge, final, ["component"], salt_by="node", how="left")
+        labels = materialize(
+            renamed.select("node", F.coalesce("final", "component").alias("component"))
         )
-    return materialize(labels)
+    return labels
 
 
 def nearest_sources(
@@ -56,76 +65,50 @@ def nearest_sources(
 ) -> DataFrame:
     """For each node that a source reaches: `hops` to the nearest, and the lowest `origin` there.
 
-    `sources` has one row per `node`, with a whole number `origin`. Small components are searched
-    within tasks, in one step however long their chains are. Large ones are searched hop by hop
-    across the cluster until what remains of them has fallen into small ones.
+    `sources` has one row per `node`, with a whole number `origin`. Small components are dealt out
+    to tasks and searched in one step, however long their chains are. Large ones are searched hop
+    by hop across the cluster until what remains of them has fallen into small ones.
     """
     edges, frontier = materialize(edges.select("a", "b")), materialize(sources)
-    reached = [frontier.withColumn("hops", F.lit(0))]
-    for hops in count(0, _HOPS_BETWEEN_SPLITS):
-        if edges.count() <= task_edges:
-            piece = F.lit(0).alias("piece")
-            reached.append(_search_pieces(edges.select("*", piece), frontier, hops))
-            break
-        small, large = _split_by_size(edges, frontier, task_edges)
+    reached, hops = [frontier.withColumn("hops", F.lit(0))], 0
+    while True:
+        small, edges = _split_by_size(edges, task_edges)
         reached.append(_search_pieces(small, frontier, hops))
-        edges = materialize(large)
-        for step in range(hops + 1, hops + _HOPS_BETWEEN_SPLITS + 1):
-            if edges.isEmpty():
-                break
+        for _ in range(_HOPS_BETWEEN_SPLITS):
+            if edges.isEmpty() or frontier.isEmpty():
+                return materialize(reduce(DataFrame.unionByName, reached))
             edges, frontier = _advance(edges, frontier)
-            reached.append(frontier.withColumn("hops", F.lit(step)))
-    return materialize(reduce(DataFrame.unionByName, reached))
-
-
-def _arcs(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").union(edges.select("b", "a"))
-
-
-def _ends(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("a", "b")).alias("node"))
-
-
-def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    half = lookup(edges, merge.toDF("a", "new_a"), ["a"], salt_by="b")
-    half = materialize(half.select("new_a", "b").distinct())
-    whole = lookup(half, merge.toDF("b", "new_b"), ["b"], salt_by="new_a")
-    return (
-        whole.where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
-
-
-def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    ends, root = codes.reshape(2, -1), np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
-def _split_by_size(
-    edges: DataFrame, sources: DataFrame, task_edges: int
-) -> tuple[DataFrame, DataFrame]:
-    """The edges of small components, packed into pieces, and those of large ones.
-
-    Components without a source can't be reached and are in neither.
-    """
-    components = connected_components(edges, task_edges)
-    labelled = materialize(lookup(edges, components.toDF("a", "component"), ["a"], salt_by="b"))
-    sizes = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("size"))
-        .join(components.join(sources, "node").select("component").distinct(), "component")
-    )
+            hops += 1
+            reached.append(frontier.withColumn("hops", F.lit(hops)))
+
+
+def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each node the lightest one that the edges at hand connect it to."""
+    for edges in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
+        codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+        weights = np.empty(len(nodes), np.int64)
+        weights[codes] = pd.concat([edges["weight_a"], edges["weight_b"]])
+        by_weight = weights.argsort()
+        nodes, weights = nodes[by_weight], weights[by_weight]
+        ends, root = by_weight.argsort()[codes].reshape(2, -1), np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pd.DataFrame({"node": nodes, "root": nodes[root], "weight": weights[root]})
+
+
+def _split_by_size(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame]:
+    """The edges of small components, each dealt whole to a `piece`, and those of large ones."""
+    components = connected_components(edges).toDF("a", "component")
+    labelled = materialize(lookup(edges, components, ["a"], salt_by="b"))
+    large = materialize(labelled.groupBy("component").count().where(F.col("count") > task_edges))
     salted = labelled.withColumn("edge", F.xxhash64("a", "b"))
-    sized = materialize(lookup(salted, materialize(sizes), ["component"], salt_by="edge"))
-    pieces = 1 + 4 * sized.count() // task_edges
+    sized = lookup(salted, large, ["component"], salt_by="edge", how="left")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    pieces = max(cores, 4 * labelled.count() // task_edges)
     piece = F.pmod(F.xxhash64("component"), F.lit(pieces)).alias("piece")
-    is_small = F.col("size") <= task_edges
+    is_small = F.isnull("count")
     return sized.where(is_small).select("a", "b", piece), sized.where(~is_small).select("a", "b")
 
 

@@ -15,10 +15,10 @@ from threatsift.operators.skew import lookup
 from threatsift.sources.storage import materialize
 
 
-def group_stories(classified: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def group_stories(classified: DataFrame) -> DataFrame:
     """Each article's story, named by its lowest article id, with its size and flagged articles."""
     articles = _with_nodes(classified)
-    components = connected_components(_links(articles), task_edges).toDF("a", "component")
+    components = connected_components(_links(articles)).toDF("a", "component")
     placed = materialize(
         lookup(articles, components, ["a"], salt_by="article_id", how="left").select(
             "article_id", is_flagged().alias("flagged"), F.coalesce("component", "a").alias("story")

@@ -79,7 +79,6 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         monitors.count_daily,
         rules=archive.rules,
-        seen=Table.scratch(spark, "seen_articles", key=["content"]),
         counts=counts,
         undated=Table.scratch(spark, "undated_articles"),
     )

@@ -1,6 +1,8 @@
-"""Spark sessions, and running independent jobs side by side in one."""
+"""Spark sessions: their settings, and running independent jobs side by side in one."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -8,30 +10,73 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_ONE_MACHINE = {
+    "spark.driver.bindAddress": "127.0.0.1",
+    "spark.driver.host": "127.0.0.1",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once, not again for every delivery and every restart of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # On a local disk Hadoop starts a process for every checksum file and for every rename in a
+    # stream's checkpoint. Parquet files and stream state carry checksums of their own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    # A local disk lists thousands of folders faster than a job to do so can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
+_defaults_lock = threading.Lock()
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def local_session(
     cores: int | str = "*", memory: str = "8g", settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session for one machine. On a cluster, use the session that spark-submit sets up."""
-    defaults = {
-        "spark.driver.bindAddress": "127.0.0.1",
-        "spark.driver.host": "127.0.0.1",
+    """A session for one machine and its own disks. On a cluster, use spark-submit's session."""
+    sized = {
         "spark.driver.memory": memory,
-        # Recording the Python line behind every column triples the time it takes to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # A local disk lists thousands of folders faster than a job to do so can start.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-        "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("threatsift")
-    spark = builder.config(map=defaults | (settings or {})).getOrCreate()
+    spark = builder.config(map=_ONE_MACHINE | sized | (settings or {})).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """For a while, apply the settings for which the session has no value of its own.
+
+    Threads may overlap in this. When the last one leaves, the session is as it was found.
+    """
+    with _defaults_lock:
+        applied = [
+            name
+            for name in settings
+            if _default_users[spark, name] or spark.conf.get(name, None) is None
+        ]
+        for name in applied:
+            _default_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in applied:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run jobs that don't depend on each other at the same time and return their results.
 

@@ -3,17 +3,15 @@
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatsift.session import default_settings
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
-_listing_users: Counter[SparkSession] = Counter()
 
 
 class Location:
@@ -21,8 +19,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._hadoop = context._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(path)
+        given = context._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -40,10 +37,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def count_entries(self) -> int:
-        """How many entries the folder has; 0 if it is missing."""
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
     def entry_names(self) -> list[str]:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
@@ -69,25 +62,9 @@ class Location:
             raise FileExistsError(f"{target} was written by another job in the meantime")
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """For a while, have readers list their paths with one task per core.
-
-    By default Spark starts a task for every path, which takes far longer than the listing. A
-    session that has its own setting keeps it, and any other is left as it was found.
-    """
-    with _listing_lock:
-        adjusted = _listing_users[spark] > 0 or spark.conf.get(_LISTING_TASKS, None) is None
-        if adjusted:
-            _listing_users[spark] += 1
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        with _listing_lock:
-            _listing_users[spark] -= adjusted
-            if adjusted and _listing_users[spark] == 0:
-                spark.conf.unset(_LISTING_TASKS)
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless told otherwise, readers start a task per path, which takes longer than the listing."""
+    return default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,8 +86,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path inside the shared folder that nothing has used yet.
+
+    All such paths of one application lie in one folder, which can go once the application has.
+    """
+    application = f"threatsift-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -78,8 +78,7 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """The table's make-up after its latest commit."""
-        if self._commit_file(self._known.version + 1).exists():
-            latest = (self.folder / "commits").count_entries()
+        if (latest := self._latest_version()) > self._known.version:
             listed = json.loads(self._commit_file(latest).read_text())
             self._known = Snapshot(**listed | {"parts": [Part(**p) for p in listed["parts"]]})
         return self._known
@@ -179,6 +178,16 @@ class Table:
     def _commit_file(self, version: int) -> Location:
         return self.folder / f"commits/{version:010d}.json"
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number."""
+        version, step = self._known.version, 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _current_rows(
         self, snapshot: Snapshot, parts: list[Part], only_keys: DataFrame | None = None
     ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The jobs on continuously arriving data.
 
-No job sets a watermark, because an article may be weeks late and must still count. State that
-grows with the calendar is kept by Spark. State that grows with the data is kept in tables, where
-repeats of a hot key are combined before the shuffle and SQL can reach it. A job's final result
-doesn't depend on the order of arrival or on how the stream is cut.
+No job sets a watermark, because an article may be weeks late and must still count. Alerts, counts
+and boards are streaming aggregations, so a micro-batch touches only the state of its own keys.
+Jobs that keep whole rows merge each micro-batch into their tables instead. Either way, repeats
+of a hot key are combined before the shuffle, and the final result doesn't depend on the order of
+arrival or on how the stream is cut.
 """

@@ -8,14 +8,13 @@ from threatsift.functions.constants import constant
 from threatsift.functions.dates import MICROS_PER_HOUR, period_number, publication_day
 from threatsift.functions.hashing import exact_hash
 from threatsift.operators.classify import Rules, is_flagged
-from threatsift.operators.merge import insert_new, merge, new_rows, stored
-from threatsift.operators.ranking import first_per_key
+from threatsift.operators.merge import merge, new_rows, stored
 from threatsift.operators.skew import lookup
 from threatsift.plans.enrichment import classify_titles
 from threatsift.schemas import ARTICLE_FIELDS
 from threatsift.session import cached, run_together
-from threatsift.sources.tables import Receipt, Table
-from threatsift.streaming.runner import Runner
+from threatsift.sources.tables import REPLACES, Receipt, Table
+from threatsift.streaming.runner import Runner, aggregate
 
 WAVE_GAP_MICROS = 6 * MICROS_PER_HOUR
 REVIEW_DEADLINE_MICROS = 72 * MICROS_PER_HOUR
@@ -26,40 +25,35 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Add one alert for each threatening `title`, the first time that it arrives."""
     flagged = classify_titles(articles, rules).where(is_flagged())
-    return runner.start(
-        flagged.select("title", "category", "keyword"),
-        lambda arrived, receipt: insert_new(alerts, arrived.distinct(), receipt),
-    )
+    raised = classify_titles(aggregate(flagged, ["title"]).where(~F.col("seen_before")), rules)
+    return runner.follow(raised.select("title", "category", "keyword"), alerts.append)
 
 
 def count_daily(
-    runner: Runner, articles: DataFrame, rules: Rules, seen: Table, counts: Table, undated: Table
+    runner: Runner, articles: DataFrame, rules: Rules, counts: Table, undated: Table
 ) -> StreamingQuery:
-    """Count distinct articles per publication `day` and `category`; set aside those without a day.
+    """Count distinct articles per publication `day` and `category`.
 
-    `seen` holds the `content` hashes counted so far.
+    Those without a readable day are set aside in `undated`, with their id and their raw date.
     """
-    contents = articles.select(
-        exact_hash(*ARTICLE_FIELDS).alias("content"), "article_id", "title", "date"
+    dated = classify_titles(articles, rules).withColumn("day", publication_day("date"))
+    content = F.unhex(exact_hash(*ARTICLE_FIELDS)).alias("content")
+    unread_date = F.when(F.isnull("day"), F.col("date")).alias("date")
+    contents = aggregate(
+        dated, [content, "day", "category", unread_date], F.min("article_id").alias("article_id")
     )
     total = {"num_count": stored("num_count") + F.col("num_count")}
 
-    def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        unseen = new_rows(seen, first_per_key(arrived, ["content"], ["article_id"]))
-        dated = classify_titles(unseen, rules).withColumn("day", publication_day("date"))
-        with cached(dated):
-            added = dated.dropna(subset="day").groupBy("day", "category")
-            added = added.agg(F.count("*").alias("num_count"))
-            set_aside = dated.where(F.isnull("day")).select(*contents.columns)
-            run_together(
-                counts.spark,
-                lambda: merge(counts, added, total, receipt),
-                lambda: undated.append(set_aside, receipt),
-            )
-            # Last, so that a repeated micro-batch finds the same articles unseen.
-            seen.append(dated.select("content"), receipt)
+    def apply(unseen: DataFrame, receipt: Receipt) -> None:
+        days = unseen.dropna(subset="day").groupBy("day", "category")
+        set_aside = unseen.where(F.isnull("day")).select("article_id", "category", "date")
+        run_together(
+            counts.spark,
+            lambda: merge(counts, days.agg(F.count("*").alias("num_count")), total, receipt),
+            lambda: undated.append(set_aside, receipt),
+        )
 
-    return runner.start(contents, apply)
+    return runner.follow(contents.where(~F.col("seen_before")).drop("content"), apply)
 
 
 def track_latest(runner: Runner, articles: DataFrame, rules: Rules, board: Table) -> StreamingQuery:
@@ -73,7 +67,7 @@ def track_latest(runner: Runner, articles: DataFrame, rules: Rules, board: Table
         )
         .select("category", "latest.article_id", "latest.title", "latest.received_at", "seen_count")
     )
-    return runner.mirror(latest, board)
+    return runner.follow(latest, board.upsert)
 
 
 def track_shares(
@@ -102,7 +96,7 @@ def track_shares(
             (F.col("num_count") / F.col("total_count")).alias("share"),
         )
     )
-    return runner.mirror(changed, shares)
+    return runner.follow(changed, shares.upsert)
 
 
 def track_waves(runner: Runner, articles: DataFrame, rules: Rules, slots: Table) -> StreamingQuery:
@@ -112,21 +106,15 @@ def track_waves(runner: Runner, articles: DataFrame, rules: Rules, slots: Table)
     """
     flagged = classify_titles(articles, rules).where(is_flagged())
     slot = period_number(F.unix_micros("received_at"), WAVE_GAP_MICROS)
-    combined = {
-        "first_seen": F.least(stored("first_seen"), "first_seen"),
-        "last_seen": F.greatest(stored("last_seen"), "last_seen"),
-        "articles": stored("articles") + F.col("articles"),
-    }
-
-    def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        summed = arrived.groupBy("title", slot.alias("slot"), "category").agg(
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            F.count("*").alias("articles"),
-        )
-        merge(slots, summed, combined, receipt)
-
-    return runner.start(flagged.select("title", "category", "received_at"), apply)
+    summed = aggregate(
+        flagged,
+        ["title", slot.alias("slot")],
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+        F.count("*").alias("articles"),
+    )
+    changed = classify_titles(summed, rules).drop("keyword")
+    return runner.follow(changed.withColumnRenamed("seen_before", REPLACES), slots.upsert)
 
 
 def waves(slots: DataFrame) -> DataFrame:

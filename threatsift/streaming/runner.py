@@ -1,15 +1,26 @@
 """Starting streams whose micro-batches change tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatsift.sources.tables import Receipt, Table
+from threatsift.session import cached, default_settings
+from threatsift.sources.tables import Receipt
 
 Apply = Callable[[DataFrame, Receipt], object]
 
+# State that never expires outgrows the executors' memory. With these settings it is kept on
+# their disks, and a micro-batch saves only its changes to the checkpoint.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -36,13 +47,27 @@ class Runner:
             .start()
         )
 
-    def mirror(self, aggregation: DataFrame, table: Table) -> StreamingQuery:
-        """Keep a keyed table equal to a streaming aggregation, writing only the changed rows."""
+    def follow(self, aggregation: DataFrame, apply: Apply) -> StreamingQuery:
+        """Call `apply` on the groups of a streaming aggregation that each micro-batch changes."""
 
-        def apply(changed: DataFrame, receipt: Receipt) -> None:
-            if table.has_taken(receipt):
-                # Spark saves a micro-batch's state only if all its rows are computed.
+        def compute_and_apply(changed: DataFrame, receipt: Receipt) -> None:
+            with cached(changed):
+                # Spark saves the state only if all rows are computed, which a table that refuses
+                # the receipt wouldn't see to.
                 changed.write.format("noop").mode("append").save()
-            table.upsert(changed, receipt)
+                apply(changed, receipt)
+
+        with default_settings(aggregation.sparkSession, _STATE_ON_DISK):
+            return self.start(aggregation, compute_and_apply, output_mode="update")
+
 
-        return self.start(aggregation, apply, output_mode="update")
+def aggregate(stream: DataFrame, key: Sequence[Column | str], *measures: Column) -> DataFrame:
+    """A streaming aggregation that also says whether a group was `seen_before` this micro-batch.
+
+    Leaving those groups out gives each key once. Unlike `dropDuplicates` on a stream, this
+    combines the repeats of a hot key before the shuffle.
+    """
+    # In a stream, the current time is one fixed instant per micro-batch.
+    stamped = stream.withColumn("micro_batch", F.current_timestamp())
+    seen_before = F.min("micro_batch") != F.max("micro_batch")
+    return stamped.groupBy(*key).agg(*measures, seen_before.alias("seen_before"))
