@@ -39,6 +39,20 @@ def test_csv_file_audit(spark, archive):
     assert_same_rows(articles.csv_file_audit(spark, archive.folder), expected)
 
 
+def test_load_reconciliation(spark, archive):
+    expected, stored = [], set()
+    deliveries = grouped(archive.rows("news_files"), lambda row: row.batch_no)
+    for batch_no in sorted(deliveries):
+        files = [archive.news_files[row.file_id] for row in deliveries[batch_no]]
+        records = sum(file.records for file in files)
+        good = [row_hash(record) for file in files if file.ok for record in file.good]
+        new = set(good) - stored
+        stored |= new
+        fates = records - len(good), len(good) - len(new), len(new)
+        expected.append((batch_no, len(files), sum(not file.ok for file in files), records, *fates))
+    assert_same_rows(articles.load_reconciliation(spark, archive.folder), expected)
+
+
 def test_csv_schema_infer(spark, archive):
     fits = {
         "int": lambda value: whole_number(value, 32) is not None,
@@ -157,6 +171,16 @@ def test_incremental_image_enrichment(spark, archive):
     assert_same_rows(actual, results.values())
 
 
+def test_image_category_changes(spark, archive):
+    expected, categories = [], {}
+    for row in {(image.batch_no, image.filename): image for image in archive.images}.values():
+        before = categories.get(row.filename, row.category)
+        if before != row.category:
+            expected.append((row.filename, row.batch_no, row.image_id, before, row.category))
+        categories[row.filename] = row.category
+    assert_same_rows(enrichment.image_category_changes(spark, archive.folder), expected)
+
+
 def test_image_trial_run(spark, archive):
     rows = sorted((image.filename, image.text, image.category) for image in archive.stored_images)
     assert_same_rows(enrichment.image_trial_run(spark, archive.folder), rows[:100])

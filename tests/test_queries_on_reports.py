@@ -45,6 +45,15 @@ def test_category_ratio(spark, archive):
     assert_same_rows(reports.category_ratio(spark, archive.folder), ratio_rows(archive))
 
 
+def test_benign_count(spark, archive):
+    sources = {"Text": archive.stored_articles, "Images": archive.stored_images}
+    expected = [
+        (source, len(rows), sum(row.category == "Unknown" for row in rows))
+        for source, rows in sources.items()
+    ]
+    assert_same_rows(reports.benign_count(spark, archive.folder), expected)
+
+
 def test_stream_category_ratio(spark, archive):
     assert_same_rows(streams.stream_category_ratio(spark, archive.folder), ratio_rows(archive))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift import queries
 from threatsift.operators.extract import command_extractor
-from threatsift.plans.workflow import STAGES, Workflow
+from threatsift.plans.workflow import STAGES, Warehouse, Workflow
 from threatsift.queries.archive import Archive
 from threatsift.session import local_session
 
@@ -52,6 +52,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--ocr-command", help="read images with it, as in 'tesseract stdin stdout'")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", help="run a statement on the tables that runs have stored")
+    sql.add_argument("tables", help="the output folder of a run")
+    sql.add_argument("statement", help="Spark SQL; each table is a view named like its folder")
+    sql.add_argument("--output", help="write the result to this new folder, as Parquet")
+    sql.set_defaults(command=_sql)
+
     unpack = commands.add_parser("unpack", help="lay an archive out as a folder of deliveries")
     unpack.add_argument("archive", help="folder of the archive's Parquet tables")
     unpack.add_argument("input", help="folder to write the files to")
@@ -80,10 +86,19 @@ def _run(options: argparse.Namespace) -> None:
     workflow.run(options.run_id, options.stage or STAGES)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = _spark()
+    Warehouse(spark, options.tables).register_views()
+    _deliver(spark.sql(options.statement), options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](_spark(), options.archive)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](_spark(), options.archive), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=60)
 

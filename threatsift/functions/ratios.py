@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard deviations that take in 95% of a normal distribution.
+_Z = 1.96
+
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """100 * part / whole, unrounded."""
@@ -17,3 +20,9 @@ def percentage_text(part: Column, whole: Column) -> Column:
     hundredths = F.call_function("div", part * 20_000 + whole, F.nullif(whole * 2, F.lit(0)))
     two_decimals = (hundredths.cast("decimal(20, 0)") / 100).cast("decimal(22, 2)").cast("string")
     return F.concat(F.regexp_replace(two_decimals, "0$", ""), F.lit("%"))
+
+
+def share_at_most(part: Column, whole: Column) -> Column:
+    """The upper end of the 95% Wilson interval for the share that a sample stands for."""
+    margin = _Z * F.sqrt(F.try_divide(part, whole) * (whole - part) + _Z**2 / 4)
+    return (part + _Z**2 / 2 + margin) / (whole + _Z**2)

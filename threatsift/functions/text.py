@@ -1,10 +1,21 @@
 """Cleaning and splitting text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_FOLDER_KEY_LENGTH = 100
 
+# Characters that are written in place of the letters they resemble.
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+# The lower-case Latin letters with an accent, and their bare forms.
+_ACCENTED = {
+    letter: bare
+    for letter in map(chr, range(0xC0, 0x250))
+    if letter.islower() and (bare := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
 
 def is_blank(value: Column | str) -> Column:
     """True for text that is empty or only spaces; null for null."""
@@ -35,6 +46,17 @@ def strip_tags(html: Column) -> Column:
     return F.concat(F.regexp_replace(head, "<[^>]*+>", " "), tail)
 
 
+def plain_spelling(text: Column | str) -> Column:
+    """Lower-case text without accents, invisible marks, look-alike characters or odd spacing.
+
+    'ÉM3UTE' gives 'emeute', and 'armed -- raid' gives 'armed raid'.
+    """
+    swaps = _LOOK_ALIKES | _ACCENTED
+    swapped = F.translate(F.lower(text), "".join(swaps), "".join(swaps.values()))
+    visible = F.regexp_replace(swapped, r"[\p{M}\p{Cf}]", "")
+    return F.regexp_replace(visible, r"[\s\p{Z}\p{Pd}_]+", " ")
+
+
 def words(text: Column | str, letter: str = r"\p{L}") -> Column:
     """The maximal runs of letters in the lower-cased text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

@@ -1,11 +1,12 @@
 """Checking delivered CSV files, and making use of those whose columns have changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.hashing import row_hash
 from threatsift.schemas import ARTICLE_FIELDS
 from threatsift.sources import csv
+from threatsift.sources.storage import materialize
 from threatsift.sources.tables import Table
 
 _WHOLE_NUMBER = r"^[+-]?+\d++\z"
@@ -18,23 +19,61 @@ def audit_files(files: DataFrame, quarantine: Table) -> DataFrame:
 
     The quarantine is replaced by the bad records, with their file and the reason.
     """
-    records = csv.read_records(files.select("file_id", "filename", "content"))
-    is_bad = ~csv.is_header() & F.col("problem").isNotNull()
-    quarantine.overwrite(
-        records.where(is_bad).select(
-            "file_id", "filename", "record_no", F.col("problem").alias("reason"), "record"
-        )
-    )
     status = (
         F.when(F.col("header").isNull(), "empty")
         .when(csv.has_header(ARTICLE_FIELDS), "ok")
         .otherwise("other_header")
     )
-    is_multiline = csv.is_good_record() & F.col("record").contains("\n")
-    return records.groupBy("file_id", status.alias("status")).agg(
+    reason = F.when(~csv.is_header(), F.col("problem"))
+    findings = materialize(
+        csv.read_records(files.select("file_id", "filename", "content")).select(
+            "file_id",
+            "filename",
+            "record_no",
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.col("record")).alias("record"),
+            status.alias("status"),
+            (csv.is_good_record() & F.col("record").contains("\n")).alias("multiline"),
+        )
+    )
+    quarantine.overwrite(findings.dropna(subset="reason").drop("status", "multiline"))
+    return findings.groupBy("file_id", "status").agg(
         F.count_if(~csv.is_header()).alias("record_count"),
-        F.count_if(is_bad).alias("bad_records"),
-        F.count_if(is_multiline).alias("multiline_records"),
+        F.count("reason").alias("bad_records"),
+        F.count_if("multiline").alias("multiline_records"),
+    )
+
+
+def reconcile_load(files: DataFrame) -> DataFrame:
+    """Per delivery, what loading does with its records: each is refused, a duplicate or stored."""
+    is_expected = csv.has_header(ARTICLE_FIELDS)
+    content = F.when(is_expected & csv.is_good_record(), F.unhex(row_hash("fields")))
+    contents = (
+        csv.read_records(files.select("batch_no", "content"))
+        .groupBy("batch_no", content.alias("content"))
+        .agg(
+            F.count_if(csv.is_header()).alias("files"),
+            F.count_if(csv.is_header() & ~is_expected).alias("refused_files"),
+            F.count_if(~csv.is_header()).alias("records"),
+        )
+    )
+    # However often a content is repeated, it has only one row per delivery here.
+    is_first = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy("content"))
+    fates = {
+        "refused": F.when(F.isnull("content"), F.col("records")).otherwise(0),
+        "stored": (F.isnotnull("content") & is_first).cast("int"),
+    }
+    return (
+        contents.withColumns(fates)
+        .groupBy("batch_no")
+        .agg(
+            F.sum("files").alias("file_count"),
+            F.sum("refused_files").alias("refused_files"),
+            F.sum("records").alias("record_count"),
+            F.sum("refused").alias("refused_records"),
+            F.sum(F.col("records") - F.col("refused") - F.col("stored")).alias("duplicates"),
+            F.sum("stored").alias("stored"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.dates import publication_day
@@ -175,6 +175,34 @@ def classify_misread(images: DataFrame, rules: Rules, extractor: Extractor) -> D
     )
 
 
+def category_changes(files: DataFrame, rules: Rules, extractor: Extractor) -> DataFrame:
+    """The deliveries that replaced a stored image by one of another category.
+
+    The results show only a name's last file, so a threat that was overwritten is gone from them.
+    Text is read only for names that came in more than one delivery.
+    """
+    redelivered = materialize(
+        files.groupBy("filename")
+        .agg((F.min("batch_no") < F.max("batch_no")).alias("again"))
+        .where("again")
+    )
+    candidates = lookup(files, redelivered, ["filename"], salt_by="image_id")
+    merged = first_per_key(candidates, ["filename", "batch_no"], [F.desc("image_id")])
+    # However often a name is used, it has only one row per delivery here.
+    before = F.lag("category").over(Window.partitionBy("filename").orderBy("batch_no"))
+    return (
+        classify_files(merged, rules, extractor)
+        .select(
+            "filename",
+            "batch_no",
+            "image_id",
+            before.alias("old_category"),
+            F.col("category").alias("new_category"),
+        )
+        .where(F.col("old_category") != F.col("new_category"))
+    )
+
+
 def recognise_images(files: DataFrame, rules: Rules, extractor: Extractor) -> DataFrame:
     """Every delivered file's text and category from a costly engine, run once per content."""
     files = files.withColumn("content_hash", content_hash("imagebytes"))

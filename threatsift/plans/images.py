@@ -91,7 +91,7 @@ def repair_images(images: Table) -> DataFrame:
     before = images.read()
     hashed = before.withColumn("content_hash", content_hash("imagebytes"))
     survivors = first_per_key(hashed, identity, ["batch_no"])
-    images.overwrite(survivors.select(*before.columns).hint("rebalance"))
+    images.overwrite(survivors.select(*before.columns))
     removed = hashed.groupBy(identity).agg((F.count("*") - 1).alias("copies_removed"))
     return images.read().select("filename", *fingerprint()).join(removed, identity)
 

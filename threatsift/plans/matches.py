@@ -3,10 +3,14 @@
 Every article counts here, repeated content too.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatsift.functions.constants import constant, constant_rows
 from threatsift.functions.evaluation import with_column_once
+from threatsift.functions.text import plain_spelling
 from threatsift.operators.classify import (
     UNKNOWN,
     Rules,
@@ -114,6 +118,46 @@ def keyword_hits(articles: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def removal_impact(articles: DataFrame, rules: Rules) -> DataFrame:
+    """Per rule, where the titles that it decides would go if it were removed.
+
+    They would fall to their second match, so one search answers this for all rules at once.
+    """
+    ranks = matching_ranks(F.lower("title"), rules.keywords)
+    return (
+        with_column_once(articles, "ranks", ranks)
+        .where(F.size("ranks") > 0)
+        .groupBy(
+            rules.keyword(F.get("ranks", 0)).alias("keyword"),
+            rules.category(F.get("ranks", 0)).alias("category"),
+            rules.category(F.get("ranks", 1)).alias("new_category"),
+        )
+        .agg(F.count("*").alias("article_count"))
+    )
+
+
+def disguised_keywords(classified: DataFrame, rules: Rules) -> DataFrame:
+    """Titles without a keyword that have one once both are reduced to their `plain_spelling`."""
+    listed = constant_rows(classified.sparkSession, [{"all": rules.keywords}], "all array<string>")
+    (plain,) = listed.select(F.transform("all", plain_spelling)).first()
+    # Keywords that differ only in their spelling become one, which is the earliest.
+    first_ranks: dict[str, int] = {}
+    for rank, keyword in enumerate(plain, start=1):
+        first_ranks.setdefault(keyword, rank)
+    place = F.get(matching_ranks(plain_spelling("title"), list(first_ranks)), 0)
+    found = F.try_element_at(constant(list(first_ranks.values()), "array<int>"), place)
+    return (
+        with_column_once(classified.where(F.isnull("keyword")), "rank", found)
+        .dropna(subset="rank")
+        .select(
+            "article_id",
+            "title",
+            rules.keyword("rank").alias("keyword"),
+            rules.category("rank").alias("category"),
+        )
+    )
+
+
 def match_evidence(articles: DataFrame, rules: Rules) -> DataFrame:
     """The deciding keyword of each matching body, where it first occurs, and the words around."""
     matched = classify(articles, "text", rules, long_text=True).where(F.isnotnull("keyword"))
@@ -148,8 +192,10 @@ def classify_by_watch_list(articles: DataFrame, watch_terms: DataFrame) -> DataF
 def _with_all_ranks(articles: DataFrame, rules: Rules) -> DataFrame:
     """Lower-case `title` and `text`, and add the `ranks` of all rules that match either."""
     lowered = articles.select("article_id", *[F.lower(n).alias(n) for n in ("title", "text")])
-    in_title, in_text = (matching_ranks(F.col(name), rules.keywords) for name in ("title", "text"))
-    return with_column_once(lowered, "ranks", F.array_sort(F.array_union(in_title, in_text)))
+    # A character that no keyword has keeps a match from spanning the two fields.
+    used = set("".join(rules.keywords))
+    both = F.concat_ws(next(c for c in map(chr, count()) if c not in used), "title", "text")
+    return with_column_once(lowered, "ranks", matching_ranks(both, rules.keywords))
 
 
 def _occurrences(field: str, keyword: Column) -> Column:

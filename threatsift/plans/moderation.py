@@ -1,17 +1,19 @@
 """Working with moderators: samples for them to check, and what their verdicts say of the rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatsift.functions.dates import utc_day
+from threatsift.functions.ratios import share_at_most
+from threatsift.operators.classify import UNKNOWN, is_flagged
 from threatsift.operators.ranking import first_per_key, top_per_key
+from threatsift.operators.skew import lookup
 from threatsift.sources.storage import materialize
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """Each reviewed article's `verdict`: the last label that a moderator gave it."""
-    labelled = reviews.where(F.isnotnull("label"))
-    last = first_per_key(labelled, ["article_id"], [F.desc("reviewed_at"), F.desc("review_id")])
-    return last.select("article_id", F.col("label").alias("verdict"))
+    return _last_labels(reviews, "article_id").withColumnRenamed("label", "verdict")
 
 
 def agreement(rows: DataFrame, predicted: str, actual: str) -> DataFrame:
@@ -19,7 +21,7 @@ def agreement(rows: DataFrame, predicted: str, actual: str) -> DataFrame:
     pairs = rows.groupBy(F.col(predicted).alias("guess"), F.col(actual).alias("truth")).count()
     is_guess, is_truth = (F.col(side) == F.col("category") for side in ("guess", "truth"))
 
-    def articles_where(condition):
+    def articles_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
@@ -41,6 +43,77 @@ def rule_accuracy(classified: DataFrame, reviews: DataFrame) -> DataFrame:
     return agreement(judged, predicted="category", actual="verdict")
 
 
+def keyword_precision(classified: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per keyword, how moderators judged the reviewed articles whose category it decided.
+
+    `precision_at_most` allows for chance in few reviews. A keyword that scores low even there
+    mostly raises false alarms.
+    """
+    decided = classified.dropna(subset="keyword").select("article_id", "keyword", "category")
+    reviewed, confirmed = F.col("reviewed"), F.col("confirmed")
+    return (
+        decided.join(verdicts(reviews), "article_id")
+        .groupBy("keyword", "category")
+        .agg(
+            F.count("*").alias("reviewed"),
+            F.count_if(F.col("verdict") == F.col("category")).alias("confirmed"),
+            F.count_if(F.col("verdict") == UNKNOWN).alias("harmless"),
+        )
+        .withColumn("precision_rate", confirmed / reviewed)
+        .withColumn("precision_at_most", share_at_most(confirmed, reviewed))
+    )
+
+
+def reviewer_agreement(reviews: DataFrame) -> DataFrame:
+    """Per moderator, the share of an article's other reviewers who agree, averaged over articles.
+
+    Reviewers are never paired up. Each is set against the tally of labels on the article, so a
+    much-reviewed article costs no more than its reviews.
+    """
+    opinions = materialize(_last_labels(reviews, "article_id", "reviewer_id"))
+    others = F.sum("count").over(Window.partitionBy("article_id")) - 1
+    tallies = (
+        opinions.groupBy("article_id", "label")
+        .count()
+        .withColumn("support", F.try_divide(F.col("count") - 1, others))
+        .dropna(subset="support")
+    )
+    return (
+        lookup(opinions, tallies, ["article_id", "label"], salt_by="reviewer_id", how="left")
+        .groupBy("reviewer_id")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count("support").alias("shared_articles"),
+            F.avg("support").alias("agreement"),
+        )
+    )
+
+
+def review_backlog(classified: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per threat category and day, articles `flagged`, `cleared` and left `waiting` at its end.
+
+    An article is cleared by its first labelled review, but not before it has arrived. Days on
+    which nothing changes have no row.
+    """
+    first_reviews = (
+        reviews.dropna(subset="label").groupBy("article_id").agg(F.min("reviewed_at").alias("done"))
+    )
+    cleared_at = F.when(F.isnotnull("done"), F.greatest("done", "received_at"))
+    days = (
+        classified.where(is_flagged())
+        .join(first_reviews, "article_id", "left")
+        .select("category", F.posexplode(F.array("received_at", cleared_at)).alias("step", "at"))
+        .dropna(subset="at")
+        .groupBy("category", utc_day("at").alias("day"))
+        .agg(
+            F.count_if(F.col("step") == 0).alias("flagged"),
+            F.count_if(F.col("step") == 1).alias("cleared"),
+        )
+    )
+    so_far = Window.partitionBy("category").orderBy("day")
+    return days.withColumn("waiting", F.sum(F.col("flagged") - F.col("cleared")).over(so_far))
+
+
 def review_sample(results: DataFrame, size: int = 50) -> DataFrame:
     """`size` articles from each category, and the `weight` that scales findings up to all.
 
@@ -52,3 +125,8 @@ def review_sample(results: DataFrame, size: int = 50) -> DataFrame:
     )
     sample = top_per_key(results, ["category"], ["row_hash"], size)
     return sample.join(weights, "category").select("row_hash", "category", "title", "weight")
+
+
+def _last_labels(reviews: DataFrame, *key: str) -> DataFrame:
+    latest_first = [F.desc("reviewed_at"), F.desc("review_id")]
+    return first_per_key(reviews.dropna(subset="label"), key, latest_first).select(*key, "label")

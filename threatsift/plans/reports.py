@@ -52,6 +52,13 @@ def benign_total(*scope: str) -> Column:
     return F.sum(benign).over(Window.partitionBy(*scope))
 
 
+def benign_counts(items: DataFrame) -> DataFrame:
+    """Per source, its result rows and those of them that no rule flagged."""
+    return items.groupBy("source").agg(
+        F.count("*").alias("row_count"), F.count_if(~is_flagged()).alias("total_benign_count")
+    )
+
+
 def threat_counts(items: DataFrame) -> DataFrame:
     """Per source and threat category, its distinct items beside the source's benign rows."""
     # Benign items are only counted, so they needn't travel through the shuffle one by one.

@@ -4,7 +4,7 @@
       taxonomy/  JSON files        category_table
       news/      CSV files         text, text_quarantine, text_results
       images/    scanned pages     images, unreadable_images, image_results
-      typeface/  glyphs, Parquet   reports/..., logs/, runs/
+      typeface/  glyphs, Parquet   ratio_report, daily_report, latest_report, logs/, runs/
 """
 
 import logging
@@ -39,8 +39,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, **layout) -> Table:
-            return Table(spark, f"{folder}/{name}", **layout)
+            self._tables[name] = Table(spark, f"{folder}/{name}", **layout)
+            return self._tables[name]
 
+        self._tables: dict[str, Table] = {}
         self.folder = Location(spark, folder)
         self.categories = table("category_table")
         self.text = table("text", **TEXT_LAYOUT)
@@ -49,7 +51,13 @@ class Warehouse:
         self.images = table("images", key=["filename"])
         self.unreadable_images = table("unreadable_images")
         self.image_results = table("image_results", key=["filename"])
-        self.reports = {name: table(f"reports/{name}") for name in ("ratio", "daily", "latest")}
+        self.reports = {name: table(f"{name}_report") for name in ("ratio", "daily", "latest")}
+
+    def register_views(self) -> None:
+        """Make each table that exists available to SQL, under the name of its folder."""
+        for name, table in self._tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
 
     def items(self, keep: Sequence[str] = ()) -> DataFrame:
         return reports.text_and_images(self.text_results.read(), self.image_results.read(), keep)

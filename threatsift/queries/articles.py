@@ -63,6 +63,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_quality.audit_files(Archive(spark, data_dir).news_files, quarantine)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every CSV record of each delivery as refused, a duplicate or stored."""
+    return csv_quality.reconcile_load(Archive(spark, data_dir).news_files)
+
+
 def csv_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column names and types, so that a changed schema shows before loading."""
     return csv_quality.infer_schemas(Archive(spark, data_dir).news_files)

@@ -145,6 +145,12 @@ def image_tolerant_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.classify_misread(stored, archive.rules, archive.typeface.text)
 
 
+def image_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images that a later delivery replaced by one of another category."""
+    archive = Archive(spark, data_dir)
+    return enrichment.category_changes(archive.image_files, archive.rules, archive.typeface.text)
+
+
 def image_ocr_free_form(
     spark: SparkSession, data_dir: str, extractor: Extractor | None = None
 ) -> DataFrame:

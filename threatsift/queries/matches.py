@@ -99,6 +99,31 @@ FROM rules r LEFT JOIN classified c ON contains(lower(c.title), r.keyword) GROUP
 """
 
 
+def rule_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would become of each keyword's articles if it were taken out of the taxonomy."""
+    archive = Archive(spark, data_dir)
+    return matches.removal_impact(archive.articles, archive.rules)
+
+
+RULE_REMOVAL_IMPACT_SQL = f"""
+WITH {CLASSIFIED_SQL}
+SELECT keyword, category, new_category, count(*) AS article_count
+FROM (
+    SELECT c.keyword, c.category,
+        coalesce(arg_min(r.category, r.rule_rank), 'Unknown') AS new_category
+    FROM classified c
+    LEFT JOIN rules r ON r.keyword <> c.keyword AND contains(lower(title), r.keyword)
+    WHERE c.keyword IS NOT NULL GROUP BY article_id, c.keyword, c.category)
+GROUP BY ALL
+"""
+
+
+def disguised_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines that slip past the rules through accents, spacing or look-alike characters."""
+    archive = Archive(spark, data_dir)
+    return matches.disguised_keywords(archive.classified_articles(), archive.rules)
+
+
 def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deciding keyword of each flagged body, with its position and the words around it."""
     archive = Archive(spark, data_dir)

@@ -38,6 +38,67 @@ FROM categories JOIN judged ON category IN (guess, verdict) GROUP BY category
 """
 
 
+def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often moderators confirm each keyword, to find those that raise false alarms."""
+    archive = Archive(spark, data_dir)
+    return moderation.keyword_precision(archive.classified_articles(), archive.reviews)
+
+
+KEYWORD_PRECISION_SQL = f"""
+WITH {CLASSIFIED_SQL}, {VERDICTS_SQL},
+judged AS (
+    SELECT keyword, category, count(*) AS n, count(*) FILTER (verdict = category) AS confirmed,
+        count(*) FILTER (verdict = 'Unknown') AS harmless, confirmed / n AS p, 1.96::DOUBLE AS z
+    FROM classified JOIN verdicts USING (article_id)
+    WHERE keyword IS NOT NULL GROUP BY keyword, category)
+SELECT keyword, category, n AS reviewed, confirmed, harmless, p AS precision_rate,
+    (p + z * z / (2 * n) + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        AS precision_at_most
+FROM judged
+"""
+
+
+def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each moderator agrees with colleagues on the same articles, to spot careless ones."""
+    return moderation.reviewer_agreement(Archive(spark, data_dir).reviews)
+
+
+REVIEWER_AGREEMENT_SQL = """
+WITH opinions AS (
+    SELECT article_id, reviewer_id, last(label ORDER BY reviewed_at, review_id) AS label
+    FROM article_reviews WHERE label IS NOT NULL GROUP BY article_id, reviewer_id),
+supported AS (
+    SELECT own.reviewer_id, avg((own.label = other.label)::INT) AS support
+    FROM opinions own LEFT JOIN opinions other
+        ON other.article_id = own.article_id AND other.reviewer_id <> own.reviewer_id
+    GROUP BY own.reviewer_id, own.article_id)
+SELECT reviewer_id, count(*) AS articles, count(support) AS shared_articles,
+    avg(support) AS agreement
+FROM supported GROUP BY reviewer_id
+"""
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flagged articles of each category are waiting for a review, day by day."""
+    archive = Archive(spark, data_dir)
+    return moderation.review_backlog(archive.classified_articles(), archive.reviews)
+
+
+REVIEW_BACKLOG_SQL = f"""
+WITH {CLASSIFIED_SQL},
+cases AS (
+    SELECT category, make_timestamp(epoch_us(received_at))::DATE AS opened, (
+        SELECT make_timestamp(min(epoch_us(greatest(reviewed_at, received_at))))::DATE
+        FROM article_reviews r WHERE r.article_id = c.article_id AND label IS NOT NULL) AS closed
+    FROM classified c WHERE category <> 'Unknown'),
+days AS (SELECT DISTINCT category, unnest([opened, closed]) AS day FROM cases)
+SELECT category, day, count(*) FILTER (opened = day) AS flagged,
+    count(*) FILTER (closed = day) AS cleared,
+    count(*) FILTER (closed IS NULL OR closed > day) AS waiting
+FROM days JOIN cases USING (category) WHERE opened <= day GROUP BY category, day
+"""
+
+
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group articles into stories by shared titles or bodies, and count what is flagged in each."""
     return stories.group_stories(Archive(spark, data_dir).classified_articles())

@@ -20,6 +20,11 @@ def category_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_ratio(_items(Archive(spark, data_dir)))
 
 
+def benign_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's results and benign items, also where it has no threat to report."""
+    return reports.benign_counts(_items(Archive(spark, data_dir)))
+
+
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items per source, category and stand-in day, largest counts first."""
     return reports.daily_counts(_items(Archive(spark, data_dir)))
