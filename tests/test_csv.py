@@ -10,6 +10,7 @@ from tests.brute_force import grouped, read_csv
 from tests.compare import assert_same_rows, rows_of
 from threatsift.sources import csv
 from threatsift.sources.csv_pieces import read_pieces
+from threatsift.sources.files import list_files
 
 
 def garbled_files(count: int, length: int) -> list[str]:
@@ -44,7 +45,8 @@ def test_pieces_hold_the_records_of_the_whole_file(spark, tmp_path, block_bytes)
     contents = ["", "\n\n\n", *garbled_files(120, 90)]
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content.encode())
-    pieces = sorted(rows_of(read_pieces(spark, str(tmp_path), block_bytes)))
+    listing = list_files(spark, str(tmp_path))
+    pieces = sorted(rows_of(read_pieces(listing, str(tmp_path), block_bytes)))
     by_file = grouped(pieces, lambda piece: int(piece[0]))
     for number, content in enumerate(contents):
         whole, parts = read_csv(content), [read_csv(p[2].decode()) for p in by_file[number]]

@@ -49,7 +49,7 @@ def test_article_deliveries(delivered, odd_archive, new_table):
 
 
 def test_news_files(delivered, odd_archive, new_table):
-    text, quarantine = new_table("row_hash"), new_table()
+    text, quarantine = new_table("row_hash"), new_table(*articles.RECORD_PLACE)
     first, second = assert_repeatable(
         lambda: articles.ingest_news_files(delivered.news_files, text, quarantine), text, quarantine
     )
@@ -94,7 +94,7 @@ def test_the_export_has_one_folder_per_category(spark, delivered, new_table):
         lambda: enrichment.export_flagged(delivered.articles, delivered.rules, export), export
     )
     names = [name for name in Location(spark, folder).entry_names() if "=" in name]
-    assert names == ["category=Fire", "category=Nets & Bots%2F1", "category=Rude"]
+    assert names == ["threat=Fire", "threat=Nets & Bots%2F1", "threat=Rude"]
 
 
 def test_gathering_images(delivered, odd_archive, tmp_path):

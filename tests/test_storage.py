@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from threatsift.session import default_settings
 from threatsift.sources import deliveries, storage
-from threatsift.sources.files import read_files, write_files
+from threatsift.sources.files import list_files, read_files, write_files
 
 
 def files(spark, contents: dict[str, bytes]):
@@ -18,7 +18,8 @@ def test_every_file_comes_back_and_none_is_overwritten(spark, tmp_path):
     contents = {"empty": b"", "_a": b"1", ".b": b"2", "c.gz": b"3", "d/e/f/g [1]+%20é": b"\0\xff"}
     assert write_files(files(spark, contents), str(tmp_path)) == len(contents)
     assert write_files(files(spark, dict.fromkeys(contents, b"other")), str(tmp_path)) == 0
-    assert_same_rows(read_files(spark, str(tmp_path)).select("path", "content"), contents.items())
+    read = read_files(list_files(spark, str(tmp_path)), str(tmp_path))
+    assert_same_rows(read.select("path", "content"), contents.items())
 
 
 def test_no_file_is_written_outside_its_folder(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_no_file_is_written_outside_its_folder(spark, tmp_path):
 
 def test_a_plain_folder_is_one_delivery(spark, tmp_path):
     (tmp_path / "cover.png").write_bytes(b"1")
-    read = deliveries.read_images(spark, str(tmp_path))
+    read = deliveries.read_images(list_files(spark, str(tmp_path)), str(tmp_path))
     assert_same_rows(read.drop("image_id"), [(0, "cover.png", "", b"1")])
 
 

@@ -68,6 +68,20 @@ def test_stages_run_alone_and_a_second_run_changes_nothing(spark, folders):
         assert_same_rows(table.read(), rows)
 
 
+def test_a_later_run_loads_only_new_and_changed_files(spark, folders):
+    workflow = Workflow(spark, *folders)
+    workflow.run(stages=["ingest"])
+    Path(folders[0], "images/memo.png").write_bytes(b"scanned again")
+    Path(folders[0], "news/late.csv").write_text("title,text,subject,date\nCalm,,,\nStorm,,,\nbad")
+    workflow.run(stages=["ingest"])
+
+    stored = workflow.warehouse
+    assert_same_rows(stored.text.read().select("title"), [("Arson at sea",), ("Calm",), ("Storm",)])
+    assert_same_rows(stored.text_quarantine.read().select("record"), [("short",), ("bad",)])
+    assert_same_rows(stored.images.read().select("imagebytes"), [(b"scanned again",), (b"",)])
+    assert stored.images.snapshot().rows_written == 3
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_does_the_rest(spark, folders):
     broken = Workflow(spark, *folders, engine_extractor(lambda: lambda file: 1 / 0))
     with pytest.raises(Exception, match="ZeroDivisionError"):

@@ -40,8 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         weights = {f"weight_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
+        # Sorted, so that a task which is run again contracts its edges in the same portions.
         stars = materialize(
-            edges.withColumns(weights)
+            edges.sortWithinPartitions("a", "b")
+            .withColumns(weights)
             .mapInPandas(_contract, f"node {node_type}, root {node_type}, weight long")
             .withColumn("component", lightest)
         )

@@ -28,13 +28,13 @@ def new_rows(table: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key the table doesn't hold yet."""
     if not table.exists():
         return rows
-    return rows.join(_candidates(table, rows), table.snapshot().key, "left_anti")
+    return rows.join(possible_matches(table, rows), table.snapshot().key, "left_anti")
 
 
 def beside_stored(table: Table, rows: DataFrame) -> DataFrame:
     """The rows with their `stored` values, and `REPLACES` to say whether there are any."""
     key = table.snapshot().key
-    current = _candidates(table, rows)
+    current = possible_matches(table, rows)
     values = [F.col(name).alias(_STORED + name) for name in current.columns]
     matches = current.select(*key, *values, F.lit(True).alias(REPLACES))
     return rows.join(matches, key, "left").withColumn(REPLACES, F.isnotnull(REPLACES))
@@ -75,7 +75,7 @@ def merge(
     return table.upsert(changes, receipt)
 
 
-def _candidates(table: Table, rows: DataFrame) -> DataFrame:
+def possible_matches(table: Table, rows: DataFrame) -> DataFrame:
     """The stored rows that the incoming ones may match.
 
     For a small load into a large table, the load's keys are broadcast and filter the scan, which
@@ -83,7 +83,7 @@ def _candidates(table: Table, rows: DataFrame) -> DataFrame:
     """
     snapshot = table.snapshot()
     if snapshot.rows_written >= LARGE_TABLE_ROWS:
-        keys = materialize(rows.select(*snapshot.key))
+        keys = materialize(rows.select(*snapshot.key).distinct())
         if keys.count() <= MAX_BROADCAST_KEYS:
             return table.read(only_keys=F.broadcast(keys))
     return table.read()

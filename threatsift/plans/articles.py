@@ -24,6 +24,9 @@ ARRIVAL_ORDER = ("batch_no", "article_id")
 # Raw dates can be long prose, so the text table is partitioned by their hash.
 TEXT_LAYOUT = {"key": ["row_hash"], "partition_by": ["date_hash"]}
 
+# Where a record was delivered. `offset` is that of its piece, if a large file was read in pieces.
+RECORD_PLACE = ("file_id", "filename", "offset", "record_no")
+
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -70,11 +73,11 @@ def merge_deliveries(articles: DataFrame, text: Table) -> dict[int, LoadCounts]:
 def ingest_news_files(files: DataFrame, text: Table, quarantine: Table) -> LoadCounts:
     """Load the unseen articles of CSV files into the text table.
 
-    The quarantine is replaced by what these files had to be refused for. Where records differ
+    What has to be refused goes to the quarantine, whose key is `RECORD_PLACE`. Where records differ
     but share a hash, the smallest is stored, so the order of files and records doesn't matter.
     """
     with cached(check_news_files(files)) as records:
-        quarantine.overwrite(refused_records(records))
+        quarantine.upsert(refused_records(records))
         accepted = accepted_articles(records).drop("file_id", "filename")
         smallest_first = [F.asc_nulls_last(name) for name in ARTICLE_FIELDS]
         distinct = first_per_key(with_hashes(accepted), ["row_hash"], smallest_first)
@@ -93,14 +96,14 @@ def check_news_files(files: DataFrame) -> DataFrame:
         .when(~csv.has_header(ARTICLE_FIELDS), "other_header")
         .otherwise(F.col("problem"))
     )
-    place = [name for name in ("file_id", "filename", "offset") if name in files.columns]
-    records = csv.read_records(files.select(*place, "content"))
+    if "offset" not in files.columns:
+        files = files.withColumn("offset", F.lit(0).cast("bigint"))
+    records = csv.read_records(files.select("file_id", "filename", "offset", "content"))
     return (
         records.withColumn("reason", reason)
         .where(~csv.is_header() | _is_refused())
         .select(
-            *place,
-            "record_no",
+            *RECORD_PLACE,
             "reason",
             F.when(_is_refused(), F.col("record")).alias("record"),
             *[F.get("fields", index).alias(name) for index, name in enumerate(ARTICLE_FIELDS)],

@@ -22,7 +22,8 @@ from threatsift.sources.tables import REPLACES, Table
 
 log = logging.getLogger(__name__)
 
-EXPORT_LAYOUT = {"partition_by": ["category"], "file_format": "json"}
+# The folders go by a copy of the category, so that every line still names its own.
+EXPORT_LAYOUT = {"partition_by": ["threat"], "file_format": "json"}
 
 
 def classify_titles(articles: DataFrame, rules: Rules) -> DataFrame:
@@ -150,9 +151,8 @@ def export_flagged(articles: DataFrame, rules: Rules, export: Table) -> str | No
     hashed = classify_titles(with_hashes(articles), rules)
     slim = hashed.withColumn("text", F.when(is_flagged(), F.col("text")))
     flagged = first_per_key(slim, ["row_hash"], ARRIVAL_ORDER).where(is_flagged())
-    export.overwrite(
-        flagged.select("row_hash", "category", "keyword", "article_id", "title", "text", "date")
-    )
+    lines = flagged.select("row_hash", "category", "keyword", "article_id", "title", "text", "date")
+    export.overwrite(lines.withColumn("threat", F.col("category")))
     return next((export.part_folder(part.name) for part in export.snapshot().parts), None)
 
 

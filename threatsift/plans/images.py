@@ -17,7 +17,7 @@ from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
 from threatsift.session import cached, run_together
 from threatsift.sources.deliveries import bare_name, by_delivery
-from threatsift.sources.files import read_files, write_files
+from threatsift.sources.files import list_files, read_files, write_files
 from threatsift.sources.tables import Receipt, Table, require_filled
 
 log = logging.getLogger(__name__)
@@ -171,7 +171,8 @@ def gather_images(files: DataFrame, landing_folder: str) -> int:
 
 def gathered_files(files: DataFrame, landing_folder: str) -> DataFrame:
     """The landing folder's files with their source, and how many namesakes were `skipped`."""
-    present = read_files(files.sparkSession, landing_folder, nested=False)
+    listing = list_files(files.sparkSession, landing_folder, nested=False)
+    present = read_files(listing, landing_folder)
     sources = files.groupBy("filename").agg(
         F.min(F.struct("batch_no", "image_id", "folder")).alias("first"),
         (F.count("*") - 1).alias("skipped"),

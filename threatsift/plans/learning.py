@@ -30,7 +30,7 @@ def learn_categories(articles: DataFrame, reviews: DataFrame, model_folder: str)
     The model is saved to `model_folder`, and the predictions come from the saved copy.
     """
     judged = materialize(verdicts(reviews))
-    bags = articles.select(
+    bags = spread(articles).select(
         "article_id",
         _is_held_out("article_id"),
         _bag(F.concat_ws(" ", "title", "text")),
@@ -59,7 +59,7 @@ def score_missed_threats(classified: DataFrame, reviews: DataFrame) -> DataFrame
     The keyword results are the only labels. Verdicts are attached afterwards, for comparison.
     """
     label = F.when(is_flagged(), "flagged").otherwise(UNKNOWN)
-    bags = materialize(classified.select("article_id", label.alias("label"), _bag("text")))
+    bags = materialize(spread(classified).select("article_id", label.alias("label"), _bag("text")))
     model = WordClassifier.train(bags)
     benign = bags.where(F.col("label") == UNKNOWN).drop("label")
     if model is None or "flagged" not in model.labels:
@@ -96,7 +96,7 @@ def benign_topics(classified: DataFrame, topics: int = 12, top_words: int = 10)
 
     An article whose body has no letter has no topic.
     """
-    bags = materialize(classified.where(~is_flagged()).select("article_id", _bag("text")))
+    bags = materialize(spread(classified.where(~is_flagged())).select("article_id", _bag("text")))
     has_words = F.size("words") > 0
     assigned = materialize(assign_topics(bags.where(has_words), topics))
     usage = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()

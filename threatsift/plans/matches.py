@@ -96,15 +96,14 @@ def category_overlap(articles: DataFrame, rules: Rules) -> DataFrame:
 
 def keyword_hits(articles: DataFrame, rules: Rules) -> DataFrame:
     """Per rule, the titles it matches and those it decides. Shows dead and overruled keywords."""
-    titles = articles.groupBy("title").count()
     ranks = matching_ranks(F.lower("title"), rules.keywords)
     hits = (
-        titles.select("count", F.posexplode(ranks).alias("overruled_by", "rule_rank"))
+        articles.select("title", F.posexplode(ranks).alias("overruled_by", "rule_rank"))
         .groupBy("rule_rank")
         .agg(
-            F.sum("count").alias("matched"),
-            F.sum(F.when(F.col("overruled_by") == 0, F.col("count"))).alias("won"),
-            F.count("*").alias("distinct_titles"),
+            F.count("*").alias("matched"),
+            F.count_if(F.col("overruled_by") == 0).alias("won"),
+            F.count_distinct("title").alias("distinct_titles"),
         )
     )
     every_rule = articles.sparkSession.range(1, len(rules.keywords) + 1, numPartitions=1).select(

@@ -64,10 +64,10 @@ def keyword_precision(classified: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def reviewer_agreement(reviews: DataFrame) -> DataFrame:
-    """Per moderator, the share of an article's other reviewers who agree, averaged over articles.
+def moderator_agreement(reviews: DataFrame) -> DataFrame:
+    """Per moderator, the share of colleagues on an article who agree, averaged over articles.
 
-    Reviewers are never paired up. Each is set against the tally of labels on the article, so a
+    Moderators are never paired up. Each is set against the tally of labels on the article, so a
     much-reviewed article costs no more than its reviews.
     """
     opinions = materialize(_last_labels(reviews, "article_id", "reviewer_id"))

@@ -151,7 +151,7 @@ def _lint(entries: DataFrame) -> DataFrame:
 
 def _newest_usable(parsed: DataFrame) -> DataFrame:
     usable = parsed.where(F.col("problem").isNull()).select("version_no", "threat_categories")
-    return usable.orderBy(F.desc("version_no")).limit(1)
+    return usable.orderBy(F.desc("version_no"), "threat_categories").limit(1)
 
 
 def _entries(taxonomies: DataFrame) -> DataFrame:

@@ -74,19 +74,27 @@ def weekly_ratios(articles: DataFrame, threat_categories: Sequence[str]) -> Data
 
 
 def subject_rollup(articles: DataFrame) -> DataFrame:
-    """Articles by section and category, with every subtotal. `grain` says which a row is."""
-    subject = F.nullif(F.lower(F.trim("subject")), F.lit(""))
-    # Counting each title first keeps repeats out of the cube, which copies its input four times.
-    titles = articles.groupBy(subject.alias("subject"), "category", "title").agg(
-        F.count("*").alias("articles"), F.count_if(is_flagged()).alias("flagged")
+    """Articles by section and category, with every subtotal. `grain` says which a row is.
+
+    A title can appear in several sections, so titles are told apart both within and across them.
+    It has only one category, so the categories' distinct titles simply add up.
+    """
+    titles = (
+        articles.withColumn("subject", F.nullif(F.lower(F.trim("subject")), F.lit("")))
+        .groupingSets(
+            [["subject", "category", "title"], ["category", "title"]], "subject", "category", "title"
+        )
+        .agg(F.grouping("subject").alias("across"), F.count("*").alias("articles"))
+        .withColumn("flagged", F.when(is_flagged(), F.col("articles")).otherwise(0))
     )
     grains = F.lit(["both", "subject", "category", "total"])
+    groups = ["across", "subject", "category"]
     return (
-        titles.cube("subject", "category")
+        titles.groupingSets([groups, groups[:-1]], *groups)
         .agg(
-            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
+            F.get(grains, 2 * F.col("across") + F.grouping("category")).alias("grain"),
             F.sum("articles").alias("article_count"),
-            F.count_distinct("title").alias("distinct_titles"),
+            F.count("title").alias("distinct_titles"),
             (F.sum("flagged") / F.sum("articles")).alias("flagged_share"),
         )
         .select("grain", "subject", "category", "article_count", "distinct_titles", "flagged_share")

@@ -2,14 +2,15 @@
 
     input folder                 output folder
       taxonomy/  JSON files        category_table
-      news/      CSV files         text, text_quarantine, text_results
-      images/    scanned pages     images, unreadable_images, image_results
+      news/      CSV files         loaded_news, text, text_quarantine, text_results
+      images/    scanned pages     loaded_images, images, unreadable_images, image_results
       typeface/  glyphs, Parquet   ratio_report, daily_report, latest_report, logs/, runs/
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift import schemas
 from threatsift.operators.extract import Extractor
+from threatsift.operators.merge import new_rows
 from threatsift.operators.ocr import Typeface
 from threatsift.plans import reports
-from threatsift.plans.articles import TEXT_LAYOUT, ingest_news_files
+from threatsift.plans.articles import RECORD_PLACE, TEXT_LAYOUT, ingest_news_files
 from threatsift.plans.enrichment import enrich_images, enrich_text
 from threatsift.plans.images import merge_images
 from threatsift.plans.taxonomy import load_taxonomy
 from threatsift.session import run_together
 from threatsift.sources import deliveries
+from threatsift.sources.files import list_files
 from threatsift.sources.storage import Location
 from threatsift.sources.tables import Table
 
@@ -33,6 +36,9 @@ log = logging.getLogger(__name__)
 STAGES = ("taxonomy", "ingest", "enrich", "report")
 LOGGED_ROWS = 20
 
+# A file is read again only if one of these has changed.
+_FILE_KEY = ("path", "size_bytes", "modified_ns")
+
 
 class Warehouse:
     """The tables in one output folder."""
@@ -45,9 +51,11 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
         self.folder = Location(spark, folder)
         self.categories = table("category_table")
+        self.loaded_news = table("loaded_news", key=_FILE_KEY)
         self.text = table("text", **TEXT_LAYOUT)
-        self.text_quarantine = table("text_quarantine")
+        self.text_quarantine = table("text_quarantine", key=RECORD_PLACE)
         self.text_results = table("text_results", key=["row_hash"])
+        self.loaded_images = table("loaded_images", key=_FILE_KEY)
         self.images = table("images", key=["filename"])
         self.unreadable_images = table("unreadable_images")
         self.image_results = table("image_results", key=["filename"])
@@ -118,7 +126,7 @@ class Workflow:
         """Run the given stages in their order, and return the names of the steps that ran.
 
         An error stops the run. Each finished step is recorded under `run_id`, so running again
-        with the same id does only what is left. Under a new id the same files change no rows.
+        with the same id does only what is left. A new run loads only new or changed files.
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; there are {list(STAGES)}")
@@ -147,12 +155,15 @@ class Workflow:
         load_taxonomy(files, self.warehouse.categories)
 
     def ingest_text(self) -> None:
-        files = deliveries.read_news(self.spark, f"{self.input_folder}/news")
-        ingest_news_files(files, self.warehouse.text, self.warehouse.text_quarantine)
+        folder, tables = f"{self.input_folder}/news", self.warehouse
+        with self._unloaded_files(folder, tables.loaded_news) as listing:
+            files = deliveries.read_news(listing, folder)
+            ingest_news_files(files, tables.text, tables.text_quarantine)
 
     def ingest_images(self) -> None:
-        files = deliveries.read_images(self.spark, f"{self.input_folder}/images")
-        merge_images(files, self.warehouse.images)
+        folder, tables = f"{self.input_folder}/images", self.warehouse
+        with self._unloaded_files(folder, tables.loaded_images) as listing:
+            merge_images(deliveries.read_images(listing, folder), tables.images)
 
     def enrich_text(self) -> None:
         tables = self.warehouse
@@ -172,6 +183,13 @@ class Workflow:
     def report(self) -> None:
         run_reports(self.spark, str(self.warehouse.folder))
 
+    @contextmanager
+    def _unloaded_files(self, folder: str, loaded: Table) -> Iterator[DataFrame]:
+        """The files that no run has loaded yet. They are noted as loaded if the block succeeds."""
+        listing = new_rows(loaded, list_files(self.spark, folder))
+        yield listing
+        loaded.append(listing)
+
     def _typeface(self) -> Typeface:
         glyphs = self.spark.read.schema(schemas.GLYPHS).parquet(f"{self.input_folder}/typeface")
         return Typeface.load(glyphs)

@@ -12,7 +12,7 @@ from threatsift.sources.tables import Table
 def text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into a text table that holds each content once."""
     text = Table.scratch(spark, "text", **articles.TEXT_LAYOUT)
-    quarantine = Table.scratch(spark, "text_quarantine")
+    quarantine = Table.scratch(spark, "text_quarantine", key=articles.RECORD_PLACE)
     articles.ingest_news_files(Archive(spark, data_dir).news_files, text, quarantine)
     return text.read().select("row_hash", "title", "text", "subject", "date_hash")
 

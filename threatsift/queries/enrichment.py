@@ -122,7 +122,7 @@ def flagged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     export = Table.scratch(spark, "flagged_export", **enrichment.EXPORT_LAYOUT)
     enrichment.export_flagged(archive.articles, archive.rules, export)
-    return export.read()
+    return export.read().drop("threat")
 
 
 FLAGGED_EXPORT_SQL = f"""

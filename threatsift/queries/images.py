@@ -8,6 +8,7 @@ from threatsift.operators.skew import spread
 from threatsift.plans import image_quality, images
 from threatsift.queries.archive import Archive
 from threatsift.sources import deliveries
+from threatsift.sources.files import list_files
 from threatsift.sources.storage import scratch_folder
 from threatsift.sources.tables import Table
 
@@ -33,7 +34,7 @@ def image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivery's folder of files to the image table, repeats and all."""
     folder, table = scratch_folder(spark, "deliveries"), Table.scratch(spark, "images")
     deliveries.unpack_images(Archive(spark, data_dir).image_files, folder)
-    images.append_deliveries(deliveries.read_images(spark, folder), table)
+    images.append_deliveries(deliveries.read_images(list_files(spark, folder), folder), table)
     return table.read().select("filename", *images.fingerprint())
 
 

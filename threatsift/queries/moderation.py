@@ -58,12 +58,12 @@ FROM judged
 """
 
 
-def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def moderator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each moderator agrees with colleagues on the same articles, to spot careless ones."""
-    return moderation.reviewer_agreement(Archive(spark, data_dir).reviews)
+    return moderation.moderator_agreement(Archive(spark, data_dir).reviews)
 
 
-REVIEWER_AGREEMENT_SQL = """
+MODERATOR_AGREEMENT_SQL = """
 WITH opinions AS (
     SELECT article_id, reviewer_id, last(label ORDER BY reviewed_at, review_id) AS label
     FROM article_reviews WHERE label IS NOT NULL GROUP BY article_id, reviewer_id),

@@ -9,12 +9,12 @@ the file is then cut at true record ends.
 import io
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.evaluation import with_column_once
 from threatsift.sources.csv import FIELD, QUOTED
-from threatsift.sources.files import deal_out, list_files, open_folder
+from threatsift.sources.files import deal_out, open_folder
 from threatsift.sources.storage import Location, materialize
 
 BLOCK_BYTES = 4 << 20
@@ -23,13 +23,13 @@ _ENDS_INSIDE_QUOTES = rf"^(?:{FIELD}(?:,|\r?\n))*+{QUOTED}\z"
 _FIRST_RECORD = rf"^(?:\r?\n)*+(?:{FIELD},)*+{FIELD}\r?\n"
 
 
-def read_pieces(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The CSV files in a folder as rows of `path`, `offset` and `content`.
+def read_pieces(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """CSV files from `list_files` as rows of `path`, `offset` and `content`.
 
     A file of up to `block_bytes` is one row. A larger one gives several, each a CSV file of its
     own: the header, followed by the whole records from byte `offset` up to the next piece.
     """
-    root = str(Location(spark, folder))
+    root = str(Location(files.sparkSession, folder))
 
     @F.arrow_udf("binary")
     def content(places: pa.Array) -> pa.Array:
@@ -41,7 +41,6 @@ def read_pieces(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES
 
         return pa.array([read(**place) for place in places.to_pylist()], pa.binary())
 
-    files = list_files(spark, folder)
     is_large = F.col("size_bytes") > block_bytes
     places = files.where(~is_large).selectExpr(
         "path", "0L AS header_size", "0L AS offset", "size_bytes AS end"

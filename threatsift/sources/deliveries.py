@@ -44,21 +44,21 @@ def by_delivery(rows: DataFrame) -> list[Delivery]:
     return [Delivery(n, size, rows.where(F.col("batch_no") == n)) for n, size in sizes]
 
 
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file: `image_id`, `batch_no`, `folder`, `filename`, `imagebytes`."""
-    return read_files(spark, folder).select(
+def read_images(listing: DataFrame, folder: str) -> DataFrame:
+    """Every listed file: `image_id`, `batch_no`, `folder`, `filename`, `imagebytes`."""
+    return read_files(listing, folder).select(
         *_identity("image_id"),
         F.regexp_extract("path", r"(?s)^(?:batch=-?\d+/)?+(.*)/", 1).alias("folder"),
         F.col("content").alias("imagebytes"),
     )
 
 
-def read_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file: `file_id`, `batch_no`, `filename`, `offset`, `content`.
+def read_news(listing: DataFrame, folder: str) -> DataFrame:
+    """Every listed CSV file: `file_id`, `batch_no`, `filename`, `offset`, `content`.
 
     A large file comes as several rows, each with the header and the records from `offset` on.
     """
-    pieces = read_pieces(spark, folder)
+    pieces = read_pieces(listing, folder)
     return pieces.select(*_identity("file_id"), "offset", utf8_text("content").alias("content"))
 
 

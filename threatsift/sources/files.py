@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.constants import constant_rows
 from threatsift.sources.storage import Location, materialize
 
-_ENTRY = "path string, size_bytes bigint, is_folder boolean"
+_ENTRY = "path string, size_bytes bigint, modified_ns bigint, is_folder boolean"
 _IN_FLIGHT = re.compile(r"\.[0-9a-f]{32}\.inflight")
 
 # Opening a file costs about as much as reading this many bytes.
@@ -27,9 +27,10 @@ _BYTES_PER_TASK = 128 << 20
 
 
 def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
-    """The files in a folder and, if `nested`, below it: `path` from the folder, `size_bytes`.
+    """The files in a folder and, if `nested`, below it: `path`, `size_bytes`, `modified_ns`.
 
-    The listing is taken once and stored, so a repeated task sees the same files.
+    Paths start at the folder. The listing is taken once and stored, so a repeated task sees the
+    same files.
     """
     root = str(Location(spark, folder))
     entries = constant_rows(spark, [{"path": "", "is_folder": True}], _ENTRY)
@@ -42,17 +43,16 @@ def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFra
     return materialize(entries.where(~F.col("is_folder")).drop("is_folder"))
 
 
-def read_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
-    """The files of `list_files` with their `content`. Filters on the path apply before reading."""
-    root = str(Location(spark, folder))
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Add their `content` to files from `list_files`. Filters on the path apply before reading."""
+    root = str(Location(listing.sparkSession, folder))
 
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
         system, base = open_folder(root)
         return pa.array([_read(system, f"{base}/{p}") for p in paths.to_pylist()], pa.binary())
 
-    listing = deal_out(list_files(spark, folder, nested), F.col("size_bytes"))
-    return listing.withColumn("content", content("path"))
+    return deal_out(listing, F.col("size_bytes")).withColumn("content", content("path"))
 
 
 def deal_out(reads: DataFrame, size: Column) -> DataFrame:
@@ -101,6 +101,7 @@ def _lister(root: str, recursive: bool):
                     {
                         "path": info.path[len(base) :].lstrip("/"),
                         "size_bytes": info.size,
+                        "modified_ns": info.mtime_ns or 0,
                         "is_folder": not info.is_file,
                     }
                     for info in system.get_file_info(selector)

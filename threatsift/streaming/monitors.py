@@ -8,11 +8,12 @@ from threatsift.functions.constants import constant
 from threatsift.functions.dates import MICROS_PER_HOUR, period_number, publication_day
 from threatsift.functions.hashing import exact_hash
 from threatsift.operators.classify import Rules, is_flagged
-from threatsift.operators.merge import merge, new_rows, stored
+from threatsift.operators.merge import merge, new_rows, possible_matches, stored
 from threatsift.operators.skew import lookup
 from threatsift.plans.enrichment import classify_titles
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.session import cached, run_together
+from threatsift.session import run_together
+from threatsift.sources.storage import materialize
 from threatsift.sources.tables import REPLACES, Receipt, Table
 from threatsift.streaming.runner import Runner, aggregate
 
@@ -169,22 +170,24 @@ def join_reviews(
             .withColumn("confirmed", F.col("category") == F.col("label"))
         )
 
+    def unseen(table: Table, rows: DataFrame, columns: list[str]) -> DataFrame:
+        return materialize(new_rows(table, rows.select(*columns).distinct()))
+
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
         is_review = F.isnotnull("review_id")
-        sides = (
-            new_rows(seen_articles, arrived.where(~is_review).select(*flagged.columns).distinct()),
-            new_rows(seen_reviews, arrived.where(is_review).select(*labelled.columns).distinct()),
+        new_articles, new_reviews = run_together(
+            joined.spark,
+            lambda: unseen(seen_articles, arrived.where(~is_review), flagged.columns),
+            lambda: unseen(seen_reviews, arrived.where(is_review), labelled.columns),
+        )
+        reviewed = possible_matches(seen_articles, new_reviews).unionByName(new_articles)
+        completed = pairs(new_reviews, reviewed).union(pairs(seen_reviews.read(), new_articles))
+        joined.append(completed, receipt)
+        # Last, so that a repeated micro-batch finds the same rows new.
+        run_together(
+            joined.spark,
+            lambda: seen_articles.append(new_articles, receipt),
+            lambda: seen_reviews.append(new_reviews, receipt),
         )
-        with cached(sides[0]) as new_articles, cached(sides[1]) as new_reviews:
-            completed = pairs(new_reviews, seen_articles.read().union(new_articles)).union(
-                pairs(seen_reviews.read(), new_articles)
-            )
-            joined.append(completed, receipt)
-            # Last, so that a repeated micro-batch finds the same rows new.
-            run_together(
-                joined.spark,
-                lambda: seen_articles.append(new_articles, receipt),
-                lambda: seen_reviews.append(new_reviews, receipt),
-            )
 
     return runner.start(flagged.unionByName(labelled, allowMissingColumns=True), apply)
