@@ -1,6 +1,7 @@
 """First-match classification: a text takes the category of the first rule it matches."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,12 @@ class Rules:
     keywords: Sequence[str] = ()
     categories: Sequence[str] = ()
 
+    @classmethod
+    def from_entries(cls, entries: Iterable[tuple[str, str]]) -> "Rules":
+        """From (keyword, category) pairs; a repeat keeps its first place and its last category."""
+        categories = dict(entries)
+        return cls(list(categories), list(categories.values()))
+
     def keyword(self, rank: Column | str) -> Column:
         return F.try_element_at(constant(self.keywords, "array<string>"), rank)
 
@@ -97,20 +104,21 @@ def classify_tolerantly(rows: DataFrame, text: str, rules: Rules) -> DataFrame:
 def _first_pattern(rules: Rules, describe: Callable[[str], tuple[list[str], str]]) -> Column:
     """The rank of the first rule whose pattern matches.
 
-    `describe` gives a keyword's pattern, and clues of which every match contains one. The costly
-    pattern is tried only on texts that hold a clue.
+    `describe` gives a keyword's pattern, and clues of which every match contains one. One pass
+    over the text finds the clues of all rules, and only their patterns are tried.
     """
-    tests = [
-        dict(zip(("clues", "pattern"), describe(keyword)), rank=rank)
-        for rank, keyword in enumerate(rules.keywords, start=1)
-    ]
-    lowered = F.col("lowered")
+    patterns, ranks_by_clue = [], defaultdict(list)
+    for rank, (clues, pattern) in enumerate(map(describe, rules.keywords), start=1):
+        patterns.append(pattern)
+        for clue in clues:
+            ranks_by_clue[clue].append(rank)
+    ranks = constant(list(ranks_by_clue.values()), "array<array<int>>")
+    found = matching_ranks(F.col("lowered"), list(ranks_by_clue))
     matched = F.filter(
-        constant(tests, "array<struct<clues: array<string>, pattern: string, rank: int>>"),
-        lambda test: F.exists(test.clues, lambda clue: lowered.contains(clue))
-        & F.rlike(lowered, test.pattern),
+        F.array_distinct(F.flatten(F.transform(found, lambda clue: F.element_at(ranks, clue)))),
+        lambda rank: F.rlike("lowered", F.element_at(constant(patterns, "array<string>"), rank)),
     )
-    return F.get(matched, 0).getField("rank")
+    return F.array_min(matched)
 
 
 def _apply_rank(rows: DataFrame, text: str, rules: Rules, rank: Column) -> DataFrame:

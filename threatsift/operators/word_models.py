@@ -1,116 +1,103 @@
 """Models over bags of words, built on Spark ML.
 
-Rows carry `words`, an array of distinct tokens. Every vocabulary has a fixed greatest size, so
-a model stays small however much data it learns from.
+Rows carry `bag`, a text or an array of tokens. Every vocabulary has a fixed greatest size, so a
+model stays small however much data it learns from.
 """
 
+import json
 import math
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant
+from threatsift.operators.bags import EMPTY_WORD, count_words, with_features
+from threatsift.session import cached
+from threatsift.sources.storage import Location
 
 MAX_LABELS = 1_000
 MAX_CLASSIFIER_WORDS = 32_768
 MAX_TOPIC_WORDS = 4_096
 
-# No tokenizer gives this token. It keeps a vocabulary from being empty.
-_NO_WORD = ""
-
 
+@dataclass(frozen=True)
 class WordClassifier:
     """Naive Bayes on the words that tell the labels apart.
 
-    Training takes a fixed three passes and only adds up counts, so the same examples give the
+    Training takes a fixed two passes and only adds up counts, so the same examples give the
     same model however they are partitioned.
     """
 
-    def __init__(self, model: PipelineModel):
-        self._model = model
-        self.labels = model.stages[-1].getLabels()
+    model: NaiveBayesModel
+    labels: list[str]
+    weights: dict[str, float]
 
     @classmethod
     def train(cls, examples: DataFrame) -> "WordClassifier | None":
-        """Learn the text column `label` from `words`. Without examples there is no classifier."""
-        sizes = dict(examples.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-        if len(sizes) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} different labels")
-        if not sizes:
-            return None
+        """Learn the text column `label` from `bag`. Without examples there is no classifier."""
+        with cached(count_words(examples, "bag", by="label")) as counts:
+            if not (sizes := _label_sizes(counts)):
+                return None
+            # The empty word counts for nothing, and keeps the vocabulary from being empty.
+            weights = {EMPTY_WORD: 0.0} | dict.fromkeys(_telling_words(counts, sizes), 1.0)
         labels = sorted(sizes)
-        vectorizer = _vectorizer(_telling_words(examples, sizes))
         number = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
-        bayes = NaiveBayes(smoothing=0.5).fit(
-            vectorizer.transform(examples).select("features", number.cast("double").alias("label"))
-        )
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        return cls(PipelineModel([vectorizer, bayes, names]))
+        numbered = with_features(examples, "bag", weights).withColumn("label", number)
+        return cls(NaiveBayes(smoothing=0.5).fit(numbered), labels, weights)
 
     @classmethod
-    def load(cls, folder: str) -> "WordClassifier":
-        return cls(PipelineModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str) -> "WordClassifier":
+        vocabulary = json.loads(Location(spark, f"{folder}/vocabulary.json").read_text())
+        return cls(NaiveBayesModel.load(f"{folder}/bayes"), **vocabulary)
 
-    def save(self, folder: str) -> None:
-        """Write the model to a folder that doesn't exist yet."""
-        self._model.save(folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier to a folder that doesn't hold one yet."""
+        self.model.save(f"{folder}/bayes")
+        vocabulary = {"labels": self.labels, "weights": self.weights}
+        Location(spark, f"{folder}/vocabulary.json").write_text(json.dumps(vocabulary))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted` label, and `probabilities` in the order of `labels`."""
-        return self._model.transform(rows).select(
-            *rows.columns, "predicted", vector_to_array("probability").alias("probabilities")
+        predicted = F.get(constant(self.labels, "array<string>"), F.col("prediction").cast("int"))
+        return self.model.transform(with_features(rows, "bag", self.weights)).select(
+            *rows.columns,
+            predicted.alias("predicted"),
+            vector_to_array(F.col("probability")).alias("probabilities"),
         )
 
 
 def assign_topics(rows: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """Add `topic`, from 0 up, by k-means on the angle between IDF-weighted bags of words."""
-    total = rows.count()
-    if total == 0:
-        return rows.withColumn("topic", F.lit(0))
-    spread = F.col("count")
-    common = (
-        rows.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where((spread > 1) & (spread <= total / 2))
-        .orderBy(spread.desc(), "word")
-        .limit(MAX_TOPIC_WORDS)
-        .collect()
-    )
-    # Every row gets the empty token, with next to no weight, as a zero vector has no angle.
-    weights = [1e-6, *(math.log(total / rows_with_word) for _, rows_with_word in common)]
-    weigh = ElementwiseProduct(
-        scalingVec=Vectors.dense(weights), inputCol="features", outputCol="weighted"
-    )
-    padded = rows.withColumn("words", F.array_append("words", _NO_WORD))
-    vectors = weigh.transform(_vectorizer([word for word, _ in common]).transform(padded))
-    k_means = KMeans(
-        featuresCol="weighted",
-        predictionCol="topic",
-        k=topics,
-        distanceMeasure="cosine",
-        maxIter=10,
-        seed=seed,
-    )
-    assigned = k_means.fit(vectors).transform(vectors)
-    return assigned.withColumn("words", F.array_remove("words", _NO_WORD)).drop(
-        "features", "weighted"
-    )
+    with cached(count_words(rows.withColumn("label", F.lit(0)), "bag", by="label")) as counts:
+        if not (total := sum(_label_sizes(counts).values())):
+            return rows.withColumn("topic", F.lit(0))
+        common = (
+            counts.where(F.col("count").between(2, total // 2))
+            .orderBy(F.desc("count"), "word")
+            .limit(MAX_TOPIC_WORDS)
+            .collect()
+        )
+    # The empty word has next to no weight, but more than none, as a zero vector has no angle.
+    weights = {EMPTY_WORD: 1e-6} | {row.word: math.log(total / row["count"]) for row in common}
+    vectors = with_features(rows, "bag", weights)
+    # Naming the solver for sparse vectors spares the pass in which Spark would measure them.
+    k_means = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=10, seed=seed)
+    return k_means.setPredictionCol("topic").fit(vectors).transform(vectors).drop("features")
 
 
-def _vectorizer(words: list[str]) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(
-        [_NO_WORD, *words], inputCol="words", outputCol="features", binary=True
-    )
+def _label_sizes(counts: DataFrame) -> dict:
+    sizes = counts.where(F.col("word") == EMPTY_WORD).select("label", "count")
+    listed = sizes.orderBy("label").limit(MAX_LABELS + 1).collect()
+    if len(listed) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} different labels")
+    return dict(listed)
 
 
-def _telling_words(examples: DataFrame, sizes: dict[str, int]) -> list[str]:
+def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> list[str]:
     """The words whose presence depends on the label, by a G-test at about the 5% level.
 
     Leaving out the others matters most for rare labels, whose few examples they would drown.
@@ -129,9 +116,7 @@ def _telling_words(examples: DataFrame, sizes: dict[str, int]) -> list[str]:
     )
     freedom = len(sizes) - 1
     best = (
-        examples.select("label", F.explode("words").alias("word"))
-        .groupBy("label", "word")
-        .count()
+        counts.where(F.col("word") != EMPTY_WORD)
         .groupBy("word")
         .agg(F.round(2 * gain, 6).alias("g"), F.sum(with_word).alias("examples"))
         .where((F.col("examples") > 1) & (F.col("g") > freedom + 2 * math.sqrt(2 * freedom)))

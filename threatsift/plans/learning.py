@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.constants import constant
 from threatsift.functions.evaluation import with_column_once
 from threatsift.functions.text import words
+from threatsift.operators.bags import EMPTY_WORD, count_words
 from threatsift.operators.classify import UNKNOWN, is_flagged
 from threatsift.operators.ocr import Typeface
 from threatsift.operators.ranking import top_per_key
@@ -31,9 +32,7 @@ def learn_categories(articles: DataFrame, reviews: DataFrame, model_folder: str)
     """
     judged = materialize(verdicts(reviews))
     bags = spread(articles).select(
-        "article_id",
-        _is_held_out("article_id"),
-        _bag(F.concat_ws(" ", "title", "text")),
+        "article_id", _is_held_out("article_id"), F.concat_ws(" ", "title", "text").alias("bag")
     )
     examples = bags.where(~F.col("held_out")).join(judged.toDF("article_id", "label"), "article_id")
     with cached(examples):
@@ -41,8 +40,8 @@ def learn_categories(articles: DataFrame, reviews: DataFrame, model_folder: str)
     if trained is None:
         predicted = bags.withColumns({"predicted": F.lit(UNKNOWN), "confidence": F.lit(0.0)})
     else:
-        trained.save(model_folder)
-        predicted = WordClassifier.load(model_folder).predict(bags)
+        trained.save(articles.sparkSession, model_folder)
+        predicted = WordClassifier.load(articles.sparkSession, model_folder).predict(bags)
         predicted = predicted.withColumn("confidence", F.array_max("probabilities"))
     predictions = materialize(
         predicted.join(judged, "article_id", "left").select(
@@ -59,7 +58,7 @@ def score_missed_threats(classified: DataFrame, reviews: DataFrame) -> DataFrame
     The keyword results are the only labels. Verdicts are attached afterwards, for comparison.
     """
     label = F.when(is_flagged(), "flagged").otherwise(UNKNOWN)
-    bags = materialize(spread(classified).select("article_id", label.alias("label"), _bag("text")))
+    bags = spread(classified).select("article_id", label.alias("label"), F.col("text").alias("bag"))
     model = WordClassifier.train(bags)
     benign = bags.where(F.col("label") == UNKNOWN).drop("label")
     if model is None or "flagged" not in model.labels:
@@ -77,7 +76,7 @@ def learn_document_types(files: DataFrame, typeface: Typeface) -> DataFrame:
     pages = with_column_once(spread(files), "page", typeface.read("imagebytes"))
     bags = materialize(
         pages.where(F.isnotnull("page")).select(
-            "image_id", _is_held_out("image_id"), "doc_type", _page_tokens().alias("words")
+            "image_id", _is_held_out("image_id"), "doc_type", _page_tokens().alias("bag")
         )
     )
     labelled = bags.where(~F.col("held_out") & F.isnotnull("doc_type"))
@@ -96,10 +95,10 @@ def benign_topics(classified: DataFrame, topics: int = 12, top_words: int = 10)
 
     An article whose body has no letter has no topic.
     """
-    bags = materialize(spread(classified.where(~is_flagged())).select("article_id", _bag("text")))
-    has_words = F.size("words") > 0
+    bags = spread(classified.where(~is_flagged())).select("article_id", F.col("text").alias("bag"))
+    has_words = F.col("bag").rlike(r"\p{L}").eqNullSafe(True)
     assigned = materialize(assign_topics(bags.where(has_words), topics))
-    usage = assigned.withColumn("word", F.explode("words")).groupBy("topic", "word").count()
+    usage = count_words(assigned, "bag", by="topic").where(F.col("word") != EMPTY_WORD)
     # Frequent in the topic, and concentrated there. A word has one row per topic here.
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     typical = usage.withColumn("weight", F.col("count") * concentration**2)
@@ -132,10 +131,6 @@ def _is_held_out(row_id: str) -> Column:
     return (F.col(row_id) % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def _bag(text: Column | str) -> Column:
-    return F.array_distinct(words(text)).alias("words")
-
-
 def _page_tokens() -> Column:
     """A page's words, the words that open its first two lines, and its rough measures."""
     lines = F.split("page.text", "\n")

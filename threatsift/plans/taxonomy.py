@@ -1,6 +1,7 @@
 """From taxonomy files to the ordered rules that all classification uses."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -92,16 +93,16 @@ def rule_rows(taxonomies: DataFrame) -> DataFrame:
 
 def rules_of(taxonomy: DataFrame) -> Rules:
     """The rules of one nested taxonomy, such as the category table's, ready to classify with."""
-    return _as_rules(_collect_rules(rule_rows(taxonomy)))
+    return _as_rules(_collect_entries(taxonomy))
 
 
 def usable_versions(files: DataFrame) -> list[Version]:
     """Every usable version with its rules, oldest number first."""
     valid_from = dict(files.select("version_no", F.unix_micros("valid_from")).collect())
-    rows = _collect_rules(rule_rows(parse_taxonomies(files)))
+    listed = _collect_entries(parse_taxonomies(files))
     return [
-        Version(number, valid_from[number], _as_rules(list(rules)))
-        for number, rules in groupby(rows, key=lambda rule: rule.version_no)
+        Version(number, valid_from[number], _as_rules(entries))
+        for number, entries in groupby(listed, key=lambda entry: entry.version_no)
     ]
 
 
@@ -159,15 +160,16 @@ def _entries(taxonomies: DataFrame) -> DataFrame:
     return flatten(taxonomies).withColumn("position", position)
 
 
-def _collect_rules(rules: DataFrame) -> list[Row]:
-    rows = rules.limit(MAX_SHIPPED_KEYWORDS + 1).collect()
-    if len(rows) > MAX_SHIPPED_KEYWORDS:
+def _collect_entries(taxonomies: DataFrame) -> list[Row]:
+    """The rows of `flatten`, by version and in their listed order."""
+    entries = flatten(taxonomies).limit(MAX_SHIPPED_KEYWORDS + 1).collect()
+    if len(entries) > MAX_SHIPPED_KEYWORDS:
         raise ValueError(
-            f"more than {MAX_SHIPPED_KEYWORDS} taxonomy rules; keep a list this long as a "
+            f"more than {MAX_SHIPPED_KEYWORDS} taxonomy keywords; keep a list this long as a "
             "watch list, which may have any length"
         )
-    return sorted(rows, key=lambda rule: (rule.version_no, rule.rule_rank))
+    return sorted(entries)
 
 
-def _as_rules(rows: list[Row]) -> Rules:
-    return Rules([rule.keyword for rule in rows], [rule.category for rule in rows])
+def _as_rules(entries: Iterable[Row]) -> Rules:
+    return Rules.from_entries((entry.keyword, entry.category) for entry in entries)
