@@ -100,6 +100,14 @@ def test_many_upserts_stay_right_and_few(table, frame, monkeypatch):
     assert_same_rows(table.read(), expected.values())
 
 
+def test_rows_written_since_a_version_are_the_current_ones(table, frame):
+    table.upsert(frame(("a", 5, "second"), ("c", 3, "second")))
+    table.upsert(frame(("c", 4, "third")))
+    assert_same_rows(table.written_since(0), table.read())
+    assert_same_rows(table.written_since(1), [("a", 5, "second"), ("c", 4, "third")])
+    assert_same_rows(table.written_since(3), [])
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_partition_values_come_back_as_they_were(spark, frame, file_format):
     rows = [("", 1, "007"), (None, None, "1e5"), ('"\n', 3, None), ("é🔥", 4, "a/b=c %")]

@@ -5,12 +5,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.made_up import GLYPHS, OLDER_TAXONOMY, page, taxonomy_json
 from threatsift import cli
 from threatsift.operators.extract import engine_extractor
-from threatsift.plans.workflow import STAGES, Workflow
+from threatsift.plans.workflow import STAGES, Warehouse, Workflow
 
 ITEMS = [
     ("Text", "Arson at sea", "Fire"),
@@ -82,6 +83,26 @@ def test_a_later_run_loads_only_new_and_changed_files(spark, folders):
     assert stored.images.snapshot().rows_written == 3
 
 
+def test_images_are_read_once_per_reader_but_always_classified_anew(spark, folders):
+    def run(reader: str, answer: str) -> Warehouse:
+        workflow = Workflow(spark, *folders, lambda content: F.lit(answer), reader)
+        workflow.run(stages=["taxonomy", "ingest", "enrich"])
+        return workflow.warehouse
+
+    run("first engine", "calm")
+    Path(folders[0], "images/memo.png").write_bytes(b"scanned again")
+    newer = taxonomy_json([{"category": "Weather", "keywords": ["calm"]}])
+    Path(folders[0], "taxonomy/2~keywords.json").write_text(newer)
+    stored = run("first engine", "oaf")
+    texts = stored.image_text.read().select("filename", "text")
+    assert_same_rows(texts, [("memo.png", "oaf"), ("empty.png", "calm")])
+    results = stored.image_results.read()
+    assert_same_rows(results, [("memo.png", "Unknown"), ("empty.png", "Weather")])
+
+    Workflow(spark, *folders, lambda content: F.lit("fog"), "second engine").run(stages=["enrich"])
+    assert_same_rows(stored.image_text.read().select("text"), [("fog",), ("fog",)])
+
+
 def test_a_failed_stage_stops_the_run_and_a_restart_does_the_rest(spark, folders):
     broken = Workflow(spark, *folders, engine_extractor(lambda: lambda file: 1 / 0))
     with pytest.raises(Exception, match="ZeroDivisionError"):

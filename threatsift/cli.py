@@ -82,7 +82,7 @@ def _spark() -> SparkSession:
 def _run(options: argparse.Namespace) -> None:
     spark = _spark()
     extractor = command_extractor(shlex.split(options.ocr_command)) if options.ocr_command else None
-    workflow = Workflow(spark, options.input, options.output, extractor)
+    workflow = Workflow(spark, options.input, options.output, extractor, options.ocr_command)
     workflow.run(options.run_id, options.stage or STAGES)
 
 

@@ -4,6 +4,7 @@ Only decoding goes file by file. The cells of all pages in an Arrow batch are th
 together, and each distinct cell is compared with the glyphs once.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,12 @@ class Typeface:
             np.array([int(glyph.bitmap, 2) for glyph in listed], dtype=np.uint64),
         )
 
+    @property
+    def name(self) -> str:
+        """A name that changes with any glyph, to tell what a stored text was read with."""
+        glyphs = "".join(self.symbols.to_pylist()).encode() + self.bitmaps.tobytes()
+        return f"typeface {hashlib.sha256(glyphs).hexdigest()[:16]}"
+
     def read(self, content: Column | str) -> Column:
         """A page's `text` with measures of doubt; null for an unreadable file.
 

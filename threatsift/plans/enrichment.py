@@ -15,7 +15,7 @@ from threatsift.operators.skew import lookup, spread
 from threatsift.plans.articles import ARRIVAL_ORDER, distinct_articles, with_hashes
 from threatsift.plans.images import latest_images
 from threatsift.plans.taxonomy import Version, rules_of
-from threatsift.session import cached
+from threatsift.session import cached, run_together
 from threatsift.sources.deliveries import by_delivery
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import REPLACES, Table
@@ -51,16 +51,34 @@ def enrich_text(text: Table, categories: Table, results: Table) -> int:
     return results.overwrite(classified.select("title", "category", "row_hash"))
 
 
-def enrich_images(
-    images: Table, categories: Table, extractor: Extractor, results: Table, unreadable: Table
-) -> int:
-    """Read and classify every stored image; replace the results and the unreadable names."""
-    files = spread(images.read().select("filename", "imagebytes"))
-    classified = classify_files(files, rules_of(categories.read()), extractor)
-    with cached(classified.select("filename", "category", F.isnull("text").alias("bad"))) as pages:
-        failures = unreadable.overwrite(pages.where("bad").select("filename"))
-        log.info("%d stored images are unreadable", failures)
-        return results.overwrite(pages.drop("bad"))
+def transcribe_images(images: Table, extractor: Extractor, reader: str, texts: Table) -> int:
+    """Keep the `text` of every stored image, null if it is unreadable; returns how many were read.
+
+    Reading costs far more than classifying, so only the files stored since the last call are
+    read. `reader` names the extractor. Under another name, all files are read again.
+    """
+    version, done = images.snapshot().version, 0
+    if texts.exists():
+        own = texts.read().where(F.col("reader") == reader)
+        done = own.agg(F.max("images_version")).first()[0] or 0
+    files = spread(images.written_since(done).select("filename", "imagebytes"))
+    pages = with_text(files, "imagebytes", extractor).withColumns(
+        {"reader": F.lit(reader), "images_version": F.lit(version)}
+    )
+    return texts.upsert(pages) if done else texts.overwrite(pages)
+
+
+def enrich_images(texts: Table, categories: Table, results: Table, unreadable: Table) -> int:
+    """Classify the text of every stored image; replace the results and the unreadable names."""
+    pages = texts.read()
+    classified = classify(pages, "text", rules_of(categories.read()), long_text=True)
+    written, failures = run_together(
+        texts.spark,
+        lambda: results.overwrite(classified.select("filename", "category")),
+        lambda: unreadable.overwrite(pages.where(F.isnull("text")).select("filename")),
+    )
+    log.info("%d stored images are unreadable", failures)
+    return written
 
 
 def enrich_new_articles(delivery: DataFrame, rules: Rules, results: Table) -> int:

@@ -17,7 +17,8 @@ from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
 from threatsift.session import cached, run_together
 from threatsift.sources.deliveries import bare_name, by_delivery
-from threatsift.sources.files import list_files, read_files, write_files
+from threatsift.sources.files import read_files, write_files
+from threatsift.sources.storage import materialize
 from threatsift.sources.tables import Receipt, Table, require_filled
 
 log = logging.getLogger(__name__)
@@ -170,17 +171,16 @@ def gather_images(files: DataFrame, landing_folder: str) -> int:
 
 
 def gathered_files(files: DataFrame, landing_folder: str) -> DataFrame:
-    """The landing folder's files with their source, and how many namesakes were `skipped`."""
-    listing = list_files(files.sparkSession, landing_folder, nested=False)
-    present = read_files(listing, landing_folder)
-    sources = files.groupBy("filename").agg(
-        F.min(F.struct("batch_no", "image_id", "folder")).alias("first"),
+    """What the landing folder holds under each name, its source and the namesakes `skipped`.
+
+    The files are opened by name, because a flat folder can only be listed by one task.
+    """
+    size = F.octet_length("imagebytes").alias("size_bytes")
+    sources = files.groupBy(F.col("filename").alias("path")).agg(
+        F.min(F.struct("batch_no", "image_id", "folder", size)).alias("first"),
         (F.count("*") - 1).alias("skipped"),
     )
-    return (
-        present.select(F.col("path").alias("filename"), *fingerprint("content"))
-        .join(sources, "filename", "left")
-        .select(
-            "filename", "first.image_id", "first.folder", "size_bytes", "content_hash", "skipped"
-        )
+    present = read_files(materialize(sources.select("path", "first.*", "skipped")), landing_folder)
+    return present.select(
+        F.col("path").alias("filename"), "image_id", "folder", *fingerprint("content"), "skipped"
     )

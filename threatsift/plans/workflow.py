@@ -3,8 +3,9 @@
     input folder                 output folder
       taxonomy/  JSON files        category_table
       news/      CSV files         loaded_news, text, text_quarantine, text_results
-      images/    scanned pages     loaded_images, images, unreadable_images, image_results
-      typeface/  glyphs, Parquet   ratio_report, daily_report, latest_report, logs/, runs/
+      images/    scanned pages     loaded_images, images, image_text, image_results
+      typeface/  glyphs, Parquet   unreadable_images, ratio_report, daily_report, latest_report
+                                   logs/, runs/
 """
 
 import logging
@@ -22,7 +23,7 @@ from threatsift.operators.merge import new_rows
 from threatsift.operators.ocr import Typeface
 from threatsift.plans import reports
 from threatsift.plans.articles import RECORD_PLACE, TEXT_LAYOUT, ingest_news_files
-from threatsift.plans.enrichment import enrich_images, enrich_text
+from threatsift.plans.enrichment import enrich_images, enrich_text, transcribe_images
 from threatsift.plans.images import merge_images
 from threatsift.plans.taxonomy import load_taxonomy
 from threatsift.session import run_together
@@ -57,6 +58,7 @@ class Warehouse:
         self.text_results = table("text_results", key=["row_hash"])
         self.loaded_images = table("loaded_images", key=_FILE_KEY)
         self.images = table("images", key=["filename"])
+        self.image_text = table("image_text", key=["filename"])
         self.unreadable_images = table("unreadable_images")
         self.image_results = table("image_results", key=["filename"])
         self.reports = {name: table(f"{name}_report") for name in ("ratio", "daily", "latest")}
@@ -107,7 +109,8 @@ class Workflow:
     """The four stages over one input and one output folder.
 
     `extractor` reads the images. By default that is the built-in reader, with the typeface in
-    the input folder.
+    the input folder. Give an extractor of your own a `reader` name, and later runs under that name
+    keep the texts that it has read.
     """
 
     def __init__(
@@ -116,11 +119,13 @@ class Workflow:
         input_folder: str,
         output_folder: str,
         extractor: Extractor | None = None,
+        reader: str | None = None,
     ):
         self.spark = spark
         self.input_folder = input_folder
         self.warehouse = Warehouse(spark, output_folder)
         self._extractor = extractor
+        self._reader = reader or f"unnamed {uuid.uuid4().hex}"
 
     def run(self, run_id: str | None = None, stages: Sequence[str] = STAGES) -> list[str]:
         """Run the given stages in their order, and return the names of the steps that ran.
@@ -171,13 +176,13 @@ class Workflow:
 
     def enrich_images(self) -> None:
         tables = self.warehouse
-        extractor = self._extractor or self._typeface().text
+        extractor, reader = self._extractor, self._reader
+        if extractor is None:
+            typeface = self._typeface()
+            extractor, reader = typeface.text, typeface.name
+        transcribe_images(tables.images, extractor, reader, tables.image_text)
         enrich_images(
-            tables.images,
-            tables.categories,
-            extractor,
-            tables.image_results,
-            tables.unreadable_images,
+            tables.image_text, tables.categories, tables.image_results, tables.unreadable_images
         )
 
     def report(self) -> None:

@@ -38,14 +38,17 @@ def image_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     categories = Table.scratch(spark, "categories")
     images = Table.scratch(spark, "images", key=["filename"])
+    texts = Table.scratch(spark, "image_text", key=["filename"])
     results = Table.scratch(spark, "image_results", key=["filename"])
     unreadable = Table.scratch(spark, "unreadable_images")
-    run_together(
+    typeface, *_ = run_together(
         spark,
+        lambda: archive.typeface,
         lambda: taxonomy.load_taxonomy(archive.taxonomy_files, categories),
         lambda: merge_images(archive.image_files, images),
     )
-    enrichment.enrich_images(images, categories, archive.typeface.text, results, unreadable)
+    enrichment.transcribe_images(images, typeface.text, typeface.name, texts)
+    enrichment.enrich_images(texts, categories, results, unreadable)
     return results.read()
 
 

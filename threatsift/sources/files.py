@@ -26,8 +26,8 @@ _OPEN_COST = 64 << 10
 _BYTES_PER_TASK = 128 << 20
 
 
-def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFrame:
-    """The files in a folder and, if `nested`, below it: `path`, `size_bytes`, `modified_ns`.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a folder and below it: `path`, `size_bytes`, `modified_ns`.
 
     Paths start at the folder. The listing is taken once and stored, so a repeated task sees the
     same files.
@@ -35,11 +35,10 @@ def list_files(spark: SparkSession, folder: str, nested: bool = True) -> DataFra
     root = str(Location(spark, folder))
     entries = constant_rows(spark, [{"path": "", "is_folder": True}], _ENTRY)
     entries = entries.mapInArrow(_lister(root, recursive=False), _ENTRY)
-    if nested:
-        # The first two levels are dealt out among the tasks, which then list all that is below.
-        for recursive in (False, True):
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-            entries = entries.mapInArrow(_lister(root, recursive), _ENTRY)
+    # The first two levels are dealt out among the tasks, which then list all that is below.
+    for recursive in (False, True):
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = entries.mapInArrow(_lister(root, recursive), _ENTRY)
     return materialize(entries.where(~F.col("is_folder")).drop("is_folder"))
 
 

@@ -37,6 +37,11 @@ class Part:
     rows: int
     replacing: int
 
+    @property
+    def version(self) -> int:
+        """The version of the table that this write led to."""
+        return int(self.name[1:].partition("-")[0])
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -97,6 +102,12 @@ class Table:
         snapshot = self.snapshot()
         return self._current_rows(snapshot, snapshot.parts, only_keys).drop(REPLACES)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that came after a version, and older ones that were compacted since."""
+        snapshot = self.snapshot()
+        later = [part for part in snapshot.parts if part.version > version]
+        return self._current_rows(snapshot, later).drop(REPLACES)
+
     def scan(self, snapshot: Snapshot, parts: list[Part]) -> DataFrame:
         """The files of some parts as they are, replaced rows included."""
         if snapshot.version == 0:

@@ -8,11 +8,11 @@ from threatsift.functions.constants import constant
 from threatsift.functions.dates import MICROS_PER_HOUR, period_number, publication_day
 from threatsift.functions.hashing import exact_hash
 from threatsift.operators.classify import Rules, is_flagged
-from threatsift.operators.merge import merge, new_rows, possible_matches, stored
+from threatsift.operators.merge import merge, stored
 from threatsift.operators.skew import lookup
 from threatsift.plans.enrichment import classify_titles
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.session import run_together
+from threatsift.session import cached, run_together
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import REPLACES, Receipt, Table
 from threatsift.streaming.runner import Runner, aggregate
@@ -152,36 +152,45 @@ def join_reviews(
     """Add each labelled review that follows a flagged article within three days, once.
 
     Either side may come first, so both are kept: flagged articles by `article_id` and reviews by
-    `review_id`. A pair is joined in the micro-batch that brings the later of the two.
+    `review_id`. A pair is joined in the micro-batch that brings the later of the two. Only
+    what lies within three days of a micro-batch is looked at, however long the history grows.
     """
     flagged = classify_titles(articles, rules).where(is_flagged())
-    flagged = flagged.select("article_id", "category", "received_at")
     labelled = reviews.where(F.isnotnull("label"))
-    labelled = labelled.select("review_id", "article_id", "label", "reviewed_at")
+    # As plain numbers, times get the Parquet statistics by which a scan skips old files.
+    flagged = flagged.select("article_id", "category", F.unix_micros("received_at").alias("came"))
+    labelled = labelled.select(
+        "review_id", "article_id", "label", F.unix_micros("reviewed_at").alias("judged")
+    )
     seen_articles.create_if_missing(flagged.schema)
     seen_reviews.create_if_missing(labelled.schema)
 
     def pairs(some_reviews: DataFrame, some_articles: DataFrame) -> DataFrame:
-        wait = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
         return (
             lookup(some_reviews, some_articles, ["article_id"], salt_by="review_id")
-            .where(wait.between(0, REVIEW_DEADLINE_MICROS))
+            .where((F.col("judged") - F.col("came")).between(0, REVIEW_DEADLINE_MICROS))
             .select("review_id", "article_id", "category", "label")
             .withColumn("confirmed", F.col("category") == F.col("label"))
         )
 
-    def unseen(table: Table, rows: DataFrame, columns: list[str]) -> DataFrame:
-        return materialize(new_rows(table, rows.select(*columns).distinct()))
+    def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+        return materialize(rows.select(*seen.columns).distinct().join(seen, key, "left_anti"))
 
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
-        is_review = F.isnotnull("review_id")
-        new_articles, new_reviews = run_together(
-            joined.spark,
-            lambda: unseen(seen_articles, arrived.where(~is_review), flagged.columns),
-            lambda: unseen(seen_reviews, arrived.where(is_review), labelled.columns),
-        )
-        reviewed = possible_matches(seen_articles, new_reviews).unionByName(new_articles)
-        completed = pairs(new_reviews, reviewed).union(pairs(seen_reviews.read(), new_articles))
+        is_review, instant = F.isnotnull("review_id"), F.coalesce("judged", "came")
+        with cached(arrived):
+            reach = arrived.agg(
+                F.min(instant) - REVIEW_DEADLINE_MICROS, F.max(instant) + REVIEW_DEADLINE_MICROS
+            ).first()
+            old_articles = seen_articles.read().where(F.col("came").between(*reach))
+            old_reviews = seen_reviews.read().where(F.col("judged").between(*reach))
+            new_articles, new_reviews = run_together(
+                joined.spark,
+                lambda: unseen(arrived.where(~is_review), old_articles, "article_id"),
+                lambda: unseen(arrived.where(is_review), old_reviews, "review_id"),
+            )
+        reviewed = old_articles.unionByName(new_articles)
+        completed = pairs(new_reviews, reviewed).union(pairs(old_reviews, new_articles))
         joined.append(completed, receipt)
         # Last, so that a repeated micro-batch finds the same rows new.
         run_together(
