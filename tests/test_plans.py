@@ -40,6 +40,8 @@ def test_classifying_is_one_scan_without_a_shuffle(spark, odd_archive, name):
     "name",
     [
         "approx_category_ratio",
+        "date_audit",
+        "delivery_drift",
         "keyword_hit_stats",
         "rule_accuracy",
         "rule_removal_impact",

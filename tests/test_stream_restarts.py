@@ -1,13 +1,18 @@
 """A stream that crashes at any commit, or gets its rows out of order, ends at the same result."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.made_up import at
 from threatsift.cli import all_queries
+from threatsift.operators.classify import Rules
 from threatsift.queries import streams
 from threatsift.sources.tables import Table
+from threatsift.streaming.monitors import join_reviews
 from threatsift.streaming.replay import Feed, replay
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -55,3 +60,25 @@ def test_crashes_and_disorder_change_nothing(spark, odd_archive, crashes, name):
     died = crashes()
     assert_same_rows(STREAMS[name](spark, odd_archive.folder), undisturbed)
     assert len(died) >= 2
+
+
+def test_a_review_on_the_deadline_is_joined_whichever_side_comes_first(spark):
+    first, second, third = (at(days=100 + number) for number in range(3))
+    articles = spark.createDataFrame(
+        [(1, "oaf", at(days=0), first), (2, "oaf", at(days=40), third)],
+        "article_id long, title string, received_at timestamp, landed timestamp",
+    )
+    reviews = spark.createDataFrame(
+        [
+            (20, 2, "Unknown", at(days=43), first),
+            (21, 2, "Rude", at(days=43, microseconds=1), first),
+            (10, 1, "Rude", at(days=3), second),
+            (20, 2, "Unknown", at(days=43), second),
+        ],
+        "review_id long, article_id long, label string, reviewed_at timestamp, landed timestamp",
+    )
+    tables = {n: Table.scratch(spark, n) for n in ("seen_articles", "seen_reviews", "joined")}
+    job = partial(join_reviews, rules=Rules(["oaf"], ["Rude"]), **tables)
+    replay(job, [Feed(articles, "landed"), Feed(reviews, "landed")])
+    expected = [(10, 1, "Rude", "Rude", True), (20, 2, "Rude", "Unknown", False)]
+    assert_same_rows(tables["joined"].read(), expected)

@@ -125,6 +125,17 @@ def test_the_command_line_runs_stages_and_sql(command_line, folders):
     command_line("run", *folders, "--stage", "ingest")
     shown = command_line("sql", folders[1], "SELECT min(title) FROM text")
     assert "Arson at sea" in shown
+    described = command_line("describe", folders[1])
+    assert "text: 2 rows, version 1\n  key: row_hash\n  partitioned by: date_hash\n" in described
+
+
+def test_the_command_line_gathers_scans_without_overwriting(command_line, folders, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "memo.png").write_bytes(b"here first")
+    command_line("gather", f"{folders[0]}/images", str(landing))
+    gathered = {file.name: file.read_bytes() for file in landing.iterdir()}
+    assert gathered == {"memo.png": b"here first", "empty.png": b""}
 
 
 def test_the_command_line_lists_and_runs_queries(spark, command_line, odd_archive, tmp_path):

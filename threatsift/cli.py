@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift import queries
 from threatsift.operators.extract import command_extractor
+from threatsift.plans.images import gather_images
 from threatsift.plans.workflow import STAGES, Warehouse, Workflow
 from threatsift.queries.archive import Archive
 from threatsift.session import local_session
+from threatsift.sources.deliveries import read_images
+from threatsift.sources.files import list_files
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -58,6 +61,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--output", help="write the result to this new folder, as Parquet")
     sql.set_defaults(command=_sql)
 
+    describe = commands.add_parser("describe", help="show the stored tables and their unused data")
+    describe.add_argument("tables", help="the output folder of a run")
+    describe.set_defaults(command=_describe)
+
+    gather = commands.add_parser("gather", help="copy scans from many folders into a flat one")
+    gather.add_argument("source", help="folder with the scans, in any subfolders")
+    gather.add_argument("landing", help="the flat folder; names already in it are skipped")
+    gather.set_defaults(command=_gather)
+
     unpack = commands.add_parser("unpack", help="lay an archive out as a folder of deliveries")
     unpack.add_argument("archive", help="folder of the archive's Parquet tables")
     unpack.add_argument("input", help="folder to write the files to")
@@ -92,6 +104,21 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options.output)
 
 
+def _describe(options: argparse.Namespace) -> None:
+    for name, table in Warehouse(_spark(), options.tables).existing().items():
+        stored = table.snapshot()
+        print(f"{name}: {table.read().count()} rows, version {stored.version}")
+        details = {"key": stored.key, "partitioned by": stored.partition_by}
+        for label, values in (details | {"unused": table.unused_folders()}).items():
+            if values:
+                print(f"  {label}: {', '.join(values)}")
+
+
+def _gather(options: argparse.Namespace) -> None:
+    listing = list_files(_spark(), options.source)
+    gather_images(read_images(listing, options.source), options.landing)
+
+
 def _query(options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](_spark(), options.archive), options.output)
 

@@ -50,6 +50,18 @@ def publication_day(raw: Column | str) -> Column:
     )
 
 
+def date_spelling(raw: Column | str) -> Column:
+    """How a date is written: 'month_first', 'day_first', 'iso', 'missing' or 'other'."""
+    spelled = F.trim(raw)
+    return (
+        F.when(spelled.rlike(_MONTH_FIRST), "month_first")
+        .when(spelled.rlike(_DAY_FIRST), "day_first")
+        .when(spelled.rlike(_ISO), "iso")
+        .when(spelled != "", "other")
+        .otherwise("missing")
+    )
+
+
 def period_number(micros: Column, width: int) -> Column:
     """Which period of `width` microseconds, counted from 1970, an instant falls in."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))

@@ -22,6 +22,14 @@ def percentage_text(part: Column, whole: Column) -> Column:
     return F.concat(F.regexp_replace(two_decimals, "0$", ""), F.lit("%"))
 
 
+def share_shift(part: Column, whole: Column, old_part: Column, old_whole: Column) -> Column:
+    """By how many standard errors a share exceeds an older one: the two-proportion z-score."""
+    pooled = F.try_divide(part + old_part, whole + old_whole)
+    weight = F.try_divide(F.lit(1), whole) + F.try_divide(F.lit(1), old_whole)
+    gain = F.try_divide(part, whole) - F.try_divide(old_part, old_whole)
+    return F.try_divide(gain, F.sqrt(pooled * (1 - pooled) * weight))
+
+
 def share_at_most(part: Column, whole: Column) -> Column:
     """The upper end of the 95% Wilson interval for the share that a sample stands for."""
     margin = _Z * F.sqrt(F.try_divide(part, whole) * (whole - part) + _Z**2 / 4)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.constants import constant
 from threatsift.operators.bags import EMPTY_WORD, count_words, with_features
 from threatsift.session import cached
-from threatsift.sources.storage import Location
+from threatsift.sources.storage import Location, materialize
 
 MAX_LABELS = 1_000
 MAX_CLASSIFIER_WORDS = 32_768
@@ -83,10 +83,11 @@ def assign_topics(rows: DataFrame, topics: int, seed: int = 0) -> DataFrame:
         )
     # The empty word has next to no weight, but more than none, as a zero vector has no angle.
     weights = {EMPTY_WORD: 1e-6} | {row.word: math.log(total / row["count"]) for row in common}
-    vectors = with_features(rows, "bag", weights)
     # Naming the solver for sparse vectors spares the pass in which Spark would measure them.
     k_means = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=10, seed=seed)
-    return k_means.setPredictionCol("topic").fit(vectors).transform(vectors).drop("features")
+    with cached(with_features(rows, "bag", weights)) as vectors:
+        model = k_means.setPredictionCol("topic").fit(vectors.select("features"))
+        return materialize(model.transform(vectors).drop("features"))
 
 
 def _label_sizes(counts: DataFrame) -> dict:

@@ -1,10 +1,11 @@
-"""What is in the article feed, before it is loaded: repeats, hash collisions, column shapes."""
+"""What is in the article feed, before it is loaded: repeats, hash collisions, dates, columns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatsift.functions.dates import date_spelling, publication_day, utc_day
 from threatsift.functions.hashing import compact_key, field_lengths, row_hash
 from threatsift.functions.text import is_blank
 from threatsift.schemas import ARTICLE_FIELDS
@@ -50,6 +51,28 @@ def hash_collisions(articles: DataFrame) -> DataFrame:
     )
 
 
+def audit_dates(articles: DataFrame) -> DataFrame:
+    """Per delivery and spelling of `date`, what keeps its articles out of the daily reports.
+
+    `undated` articles have no readable day, and `postdated` ones a day after their arrival.
+    Every distinct raw value opens one of the `partitions` of the text table.
+    """
+    # Counted first, so that a date is read once per day of arrival and not once per article.
+    dates = articles.groupBy("batch_no", "date", utc_day("received_at").alias("arrived")).count()
+    days_late = F.col("days_late")
+    return (
+        dates.withColumn("days_late", F.datediff("arrived", publication_day("date")))
+        .groupBy("batch_no", date_spelling("date").alias("spelling"))
+        .agg(
+            F.sum("count").alias("article_count"),
+            F.count_distinct(F.array("date")).alias("partitions"),
+            F.sum(F.when(days_late.isNull(), F.col("count")).otherwise(0)).alias("undated"),
+            F.sum(F.when(days_late < 0, F.col("count")).otherwise(0)).alias("postdated"),
+            F.max(days_late).alias("max_days_late"),
+        )
+    )
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, distinct values, greatest length and commonest value of text columns.
 

@@ -64,7 +64,9 @@ def _marks_gained(unmarked: DataFrame, adopted: DataFrame) -> DataFrame:
     """Per word, how many of its titles are marked only through the adopted words."""
     uses = _each_word(unmarked).select("title_key", "word")
     users = lookup(uses, adopted.select("word"), ["word"], salt_by="title_key")
-    marked = unmarked.join(users.select("title_key").distinct(), "title_key", "left_semi")
+    # Stored, so that Spark sees whether these are few enough to spare shuffling all titles.
+    keys = materialize(users.select("title_key").distinct())
+    marked = unmarked.join(keys, "title_key", "left_semi")
     return _each_word(marked).groupBy("word").agg(F.count("*").alias("gained"))
 
 

@@ -97,7 +97,7 @@ def benign_topics(classified: DataFrame, topics: int = 12, top_words: int = 10)
     """
     bags = spread(classified.where(~is_flagged())).select("article_id", F.col("text").alias("bag"))
     has_words = F.col("bag").rlike(r"\p{L}").eqNullSafe(True)
-    assigned = materialize(assign_topics(bags.where(has_words), topics))
+    assigned = assign_topics(bags.where(has_words), topics)
     usage = count_words(assigned, "bag", by="topic").where(F.col("word") != EMPTY_WORD)
     # Frequent in the topic, and concentrated there. A word has one row per topic here.
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))

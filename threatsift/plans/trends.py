@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant
 from threatsift.functions.dates import MICROS_PER_DAY, utc_day, week_start
-from threatsift.functions.ratios import percentage
+from threatsift.functions.ratios import percentage, share_shift
+from threatsift.operators.bags import EMPTY_WORD, count_words
 from threatsift.operators.classify import UNKNOWN, is_flagged
 from threatsift.operators.ranking import top_per_key
+from threatsift.operators.skew import lookup
 from threatsift.operators.time_range import events_within
+from threatsift.sources.storage import materialize
 
 _WEEK = 7
 
@@ -73,6 +76,72 @@ def weekly_ratios(articles: DataFrame, threat_categories: Sequence[str]) -> Data
     )
 
 
+def delivery_drift(articles: DataFrame, threat_categories: Sequence[str]) -> DataFrame:
+    """Each category's `share` of each delivery beside its `earlier_share` of all before it.
+
+    A `z_score` far from 0 points to a changed or broken feed. A category that is missing from a
+    delivery still has its row.
+    """
+    deliveries = (
+        articles.groupBy("batch_no", "category")
+        .count()
+        .groupBy("batch_no")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+        )
+    )
+    categories = constant([UNKNOWN, *threat_categories], "array<string>")
+    in_order = Window.partitionBy("category").orderBy("batch_no")
+    now = F.col("article_count"), F.col("total")
+    before = [F.sum(n).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) for n in now]
+    return (
+        deliveries.withColumn("category", F.explode(categories))
+        .withColumn("article_count", F.coalesce(F.try_element_at("counts", "category"), F.lit(0)))
+        .select(
+            "batch_no",
+            "category",
+            "article_count",
+            F.try_divide(*now).alias("share"),
+            F.try_divide(*before).alias("earlier_share"),
+            share_shift(*now, *before).alias("z_score"),
+        )
+    )
+
+
+def emerging_words(articles: DataFrame, size: int = 10) -> DataFrame:
+    """Per week, the words whose share of the distinct benign titles rose most on the week before.
+
+    They hint at subjects that no rule knows yet. Copies of a title count once, so one reposted
+    story makes no trend. Among thousands of words, chance alone gives a `z_score` of 3 to 4.
+    """
+    titles = (
+        articles.where(~is_flagged() & F.isnotnull("title"))
+        .select(week_start(utc_day("received_at")).alias("week_start"), "title")
+        .distinct()
+    )
+    # However common a word is, it has only one row per week here.
+    in_time = Window.partitionBy("word").orderBy(F.unix_date("week_start"))
+    previous = F.sum("count").over(in_time.rangeBetween(-_WEEK, -_WEEK))
+    counts = materialize(
+        count_words(titles, "title", by="week_start").select(
+            "week_start",
+            "word",
+            F.col("count").alias("title_count"),
+            F.coalesce(previous, F.lit(0)).alias("previous_count"),
+        )
+    )
+    is_total = F.col("word") == EMPTY_WORD
+    totals = materialize(counts.where(is_total).drop("word").toDF("week_start", "total", "before"))
+    now, before = (F.col("title_count"), F.col("total")), (F.col("previous_count"), F.col("before"))
+    rising = (
+        lookup(counts.where(~is_total), totals, ["week_start"], salt_by="word")
+        .select(*counts.columns, F.round(share_shift(*now, *before), 6).alias("z_score"))
+        .where(F.col("z_score") > 0)
+    )
+    return top_per_key(rising, ["week_start"], [F.desc("z_score"), "word"], size)
+
+
 def subject_rollup(articles: DataFrame) -> DataFrame:
     """Articles by section and category, with every subtotal. `grain` says which a row is.
 

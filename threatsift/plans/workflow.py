@@ -63,11 +63,14 @@ class Warehouse:
         self.image_results = table("image_results", key=["filename"])
         self.reports = {name: table(f"{name}_report") for name in ("ratio", "daily", "latest")}
 
+    def existing(self) -> dict[str, Table]:
+        """The tables that runs have written so far, by the name of their folder."""
+        return {name: table for name, table in self._tables.items() if table.exists()}
+
     def register_views(self) -> None:
-        """Make each table that exists available to SQL, under the name of its folder."""
-        for name, table in self._tables.items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+        """Make the existing tables available to SQL."""
+        for name, table in self.existing().items():
+            table.read().createOrReplaceTempView(name)
 
     def items(self, keep: Sequence[str] = ()) -> DataFrame:
         return reports.text_and_images(self.text_results.read(), self.image_results.read(), keep)

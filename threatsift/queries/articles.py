@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.plans import article_quality, articles, csv_quality
 from threatsift.queries.archive import Archive
-from threatsift.queries.shared_sql import STORED_SQL
+from threatsift.queries.shared_sql import ARRIVAL_DAY_SQL, DAYS_SQL, STORED_SQL
 from threatsift.schemas import ARTICLE_FIELDS
 from threatsift.sources.tables import Table
 
@@ -110,6 +110,30 @@ FROM hashed GROUP BY row_hash HAVING variants > 1
 """
 
 
+def date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and spelling of the date, the articles that are undated, postdated or late."""
+    return article_quality.audit_dates(Archive(spark, data_dir).articles)
+
+
+DATE_AUDIT_SQL = rf"""
+WITH {DAYS_SQL},
+dated AS (
+    SELECT batch_no, date, trim(date, ' ') AS spelled, {ARRIVAL_DAY_SQL} - day AS days_late
+    FROM news_articles LEFT JOIN days USING (date))
+SELECT batch_no, CASE
+        WHEN coalesce(spelled, '') = '' THEN 'missing'
+        WHEN regexp_full_match(spelled, '[A-Za-z]{{3,9}} \d\d?, \d{{4}}')
+            AND spelled NOT LIKE '%0000' THEN 'month_first'
+        WHEN regexp_full_match(spelled, '\d\d?-[A-Za-z]{{3}}-\d\d') THEN 'day_first'
+        WHEN regexp_full_match(spelled, '\d{{4}}-\d\d-\d\d') AND spelled NOT LIKE '0000%' THEN 'iso'
+        ELSE 'other' END AS spelling,
+    count(*) AS article_count, count(DISTINCT [date]) AS partitions,
+    count(*) FILTER (days_late IS NULL) AS undated, count(*) FILTER (days_late < 0) AS postdated,
+    max(days_late)::INT AS max_days_late
+FROM dated GROUP BY ALL
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of the article columns."""
     return article_quality.profile_columns(Archive(spark, data_dir).articles, ARTICLE_FIELDS)

@@ -54,6 +54,9 @@ days AS (
     WHERE year(day) > 0)
 """
 
+# The UTC date of `received_at`.
+ARRIVAL_DAY_SQL = "make_timestamp(epoch_us(received_at))::DATE"
+
 # verdicts: the last label of each reviewed article.
 VERDICTS_SQL = """
 verdicts AS (

@@ -6,9 +6,7 @@ from threatsift.operators.skew import spread
 from threatsift.plans import trends
 from threatsift.plans.enrichment import classify_files
 from threatsift.queries.archive import Archive
-from threatsift.queries.shared_sql import CLASSIFIED_SQL
-
-_DAY_SQL = "make_timestamp(epoch_us(received_at))::DATE"
+from threatsift.queries.shared_sql import ARRIVAL_DAY_SQL, CLASSIFIED_SQL
 
 
 def threat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +16,8 @@ def threat_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 THREAT_SPIKES_SQL = f"""
 WITH {CLASSIFIED_SQL},
-counts AS (SELECT category, {_DAY_SQL} AS day, count(*) AS num_count FROM classified GROUP BY ALL),
+counts AS (
+    SELECT category, {ARRIVAL_DAY_SQL} AS day, count(*) AS num_count FROM classified GROUP BY ALL),
 compared AS (
     SELECT *, (
         SELECT coalesce(sum(num_count), 0) FROM counts b
@@ -38,7 +37,7 @@ def weekly_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_RATIO_TREND_SQL = f"""
 WITH {CLASSIFIED_SQL},
-dated AS (SELECT *, date_trunc('week', {_DAY_SQL})::DATE AS week_start FROM text_results),
+dated AS (SELECT *, date_trunc('week', {ARRIVAL_DAY_SQL})::DATE AS week_start FROM text_results),
 ratios AS (
     SELECT week_start, c.category,
         count(DISTINCT title) FILTER (d.category = c.category) AS category_count,
@@ -51,6 +50,62 @@ FROM ratios r LEFT JOIN ratios p ON p.category = r.category AND p.week_start = r
 """
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of each delivery, set against its share of all earlier ones."""
+    archive = Archive(spark, data_dir)
+    return trends.delivery_drift(archive.classified_articles(), archive.rules.threat_categories)
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH {CLASSIFIED_SQL},
+counts AS (
+    SELECT b.batch_no, c.category,
+        count(*) FILTER (a.batch_no = b.batch_no AND a.category = c.category) AS hits,
+        count(*) FILTER (a.batch_no = b.batch_no) AS total,
+        count(*) FILTER (a.batch_no < b.batch_no AND a.category = c.category) AS earlier_hits,
+        nullif(count(*) FILTER (a.batch_no < b.batch_no), 0) AS earlier_total,
+        (hits + earlier_hits) / (total + earlier_total) AS pooled
+    FROM classified a, (SELECT DISTINCT batch_no FROM classified) b,
+        (SELECT category FROM rules UNION SELECT 'Unknown') c
+    GROUP BY b.batch_no, c.category)
+SELECT batch_no, category, hits AS article_count, hits / total AS share,
+    earlier_hits / earlier_total AS earlier_share,
+    (share - earlier_share)
+        / nullif(sqrt(pooled * (1 - pooled) * (1 / total + 1 / earlier_total)), 0) AS z_score
+FROM counts
+"""
+
+
+def emerging_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that spread fastest through each week's benign headlines."""
+    return trends.emerging_words(Archive(spark, data_dir).classified_articles())
+
+
+EMERGING_WORDS_SQL = rf"""
+WITH {CLASSIFIED_SQL},
+titles AS (
+    SELECT DISTINCT date_trunc('week', {ARRIVAL_DAY_SQL})::DATE AS week_start, title
+    FROM classified WHERE category = 'Unknown' AND title IS NOT NULL),
+weeks AS (SELECT week_start, count(*) AS total FROM titles GROUP BY ALL),
+counts AS (
+    SELECT week_start, word, count(DISTINCT title) AS hits
+    FROM (SELECT *, unnest(regexp_extract_all(lower(title), '\pL+')) AS word FROM titles)
+    GROUP BY ALL),
+compared AS (
+    SELECT c.week_start, c.word, c.hits AS title_count, coalesce(p.hits, 0) AS previous_count,
+        (title_count + previous_count) / (w.total + v.total) AS pooled,
+        round((title_count / w.total - previous_count / v.total)
+            / nullif(sqrt(pooled * (1 - pooled) * (1 / w.total + 1 / v.total)), 0), 6) AS z_score
+    FROM counts c
+    JOIN weeks w ON w.week_start = c.week_start
+    JOIN weeks v ON v.week_start = c.week_start - 7
+    LEFT JOIN counts p ON p.word = c.word AND p.week_start = v.week_start)
+SELECT week_start, word, title_count, previous_count, z_score,
+    (row_number() OVER (PARTITION BY week_start ORDER BY z_score DESC, word))::INT AS place
+FROM compared WHERE z_score > 0 QUALIFY place <= 10
+"""
+
+
 def subject_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles by news section and category, with all subtotals and the flagged share."""
     return trends.subject_rollup(Archive(spark, data_dir).classified_articles())

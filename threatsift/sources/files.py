@@ -22,7 +22,7 @@ _ENTRY = "path string, size_bytes bigint, modified_ns bigint, is_folder boolean"
 _IN_FLIGHT = re.compile(r"\.[0-9a-f]{32}\.inflight")
 
 # Opening a file costs about as much as reading this many bytes.
-_OPEN_COST = 64 << 10
+OPEN_COST_BYTES = 64 << 10
 _BYTES_PER_TASK = 128 << 20
 
 
@@ -56,7 +56,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
 
 def deal_out(reads: DataFrame, size: Column) -> DataFrame:
     """Spread rows that each stand for reading `size` bytes, so that no task reads too much."""
-    effort = reads.agg(F.sum(size + _OPEN_COST)).first()[0] or 0
+    effort = reads.agg(F.sum(size + OPEN_COST_BYTES)).first()[0] or 0
     tasks = max(reads.sparkSession.sparkContext.defaultParallelism, effort // _BYTES_PER_TASK)
     return reads.repartition(tasks, *reads.columns)
 

@@ -20,7 +20,8 @@ from threatsift.plans.articles import (
 from threatsift.plans.enrichment import classify_files, classify_titles
 from threatsift.plans.images import latest_images
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.session import cached
+from threatsift.session import cached, default_settings
+from threatsift.sources.files import OPEN_COST_BYTES
 from threatsift.sources.tables import Receipt, Table
 from threatsift.streaming.runner import Runner
 
@@ -54,7 +55,9 @@ def enrich_news_files(
 
     records = check_news_files(files)
     results.create_if_missing(classified(records).schema)
-    return runner.start(records, apply)
+    # Spark reckons 4 MB for opening a file, so every 32 small ones would cost a task and a file.
+    with default_settings(results.spark, {"spark.sql.files.openCostInBytes": OPEN_COST_BYTES}):
+        return runner.start(records, apply)
 
 
 def enrich_images(
