@@ -26,6 +26,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def _comparable(value):
+    if isinstance(value, dict):
+        value = list(value.items())
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
     if isinstance(value, datetime):

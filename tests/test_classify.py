@@ -10,7 +10,9 @@ from threatsift.operators import keywords
 from threatsift.operators.classify import Rules, classify, classify_tolerantly, classify_whole_words
 from threatsift.plans.matches import disguised_keywords
 
-RULES = Rules(["arson", "oaf", "open flame", "émeute", "a.b"], ["Fire", "Rude", "Fire", "Riot", "Dot"])
+RULES = Rules(
+    ["arson", "oaf", "open flame", "émeute", "a.b"], ["Fire", "Rude", "Fire", "Riot", "Dot"]
+)
 
 
 def texts(spark, values):
@@ -61,7 +63,8 @@ def test_a_list_too_long_to_ship_finds_the_same_terms(spark, monkeypatch, most_s
     values = [None, "", *(random_text(chance, 12) for _ in range(100))]
     terms = spark.createDataFrame(enumerate(listed), "position long, keyword string")
     rows = spark.createDataFrame(enumerate(values), "id long, text string")
-    found = keywords.with_matching_terms(rows, "id", "text", terms.withColumn("category", F.lit("")))
+    terms = terms.withColumn("category", F.lit(""))
+    found = keywords.with_matching_terms(rows, "id", "text", terms)
     expected = [(text, [k for k in listed if k in (text or "").lower()]) for text in values]
     assert_same_rows(found.select("text", "terms.keyword"), expected)
 

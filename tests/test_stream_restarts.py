@@ -12,8 +12,9 @@ from threatsift.cli import all_queries
 from threatsift.operators.classify import Rules
 from threatsift.queries import streams
 from threatsift.sources.tables import Table
-from threatsift.streaming.monitors import join_reviews
+from threatsift.streaming.monitors import count_windows, join_reviews, window_shares
 from threatsift.streaming.replay import Feed, replay
+from threatsift.streaming.runner import Runner
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -82,3 +83,14 @@ def test_a_review_on_the_deadline_is_joined_whichever_side_comes_first(spark):
     replay(job, [Feed(articles, "landed"), Feed(reviews, "landed")])
     expected = [(10, 1, "Rude", "Rude", True), (20, 2, "Rude", "Unknown", False)]
     assert_same_rows(tables["joined"].read(), expected)
+
+
+def test_window_counts_carry_on_under_new_rules(spark, tmp_path):
+    feed = Feed(spark.createDataFrame([("oaf", at(days=0))], "title string, received_at timestamp"))
+    counts = Table.scratch(spark, "counts", key=["window_start", "category"])
+    runner, folder = Runner(f"{tmp_path}/progress"), f"{tmp_path}/landing"
+    for rules in Rules(["oaf"], ["Rude"]), Rules(["oaf", "arson"], ["Abuse", "Fire"]):
+        feed.land(feed.rows, folder)
+        count_windows(runner, feed.watch(folder), rules, counts).awaitTermination()
+    shares = window_shares(counts.read()).drop("window_start")
+    assert_same_rows(shares, 6 * [("Rude", 1, 2, 0.5), ("Abuse", 1, 2, 0.5)])

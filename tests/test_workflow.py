@@ -1,4 +1,4 @@
-"""The four-stage run on plain files, from Python and from the command line. All input is made up."""
+"""The four-stage run on plain files, from Python and the command line. All input is made up."""
 
 from pathlib import Path
 
@@ -25,7 +25,9 @@ ITEMS = [
 def folders(tmp_path) -> tuple[str, str]:
     contents = {
         "taxonomy/keywords.json": taxonomy_json(OLDER_TAXONOMY).encode(),
-        "news/feed.csv": b'title,text,subject,date\nArson at sea,"a\nb",,\nCalm,,,\nCalm,,,\nshort\n',
+        "news/feed.csv": (
+            b'title,text,subject,date\nArson at sea,"a\nb",,\nCalm,,,\nCalm,,,\nshort\n'
+        ),
         "images/memo.png": page("AN OAF"),
         "images/box/empty.png": b"",
     }
@@ -83,6 +85,21 @@ def test_a_later_run_loads_only_new_and_changed_files(spark, folders):
     assert stored.images.snapshot().rows_written == 3
 
 
+def test_an_old_delivery_that_comes_late_replaces_no_newer_scan(spark, folders):
+    def deliver(files: dict[str, bytes]) -> None:
+        for name, content in files.items():
+            path = Path(folders[0], "images", name)
+            path.parent.mkdir(exist_ok=True)
+            path.write_bytes(content)
+        workflow.ingest_images()
+
+    workflow = Workflow(spark, *folders)
+    deliver({"batch=5/7~a": b"newer", "batch=5/8~b": b"newer", "batch=5/9~c": b"older"})
+    deliver({"batch=4/9~a": b"older", "batch=5/2~b": b"older", "batch=6/1~c": b"newer"})
+    stored = workflow.warehouse.images.read().where("length(filename) = 1")
+    assert_same_rows(stored.select("filename", "imagebytes"), [(name, b"newer") for name in "abc"])
+
+
 def test_images_are_read_once_per_reader_but_always_classified_anew(spark, folders):
     def run(reader: str, answer: str) -> Warehouse:
         workflow = Workflow(spark, *folders, lambda content: F.lit(answer), reader)

@@ -15,8 +15,9 @@ from threatsift.functions.hashing import content_hash
 from threatsift.operators.merge import merge
 from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
+from threatsift.operators.skew import lookup
 from threatsift.session import cached, run_together
-from threatsift.sources.deliveries import bare_name, by_delivery
+from threatsift.sources.deliveries import bare_name, by_delivery, delivered_name, delivered_order
 from threatsift.sources.files import read_files, write_files
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import Receipt, Table, require_filled
@@ -82,6 +83,20 @@ def merge_images(files: DataFrame, images: Table) -> int:
     return merge(images, incoming, update={"imagebytes": F.col("imagebytes")})
 
 
+def without_superseded(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The listed files, less those of which a later namesake is among the `loaded` ones.
+
+    This keeps an old delivery that turns up late from replacing newer scans.
+    """
+    name = delivered_name().alias("filename")
+    newest = loaded.groupBy(name).agg(F.max(delivered_order()).alias("newest"))
+    return (
+        lookup(listing.select("*", name), newest, ["filename"], salt_by="path", how="left")
+        .where(F.isnull("newest") | (delivered_order() >= F.col("newest")))
+        .select(*listing.columns)
+    )
+
+
 def repair_images(images: Table) -> DataFrame:
     """Rewrite an appended table in few files, keeping one row per name and content.
 

@@ -148,11 +148,10 @@ def subject_rollup(articles: DataFrame) -> DataFrame:
     A title can appear in several sections, so titles are told apart both within and across them.
     It has only one category, so the categories' distinct titles simply add up.
     """
+    finest = ["subject", "category", "title"]
     titles = (
         articles.withColumn("subject", F.nullif(F.lower(F.trim("subject")), F.lit("")))
-        .groupingSets(
-            [["subject", "category", "title"], ["category", "title"]], "subject", "category", "title"
-        )
+        .groupingSets([finest, finest[1:]], *finest)
         .agg(F.grouping("subject").alias("across"), F.count("*").alias("articles"))
         .withColumn("flagged", F.when(is_flagged(), F.col("articles")).otherwise(0))
     )

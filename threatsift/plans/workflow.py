@@ -24,7 +24,7 @@ from threatsift.operators.ocr import Typeface
 from threatsift.plans import reports
 from threatsift.plans.articles import RECORD_PLACE, TEXT_LAYOUT, ingest_news_files
 from threatsift.plans.enrichment import enrich_images, enrich_text, transcribe_images
-from threatsift.plans.images import merge_images
+from threatsift.plans.images import merge_images, without_superseded
 from threatsift.plans.taxonomy import load_taxonomy
 from threatsift.session import run_together
 from threatsift.sources import deliveries
@@ -171,6 +171,8 @@ class Workflow:
     def ingest_images(self) -> None:
         folder, tables = f"{self.input_folder}/images", self.warehouse
         with self._unloaded_files(folder, tables.loaded_images) as listing:
+            if tables.loaded_images.exists():
+                listing = without_superseded(listing, tables.loaded_images.read())
             merge_images(deliveries.read_images(listing, folder), tables.images)
 
     def enrich_text(self) -> None:

@@ -112,9 +112,9 @@ QUALIFY row_number() OVER (PARTITION BY category ORDER BY received_at DESC, arti
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each threat category's share of the articles in six-hour windows that move by the hour."""
     archive = Archive(spark, data_dir)
-    shares = Table.scratch(spark, "window_shares", key=["window_start", "category"])
-    replay(partial(monitors.track_shares, rules=archive.rules, shares=shares), [_titles(archive)])
-    return shares.read()
+    counts = Table.scratch(spark, "window_counts", key=["window_start", "category"])
+    replay(partial(monitors.count_windows, rules=archive.rules, counts=counts), [_titles(archive)])
+    return monitors.window_shares(counts.read())
 
 
 STREAM_SLIDING_COUNTS_SQL = f"""

@@ -99,6 +99,16 @@ def unpack_taxonomies(taxonomy_files: DataFrame, folder: str) -> int:
     return _write(taxonomy_files, path, "content", folder)
 
 
+def delivered_name() -> Column:
+    """The name of the file at `path`, without its arrival number."""
+    return F.regexp_replace(_stored_name(), _ARRIVAL, "")
+
+
+def delivered_order() -> Column:
+    """Where the file at `path` stands among all deliveries. Files without numbers are level."""
+    return F.struct(_batch_no().alias("batch_no"), _number(_stored_name(), _ARRIVAL).alias("id"))
+
+
 def bare_name(column: str) -> Column:
     """A file name from the data. One that would lead into another folder fails the job."""
     refusal = F.raise_error(F.concat(F.lit("not a bare file name: "), column))
@@ -122,10 +132,13 @@ def _number(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("bigint")
 
 
+def _batch_no() -> Column:
+    return F.coalesce(_number(F.col("path"), r"^batch=(-?\d+)/").try_cast("int"), F.lit(0))
+
+
 def _identity(id_name: str) -> list[Column]:
-    batch_no = _number(F.col("path"), r"^batch=(-?\d+)/").try_cast("int")
     return [
         F.coalesce(_number(_stored_name(), _ARRIVAL), F.xxhash64("path")).alias(id_name),
-        F.coalesce(batch_no, F.lit(0)).alias("batch_no"),
-        F.regexp_replace(_stored_name(), _ARRIVAL, "").alias("filename"),
+        _batch_no().alias("batch_no"),
+        delivered_name().alias("filename"),
     ]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatsift.functions.constants import constant
 from threatsift.functions.dates import MICROS_PER_HOUR, period_number, publication_day
 from threatsift.functions.hashing import exact_hash
 from threatsift.operators.classify import Rules, is_flagged
@@ -71,33 +70,27 @@ def track_latest(runner: Runner, articles: DataFrame, rules: Rules, board: Table
     return runner.follow(latest, board.upsert)
 
 
-def track_shares(
-    runner: Runner, articles: DataFrame, rules: Rules, shares: Table
+def count_windows(
+    runner: Runner, articles: DataFrame, rules: Rules, counts: Table
 ) -> StreamingQuery:
-    """Keep each threat category's share of six-hour windows that start on every hour.
-
-    The table's key is `window_start` and `category`. Any article changes all shares of its
-    windows, so one row of state holds a whole window.
-    """
-    categories = rules.threat_categories
-    counts = F.array(*[F.count_if(F.col("category") == name) for name in categories])
-    windows = (
+    """Count articles per `window_start` and `category`, in six hours from every full hour."""
+    changed = (
         classify_titles(articles, rules)
-        .groupBy(F.window("received_at", "6 hours", "1 hour"))
-        .agg(counts.cast("array<bigint>").alias("counts"), F.count("*").alias("total_count"))
+        .groupBy(F.window("received_at", "6 hours", "1 hour"), "category")
+        .agg(F.count("*").alias("num_count"))
+        .select(F.col("window.start").alias("window_start"), "category", "num_count")
     )
-    changed = (
-        windows.select("*", F.posexplode("counts").alias("index", "num_count"))
-        .where(F.col("num_count") > 0)
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.get(constant(categories, "array<string>"), F.col("index")).alias("category"),
-            "num_count",
-            "total_count",
-            (F.col("num_count") / F.col("total_count")).alias("share"),
-        )
+    return runner.follow(changed, counts.upsert)
+
+
+def window_shares(counts: DataFrame) -> DataFrame:
+    """Each threat category's share of all the articles in a window."""
+    total = F.sum("num_count").over(Window.partitionBy("window_start"))
+    return (
+        counts.withColumn("total_count", total)
+        .withColumn("share", F.col("num_count") / F.col("total_count"))
+        .where(is_flagged())
     )
-    return runner.follow(changed, shares.upsert)
 
 
 def track_waves(runner: Runner, articles: DataFrame, rules: Rules, slots: Table) -> StreamingQuery:
