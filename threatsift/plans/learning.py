@@ -85,7 +85,7 @@ def learn_document_types(files: DataFrame, typeface: Typeface) -> DataFrame:
         predicted = bags.withColumn("predicted", F.lit(None).cast("string"))
     else:
         predicted = model.predict(bags)
-    predictions = predicted.select("image_id", "held_out", "doc_type", "predicted")
+    predictions = materialize(predicted.select("image_id", "held_out", "doc_type", "predicted"))
     log.info("document types, held out: %s", held_out_quality(predictions, "doc_type"))
     return predictions
 

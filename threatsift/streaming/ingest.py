@@ -20,8 +20,7 @@ from threatsift.plans.articles import (
 from threatsift.plans.enrichment import classify_files, classify_titles
 from threatsift.plans.images import latest_images
 from threatsift.schemas import ARTICLE_FIELDS
-from threatsift.session import cached, default_settings
-from threatsift.sources.files import OPEN_COST_BYTES
+from threatsift.session import cached
 from threatsift.sources.tables import Receipt, Table
 from threatsift.streaming.runner import Runner
 
@@ -49,15 +48,14 @@ def enrich_news_files(
         )
 
     def apply(arrived: DataFrame, receipt: Receipt) -> None:
+        # Rebalanced, so that many small CSV files don't become many small files in the tables.
         with cached(arrived):
-            quarantine.append(refused_records(arrived), receipt)
-            results.append(classified(arrived), receipt)
+            quarantine.append(refused_records(arrived).hint("rebalance"), receipt)
+            results.append(classified(arrived).hint("rebalance"), receipt)
 
     records = check_news_files(files)
     results.create_if_missing(classified(records).schema)
-    # Spark reckons 4 MB for opening a file, so every 32 small ones would cost a task and a file.
-    with default_settings(results.spark, {"spark.sql.files.openCostInBytes": OPEN_COST_BYTES}):
-        return runner.start(records, apply)
+    return runner.start(records, apply)
 
 
 def enrich_images(
