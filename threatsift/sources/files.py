@@ -75,7 +75,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     def write(paths: pa.Array, contents: pa.Array) -> pa.Array:
         system, base = open_folder(root)
         pairs = zip(paths.to_pylist(), contents.to_pylist())
-        return pa.array([_write_new(system, base, *pair) for pair in pairs], pa.bool_())
+        return pa.array([write_new(system, base, *pair) for pair in pairs], pa.bool_())
 
     written = files.select(write("path", F.col("content").cast("binary")).alias("is_new"))
     return written.agg(F.count_if("is_new")).first()[0]
@@ -89,6 +89,22 @@ def open_folder(root: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
 
 
+def write_new(system: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> bool:
+    """For use in tasks: write one file as `write_files` does; returns whether it was new."""
+    if any(step in ("", ".", "..") for step in path.split("/")):
+        raise ValueError(f"{path!r} doesn't name a file inside the folder")
+    target = f"{base}/{path}"
+    if system.get_file_info(target).type != arrow_fs.FileType.NotFound:
+        return False
+    parent = posixpath.dirname(target)
+    system.create_dir(parent)
+    in_flight = f"{parent}/.{uuid.uuid4().hex}.inflight"
+    with system.open_output_stream(in_flight, compression=None) as stream:
+        stream.write(content)
+    system.move(in_flight, target)
+    return True
+
+
 def _lister(root: str, recursive: bool):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(root)
@@ -114,18 +130,3 @@ def _lister(root: str, recursive: bool):
 def _read(system: arrow_fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()
-
-
-def _write_new(system: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> bool:
-    if any(step in ("", ".", "..") for step in path.split("/")):
-        raise ValueError(f"{path!r} doesn't name a file inside the folder")
-    target = f"{base}/{path}"
-    if system.get_file_info(target).type != arrow_fs.FileType.NotFound:
-        return False
-    parent = posixpath.dirname(target)
-    system.create_dir(parent)
-    in_flight = f"{parent}/.{uuid.uuid4().hex}.inflight"
-    with system.open_output_stream(in_flight, compression=None) as stream:
-        stream.write(content)
-    system.move(in_flight, target)
-    return True

@@ -4,15 +4,29 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.session import default_settings
 
+# Writes rows somewhere that outlives any executor, and returns them read back.
+Store = Callable[[DataFrame], DataFrame]
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Once a step is written, nothing reads its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Row groups stay small also where single rows take megabytes, which bounds a reader's memory.
+_STEP_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 class Location:
     """A path on one of Spark's file systems. Meant for markers and logs, not for data."""
@@ -37,6 +51,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def make_empty_folder(self) -> None:
+        """Claim a folder for new output. One that holds anything is an error, and is left alone."""
+        if self.entry_names():
+            raise FileExistsError(f"{self} isn't empty")
+        self.make_folder()
+
     def entry_names(self) -> list[str]:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
@@ -100,7 +120,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts their lineage in a way that outlives any executor, and tells the planner their
     true size. Filters on the `partition_by` columns then read only the matching files.
     """
+    return write_step(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
+
+
+def write_step(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, into a given folder that doesn't exist yet."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**_STEP_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables are removed when the block ends.
+
+    They lie in a folder that is made for this block alone. A result that is used afterwards must
+    be written elsewhere before then.
+    """
+    folder = Location(spark, scratch_folder(spark, "steps"))
+    folder.make_folder()
+    try:
+        yield lambda rows: write_step(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        folder._fs.delete(folder._path, True)
