@@ -26,6 +26,11 @@ def lookup(
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it is known to be small."""
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
