@@ -16,8 +16,12 @@ Store = Callable[[DataFrame], DataFrame]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Once a step is written, nothing reads its shuffle files again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Row groups stay small also where single rows take megabytes, which bounds a reader's memory.
 _STEP_OPTIONS = {
@@ -132,7 +136,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def write_step(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, into a given folder that doesn't exist yet."""
     spark = rows.sparkSession
-    with default_settings(spark, _RELEASE_SHUFFLES):
+    with default_settings(spark, _STEP_SETTINGS):
         rows.write.options(**_STEP_OPTIONS).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
