@@ -47,7 +47,7 @@ class NgramModel:
         blocks: DataFrame,
         folder: str,
         discount: float = 0.9,
-        shard_tokens: int = 1 << 20,
+        shard_tokens: int = 700_000,
     ) -> "NgramModel":
         """Learn from the encoded texts that the vocabulary was counted on, into an empty folder.
 

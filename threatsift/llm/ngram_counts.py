@@ -19,7 +19,7 @@ from threatsift.llm.ngram_trie import Level, Trie
 from threatsift.llm.vocabulary import WordCounts
 
 # How many compressed bytes of trigrams a task unpacks at a time.
-LOAD_BYTES = 4 << 20
+LOAD_BYTES = 2 << 20
 
 # What a row of totals is about: v and its follower, v and the word before it, or v alone.
 _BIGRAM, _CONTEXT, _WORD = range(3)

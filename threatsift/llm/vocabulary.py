@@ -26,7 +26,7 @@ from threatsift.sources.storage import materialize, temporary_steps
 # So many of the commonest words are sent to every task, in 8 MB. All others are joined.
 COMMON_WORDS = 1 << 20
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4_500_000
 
 _END = np.uint64(0)
 _BLOCK = "block string, doc_ids array<long>, n_tokens array<long>, tokens binary"
@@ -67,7 +67,7 @@ class Vocabulary:
         """Count all words of the documents' `text`."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches, 4 * BLOCK_BYTES):
+            for batch in text_batches(batches, 2 * BLOCK_BYTES):
                 hashes, counts = np.unique(_token_hashes(batch["text"])[0], return_counts=True)
                 yield pa.record_batch({"hash": hashes, "count": counts})
 
