@@ -8,7 +8,8 @@ never compared, and pairs come in three passes:
    that shares a band with it. This links most of every large group.
 2. The members of crowded buckets that still hold several groups are bucketed anew by their rarest
    shingles. Similar sets must share one of those (the prefix filter), while a common passage is
-   never among them. Again each node tries its most promising partner, until that adds no link.
+   never among them. Members try each bucket's most promising partner, and those that are still
+   apart try more and more of the next best.
 3. What is left in either kind of bucket is compared across groups, unless the sizes rule it out.
 
 Nothing is capped, so a link is missed only if its two ends share no band.
@@ -27,10 +28,13 @@ from pyspark.sql import functions as F
 from threatsift.llm.minmax_hash import Banding, ShingleSets
 from threatsift.llm.tasks import text_batches
 from threatsift.operators.graph import TASK_EDGES, connected_components
-from threatsift.operators.ranking import first_per_key
+from threatsift.operators.ranking import first_per_key, top_per_key
 from threatsift.operators.skew import broadcast_if_small, lookup, spread
 from threatsift.sources.storage import Store, materialize, temporary_steps
 
+# How many partners of a crowded bucket are tried, time after time, before all the rest are.
+_TRIES = (1, 16, 256)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -132,15 +136,15 @@ def _group_nodes(
     wanted = texts.join(broadcast_if_small(candidates), "doc_id", "left_semi")
     linker = _Linker(store(_shingle(wanted, similarity.shingle_words)), similarity.percent, store)
 
-    linker.confirm(linker.best_partners(linker.labelled(banded)))
+    linker.confirm(linker.first_partners(linker.labelled(banded)))
     unsettled = linker.unsettled(banded)
     is_crowded = F.col("count") > similarity.crowded
     remaining = unsettled.where(~is_crowded).drop("count")
     if not unsettled.where(is_crowded).isEmpty():
-        by_prefix = linker.unsettled(linker.prefix_buckets(unsettled.where(is_crowded)))
-        while not by_prefix.isEmpty() and linker.confirm(linker.best_partners(by_prefix)):
-            by_prefix = linker.unsettled(by_prefix)
-        remaining = store(linker.labelled(remaining).unionByName(by_prefix))
+        by_prefix = linker.prefix_buckets(unsettled.where(is_crowded))
+        for tries in _TRIES:
+            linker.confirm(linker.promising_pairs(linker.labelled(by_prefix), tries))
+        remaining = linker.unsettled(remaining.drop("component").unionByName(by_prefix))
     if not remaining.isEmpty():
         linker.confirm(linker.possible_pairs(remaining))
     return linker.components
@@ -185,14 +189,21 @@ class _Linker:
         can_link = 100 * F.col("reach") >= self._percent * F.col("size")
         return self._store(ranked.where(can_link).drop("count"))
 
-    def best_partners(self, members: DataFrame) -> DataFrame:
-        """For each node one pair at most: with the smallest anchor of one of its buckets."""
-        anchor = F.struct("size", "node", "reach", "component")
-        smallest = self._anchors(members).groupBy("bucket").agg(F.min(anchor).alias("anchor"))
+    def first_partners(self, members: DataFrame) -> DataFrame:
+        """For each node one pair at most: with the smallest member of one of its buckets."""
+        smallest = members.groupBy("bucket").agg(F.min(_as_anchor()).alias("anchor"))
         offers = lookup(members, self._store(smallest), ["bucket"], salt_by="node")
         best = offers.where(self._is_open()).groupBy("node").agg(F.min("anchor").alias("anchor"))
         return best.select("node", F.col("anchor.node").alias("partner"))
 
+    def promising_pairs(self, members: DataFrame, tries: int) -> DataFrame:
+        """Pairs with each bucket's few anchors that have the most shingles to spare for a link."""
+        spare = (100 + self._percent) * F.col("reach") - self._percent * F.col("size")
+        best = top_per_key(self._anchors(members), ["bucket"], [spare.desc(), "node"], tries)
+        best = self._store(best.select("bucket", _as_anchor().alias("anchor")))
+        offers = lookup(members, best, ["bucket"], salt_by="node").where(self._is_open())
+        return offers.select("node", F.col("anchor.node").alias("partner")).distinct()
+
     def possible_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs across components that share a bucket and whose sizes allow a link.
 
@@ -209,18 +220,18 @@ class _Linker:
             .drop("anchor")
         )
         anchors = anchors.select(
-            "bucket",
-            F.col("component").alias("other"),
-            F.struct("size", "node", "reach", "component").alias("anchor"),
+            "bucket", F.col("component").alias("other"), _as_anchor().alias("anchor")
         )
         is_larger = F.struct("size", "node") > F.struct("anchor.size", "anchor.node")
         pairs = lookup(prospects, anchors, ["bucket", "other"], salt_by="node")
         pairs = pairs.where(self._is_open() & is_larger)
         return pairs.select("node", F.col("anchor.node").alias("partner")).distinct()
 
-    def confirm(self, pairs: DataFrame) -> bool:
-        """Compare the pairs' full sets and merge the components of those that link, if any do."""
+    def confirm(self, pairs: DataFrame) -> None:
+        """Compare the pairs' full sets and merge the components of those that link."""
         pairs = self._store(pairs)
+        if pairs.isEmpty():
+            return
         with_own = pairs.join(self._sets, "node")
         theirs = self._sets.toDF("partner", "partner_shingles")
         compared = lookup(with_own, theirs, ["partner"], salt_by="node")
@@ -228,10 +239,8 @@ class _Linker:
         sizes = F.size("shingles").cast("long") + F.size("partner_shingles")
         is_link = self._is_enough(shared, sizes)
         links = self._store(compared.where(is_link).select("node", "partner"))
-        if links.isEmpty():
-            return False
-        self._merge(links)
-        return True
+        if not links.isEmpty():
+            self._merge(links)
 
     def _merge(self, links: DataFrame) -> None:
         edges = links.union(self.components).toDF("a", "b")
@@ -253,3 +262,7 @@ class _Linker:
     def _is_enough(self, shared: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to `sizes` link if they share this many shingles."""
         return (100 + self._percent) * shared >= self._percent * sizes
+
+
+def _as_anchor() -> Column:
+    return F.struct("size", "node", "reach", "component")
