@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
-from threatsift.operators.bags import EMPTY_WORD, count_words, with_features
+from threatsift.operators.bags import EMPTY_WORD, count_words, with_features, word_buckets
 from threatsift.session import default_settings
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
@@ -35,9 +37,12 @@ def test_a_word_counts_once_per_row(spark, rows):
 
 def test_vectors_hold_the_weights_of_known_words(spark, rows):
     weights = {"é": 0.5, "a": 2.0, "never": 3.0, "ab": 4.0, "字": 5.0, "last": 6.0}
+    buckets = word_buckets(pa.array(list(weights)), 1 << 20)
+    by_bucket = np.bincount(buckets, list(weights.values()), 1 << 20)
+    weights = dict(item for _, item in sorted(zip(buckets, weights.items())))
     with default_settings(spark, SMALL_BATCHES):
         texts = spark.createDataFrame(rows, "label string, text string")
-        found = with_features(texts, "text", weights).collect()
+        found = with_features(texts, "text", by_bucket).collect()
     assert len(found) == len(rows)
     for row in found:
         present = words_of(row.text)

@@ -1,6 +1,7 @@
 """The learned jobs: held-out quality on the sample data, and sound answers on odd rows."""
 
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Tables, grouped
 from tests.compare import assert_same_rows, rows_of
+from threatsift.operators.word_models import assign_topics
 from threatsift.plans import learning
 from threatsift.queries import moderation
 from threatsift.queries.archive import Archive
 
 
-@pytest.fixture(scope="module")
-def sample(sample_data) -> Tables:
-    return Tables(sample_data / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def sample(request, sample_data) -> Tables:
+    return Tables(sample_data / request.param)
 
 
 def assert_depends_only_on(inputs: dict, outputs: dict) -> None:
@@ -30,7 +32,8 @@ def test_categories_are_learned(spark, sample):
         2 * tested.count((label, label)) / sum(pair.count(label) for pair in tested)
         for label in {verdict for verdict, _ in tested}
     ]
-    assert fmean(scores) >= 0.45
+    trained_on = sum(bool(verdict) and not held_out for _, held_out, verdict, *_ in rows)
+    assert fmean(scores) >= (0.7 if trained_on >= 5_000 else 0.45)
 
 
 def test_held_out_verdicts_do_not_change_predictions(spark, odd_archive, tmp_path):
@@ -112,3 +115,12 @@ def test_topics_are_described_by_their_own_words(spark, odd_archive):
         if words is not None:
             assert 0 <= topic < 12 and 1 <= len(set(words)) == len(words) <= 10
             assert all(any(word in texts[row[0]].lower() for row in members) for word in words)
+
+
+def test_groups_that_differ_only_in_their_rarest_words_get_different_topics(spark):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    common, rare = " ".join(words[:5_000]), [" ".join(words[-20:-10]), " ".join(words[-10:])]
+    texts = [(number % 2, f"{common} {rare[number % 2]}") for number in range(12)]
+    found = assign_topics(spark.createDataFrame(texts, "kind int, bag string"), topics=2)
+    pairs = set(rows_of(found.select("kind", "topic")))
+    assert pairs in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})

@@ -3,11 +3,15 @@
 A bag is a text, whose words are the runs of letters in its lower case, or an array of ready
 tokens. A word counts once per bag. Tasks split a whole Arrow batch at a time, which is several
 times faster than a regular expression and `CountVectorizer` are row by row.
+
+Models see a word as one of a fixed number of hash buckets. So they stay small however many words
+there are, and none has to be left out.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark.ml.linalg import VectorUDT
@@ -16,29 +20,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-# Every bag holds this word, so its count is the number of rows.
+# Every bag holds this word, so its count is the number of rows. It has a bucket to itself.
 EMPTY_WORD = ""
+EMPTY_BUCKET = 0
 
 _VECTOR = to_arrow_type(VectorUDT())
 _SPARSE = 0
 
 
-def count_words(rows: DataFrame, bag: str, by: str) -> DataFrame:
+def count_words(rows: DataFrame, bag: str, by: str, buckets: int | None = None) -> DataFrame:
     """Per value of the column `by` and per `word`, the `count` of rows whose bag holds it.
 
-    Each batch is counted before anything is shuffled, so a common word is no hot key.
+    Each batch is counted before anything is shuffled, so a common word is no hot key. Given a
+    number of `buckets`, `word` is the bucket.
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, words = _split(batch["bag"])
+            words = pa.array(word_buckets(words, buckets)) if buckets else words
             words, groups = words.dictionary_encode(), batch[by].dictionary_encode("encode")
             owners, codes, _ = _count_pairs(owners, words.indices.to_numpy())
             group_codes, codes, counts = _count_pairs(groups.indices.to_numpy()[owners], codes)
             counted = [groups.dictionary.take(group_codes), words.dictionary.take(codes), counts]
             yield pa.record_batch(counted, [by, "word", "count"])
 
-    schema = f"`{by}` {rows.schema[by].dataType.simpleString()}, word string, count bigint"
+    word_type = "int" if buckets else "string"
+    schema = f"`{by}` {rows.schema[by].dataType.simpleString()}, word {word_type}, count bigint"
     return (
         rows.select(by, _with_empty_word(rows, bag).alias("bag"))
         .mapInArrow(count_batches, schema)
@@ -47,21 +55,34 @@ def count_words(rows: DataFrame, bag: str, by: str) -> DataFrame:
     )
 
 
-def with_features(rows: DataFrame, bag: str, weights: Mapping[str, float]) -> DataFrame:
-    """Add the vector `features`: for each word of `weights`, its weight if the bag holds it."""
-    vocabulary = pa.array(weights.keys(), pa.string())
-    values = np.fromiter(weights.values(), np.float64)
+def word_buckets(words: pa.Array, buckets: int) -> np.ndarray:
+    """Each word's bucket, which is the same in every process."""
+    encoded = words.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashed = 1 + pd.util.hash_array(distinct, categorize=False) % np.uint64(buckets - 1)
+    hashed[distinct == EMPTY_WORD] = EMPTY_BUCKET
+    return hashed.astype(np.int32)[encoded.indices.to_numpy()]
+
+
+def with_features(rows: DataFrame, bag: str, weights: np.ndarray) -> DataFrame:
+    """Add the vector `features`, given a weight for each bucket.
+
+    It has a place for each weight that isn't zero, and holds that weight if the bag has a word in
+    the bucket.
+    """
+    values = weights[weights != 0].astype(np.float64)
+    place_of = np.where(weights != 0, np.cumsum(weights != 0) - 1, -1).astype(np.int32)
 
     @F.arrow_udf(VectorUDT())
     def features(bags: pa.Array) -> pa.Array:
         owners, words = _split(bags)
-        places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+        places = place_of[word_buckets(words, len(place_of))]
         is_known = places >= 0
         owners, places, _ = _count_pairs(owners[is_known], places[is_known])
         offsets = owners.searchsorted(np.arange(len(bags) + 1)).astype(np.int32)
         parts = {
             "type": np.full(len(bags), _SPARSE, np.int8),
-            "size": np.full(len(bags), len(vocabulary), np.int32),
+            "size": np.full(len(bags), len(values), np.int32),
             "indices": pa.ListArray.from_arrays(offsets, places, _VECTOR["indices"].type),
             "values": pa.ListArray.from_arrays(offsets, values[places], _VECTOR["values"].type),
         }

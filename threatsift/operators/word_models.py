@@ -1,13 +1,14 @@
 """Models over bags of words, built on Spark ML.
 
-Rows carry `bag`, a text or an array of tokens. Every vocabulary has a fixed greatest size, so a
-model stays small however much data it learns from.
+Rows carry `bag`, a text or an array of tokens. All words count; they are hashed into a fixed
+number of buckets, so a model stays small however much data it learns from.
 """
 
 import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
@@ -15,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant
-from threatsift.operators.bags import EMPTY_WORD, count_words, with_features
+from threatsift.operators.bags import EMPTY_BUCKET, count_words, with_features
 from threatsift.session import cached
 from threatsift.sources.storage import Location, materialize
 
 MAX_LABELS = 1_000
-MAX_CLASSIFIER_WORDS = 32_768
-MAX_TOPIC_WORDS = 4_096
+CLASSIFIER_BUCKETS = 1 << 18
+TOPIC_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -34,20 +35,20 @@ class WordClassifier:
 
     model: NaiveBayesModel
     labels: list[str]
-    weights: dict[str, float]
+    telling: list[int]
 
     @classmethod
     def train(cls, examples: DataFrame) -> "WordClassifier | None":
         """Learn the text column `label` from `bag`. Without examples there is no classifier."""
-        with cached(count_words(examples, "bag", by="label")) as counts:
+        with cached(count_words(examples, "bag", "label", CLASSIFIER_BUCKETS)) as counts:
             if not (sizes := _label_sizes(counts)):
                 return None
-            # The empty word counts for nothing, and keeps the vocabulary from being empty.
-            weights = {EMPTY_WORD: 0.0} | dict.fromkeys(_telling_words(counts, sizes), 1.0)
+            # A vector needs at least one place, even if no word tells anything.
+            telling = _telling_buckets(counts, sizes) or [EMPTY_BUCKET]
         labels = sorted(sizes)
         number = F.array_position(constant(labels, "array<string>"), F.col("label")) - 1
-        numbered = with_features(examples, "bag", weights).withColumn("label", number)
-        return cls(NaiveBayes(smoothing=0.5).fit(numbered), labels, weights)
+        numbered = with_features(examples, "bag", _only(telling)).withColumn("label", number)
+        return cls(NaiveBayes(smoothing=0.5).fit(numbered), labels, telling)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordClassifier":
@@ -57,13 +58,13 @@ class WordClassifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier to a folder that doesn't hold one yet."""
         self.model.save(f"{folder}/bayes")
-        vocabulary = {"labels": self.labels, "weights": self.weights}
+        vocabulary = {"labels": self.labels, "telling": self.telling}
         Location(spark, f"{folder}/vocabulary.json").write_text(json.dumps(vocabulary))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the `predicted` label, and `probabilities` in the order of `labels`."""
         predicted = F.get(constant(self.labels, "array<string>"), F.col("prediction").cast("int"))
-        return self.model.transform(with_features(rows, "bag", self.weights)).select(
+        return self.model.transform(with_features(rows, "bag", _only(self.telling))).select(
             *rows.columns,
             predicted.alias("predicted"),
             vector_to_array(F.col("probability")).alias("probabilities"),
@@ -72,17 +73,13 @@ class WordClassifier:
 
 def assign_topics(rows: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """Add `topic`, from 0 up, by k-means on the angle between IDF-weighted bags of words."""
-    with cached(count_words(rows.withColumn("label", F.lit(0)), "bag", by="label")) as counts:
-        if not (total := sum(_label_sizes(counts).values())):
-            return rows.withColumn("topic", F.lit(0))
-        common = (
-            counts.where(F.col("count").between(2, total // 2))
-            .orderBy(F.desc("count"), "word")
-            .limit(MAX_TOPIC_WORDS)
-            .collect()
-        )
-    # The empty word has next to no weight, but more than none, as a zero vector has no angle.
-    weights = {EMPTY_WORD: 1e-6} | {row.word: math.log(total / row["count"]) for row in common}
+    counts = count_words(rows.withColumn("label", F.lit(0)), "bag", "label", TOPIC_BUCKETS).toArrow()
+    if not counts:
+        return rows.withColumn("topic", F.lit(0))
+    in_rows = counts["count"].to_numpy()
+    weights = np.zeros(TOPIC_BUCKETS)
+    # A word in all rows has next to no weight, but more than none, as a zero vector has no angle.
+    weights[counts["word"].to_numpy()] = np.maximum(np.log(in_rows.max() / in_rows), 1e-6)
     # Naming the solver for sparse vectors spares the pass in which Spark would measure them.
     k_means = KMeans(k=topics, distanceMeasure="cosine", solver="row", maxIter=10, seed=seed)
     with cached(with_features(rows, "bag", weights)) as vectors:
@@ -91,15 +88,19 @@ def assign_topics(rows: DataFrame, topics: int, seed: int = 0) -> DataFrame:
 
 
 def _label_sizes(counts: DataFrame) -> dict:
-    sizes = counts.where(F.col("word") == EMPTY_WORD).select("label", "count")
+    sizes = counts.where(F.col("word") == EMPTY_BUCKET).select("label", "count")
     listed = sizes.orderBy("label").limit(MAX_LABELS + 1).collect()
     if len(listed) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} different labels")
     return dict(listed)
 
 
-def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> list[str]:
-    """The words whose presence depends on the label, by a G-test at about the 5% level.
+def _only(buckets: list[int]) -> np.ndarray:
+    return np.bincount(buckets, minlength=CLASSIFIER_BUCKETS)
+
+
+def _telling_buckets(counts: DataFrame, sizes: dict[str, int]) -> list[int]:
+    """All buckets whose presence depends on the label, by a G-test at about the 5% level.
 
     Leaving out the others matters most for rare labels, whose few examples they would drown.
     """
@@ -116,12 +117,10 @@ def _telling_words(counts: DataFrame, sizes: dict[str, int]) -> list[str]:
         F.sum(with_word), F.lit(sum(sizes.values()))
     )
     freedom = len(sizes) - 1
-    best = (
-        counts.where(F.col("word") != EMPTY_WORD)
+    telling = (
+        counts.where(F.col("word") != EMPTY_BUCKET)
         .groupBy("word")
         .agg(F.round(2 * gain, 6).alias("g"), F.sum(with_word).alias("examples"))
         .where((F.col("examples") > 1) & (F.col("g") > freedom + 2 * math.sqrt(2 * freedom)))
-        .orderBy(F.desc("g"), "word")
-        .limit(MAX_CLASSIFIER_WORDS)
     )
-    return [row.word for row in best.collect()]
+    return sorted(row.word for row in telling.collect())
