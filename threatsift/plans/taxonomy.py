@@ -34,10 +34,13 @@ def load_taxonomy(files: DataFrame, categories: Table) -> dict[int, str]:
     """Replace the category table by the newest usable file, in its nested form.
 
     That is where loading the files one by one in `version_no` order would end. If no file is
-    usable the table stays as it is. Returns the problem of each refused version.
+    usable the table stays as it is. Returns the problem of each refused version. Two files with one
+    number are an error, as nothing says which is newer.
     """
     parsed = parse_taxonomies(files.select("version_no", "content"))
     checked = parsed.select("version_no", "problem").collect()
+    if len({file.version_no for file in checked}) < len(checked):
+        raise ValueError("taxonomy files need different numbers, as in '2~keywords.json'")
     refused = {file.version_no: file.problem for file in checked if file.problem}
     for version_no, problem in sorted(refused.items()):
         log.warning("refused taxonomy version %d: %s", version_no, problem)
@@ -96,13 +99,15 @@ def rules_of(taxonomy: DataFrame) -> Rules:
     return _as_rules(_collect_entries(taxonomy))
 
 
-def usable_versions(files: DataFrame) -> list[Version]:
-    """Every usable version with its rules, oldest number first."""
+def usable_versions(files: DataFrame, newest: int | None = None) -> list[Version]:
+    """Every usable version with its rules, or only so many `newest` ones; oldest number first."""
+    usable = parse_taxonomies(files).where(F.col("problem").isNull())
+    if newest is not None:
+        usable = usable.orderBy(F.desc("version_no")).limit(newest)
     valid_from = dict(files.select("version_no", F.unix_micros("valid_from")).collect())
-    listed = _collect_entries(parse_taxonomies(files))
     return [
         Version(number, valid_from[number], _as_rules(entries))
-        for number, entries in groupby(listed, key=lambda entry: entry.version_no)
+        for number, entries in groupby(_collect_entries(usable), lambda entry: entry.version_no)
     ]
 
 
@@ -161,14 +166,14 @@ def _entries(taxonomies: DataFrame) -> DataFrame:
 
 
 def _collect_entries(taxonomies: DataFrame) -> list[Row]:
-    """The rows of `flatten`, by version and in their listed order."""
-    entries = flatten(taxonomies).limit(MAX_SHIPPED_KEYWORDS + 1).collect()
-    if len(entries) > MAX_SHIPPED_KEYWORDS:
-        raise ValueError(
-            f"more than {MAX_SHIPPED_KEYWORDS} taxonomy keywords; keep a list this long as a "
-            "watch list, which may have any length"
-        )
-    return sorted(entries)
+    """The rows of `flatten`, by version and in their listed order. Each version must be small."""
+    keywords = F.size(F.flatten(F.array_compact("threat_categories.keywords")))
+    refusal = F.raise_error(
+        f"more than {MAX_SHIPPED_KEYWORDS} taxonomy keywords; keep a list this long as a "
+        "watch list, which may have any length"
+    )
+    checked = taxonomies.where(F.when(keywords > MAX_SHIPPED_KEYWORDS, refusal).otherwise(True))
+    return sorted(flatten(checked).collect())
 
 
 def _as_rules(entries: Iterable[Row]) -> Rules:

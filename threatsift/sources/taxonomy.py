@@ -1,21 +1,22 @@
 """Taxonomy files: `{"threat_categories": [{"category": ..., "keywords": [...]}, ...]}`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.evaluation import with_column_once
 from threatsift.schemas import THREAT_CATEGORIES
 
 # Read as text, a number or an object would pass for a keyword. Variants keep their JSON type.
-_ENVELOPE = (
-    f"file struct<threat_categories: {THREAT_CATEGORIES.replace('string', 'variant')}>, "
-    "complete boolean, malformed string"
-)
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
+_FILE = f"threat_categories {THREAT_CATEGORIES.replace('string', 'variant')}, malformed string"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
-_LISTED = "parsed.file.threat_categories"
+_LISTED = "parsed.threat_categories"
 _WELL_FORMED = f"""
-    parsed.complete AND parsed.malformed IS NULL AND forall({_LISTED}, element -> forall(
+    parsed.malformed IS NULL AND forall({_LISTED}, element -> forall(
         array_append(coalesce(element.keywords, array()), element.category),
         value -> value IS NULL OR schema_of_variant(value) IN ('STRING', 'VOID')))
 """
@@ -31,10 +32,8 @@ def parse_taxonomies(files: DataFrame) -> DataFrame:
     `problem` is 'malformed' for anything but valid JSON of the expected shape, 'no_keywords' if
     no category has a non-empty keyword, and null for a usable file.
     """
-    # The JSON reader stops at the end of the first value. Wrapping the file in an object with
-    # one more member exposes anything that follows it.
-    wrapped = F.concat(F.lit('{"file": '), "content", F.lit(', "complete": true}'))
-    parsed = with_column_once(files, "parsed", F.from_json(wrapped, _ENVELOPE, _STRICT))
+    file = F.when(_is_one_value(F.col("content")), F.from_json("content", _FILE, _STRICT))
+    parsed = with_column_once(files, "parsed", file)
     listed = F.when(F.expr(_WELL_FORMED), F.col(_LISTED).cast(THREAT_CATEGORIES))
     problem = F.when(F.col("threat_categories").isNull(), "malformed").when(
         ~F.expr(_HAS_ENTRY).eqNullSafe(True), "no_keywords"
@@ -44,3 +43,13 @@ def parse_taxonomies(files: DataFrame) -> DataFrame:
         .withColumn("problem", problem)
         .drop("content", "parsed")
     )
+
+
+def _is_one_value(content: Column) -> Column:
+    """Whether a text is one JSON value; the reader by itself ignores whatever follows the first.
+
+    The text is put in a list with its own hash, which no text can contain.
+    """
+    marker = F.sha2(content, 256)
+    values = F.from_json(F.format_string('[%s, "%s"]', content, marker), "array<string>", _STRICT)
+    return (F.size(values) == 2) & (F.get(values, 1) == marker)
