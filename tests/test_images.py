@@ -18,9 +18,12 @@ def files(spark, contents):
 
 @pytest.mark.parametrize("channels", [1, 3, 4])
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 0, 3, 1, 2)])
-def test_pixels_survive_every_row_filter(channels, filters):
-    pixels = np.random.default_rng(1).integers(0, 256, (11, 7, channels), np.uint8)
-    assert np.array_equal(png.decode(encode_png(pixels, filters)), pixels)
+@pytest.mark.parametrize("samples_per_step", [0, 1000], ids=["by diagonals", "by rows"])
+def test_pixels_survive_every_row_filter(channels, filters, samples_per_step, monkeypatch):
+    monkeypatch.setattr(png, "_SAMPLES_PER_STEP", samples_per_step)
+    for shape in [(11, 7), (4, 13), (1, 5), (5, 1)]:
+        pixels = np.random.default_rng(1).integers(0, 256, (*shape, channels), np.uint8)
+        assert np.array_equal(png.decode(encode_png(pixels, filters)), pixels)
 
 
 def test_a_file_cut_or_changed_anywhere_is_unreadable():

@@ -5,7 +5,7 @@ An extractor takes a binary column and returns a text column, null where a file
 """
 
 import subprocess
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,20 +44,21 @@ def engine_extractor(start_engine: Callable[[], Engine]) -> Extractor:
     return recognise
 
 
-def command_extractor(command: Sequence[str], timeout_seconds: float = 120) -> Extractor:
+def command_extractor(
+    command: Sequence[str], timeout_seconds: float = 120, refusals: Collection[int] = (1,)
+) -> Extractor:
     """An extractor from a program on the executors, such as `tesseract stdin stdout`.
 
-    The program gets a file on standard input and prints its text. If it reports an error or
-    runs out of time, the file counts as unreadable.
+    The program gets a file on standard input and prints its text. Only an exit code among the
+    `refusals` marks the file as unreadable. A crash or a time-out says nothing about the file,
+    which might show a threat; so it fails the task, and the file is tried again.
     """
 
     def run(content: bytes) -> str | None:
-        try:
-            done = subprocess.run(
-                command, input=content, capture_output=True, timeout=timeout_seconds, check=True
-            )
-        except (subprocess.CalledProcessError, subprocess.TimeoutExpired):
+        done = subprocess.run(command, input=content, capture_output=True, timeout=timeout_seconds)
+        if done.returncode in refusals:
             return None
+        done.check_returncode()
         return done.stdout.decode(errors="replace")
 
     return engine_extractor(lambda: run)

@@ -24,6 +24,9 @@ _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 # A batch of files can decode to a thousand times its size, so pixels leave in smaller portions.
 _MAX_PENDING_BYTES = 16 << 20
 
+# A step along the diagonals takes about as long as restoring this many samples one by one.
+_SAMPLES_PER_STEP = 150
+
 _SHAPE = pa.struct([("height", pa.int32()), ("width", pa.int32()), ("n_channels", pa.int32())])
 
 
@@ -71,6 +74,36 @@ def decode(content: bytes | None) -> np.ndarray | None:
         return None
     if not lines.filters.any():
         return lines.samples
+    height, width, channels = lines.samples.shape
+    chained = np.count_nonzero(lines.filters >= _AVERAGE) * width * channels
+    is_large = chained > _SAMPLES_PER_STEP * (height + width)
+    return _restore_by_diagonals(lines) if is_large else _restore_by_rows(lines)
+
+
+def _restore_by_diagonals(lines: _Scanlines) -> np.ndarray:
+    """A pixel depends on those left of and above it, so a whole anti-diagonal is one step."""
+    height, width, channels = lines.samples.shape
+    pixels = lines.samples.reshape(-1, channels).copy()
+    filters = lines.filters.repeat(channels).reshape(height, channels)
+    # The last two diagonals by row, after a row of zeros for what lies above the image.
+    last, before = np.zeros((2, height + 1, channels), np.int16)
+    for diagonal in range(height + width - 1):
+        top, end = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        left, up, corner = last[top + 1 : end + 1], last[top:end], before[top:end]
+        to_left, to_up = abs(up - corner), abs(left - corner)
+        to_corner = abs(left + up - 2 * corner)
+        guess = np.where(to_up <= to_corner, up, corner)
+        np.copyto(guess, left, where=to_left <= np.minimum(to_up, to_corner))
+        for kind, other in ((_NONE, 0), (_SUB, left), (_UP, up), (_AVERAGE, (left + up) >> 1)):
+            np.copyto(guess, other, where=filters[top:end] == kind)
+        on_diagonal = pixels[top * (width - 1) + diagonal :: max(width - 1, 1)][: end - top]
+        on_diagonal += guess.astype(np.uint8)
+        before[top + 1 : end + 1] = on_diagonal
+        last, before = before, last
+    return pixels.reshape(lines.samples.shape)
+
+
+def _restore_by_rows(lines: _Scanlines) -> np.ndarray:
     filters, pixels = lines.filters, lines.samples.copy()
     pixels[filters == _SUB] = pixels[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
     for y in np.flatnonzero(filters > _SUB):
