@@ -2,12 +2,13 @@
 
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from threatsift.session import default_settings
 from threatsift.sources import deliveries, storage
-from threatsift.sources.files import list_files, read_files, write_files
+from threatsift.sources.files import _lister, list_files, read_files, write_files
 
 
 def files(spark, contents: dict[str, bytes]):
@@ -56,3 +57,20 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
             pass
         assert (spark.conf.get(unset), spark.conf.get(chosen)) == ("5", own)
     assert spark.conf.get(unset, None) is None
+
+
+def test_a_flat_folder_is_listed_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr("threatsift.sources.files._ENTRIES_PER_BATCH", 10)
+    for number in range(25):
+        (tmp_path / str(number)).touch()
+    root = pa.record_batch({"path": [""], "size": [0], "modified_ns": [0], "is_folder": [True]})
+    batches = _lister(f"file:{tmp_path}", recursive=False)([root])
+    assert [len(batch) for batch in batches] == [0, 10, 10, 5]
+
+
+def test_temporary_steps_go_and_leave_other_steps_alone(spark):
+    with storage.temporary_steps(spark) as store:
+        passing = store(spark.range(3))
+        lasting, written = storage.materialize(passing), passing.inputFiles()
+    assert written and not any(storage.Location(spark, path).exists() for path in written)
+    assert lasting.count() == 3

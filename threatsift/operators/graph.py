@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.operators.skew import lookup
-from threatsift.sources.storage import materialize
+from threatsift.sources.storage import Store, materialize, temporary_steps
 
 # A component is searched within a task only if it was counted and has at most this many edges.
 TASK_EDGES = 250_000
@@ -35,13 +35,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and these links are the next, smaller graph. Weights are drawn afresh in every step, so a
     chain of n nodes takes about log n steps. A hub leaves a task as one row, not one per edge.
     """
+    with temporary_steps(edges.sparkSession) as store:
+        return materialize(_components(edges, store))
+
+
+def _components(edges: DataFrame, store: Store) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     lightest = F.min_by("root", "weight").over(Window.partitionBy("node"))
     merges = []
     while True:
         weights = {f"weight_{end}": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
         # Sorted, so that a task which is run again contracts its edges in the same portions.
-        stars = materialize(
+        stars = store(
             edges.sortWithinPartitions("a", "b")
             .withColumns(weights)
             .mapInPandas(_contract, f"node {node_type}, root {node_type}, weight long")
@@ -52,13 +57,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         edges = links.distinct().toDF("a", "b")
-    labels = materialize(merges.pop())
+    labels = merges.pop()
     for merge in reversed(merges):
-        final = labels.toDF("component", "final")
+        final = store(labels).toDF("component", "final")
         renamed = lookup(merge, final, ["component"], salt_by="node", how="left")
-        labels = materialize(
-            renamed.select("node", F.coalesce("final", "component").alias("component"))
-        )
+        labels = renamed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -71,17 +74,18 @@ def nearest_sources(
     to tasks and searched in one step, however long their chains are. Large ones are searched hop
     by hop across the cluster until what remains of them has fallen into small ones.
     """
-    edges, frontier = materialize(edges.select("a", "b")), materialize(sources)
-    reached, hops = [frontier.withColumn("hops", F.lit(0))], 0
-    while True:
-        small, edges = _split_by_size(edges, task_edges)
-        reached.append(_search_pieces(small, frontier, hops))
-        for _ in range(_HOPS_BETWEEN_SPLITS):
-            if edges.isEmpty() or frontier.isEmpty():
-                return materialize(reduce(DataFrame.unionByName, reached))
-            edges, frontier = _advance(edges, frontier)
-            hops += 1
-            reached.append(frontier.withColumn("hops", F.lit(hops)))
+    with temporary_steps(edges.sparkSession) as store:
+        edges, frontier = store(edges.select("a", "b")), store(sources)
+        reached, hops = [frontier.withColumn("hops", F.lit(0))], 0
+        while True:
+            small, edges = _split_by_size(edges, task_edges, store)
+            reached.append(_search_pieces(small, frontier, hops))
+            for _ in range(_HOPS_BETWEEN_SPLITS):
+                if edges.isEmpty() or frontier.isEmpty():
+                    return materialize(reduce(DataFrame.unionByName, reached))
+                edges, frontier = _advance(edges, frontier, store)
+                hops += 1
+                reached.append(frontier.withColumn("hops", F.lit(hops)))
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,11 +104,11 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "weight": weights[root]})
 
 
-def _split_by_size(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame]:
+def _split_by_size(edges: DataFrame, task_edges: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """The edges of small components, each dealt whole to a `piece`, and those of large ones."""
     components = connected_components(edges).toDF("a", "component")
-    labelled = materialize(lookup(edges, components, ["a"], salt_by="b"))
-    large = materialize(labelled.groupBy("component").count().where(F.col("count") > task_edges))
+    labelled = store(lookup(edges, components, ["a"], salt_by="b"))
+    large = store(labelled.groupBy("component").count().where(F.col("count") > task_edges))
     salted = labelled.withColumn("edge", F.xxhash64("a", "b"))
     sized = lookup(salted, large, ["component"], salt_by="edge", how="left")
     cores = edges.sparkSession.sparkContext.defaultParallelism
@@ -114,16 +118,16 @@ def _split_by_size(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFr
     return sized.where(is_small).select("a", "b", piece), sized.where(~is_small).select("a", "b")
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _advance(edges: DataFrame, frontier: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """One hop: the edges that don't touch the frontier, and the next frontier."""
-    marked = materialize(_with_origins(edges, frontier))
+    marked = store(_with_origins(edges, frontier))
     at_a, at_b = F.col("origin_a").isNotNull(), F.col("origin_b").isNotNull()
     following = (
         marked.where(at_a != at_b)
         .groupBy(F.when(at_a, F.col("b")).otherwise(F.col("a")).alias("node"))
         .agg(F.min(F.coalesce("origin_a", "origin_b")).alias("origin"))
     )
-    return marked.where(~at_a & ~at_b).select("a", "b"), materialize(following)
+    return marked.where(~at_a & ~at_b).select("a", "b"), store(following)
 
 
 def _with_origins(edges: DataFrame, sources: DataFrame) -> DataFrame:

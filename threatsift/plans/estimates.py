@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threatsift.functions.dates import hours_since_midnight_of, publication_day, utc_day
@@ -20,16 +20,21 @@ from threatsift.sources.tables import Table
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error below 1%.
 _SKETCH_BITS = 14
 
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's rank by about a thousandth of the rows at most.
+_QUANTILE_SKETCH_SIZE = 2_000
+
+# Every task makes a sketch per group. These are merged in this many lanes first, and only then in
+# one place.
+_MERGE_LANES = 256
 
 
 def estimate_ratio(classified: DataFrame) -> DataFrame:
     """Per threat category, estimated distinct titles per hundred benign articles."""
-    titles = F.hll_sketch_estimate(_title_sketch(F.when(is_flagged(), F.col("title"))))
+    sketch = _title_sketch(F.when(is_flagged(), F.col("title")))
+    titles = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        classified.groupBy("category")
-        .agg(F.count("*").alias("row_count"), titles.alias("category_count"))
+        _in_lanes(classified, sketch, "category")
+        .agg(F.sum("rows").alias("row_count"), titles.alias("category_count"))
         .select("category", benign_total().alias("total_benign_count"), "category_count")
         .where(is_flagged())
         .withColumn("ratio", percentage("category_count", "total_benign_count"))
@@ -68,9 +73,12 @@ def frequent_headlines(articles: DataFrame, rules: Rules, share: float = 0.002)
     per expected title, a count is off by less than a quarter of `share`.
     """
     most = int(2 / share)
-    counted = articles.where(F.isnotnull("title")).agg(
-        F.expr(f"approx_top_k(title, {most}, {10 * most})").alias("top"),
-        F.count("*").alias("total"),
+    sketch = F.expr(f"approx_top_k_accumulate(title, {10 * most})")
+    merged = f"approx_top_k_combine(sketch, {10 * most})"
+    titles = articles.where(F.isnotnull("title")).withColumn("feed", F.lit("all"))
+    counted = _in_lanes(titles, sketch, "feed").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most})").alias("top"),
+        F.sum("rows").alias("total"),
     )
     frequent = (
         counted.select("total", F.inline("top").alias("title", "article_count"))
@@ -83,18 +91,15 @@ def frequent_headlines(articles: DataFrame, rules: Rules, share: float = 0.002)
 def delay_quantiles(classified: DataFrame) -> DataFrame:
     """Per category, the hours from publication to arrival that 50%, 90% and 99% stay within."""
     delay = hours_since_midnight_of(publication_day("date"), "received_at")
-    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        with_column_once(classified, "delay", delay)
-        .dropna(subset="delay")
-        .groupBy("category")
-        .agg(F.count("*").alias("article_count"), quantiles.alias("hours"))
-        .select(
-            "category",
-            "article_count",
-            *[F.get("hours", n).alias(name) for n, name in enumerate(("p50", "p90", "p99"))],
-        )
-    )
+    delays = with_column_once(classified, "delay", delay.cast("double")).dropna(subset="delay")
+    sketch = F.kll_sketch_agg_double("delay", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ]
+    article_count = F.sum("rows").alias("article_count")
+    return _in_lanes(delays, sketch, "category").agg(article_count, *quantiles)
 
 
 def screen_deliveries(articles: DataFrame, summary: Table) -> DataFrame:
@@ -106,11 +111,17 @@ def screen_deliveries(articles: DataFrame, summary: Table) -> DataFrame:
     contents = articles.select("batch_no", row_hash(*ARTICLE_FIELDS).alias("row_hash"))
     seen, answers = SeenFilter(summary), []
     for delivery in by_delivery(materialize(contents.distinct(), partition_by=["batch_no"])):
-        answers.append(seen.screen(delivery.rows, "row_hash"))
+        answers.append(materialize(seen.screen(delivery.rows, "row_hash")))
         seen.add(delivery.rows, "row_hash", delivery.size, delivery.receipt)
     return reduce(DataFrame.unionByName, answers)
 
 
+def _in_lanes(rows: DataFrame, sketch: Column, key: str) -> GroupedData:
+    """The `sketch` and the number of `rows` in each lane, grouped for their final merge."""
+    laned = rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(key, "lane")
+    return laned.agg(sketch.alias("sketch"), F.count("*").alias("rows")).groupBy(key)
+
+
 def _title_sketch(title: Column) -> Column:
     # The sketch would pass over empty strings, but not over their hash.
     return F.hll_sketch_agg(F.when(title.isNotNull(), F.xxhash64(title)), _SKETCH_BITS)

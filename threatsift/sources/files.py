@@ -4,10 +4,12 @@ Spark's `binaryFile` source passes over empty files and names that start with '_
 keeps the whole listing in one process. Here every file counts, and tasks do the listing.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -25,6 +27,8 @@ _IN_FLIGHT = re.compile(r"\.[0-9a-f]{32}\.inflight")
 _OPEN_COST = 64 << 10
 _BYTES_PER_TASK = 128 << 20
 
+_ENTRIES_PER_BATCH = 10_000
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files in a folder and below it: `path`, `size_bytes`, `modified_ns`.
@@ -111,22 +115,32 @@ def _lister(root: str, recursive: bool):
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for path in batch.filter(batch["is_folder"])["path"].to_pylist():
-                selector = arrow_fs.FileSelector(f"{base}/{path}", recursive=recursive)
-                found = [
-                    {
-                        "path": info.path[len(base) :].lstrip("/"),
-                        "size_bytes": info.size,
-                        "modified_ns": info.mtime_ns or 0,
-                        "is_folder": not info.is_file,
-                    }
-                    for info in system.get_file_info(selector)
-                    if not _IN_FLIGHT.fullmatch(info.base_name)
-                ]
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+                for found in batched(_entries(system, base, path, recursive), _ENTRIES_PER_BATCH):
+                    yield pa.record_batch(list(zip(*found)), schema=batch.schema)
 
     return expand
 
 
+def _entries(system: arrow_fs.FileSystem, base: str, path: str, recursive: bool) -> Iterator[tuple]:
+    """What a folder holds. A mounted one is read lazily; other stores give it all at once."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        infos = map(system.get_file_info, _mounted_paths(f"{base}/{path}", recursive))
+    else:
+        infos = system.get_file_info(arrow_fs.FileSelector(f"{base}/{path}", recursive=recursive))
+    for info in infos:
+        if not _IN_FLIGHT.fullmatch(info.base_name):
+            inside = info.path[len(base) :].lstrip("/")
+            yield inside, info.size, info.mtime_ns or 0, not info.is_file
+
+
+def _mounted_paths(folder: str, recursive: bool) -> Iterator[str]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            yield entry.path
+            if recursive and entry.is_dir():
+                yield from _mounted_paths(entry.path, recursive)
+
+
 def _read(system: arrow_fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as stream:
         return stream.read()
