@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import grouped, read_csv
 from tests.compare import assert_same_rows, rows_of
+from threatsift.plans.articles import check_news_files
 from threatsift.sources import csv
 from threatsift.sources.csv_pieces import read_pieces
+from threatsift.sources.deliveries import read_news
 from threatsift.sources.files import list_files
 
 
@@ -52,4 +54,13 @@ def test_pieces_hold_the_records_of_the_whole_file(spark, tmp_path, block_bytes)
         whole, parts = read_csv(content), [read_csv(p[2].decode()) for p in by_file[number]]
         assert parts and all(part[:1] == whole[:1] for part in parts)
         assert [record for part in parts for record in part[1:]] == whole[1:]
-    assert max(Counter(path for path, _, _ in pieces).values()) > 5
+    assert max(Counter(path for path, *_ in pieces).values()) > 5
+
+
+def test_what_is_accepted_and_refused_does_not_depend_on_the_pieces(spark, tmp_path):
+    for number, content in enumerate(["", "\n" * 40, *garbled_files(100, 90)]):
+        header = "title,text,subject,date\na,b,c,d\n" * (number % 3 == 2)
+        (tmp_path / f"{number}~news.csv").write_bytes((header + content).encode())
+    listing = list_files(spark, str(tmp_path))
+    whole, cut = (check_news_files(read_news(listing, str(tmp_path), size)) for size in (9999, 16))
+    assert_same_rows(cut, whole)

@@ -22,4 +22,4 @@ def test_every_query_runs_on_empty_tables(spark, odd_archive, tmp_path):
         }
     assert {name: str(run.exception())[:200] for name, run in runs.items() if run.exception()} == {}
     found = {name: run.result() for name, run in runs.items() if run.result()}
-    assert found == {"column_profile": len(ARTICLE_FIELDS)}
+    assert found == {"column_profile": len(ARTICLE_FIELDS), "run_log": 7}

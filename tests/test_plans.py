@@ -61,3 +61,18 @@ def test_reports_read_each_source_and_each_image_once(spark, odd_archive, name):
     described = plan(spark, odd_archive, name)
     assert described.count("FileScan") == 2
     assert described.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["category_ratio", "latest_by_time", "image_category_changes"])
+def test_image_bytes_are_not_shuffled(spark, odd_archive, name, capsys):
+    QUERIES[name](spark, odd_archive.folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("imagebytes" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    "name", ["approx_category_ratio", "approx_delay_quantiles", "approx_frequent_headlines"]
+)
+def test_sketches_are_merged_in_two_levels(spark, odd_archive, name):
+    last, first = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan(spark, odd_archive, name))
+    assert "lane" in first and "lane" not in last

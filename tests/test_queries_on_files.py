@@ -207,7 +207,8 @@ def test_image_ocr_free_form_with_the_built_in_reader(spark, archive):
         (row.image_id, row.filename, row.text is not None, row.text, row.keyword, row.category)
         for row in archive.images
     ]
-    assert_same_rows(enrichment.image_ocr_free_form(spark, archive.folder), expected)
+    result = enrichment.image_ocr_free_form(spark, archive.folder)
+    assert_same_rows(result, [(*row, "built-in PNG reader") for row in expected])
 
 
 def test_image_ocr_free_form_with_another_engine(spark, odd_archive):

@@ -1,6 +1,8 @@
 """Running a load again changes no rows, and what a load sets aside is complete."""
 
+import sys
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +10,11 @@ from tests.brute_force import grouped
 from tests.compare import assert_same_rows, rows_of
 from tests.conditions import FAILURE, failing
 from tests.made_up import BATCHES
-from threatsift.operators.extract import engine_extractor
+from threatsift.operators.extract import command_extractor, engine_extractor
 from threatsift.plans import articles, csv_quality, enrichment, image_quality, images, taxonomy
 from threatsift.queries.archive import Archive
+from threatsift.sources.deliveries import read_images
+from threatsift.sources.files import list_files
 from threatsift.sources.storage import Location
 from threatsift.sources.tables import Table
 
@@ -25,13 +29,23 @@ def new_table(spark):
     return lambda *key, **layout: Table.scratch(spark, "table", key=key, **layout)
 
 
+def files_on_disk(table: Table, suffix: str) -> list[Path]:
+    return list(Path(str(table.folder).removeprefix("file:"), "data").rglob(f"*.{suffix}"))
+
+
+def scans(spark, batch_no: int, contents: dict[str, bytes]):
+    rows = [(n, batch_no, "box", *file) for n, file in enumerate(contents.items())]
+    schema = "image_id long, batch_no int, folder string, filename string, imagebytes binary"
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
 def assert_repeatable(load: Callable[[], object], *tables: Table) -> tuple:
     """Run a load twice and return both of its answers."""
     first = load()
-    before = [table.read() for table in tables]
+    before = [rows_of(table.read()) for table in tables]
     second = load()
     for table, rows in zip(tables, before):
-        assert not rows.isEmpty()
+        assert rows
         assert_same_rows(table.read(), rows)
     return first, second
 
@@ -95,6 +109,8 @@ def test_the_export_has_one_folder_per_category(spark, delivered, new_table):
     )
     names = [name for name in Location(spark, folder).entry_names() if "=" in name]
     assert names == ["threat=Fire", "threat=Nets & Bots%2F1", "threat=Rude"]
+    lines = sum(file.read_bytes().count(b"\n") for file in files_on_disk(export, "json"))
+    assert lines == export.read().count()
 
 
 def test_gathering_images(delivered, odd_archive, tmp_path):
@@ -138,14 +154,51 @@ def test_an_appending_load_resumes_where_it_failed(spark, delivered, odd_archive
     restarted = Table(spark, str(table.folder))
     assert_repeatable(lambda: images.append_deliveries(files, restarted), restarted)
     expected = [(row.filename, row.imagebytes, row.batch_no) for row in odd_archive.images]
-    assert_same_rows(restarted.read(), expected)
+    assert_same_rows(restarted.read().select("filename", "imagebytes", "batch_no"), expected)
 
 
 def test_a_repair_leaves_fewer_files_and_nothing_for_the_next(delivered, new_table):
     table = new_table()
     images.append_deliveries(delivered.image_files, table)
-    files_before = len(table.read().inputFiles())
-    first, second = assert_repeatable(lambda: images.repair_images(table), table)
-    assert not first.where("copies_removed > 0").isEmpty()
-    assert second.where("copies_removed > 0").isEmpty()
-    assert len(table.read().inputFiles()) < files_before
+    images.append_images(delivered.image_files, table)
+    sizes_before = [file.stat().st_size for file in files_on_disk(table, "parquet")]
+    first, second = assert_repeatable(
+        lambda: images.repair_images(table).where("copies_removed > 0").count(), table
+    )
+    assert first > 0 and second == 0
+    sizes = [file.stat().st_size for file in files_on_disk(table, "parquet")]
+    assert len(sizes) < len(sizes_before) and sum(sizes) < sum(sizes_before)
+
+
+def test_a_file_added_to_a_loaded_folder_is_appended_once(spark, new_table, tmp_path):
+    def load() -> int:
+        files = read_images(list_files(spark, str(tmp_path)), str(tmp_path))
+        return images.append_deliveries(files, table)
+
+    table = new_table()
+    (tmp_path / "a.png").write_bytes(b"a")
+    assert load() == 1
+    (tmp_path / "b.png").write_bytes(b"b")
+    assert assert_repeatable(load, table) == (1, 0)
+    assert_same_rows(table.read().select("filename"), [("a.png",), ("b.png",)])
+
+
+def test_twenty_loads_read_each_image_once(spark, new_table):
+    stored, texts = new_table("filename"), new_table("filename")
+    for number in range(20):
+        images.merge_images(scans(spark, number, {f"{number}.png": b"new", "same": b"old"}), stored)
+        read = enrichment.transcribe_images(stored, lambda file: file.cast("string"), "x", texts)
+        assert read == (1 if number else 2)
+
+
+def test_a_page_that_timed_out_is_read_by_the_next_run(spark, new_table):
+    def transcribe(program: str, seconds: float) -> int:
+        extractor = command_extractor([sys.executable, "-c", program], seconds)
+        return enrichment.transcribe_images(stored, extractor, "engine", texts)
+
+    stored, texts = new_table("filename"), new_table("filename")
+    images.merge_images(scans(spark, 1, {"page": b"oaf"}), stored)
+    with pytest.raises(Exception, match="TimeoutExpired"):
+        transcribe("import time; time.sleep(9)", 0.2)
+    assert transcribe("print(input(), end='')", 60) == 1
+    assert_same_rows(texts.read().select("text"), [("oaf",)])

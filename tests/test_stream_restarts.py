@@ -11,7 +11,9 @@ from tests.made_up import at
 from threatsift.cli import all_queries
 from threatsift.operators.classify import Rules
 from threatsift.queries import streams
+from threatsift.sources.deliveries import note_arrivals, watch_arrivals
 from threatsift.sources.tables import Table
+from threatsift.streaming.ingest import enrich_news_files
 from threatsift.streaming.monitors import count_windows, join_reviews, window_shares
 from threatsift.streaming.replay import Feed, replay
 from threatsift.streaming.runner import Runner
@@ -94,3 +96,17 @@ def test_window_counts_carry_on_under_new_rules(spark, tmp_path):
         count_windows(runner, feed.watch(folder), rules, counts).awaitTermination()
     shares = window_shares(counts.read()).drop("window_start")
     assert_same_rows(shares, 6 * [("Rude", 1, 2, 0.5), ("Abuse", 1, 2, 0.5)])
+
+
+def test_the_csv_stream_quarantines_an_empty_file_once(spark, tmp_path):
+    landing, journal = tmp_path / "landing", f"{tmp_path}/journal"
+    landing.mkdir()
+    results, quarantine = Table.scratch(spark, "results"), Table.scratch(spark, "quarantine")
+    job = partial(enrich_news_files, Runner(f"{tmp_path}/progress"))
+    for name, content in [("empty.csv", ""), ("news.csv", "title,text,subject,date\noaf,,,")]:
+        (landing / name).write_text(content)
+        note_arrivals(spark, str(landing), journal)
+        arrivals, rules = watch_arrivals(spark, journal), Rules(["oaf"], ["Rude"])
+        job(arrivals, str(landing), rules, results, quarantine).awaitTermination()
+    assert_same_rows(quarantine.read().select("filename", "reason"), [("empty.csv", "empty_file")])
+    assert_same_rows(results.read().select("title", "category"), [("oaf", "Rude")])

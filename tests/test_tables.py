@@ -87,25 +87,26 @@ def test_stray_files_among_the_commits_are_ignored(table, tmp_path):
     assert_same_rows(reopened(table).read(), FIRST)
 
 
-def test_many_upserts_stay_right_and_few(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_LOOSE_PARTS", 3)
+def test_many_upserts_stay_right_and_can_be_compacted(table, frame, monkeypatch):
     chance, expected = random.Random(1), {row[0]: row for row in FIRST}
     for number, count in enumerate([12, 1, 2, 1, 3, 1, 2]):
         rows = [(name, number, "later") for name in chance.sample("abcdefghijklmn", count)]
         table.upsert(frame(*rows))
         expected |= {row[0]: row for row in rows}
-    assert len(table.snapshot().parts) <= 3
     assert_same_rows(reopened(table).read(), expected.values())
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 0)
     assert_same_rows(table.read(), expected.values())
+    table.compact()
+    assert len(table.snapshot().parts) == 1
+    assert_same_rows(reopened(table).read(), expected.values())
 
 
-def test_rows_written_since_a_version_are_the_current_ones(table, frame):
-    table.upsert(frame(("a", 5, "second"), ("c", 3, "second")))
-    table.upsert(frame(("c", 4, "third")))
-    assert_same_rows(table.written_since(0), table.read())
-    assert_same_rows(table.written_since(1), [("a", 5, "second"), ("c", 4, "third")])
-    assert_same_rows(table.written_since(3), [])
+def test_only_superseded_parts_of_this_process_are_removed(table, frame, tmp_path):
+    foreign = tmp_path / "table/data/left-by-an-earlier-run"
+    foreign.mkdir()
+    table.overwrite(frame(("c", 3, "x")))
+    assert table.remove_superseded() == table.unused_folders() == [f"file:{foreign}"]
+    assert_same_rows(table.read(), [("c", 3, "x")])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

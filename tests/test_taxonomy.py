@@ -1,9 +1,12 @@
 """Loading taxonomy files. The broken ones are made up for the tests."""
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.made_up import OLDER_TAXONOMY, taxonomy_json
 from threatsift.operators.classify import Rules
 from threatsift.plans import taxonomy
+from threatsift.sources.deliveries import read_taxonomies
 from threatsift.sources.tables import Table
 from threatsift.sources.taxonomy import parse_taxonomies
 
@@ -20,6 +23,9 @@ def test_files_of_another_shape_are_refused(spark):
         GOOD[:-1] + ', "note": [1]}\n': None,
         GOOD[:-1]: "malformed",
         GOOD + " and more": "malformed",
+        GOOD + ', "note": "x"': "malformed",
+        GOOD + ', "complete": true} garbage': "malformed",
+        GOOD + ', "x"] garbage': "malformed",
         GOOD.replace('"', "'"): "malformed",
         f"[{GOOD}]": "malformed",
         "": "malformed",
@@ -50,3 +56,16 @@ def test_a_refused_file_is_reported_and_leaves_the_table(spark):
     assert taxonomy.load_taxonomy(files(spark, GOOD), categories) == {}
     assert taxonomy.load_taxonomy(files(spark, taxonomy_json([])), categories) == {0: "no_keywords"}
     assert taxonomy.rules_of(categories.read()).keywords == ["oaf", "storm", "arson", "blaze"]
+
+
+def test_an_empty_file_is_reported_and_two_unnumbered_ones_are_an_error(spark, tmp_path):
+    def load() -> dict[int, str]:
+        return taxonomy.load_taxonomy(read_taxonomies(spark, str(tmp_path)), categories)
+
+    categories = Table.scratch(spark, "categories")
+    (tmp_path / "keywords.json").write_text(GOOD)
+    (tmp_path / "2~keywords.json").touch()
+    assert load() == {2: "malformed"}
+    (tmp_path / "newer.json").write_text(GOOD)
+    with pytest.raises(ValueError, match="different numbers"):
+        load()

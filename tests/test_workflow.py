@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import GLYPHS, OLDER_TAXONOMY, page, taxonomy_json
 from threatsift import cli
 from threatsift.operators.extract import engine_extractor
@@ -57,7 +57,7 @@ def test_stages_run_alone_and_a_second_run_changes_nothing(spark, folders):
     workflow = Workflow(spark, *folders)
     stored = workflow.warehouse
     assert_same_rows(stored.items(), ITEMS)
-    assert_same_rows(stored.unreadable_images.read(), [("empty.png",)])
+    assert_same_rows(stored.unreadable_images.read(), [("empty.png", "empty_file")])
     refused = stored.text_quarantine.read().select("filename", "reason", "record")
     assert_same_rows(refused, [("feed.csv", "field_count", "short")])
     (log,) = Path(folders[1]).glob("logs/*.log")
@@ -65,7 +65,7 @@ def test_stages_run_alone_and_a_second_run_changes_nothing(spark, folders):
 
     tables = [stored.categories, stored.text, stored.text_quarantine, stored.images]
     tables += stored.reports.values()
-    before = [table.read() for table in tables]
+    before = [rows_of(table.read()) for table in tables]
     workflow.run()
     for table, rows in zip(tables, before):
         assert_same_rows(table.read(), rows)
@@ -133,6 +133,16 @@ def test_a_failed_stage_stops_the_run_and_a_restart_does_the_rest(spark, folders
     assert_same_rows(restarted.warehouse.items(), ITEMS)
 
 
+def test_other_headers_load_on_request_and_the_log_has_the_counts(spark, command_line, folders):
+    Path(folders[0], "news/other.csv").write_text("views,title,,title\n7,Storm,x,y\n7,Storm,x,y\n")
+    command_line("run", *folders, "--stage", "ingest", "--any-header")
+    stored = Warehouse(spark, folders[1])
+    expected = [("Arson at sea", {}), ("Calm", {}), ("Storm", {"views": "7"})]
+    assert_same_rows(stored.text.read().select("title", "other_fields"), expected)
+    entries = [(1, "text", "ok", 6, 1, 2, 3, None), (1, "images", "ok", 2, 0, 0, 2, None)]
+    assert_same_rows(stored.run_log.read().drop("started_at", "ended_at"), entries)
+
+
 def test_an_unknown_stage_is_an_error(spark, folders):
     with pytest.raises(ValueError, match="unknown stages"):
         Workflow(spark, *folders).run(stages=["injest"])

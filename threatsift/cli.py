@@ -19,6 +19,7 @@ from threatsift.queries.archive import Archive
 from threatsift.session import local_session
 from threatsift.sources.deliveries import read_images
 from threatsift.sources.files import list_files
+from threatsift.sources.tables import Table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
     run.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
     run.add_argument("--ocr-command", help="read images with it, as in 'tesseract stdin stdout'")
+    run.add_argument("--any-header", action="store_true", help="load CSV files of any columns")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", help="run a statement on the tables that runs have stored")
@@ -65,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("tables", help="the output folder of a run")
     describe.set_defaults(command=_describe)
 
+    compact = commands.add_parser("compact", help="rewrite a table of many loads in few files")
+    compact.add_argument("table", help="the table's folder")
+    compact.set_defaults(command=lambda given: Table(_spark(), given.table).compact())
+
     gather = commands.add_parser("gather", help="copy scans from many folders into a flat one")
     gather.add_argument("source", help="folder with the scans, in any subfolders")
     gather.add_argument("landing", help="the flat folder; names already in it are skipped")
@@ -94,7 +100,9 @@ def _spark() -> SparkSession:
 def _run(options: argparse.Namespace) -> None:
     spark = _spark()
     extractor = command_extractor(shlex.split(options.ocr_command)) if options.ocr_command else None
-    workflow = Workflow(spark, options.input, options.output, extractor, options.ocr_command)
+    workflow = Workflow(
+        spark, options.input, options.output, extractor, options.ocr_command, options.any_header
+    )
     workflow.run(options.run_id, options.stage or STAGES)
 
 

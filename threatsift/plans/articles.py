@@ -24,16 +24,17 @@ ARRIVAL_ORDER = ("batch_no", "article_id")
 # Raw dates can be long prose, so the text table is partitioned by their hash.
 TEXT_LAYOUT = {"key": ["row_hash"], "partition_by": ["date_hash"]}
 
-# Where a record was delivered. `offset` is that of its piece, if a large file was read in pieces.
-RECORD_PLACE = ("file_id", "filename", "offset", "record_no")
+# Where a record was delivered.
+RECORD_PLACE = ("file_id", "filename", "record_no")
 
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """How many good records a load was offered, and how many of them were new."""
+    """How many good records a load was offered, how many of them were new, and the bad ones."""
 
     received: int
     inserted: int
+    refused: int = 0
 
     @property
     def duplicates(self) -> int:
@@ -70,53 +71,73 @@ def merge_deliveries(articles: DataFrame, text: Table) -> dict[int, LoadCounts]:
     return counts
 
 
-def ingest_news_files(files: DataFrame, text: Table, quarantine: Table) -> LoadCounts:
+def ingest_news_files(
+    files: DataFrame, text: Table, quarantine: Table, any_header: bool = False
+) -> LoadCounts:
     """Load the unseen articles of CSV files into the text table.
 
     What has to be refused goes to the quarantine, whose key is `RECORD_PLACE`. Where records differ
     but share a hash, the smallest is stored, so the order of files and records doesn't matter.
+
+    With `any_header`, files may have any columns. Those beyond the article's own are kept by name
+    in the map `other_fields`, so a new one needs no change to the table. Records of different
+    layouts can't be ranked by value, so the first to be delivered is stored.
     """
-    with cached(check_news_files(files)) as records:
+    arrival = ["batch_no", "file_id", "record_no"]
+    order = arrival if any_header else [*map(F.asc_nulls_last, ARTICLE_FIELDS), *arrival]
+    with cached(check_news_files(files, any_header)) as records:
+        is_bad_record = _is_refused() & ~csv.is_header()
+        counts = records.agg(F.count_if(~_is_refused()), F.count_if(is_bad_record))
+        received, refused = counts.first()
         quarantine.upsert(refused_records(records))
-        accepted = accepted_articles(records).drop("file_id", "filename")
-        smallest_first = [F.asc_nulls_last(name) for name in ARTICLE_FIELDS]
-        distinct = first_per_key(with_hashes(accepted), ["row_hash"], smallest_first)
-        load = LoadCounts(accepted.count(), insert_new(text, distinct))
+        distinct = first_per_key(accepted_articles(records), ["row_hash"], order).select(
+            *ARTICLE_FIELDS,
+            *("other_fields", "file_id", "row_hash"),
+            content_hash("date").alias("date_hash"),
+        )
+        load = LoadCounts(received, insert_new(text, distinct), refused)
     log.info("news files: %s", load)
     return load
 
 
-def check_news_files(files: DataFrame) -> DataFrame:
+def check_news_files(files: DataFrame, any_header: bool = False) -> DataFrame:
     """The records of CSV files under the declared article schema, each with any `reason` to refuse.
 
-    A file with another header is refused whole: its header and all its records.
+    Unless `any_header` is set, a file with another header is refused whole: its header and all
+    its records. Columns are matched by exact name, and of a repeated name the first counts.
     """
     reason = (
         F.when(F.col("header").isNull(), "empty_file")
-        .when(~csv.has_header(ARTICLE_FIELDS), "other_header")
+        .when(~F.lit(any_header) & ~csv.has_header(ARTICLE_FIELDS), "other_header")
         .otherwise(F.col("problem"))
     )
-    if "offset" not in files.columns:
-        files = files.withColumn("offset", F.lit(0).cast("bigint"))
-    records = csv.read_records(files.select("file_id", "filename", "offset", "content"))
+    if "records_before" not in files.columns:
+        files = files.withColumns({"records_before": F.lit(0), "repeats_header": F.lit(False)})
+    placed = ["file_id", "filename", "batch_no"]
+    records = csv.read_records(files.select(*placed, "records_before", "repeats_header", "content"))
+    in_file = F.when(csv.is_header(), 0).otherwise(F.col("record_no") + F.col("records_before"))
+    others = csv.other_fields(ARTICLE_FIELDS) if any_header else F.create_map()
     return (
         records.withColumn("reason", reason)
-        .where(~csv.is_header() | _is_refused())
+        .where(~csv.is_header() | (_is_refused() & ~F.col("repeats_header")))
         .select(
-            *RECORD_PLACE,
+            *placed,
             "reason",
             F.when(_is_refused(), F.col("record")).alias("record"),
-            *[F.get("fields", index).alias(name) for index, name in enumerate(ARTICLE_FIELDS)],
+            row_hash("fields").alias("row_hash"),
+            *[csv.field_named(name).alias(name) for name in ARTICLE_FIELDS],
+            others.cast("map<string, string>").alias("other_fields"),
+            in_file.cast("bigint").alias("record_no"),
         )
     )
 
 
 def accepted_articles(checked: DataFrame) -> DataFrame:
-    return checked.where(~_is_refused()).select("file_id", "filename", *ARTICLE_FIELDS)
+    return checked.where(~_is_refused()).drop("reason", "record")
 
 
 def refused_records(checked: DataFrame) -> DataFrame:
-    return checked.where(_is_refused()).drop(*ARTICLE_FIELDS)
+    return checked.where(_is_refused()).select(*RECORD_PLACE, "reason", "record")
 
 
 def with_date_key(articles: DataFrame) -> DataFrame:

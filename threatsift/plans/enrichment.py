@@ -11,7 +11,7 @@ from threatsift.operators.classify import Rules, classify, classify_tolerantly,
 from threatsift.operators.extract import Extractor, with_text
 from threatsift.operators.merge import merge, new_or_changed_rows, new_rows, stored
 from threatsift.operators.ranking import first_per_key
-from threatsift.operators.skew import lookup, spread
+from threatsift.operators.skew import broadcast_if_small, lookup, spread
 from threatsift.plans.articles import ARRIVAL_ORDER, distinct_articles, with_hashes
 from threatsift.plans.images import latest_images
 from threatsift.plans.taxonomy import Version, rules_of
@@ -48,37 +48,51 @@ def classify_files(
 def enrich_text(text: Table, categories: Table, results: Table) -> int:
     """Classify every stored title and replace the text results."""
     classified = classify_titles(text.read(), rules_of(categories.read()))
-    return results.overwrite(classified.select("title", "category", "row_hash"))
+    written = results.overwrite(classified.select("title", "category", "row_hash"))
+    results.remove_superseded()
+    return written
 
 
 def transcribe_images(images: Table, extractor: Extractor, reader: str, texts: Table) -> int:
     """Keep the `text` of every stored image, null if it is unreadable; returns how many were read.
 
-    Reading costs far more than classifying, so only the files stored since the last call are
-    read. `reader` names the extractor. Under another name, all files are read again.
+    Reading costs far more than classifying, so a file is read only if its name has no text for
+    this content yet. `reader` names the extractor. Under another name, all files are read again.
+    """
+    files, identity = images.read(), ["filename", "content_hash"]
+    done = texts.read().where(F.col("reader") == reader) if texts.exists() else None
+    is_first_time = done is None or done.isEmpty()
+    if not is_first_time:
+        unread = materialize(files.join(done, identity, "left_anti").select("filename", "load_no"))
+        if (oldest := unread.agg(F.min("load_no")).first()[0]) is None:
+            return 0
+        # The filter lets the scan pass over the bytes of all earlier loads.
+        names = broadcast_if_small(unread.select("filename"))
+        files = images.read(only_keys=names).where(F.col("load_no") >= oldest)
+    pages = with_text(spread(files.select(*identity, "imagebytes")), "imagebytes", extractor)
+    pages = pages.withColumn("reader", F.lit(reader))
+    return texts.overwrite(pages) if is_first_time else texts.upsert(pages)
+
+
+def enrich_images(
+    texts: Table, categories: Table, results: Table, unreadable: Table
+) -> tuple[int, int]:
+    """Classify the text of every stored image; replace the results and the unreadable names.
+
+    Returns how many rows each of the two now has.
     """
-    version, done = images.snapshot().version, 0
-    if texts.exists():
-        own = texts.read().where(F.col("reader") == reader)
-        done = own.agg(F.max("images_version")).first()[0] or 0
-    files = spread(images.written_since(done).select("filename", "imagebytes"))
-    pages = with_text(files, "imagebytes", extractor).withColumns(
-        {"reader": F.lit(reader), "images_version": F.lit(version)}
-    )
-    return texts.upsert(pages) if done else texts.overwrite(pages)
-
-
-def enrich_images(texts: Table, categories: Table, results: Table, unreadable: Table) -> int:
-    """Classify the text of every stored image; replace the results and the unreadable names."""
     pages = texts.read()
     classified = classify(pages, "text", rules_of(categories.read()), long_text=True)
+    is_empty = F.col("content_hash") == content_hash(F.lit(""))
+    reason = F.when(is_empty, "empty_file").otherwise("refused_by_reader").alias("reason")
     written, failures = run_together(
         texts.spark,
         lambda: results.overwrite(classified.select("filename", "category")),
-        lambda: unreadable.overwrite(pages.where(F.isnull("text")).select("filename")),
+        lambda: unreadable.overwrite(pages.where(F.isnull("text")).select("filename", reason)),
     )
+    results.remove_superseded()
     log.info("%d stored images are unreadable", failures)
-    return written
+    return written, failures
 
 
 def enrich_new_articles(delivery: DataFrame, rules: Rules, results: Table) -> int:
@@ -163,7 +177,8 @@ def reclassify(results: Table, version: Version, changes: Table) -> int:
 def export_flagged(articles: DataFrame, rules: Rules, export: Table) -> str | None:
     """Replace the moderators' export of flagged contents: JSON lines, one folder per category.
 
-    Returns the folder that holds the category folders, or None if nothing is flagged.
+    Returns the folder that holds the category folders, or None if nothing is flagged. The files of
+    an earlier export are removed if this process wrote them, and named in a warning otherwise.
     """
     # Benign articles take part in choosing the first of each content, but without their bodies.
     hashed = classify_titles(with_hashes(articles), rules)
@@ -171,6 +186,8 @@ def export_flagged(articles: DataFrame, rules: Rules, export: Table) -> str | No
     flagged = first_per_key(slim, ["row_hash"], ARRIVAL_ORDER).where(is_flagged())
     lines = flagged.select("row_hash", "category", "keyword", "article_id", "title", "text", "date")
     export.overwrite(lines.withColumn("threat", F.col("category")))
+    if outdated := export.remove_superseded():
+        log.warning("exports of earlier runs are outdated and can go: %s", ", ".join(outdated))
     return next((export.part_folder(part.name) for part in export.snapshot().parts), None)
 
 
@@ -204,8 +221,9 @@ def category_changes(files: DataFrame, rules: Rules, extractor: Extractor) -> Da
         .agg((F.min("batch_no") < F.max("batch_no")).alias("again"))
         .where("again")
     )
-    candidates = lookup(files, redelivered, ["filename"], salt_by="image_id")
-    merged = first_per_key(candidates, ["filename", "batch_no"], [F.desc("image_id")])
+    lasts = files.groupBy("filename", "batch_no").agg(F.max("image_id").alias("image_id"))
+    wanted = materialize(lasts.join(redelivered, "filename", "left_semi").select("image_id"))
+    merged = files.join(broadcast_if_small(wanted), "image_id", "left_semi")
     # However often a name is used, it has only one row per delivery here.
     before = F.lag("category").over(Window.partitionBy("filename").orderBy("batch_no"))
     return (

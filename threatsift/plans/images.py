@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.evaluation import with_column_once
 from threatsift.functions.hashing import content_hash
-from threatsift.operators.merge import merge
+from threatsift.operators.merge import merge, stored
 from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
 from threatsift.operators.skew import lookup
@@ -20,10 +20,13 @@ from threatsift.session import cached, run_together
 from threatsift.sources.deliveries import bare_name, by_delivery, delivered_name, delivered_order
 from threatsift.sources.files import read_files, write_files
 from threatsift.sources.storage import materialize
-from threatsift.sources.tables import Receipt, Table, require_filled
+from threatsift.sources.tables import Table, require_filled
 
 log = logging.getLogger(__name__)
 
+# What tells one delivered file from all others.
+_FILE_IDENTITY = ["batch_no", "image_id", "folder", "filename"]
+
 
 def latest_images(files: DataFrame, key: str = "filename") -> DataFrame:
     """The files whose bytes a merge keeps: the last to arrive under each name."""
@@ -42,20 +45,27 @@ def origin() -> Column:
     return F.concat_ws("/", "folder", "filename")
 
 
-def append_images(files: DataFrame, images: Table, receipt: Receipt | None = None) -> int:
+def append_images(files: DataFrame, images: Table) -> int:
     """Add files to the image table without any key check. A null name or content is an error."""
-    rows = files.select("filename", "imagebytes", "batch_no")
-    return images.append(require_filled(rows, ["filename", "imagebytes"]), receipt)
+    rows = files.select(*_FILE_IDENTITY, "imagebytes")
+    return images.append(require_filled(rows, ["filename", "imagebytes"]))
 
 
 def append_deliveries(files: DataFrame, images: Table) -> int:
-    """Append each delivery exactly once, however often the load is stopped and started.
+    """Append each file exactly once, however often the load is stopped and started.
 
-    A delivery's files and its receipt enter the table in the same commit.
+    The stored rows themselves record which files are done, so one that is added to a delivery
+    after it was loaded is appended by the next load.
     """
-    return sum(
-        append_images(delivery.rows, images, delivery.receipt) for delivery in by_delivery(files)
-    )
+    appended = 0
+    for delivery in by_delivery(files):
+        new = delivery.rows
+        if images.exists():
+            loaded = images.read().where(F.col("batch_no") == delivery.batch_no)
+            if not loaded.isEmpty():
+                new = new.join(loaded, _FILE_IDENTITY, "left_anti")
+        appended += append_images(new, images)
+    return appended
 
 
 def delivery_totals(images: DataFrame) -> DataFrame:
@@ -71,7 +81,8 @@ def merge_images(files: DataFrame, images: Table) -> int:
     """Merge one or more deliveries into the image table on `filename`.
 
     A name keeps the `folder` and `first_batch` it was first stored with; later files replace
-    only its bytes. The stored bytes are never read, so the table's size hardly matters.
+    only its bytes. The stored bytes are never read, so the table's size hardly matters. Later
+    jobs find changed bytes by their `content_hash`, and by the `load_no` that brought them.
     """
     # Within a delivery only a name's last file counts, also for the folder.
     inserted_first = F.struct("batch_no", F.bitwise_not("image_id"))
@@ -80,7 +91,13 @@ def merge_images(files: DataFrame, images: Table) -> int:
         F.min_by("folder", inserted_first).alias("folder"),
         F.min("batch_no").alias("first_batch"),
     )
-    return merge(images, incoming, update={"imagebytes": F.col("imagebytes")})
+    incoming = incoming.withColumns(
+        {"content_hash": content_hash("imagebytes"), "load_no": F.lit(images.snapshot().version)}
+    )
+    is_same = F.col("content_hash") == stored("content_hash")
+    update = {name: F.col(name) for name in ("imagebytes", "content_hash")}
+    update["load_no"] = F.when(is_same, stored("load_no")).otherwise(F.col("load_no"))
+    return merge(images, incoming, update)
 
 
 def without_superseded(listing: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -101,14 +118,15 @@ def repair_images(images: Table) -> DataFrame:
     """Rewrite an appended table in few files, keeping one row per name and content.
 
     Returns the repaired rows with the number of `copies_removed`. Until the rewrite is complete,
-    readers see the old rows.
+    readers see the old rows. Then the old files go, as far as `Table.remove_superseded` allows.
     """
     identity = ["filename", "content_hash"]
     before = images.read()
     hashed = before.withColumn("content_hash", content_hash("imagebytes"))
-    survivors = first_per_key(hashed, identity, ["batch_no"])
+    removed = materialize(hashed.groupBy(identity).agg((F.count("*") - 1).alias("copies_removed")))
+    survivors = first_per_key(hashed, identity, ["batch_no", "image_id"])
     images.overwrite(survivors.select(*before.columns))
-    removed = hashed.groupBy(identity).agg((F.count("*") - 1).alias("copies_removed"))
+    images.remove_superseded()
     return images.read().select("filename", *fingerprint()).join(removed, identity)
 
 

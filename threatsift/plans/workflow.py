@@ -1,11 +1,11 @@
 """The whole run, from delivered files to logged reports.
 
     input folder                 output folder
-      taxonomy/  JSON files        category_table
+      taxonomy/  JSON files        category_table, refused_taxonomies
       news/      CSV files         loaded_news, text, text_quarantine, text_results
       images/    scanned pages     loaded_images, images, image_text, image_results
       typeface/  glyphs, Parquet   unreadable_images, ratio_report, daily_report, latest_report
-                                   logs/, runs/
+                                   logs/, run_log/, runs/
 """
 
 import logging
@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from threatsift import schemas
+from threatsift.functions.constants import constant_rows
 from threatsift.operators.extract import Extractor
 from threatsift.operators.merge import new_rows
 from threatsift.operators.ocr import Typeface
@@ -25,7 +26,8 @@ from threatsift.plans import reports
 from threatsift.plans.articles import RECORD_PLACE, TEXT_LAYOUT, ingest_news_files
 from threatsift.plans.enrichment import enrich_images, enrich_text, transcribe_images
 from threatsift.plans.images import merge_images, without_superseded
-from threatsift.plans.taxonomy import load_taxonomy
+from threatsift.plans.run_log import RunLog, StageCounts
+from threatsift.plans.taxonomy import list_categories, load_taxonomy
 from threatsift.session import run_together
 from threatsift.sources import deliveries
 from threatsift.sources.files import list_files
@@ -51,7 +53,9 @@ class Warehouse:
 
         self._tables: dict[str, Table] = {}
         self.folder = Location(spark, folder)
+        self.run_log = RunLog(spark, f"{folder}/run_log")
         self.categories = table("category_table")
+        self.refused_taxonomies = table("refused_taxonomies")
         self.loaded_news = table("loaded_news", key=_FILE_KEY)
         self.text = table("text", **TEXT_LAYOUT)
         self.text_quarantine = table("text_quarantine", key=RECORD_PLACE)
@@ -68,7 +72,9 @@ class Warehouse:
         return {name: table for name, table in self._tables.items() if table.exists()}
 
     def register_views(self) -> None:
-        """Make the existing tables available to SQL."""
+        """Make the existing tables and the run log available to SQL."""
+        if self.run_log.exists():
+            self.run_log.read().createOrReplaceTempView("run_log")
         for name, table in self.existing().items():
             table.read().createOrReplaceTempView(name)
 
@@ -113,7 +119,7 @@ class Workflow:
 
     `extractor` reads the images. By default that is the built-in reader, with the typeface in
     the input folder. Give an extractor of your own a `reader` name, and later runs under that name
-    keep the texts that it has read.
+    keep the texts that it has read. With `any_header`, news files may have any columns.
     """
 
     def __init__(
@@ -123,10 +129,12 @@ class Workflow:
         output_folder: str,
         extractor: Extractor | None = None,
         reader: str | None = None,
+        any_header: bool = False,
     ):
         self.spark = spark
         self.input_folder = input_folder
         self.warehouse = Warehouse(spark, output_folder)
+        self._any_header = any_header
         self._extractor = extractor
         self._reader = reader or f"unnamed {uuid.uuid4().hex}"
 
@@ -134,64 +142,97 @@ class Workflow:
         """Run the given stages in their order, and return the names of the steps that ran.
 
         An error stops the run. Each finished step is recorded under `run_id`, so running again
-        with the same id does only what is left. A new run loads only new or changed files.
+        with the same id does only what is left. A new run loads only new or changed files. What
+        every step did, or why it failed, is added to the run log.
         """
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages {sorted(unknown)}; there are {list(STAGES)}")
         progress = self.warehouse.folder / f"runs/{run_id or uuid.uuid4().hex}"
+        run_no = self.warehouse.run_log.next_run_no()
+        # Each stage's steps, by their names in the run log.
         steps = {
-            "taxonomy": [self.load_taxonomy],
-            "ingest": [self.ingest_text, self.ingest_images],
-            "enrich": [self.enrich_text, self.enrich_images],
-            "report": [self.report],
+            "taxonomy": {"taxonomy": self.load_taxonomy},
+            "ingest": {"text": self.ingest_text, "images": self.ingest_images},
+            "enrich": {"text_results": self.enrich_text, "image_results": self.enrich_images},
+            "report": {"reports": self.report},
         }
 
-        def finish(step: Callable[[], object]) -> str:
-            step()
+        def finish(name: str, step: Callable[[], StageCounts]) -> str:
+            self.warehouse.run_log.record(run_no, name, step)
             (progress / step.__name__).write_text(datetime.now(UTC).isoformat())
             log.info("finished %s", step.__name__)
             return step.__name__
 
         ran = []
         for stage in (stage for stage in STAGES if stage in stages):
-            pending = [step for step in steps[stage] if not (progress / step.__name__).exists()]
-            ran += run_together(self.spark, *[partial(finish, step) for step in pending])
+            pending = [
+                partial(finish, name, step)
+                for name, step in steps[stage].items()
+                if not (progress / step.__name__).exists()
+            ]
+            ran += run_together(self.spark, *pending)
         return ran
 
-    def load_taxonomy(self) -> None:
+    def load_taxonomy(self) -> StageCounts:
+        tables = self.warehouse
         files = deliveries.read_taxonomies(self.spark, f"{self.input_folder}/taxonomy")
-        load_taxonomy(files, self.warehouse.categories)
+        problems = load_taxonomy(files, tables.categories)
+        refused = [{"version_no": number, "reason": why} for number, why in problems.items()]
+        schema = "version_no bigint, reason string"
+        return StageCounts(
+            rows_read=files.count(),
+            rows_refused=tables.refused_taxonomies.overwrite(
+                constant_rows(self.spark, refused, schema)
+            ),
+            rows_written=list_categories(tables.categories.read()).count(),
+        )
 
-    def ingest_text(self) -> None:
+    def ingest_text(self) -> StageCounts:
         folder, tables = f"{self.input_folder}/news", self.warehouse
         with self._unloaded_files(folder, tables.loaded_news) as listing:
             files = deliveries.read_news(listing, folder)
-            ingest_news_files(files, tables.text, tables.text_quarantine)
+            load = ingest_news_files(files, tables.text, tables.text_quarantine, self._any_header)
+        return StageCounts(
+            rows_read=load.received + load.refused,
+            rows_refused=load.refused,
+            duplicates_removed=load.duplicates,
+            rows_written=load.inserted,
+        )
 
-    def ingest_images(self) -> None:
+    def ingest_images(self) -> StageCounts:
         folder, tables = f"{self.input_folder}/images", self.warehouse
         with self._unloaded_files(folder, tables.loaded_images) as listing:
+            read = listing.count()
             if tables.loaded_images.exists():
                 listing = without_superseded(listing, tables.loaded_images.read())
-            merge_images(deliveries.read_images(listing, folder), tables.images)
+            written = merge_images(deliveries.read_images(listing, folder), tables.images)
+        return StageCounts(rows_read=read, duplicates_removed=read - written, rows_written=written)
 
-    def enrich_text(self) -> None:
+    def enrich_text(self) -> StageCounts:
         tables = self.warehouse
-        enrich_text(tables.text, tables.categories, tables.text_results)
+        written = enrich_text(tables.text, tables.categories, tables.text_results)
+        return StageCounts(rows_read=written, rows_written=written)
 
-    def enrich_images(self) -> None:
+    def enrich_images(self) -> StageCounts:
         tables = self.warehouse
         extractor, reader = self._extractor, self._reader
         if extractor is None:
             typeface = self._typeface()
             extractor, reader = typeface.text, typeface.name
         transcribe_images(tables.images, extractor, reader, tables.image_text)
-        enrich_images(
+        written, unreadable = enrich_images(
             tables.image_text, tables.categories, tables.image_results, tables.unreadable_images
         )
+        return StageCounts(rows_read=written, rows_refused=unreadable, rows_written=written)
+
+    def report(self) -> StageCounts:
+        def rows_in(*tables: Table) -> int:
+            return sum(table.snapshot().rows_written for table in tables)
 
-    def report(self) -> None:
-        run_reports(self.spark, str(self.warehouse.folder))
+        stored = self.warehouse
+        run_reports(self.spark, str(stored.folder))
+        read = rows_in(stored.text_results, stored.image_results)
+        return StageCounts(rows_read=read, rows_written=rows_in(*stored.reports.values()))
 
     @contextmanager
     def _unloaded_files(self, folder: str, loaded: Table) -> Iterator[DataFrame]:

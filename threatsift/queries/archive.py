@@ -83,8 +83,11 @@ class Archive:
         return classify_titles(distinct_articles(self.articles), self.rules)
 
     def image_results(self) -> DataFrame:
-        """The images that loading stores, one per name, classified by their printed text."""
-        return classify_files(latest_images(self.image_files), self.rules, self.typeface.text)
+        """The images that loading stores, one per name, classified by their printed text.
+
+        Reading the few replaced files too is cheaper than shuffling all bytes to leave them out.
+        """
+        return latest_images(classify_files(self.image_files, self.rules, self.typeface.text))
 
     def unpack(self, input_folder: str) -> str:
         """Lay the deliveries out as the files they were, in a new input folder for a workflow."""

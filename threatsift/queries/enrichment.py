@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatsift.functions.dates import MICROS_PER_DAY
 from threatsift.operators.classify import Rules
 from threatsift.operators.extract import Extractor, html_text
-from threatsift.plans import enrichment, taxonomy
-from threatsift.plans.articles import distinct_articles
+from threatsift.plans import enrichment, retention, taxonomy
+from threatsift.plans.articles import distinct_articles, ingest_news_files, with_hashes
 from threatsift.plans.images import latest_images, merge_images
+from threatsift.plans.workflow import Warehouse
 from threatsift.queries.archive import Archive
 from threatsift.queries.shared_sql import CLASSIFIED_SQL, DAYS_SQL, RULES_SQL, classified_sql
 from threatsift.session import run_together
 from threatsift.sources.deliveries import by_delivery
+from threatsift.sources.storage import scratch_folder
 from threatsift.sources.tables import Table
 
 
@@ -97,7 +100,8 @@ def results_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move results from the previous taxonomy version to the newest, and list what changed."""
     archive = Archive(spark, data_dir)
     none_yet = taxonomy.Version(0, 0, Rules())
-    *_, previous, newest = [none_yet, none_yet, *taxonomy.usable_versions(archive.taxonomy_files)]
+    versions = taxonomy.usable_versions(archive.taxonomy_files, newest=2)
+    *_, previous, newest = [none_yet, none_yet, *versions]
     results = Table.scratch(spark, "text_results", key=["row_hash"])
     changes = Table.scratch(spark, "category_changes")
     classified = enrichment.classify_titles(distinct_articles(archive.articles), previous.rules)
@@ -160,11 +164,65 @@ def image_ocr_free_form(
     """Read and classify images of any kind with the caller's recognition engine.
 
     Pass `command_extractor(["tesseract", "stdin", "stdout"])`, for example. Without an engine
-    the built-in reader is used, which knows only PNG pages in the archive's typeface.
+    the built-in reader is used, which knows only PNG pages in the archive's typeface. The column
+    `reader` says which of the two it was.
     """
     archive = Archive(spark, data_dir)
+    reader = F.lit("supplied engine" if extractor else "built-in PNG reader")
     extractor = extractor or archive.typeface.text
-    return enrichment.recognise_images(archive.image_files, archive.rules, extractor)
+    recognised = enrichment.recognise_images(archive.image_files, archive.rules, extractor)
+    return recognised.withColumn("reader", reader)
+
+
+def mixed_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV deliveries whatever their columns into one text table, and classify them."""
+    archive, tables = Archive(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    taxonomy.load_taxonomy(archive.taxonomy_files, tables.categories)
+    for delivery in by_delivery(archive.news_files):
+        ingest_news_files(delivery.rows, tables.text, tables.text_quarantine, any_header=True)
+    enrichment.enrich_text(tables.text, tables.categories, tables.text_results)
+    listed = F.transform_values("other_fields", lambda name, value: F.concat_ws("=", name, value))
+    return (
+        tables.text.read()
+        .join(tables.text_results.read().select("row_hash", "category"), "row_hash")
+        .select(
+            *("row_hash", "file_id", "title", "text", "subject", "date_hash"),
+            F.sort_array(F.map_values(listed)).alias("other_fields"),
+            "category",
+        )
+    )
+
+
+def retention_purge(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Store and classify all items, then delete the benign ones that are older than some days.
+
+    Age counts from an item's last delivery to the archive's last. Lists every item with whether it
+    was `purged`.
+    """
+    archive, tables = Archive(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    typeface, *_ = run_together(
+        spark,
+        lambda: archive.typeface,
+        lambda: taxonomy.load_taxonomy(archive.taxonomy_files, tables.categories),
+        lambda: tables.text.overwrite(distinct_articles(archive.articles)),
+        lambda: merge_images(archive.image_files, tables.images),
+    )
+    enrichment.enrich_text(tables.text, tables.categories, tables.text_results)
+    enrichment.transcribe_images(tables.images, typeface.text, typeface.name, tables.image_text)
+    enrichment.enrich_images(
+        tables.image_text, tables.categories, tables.image_results, tables.unreadable_images
+    )
+    articles, files = with_hashes(archive.articles), archive.image_files
+    arrivals = articles.select("received_at").union(files.select("received_at"))
+    latest = arrivals.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    cut_off = F.timestamp_micros(F.lit(latest - days * MICROS_PER_DAY))
+    record = Table.scratch(spark, "purged_items", key=retention.RECORD_KEY)
+    text = retention.Holding("Text", "row_hash", tables.text, tables.text_results, articles)
+    images = retention.Holding("Images", "filename", tables.images, tables.image_results, files)
+    for holding in (text, images):
+        retention.purge(holding, cut_off, record)
+    kept = text.inventory().unionByName(images.inventory()).withColumn("purged", F.lit(False))
+    return kept.unionByName(record.read().withColumn("purged", F.lit(True)))
 
 
 def web_page_enrichment(

@@ -1,6 +1,7 @@
 """The reports over articles and images, and the whole run that leads up to them."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,5 +114,15 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_summary(workflow.warehouse.items())
 
 
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log of two runs: one that asks for reports too early and fails, and a full one."""
+    input_folder = Archive(spark, data_dir).unpack(scratch_folder(spark, "input"))
+    workflow = Workflow(spark, input_folder, scratch_folder(spark, "warehouse"))
+    with suppress(FileNotFoundError):
+        workflow.run(stages=["report"])
+    workflow.run()
+    return workflow.warehouse.run_log.read().drop("started_at", "ended_at")
+
+
 def _items(archive: Archive) -> DataFrame:
     return reports.text_and_images(archive.text_results(), archive.image_results())

@@ -8,6 +8,7 @@ from threatsift.plans.articles import TEXT_LAYOUT
 from threatsift.queries.archive import Archive
 from threatsift.queries.shared_sql import CLASSIFIED_SQL, DAYS_SQL, STORED_SQL
 from threatsift.sources.storage import scratch_folder
+from threatsift.sources.storage import scratch_folder
 from threatsift.sources.tables import Table
 from threatsift.streaming import ingest, monitors
 from threatsift.streaming.ratio import RatioTables, maintain_ratio_report
@@ -30,10 +31,15 @@ def stream_csv_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, classify and store the records of each CSV file that lands in a folder."""
     archive = Archive(spark, data_dir)
     results, quarantine = Table.scratch(spark, "results"), Table.scratch(spark, "quarantine")
+    landing = scratch_folder(spark, "landing")
     job = partial(
-        ingest.enrich_news_files, rules=archive.rules, results=results, quarantine=quarantine
+        ingest.enrich_news_files,
+        landing=landing,
+        rules=archive.rules,
+        results=results,
+        quarantine=quarantine,
     )
-    replay(job, [NewsFileFeed(archive.news_files)])
+    replay(job, [NewsFileFeed(archive.news_files, landing=landing)])
     return results.read()
 
 

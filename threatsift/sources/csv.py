@@ -32,8 +32,7 @@ def read_records(files: DataFrame) -> DataFrame:
     - `problem`: 'unclosed_quote', 'field_count' (not the header's) or null.
     """
     kept = [name for name in files.columns if name != "content"]
-    lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD), 1), "")
-    split = with_column_once(files, "records", lines)
+    split = with_column_once(files, "records", split_records(F.col("content")))
     named = with_column_once(split, "header", _fields(F.get("records", 0)))
     records = named.withColumn("last_no", F.size("records") - 1).select(
         *kept, "header", "last_no", F.posexplode_outer("records").alias("record_no", "record")
@@ -55,6 +54,11 @@ def read_records(files: DataFrame) -> DataFrame:
     )
 
 
+def split_records(content: Column) -> Column:
+    """The header and the records of a file, as they were delivered."""
+    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
+
+
 def is_header() -> Column:
     return F.col("record_no") == 0
 
@@ -74,6 +78,17 @@ def field_named(name: str) -> Column:
     return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
 
 
+def other_fields(known: Sequence[str]) -> Column:
+    """A map of a record's non-null values in all named columns besides the known ones."""
+
+    def value_of(name: Column) -> Column:
+        return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+
+    names = F.array_except("header", F.lit([*known, ""]))
+    values = F.map_from_arrays(names, F.transform(names, value_of))
+    return F.map_filter(values, lambda _, value: value.isNotNull())
+
+
 def _fields(record: Column) -> Column:
     def group_of_each_field(group: int) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",{FIELD}"), group)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.evaluation import with_column_once
-from threatsift.sources.csv import FIELD, QUOTED
+from threatsift.sources.csv import FIELD, QUOTED, split_records
 from threatsift.sources.files import deal_out, open_folder
 from threatsift.sources.storage import Location, materialize
 
@@ -28,6 +28,7 @@ def read_pieces(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -
 
     A file of up to `block_bytes` is one row. A larger one gives several, each a CSV file of its
     own: the header, followed by the whole records from byte `offset` up to the next piece.
+    `records_before` and `repeats_header` let a reader number them as if the file were whole.
     """
     root = str(Location(files.sparkSession, folder))
 
@@ -41,15 +42,26 @@ def read_pieces(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -
 
         return pa.array([read(**place) for place in places.to_pylist()], pa.binary())
 
+    piece = content(F.struct("path", "header_size", "offset", "end"))
     is_large = F.col("size_bytes") > block_bytes
     places = files.where(~is_large).selectExpr(
-        "path", "0L AS header_size", "0L AS offset", "size_bytes AS end"
+        "path", "0L AS header_size", "0L AS offset", "size_bytes AS end", "0L AS records_before"
     )
+    size = F.col("end") - F.col("offset")
     if not files.where(is_large).isEmpty():
         blocks = _summarise_blocks(files.where(is_large), root, block_bytes)
-        places = places.unionByName(materialize(_cut_at_record_ends(blocks)))
-    pieces = deal_out(places, F.col("end") - F.col("offset"))
-    return pieces.select("path", "offset", content(F.struct(*places.columns)).alias("content"))
+        cut = deal_out(materialize(_cut_at_record_ends(blocks)), size)
+        counted = cut.withColumn("records", F.size(split_records(F.decode(piece, "ISO-8859-1"))) - 1)
+        so_far = F.sum("records").over(Window.partitionBy("path").orderBy("offset", "end"))
+        numbered = counted.withColumn("records_before", so_far - F.col("records")).drop("records")
+        places = places.unionByName(materialize(numbered))
+    return deal_out(places, size).select(
+        "path",
+        "offset",
+        piece.alias("content"),
+        "records_before",
+        (F.col("offset") > F.col("header_size")).alias("repeats_header"),
+    )
 
 
 def _summarise_blocks(files: DataFrame, root: str, block_bytes: int) -> DataFrame:
@@ -108,6 +120,7 @@ def _cut_at_record_ends(blocks: DataFrame) -> DataFrame:
         blocks.withColumn("flips", F.sum("if_outside.ends_inside").over(earlier))
         .withColumn("offset", cut)
         .where(F.isnotnull("offset"))
+        .dropDuplicates(["path", "offset"])
         .select(
             "path",
             F.min("offset").over(in_file).alias("header_size"),

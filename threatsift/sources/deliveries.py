@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.text import folder_key, utf8_text
-from threatsift.sources.csv_pieces import read_pieces
-from threatsift.sources.files import read_files, write_files
+from threatsift.sources.csv_pieces import BLOCK_BYTES, read_pieces
+from threatsift.sources.files import list_files, read_files, write_files
+from threatsift.sources.storage import Location, materialize
 from threatsift.sources.tables import Receipt
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, size_bytes bigint, modified_ns bigint"
 _ARRIVAL = r"^(-?\d{1,19})~"
 
 
@@ -53,29 +54,36 @@ def read_images(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_news(listing: DataFrame, folder: str) -> DataFrame:
-    """Every listed CSV file: `file_id`, `batch_no`, `filename`, `offset`, `content`.
+def read_news(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Every listed CSV file: `file_id`, `batch_no`, `filename`, `content`.
 
-    A large file comes as several rows, each with the header and the records from `offset` on.
+    A large file comes as several rows, with the columns that `read_pieces` describes.
     """
-    pieces = read_pieces(listing, folder)
-    return pieces.select(*_identity("file_id"), "offset", utf8_text("content").alias("content"))
+    return read_pieces(listing, folder, block_bytes).select(
+        *_identity("file_id"),
+        utf8_text("content").alias("content"),
+        "records_before",
+        "repeats_header",
+    )
 
 
-def watch_news(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files as they arrive: `file_id`, `filename`, `content`. Empty files bring no row."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = _with_plain_path(reader.load(folder, recursiveFileLookup=True))
-    return files.select(*_identity("file_id"), utf8_text("content").alias("content")).drop(
-        "batch_no"
-    )
+def note_arrivals(spark: SparkSession, folder: str, journal: str) -> None:
+    """Add to a journal the files of a landing folder that it doesn't list yet, empty ones too."""
+    Location(spark, journal).make_folder()
+    noted = spark.read.schema(_LISTING).parquet(journal)
+    list_files(spark, folder).join(noted, "path", "left_anti").write.mode("append").parquet(journal)
+
+
+def watch_arrivals(spark: SparkSession, journal: str) -> DataFrame:
+    """The journal of `note_arrivals` as a stream, in which each file comes once."""
+    return spark.readStream.schema(_LISTING).parquet(journal)
 
 
 def read_taxonomies(spark: SparkSession, folder: str) -> DataFrame:
     """Taxonomy files: `version_no`, which is the arrival number or else 0, and `content`."""
-    files = _with_plain_path(spark.read.format("binaryFile").load(folder))
-    version_no = F.coalesce(_number(_stored_name(), _ARRIVAL), F.lit(0))
-    return files.select(version_no.alias("version_no"), utf8_text("content").alias("content"))
+    files = read_files(list_files(spark, folder), folder)
+    version_no = F.coalesce(_number(_stored_name(), _ARRIVAL), F.lit(0)).alias("version_no")
+    return materialize(files.select(version_no, utf8_text("content").alias("content")))
 
 
 def unpack_images(image_files: DataFrame, folder: str) -> int:
@@ -119,11 +127,6 @@ def _write(rows: DataFrame, path: Column, content: str, folder: str) -> int:
     return write_files(rows.select(path.alias("path"), F.col(content).alias("content")), folder)
 
 
-def _with_plain_path(files: DataFrame) -> DataFrame:
-    # `binaryFile` reports a URI, in which '+' stands for itself.
-    return files.withColumn("path", F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-
-
 def _stored_name() -> Column:
     return F.substring_index("path", "/", -1)
 

@@ -61,6 +61,10 @@ class Location:
             raise FileExistsError(f"{self} isn't empty")
         self.make_folder()
 
+    def remove_own(self) -> None:
+        """Remove a folder that this process has named and made. Never call it on any other."""
+        self._fs.delete(self._path, True)
+
     def entry_names(self) -> list[str]:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
@@ -153,4 +157,4 @@ def temporary_steps(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: write_step(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        folder._fs.delete(folder._path, True)
+        folder.remove_own()

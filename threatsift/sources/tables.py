@@ -2,8 +2,8 @@
 
 Spark writes each change into a new subfolder of `data/`, a part. Then one small file in
 `commits/` lists the parts that now make up the table. Readers go by the newest list, so they
-never see a write that failed or is still running, and nothing is changed in place or deleted.
-One job at a time may write to a table.
+never see a write that failed or is still running, and nothing is changed in place. One job at a
+time may write to a table.
 """
 
 import json
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatsift.sizes import MAX_BROADCAST_KEYS, leaves_cores_idle
+from threatsift.sizes import MAX_BROADCAST_BYTES, MAX_BROADCAST_KEYS, leaves_cores_idle
 from threatsift.sources.storage import Location, one_listing_task_per_core, scratch_folder
 
 # Names a load, such as ("delivery 3", 3). A table takes each receipt only once, which makes
@@ -26,21 +26,19 @@ Receipt = tuple[str, int]
 REPLACES = "replaces_stored"
 
 _PART = "table_part"
-_MAX_LOOSE_PARTS = 16
+
+# The parts that this process has made. No others are ever removed.
+_own_parts: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Part:
-    """One finished write. `replacing` of its rows may hide rows of earlier parts."""
+    """One finished write. `replacing` rows, with keys of `key_bytes`, may hide earlier rows."""
 
     name: str
     rows: int
     replacing: int
-
-    @property
-    def version(self) -> int:
-        """The version of the table that this write led to."""
-        return int(self.name[1:].partition("-")[0])
+    key_bytes: int = 0
 
 
 @dataclass(frozen=True)
@@ -100,13 +98,21 @@ class Table:
         `only_keys` narrows the scan to the rows with these keys before anything is shuffled.
         """
         snapshot = self.snapshot()
-        return self._current_rows(snapshot, snapshot.parts, only_keys).drop(REPLACES)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The current rows that came after a version, and older ones that were compacted since."""
-        snapshot = self.snapshot()
-        later = [part for part in snapshot.parts if part.version > version]
-        return self._current_rows(snapshot, later).drop(REPLACES)
+        def scan(parts: list[Part]) -> DataFrame:
+            rows = self.scan(snapshot, parts)
+            return rows if only_keys is None else rows.join(only_keys, snapshot.key, "left_semi")
+
+        rows = scan(snapshot.parts)
+        if replacing := [part for part in snapshot.parts[1:] if part.replacing]:
+            later = scan(replacing).where(REPLACES).select(*snapshot.key, _PART)
+            hidden = [rows[name] == later[name] for name in snapshot.key]
+            hidden.append(rows[_PART] < later[_PART])
+            is_few = sum(part.replacing for part in replacing) <= MAX_BROADCAST_KEYS
+            is_short = sum(part.key_bytes for part in replacing) <= MAX_BROADCAST_BYTES
+            later = F.broadcast(later) if is_few and is_short else later
+            rows = rows.join(later, hidden, "left_anti")
+        return rows.select(*StructType.fromJson(snapshot.schema).names)
 
     def scan(self, snapshot: Snapshot, parts: list[Part]) -> DataFrame:
         """The files of some parts as they are, replaced rows included."""
@@ -144,13 +150,20 @@ class Table:
             rows = rows.withColumn(REPLACES, F.lit(True))
         return self._change(rows, receipt, keep=True)
 
-    def compact(self, first_part: int = 0) -> None:
-        """Rewrite the parts from `first_part` on as one of well-sized files. No row changes."""
-        before = self.snapshot()
-        rows = self._current_rows(before, before.parts[first_part:])
-        part = self.write_part(rows if before.partition_by else rows.hint("rebalance"), before)
-        parts = before.parts[:first_part] + ([part] if part.rows else [])
-        self.commit(replace(before, version=before.version + 1, parts=parts))
+    def compact(self) -> None:
+        """Rewrite the table as one part of well-sized files. No row changes."""
+        rows = self.read()
+        self.overwrite(rows if self.snapshot().partition_by else rows.hint("rebalance"))
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the unused parts that this process wrote; DataFrames over them stop working.
+
+        Returns the unused folders of earlier runs. Those are left for their owner to remove.
+        """
+        unused = self.unused_folders()
+        for folder in _own_parts.intersection(unused):
+            Location(self.spark, folder).remove_own()
+        return [folder for folder in unused if folder not in _own_parts]
 
     def unused_folders(self) -> list[str]:
         """Data the current version doesn't need. Safe to remove while no job uses the table."""
@@ -164,13 +177,20 @@ class Table:
     def write_part(self, rows: DataFrame, onto: Snapshot) -> Part:
         """First half of a change: write its files where no reader looks yet."""
         name = f"v{onto.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        _own_parts.add(self.part_folder(name))
         if onto.partition_by:
             rows = _gather_partitions(rows, onto.partition_by)
-        replacing = F.count_if(F.col(REPLACES) if REPLACES in rows.columns else F.lit(False))
+        replaces = F.col(REPLACES) if REPLACES in rows.columns else F.lit(False)
+        key_size = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in onto.key]))
+        measures = [
+            F.count("*").alias("rows"),
+            F.count_if(replaces).alias("replacing"),
+            F.coalesce(F.sum(F.when(replaces, key_size)), F.lit(0)).alias("key_bytes"),
+        ]
         written = Observation()
         (
             require_filled(rows, onto.key)
-            .observe(written, F.count("*").alias("rows"), replacing.alias("replacing"))
+            .observe(written, *measures)
             .write.format(onto.file_format)
             .partitionBy(onto.partition_by)
             .save(self.part_folder(name))
@@ -199,22 +219,6 @@ class Table:
                 step //= 2
         return version
 
-    def _current_rows(
-        self, snapshot: Snapshot, parts: list[Part], only_keys: DataFrame | None = None
-    ) -> DataFrame:
-        def scan(some: list[Part]) -> DataFrame:
-            rows = self.scan(snapshot, some)
-            return rows if only_keys is None else rows.join(only_keys, snapshot.key, "left_semi")
-
-        rows = scan(parts)
-        if replacing := [part for part in parts[1:] if part.replacing]:
-            later = scan(replacing).where(REPLACES).select(*snapshot.key, _PART)
-            hidden = [rows[name] == later[name] for name in snapshot.key]
-            hidden.append(rows[_PART] < later[_PART])
-            is_few = sum(part.replacing for part in replacing) <= MAX_BROADCAST_KEYS
-            rows = rows.join(F.broadcast(later) if is_few else later, hidden, "left_anti")
-        return rows.select(*StructType.fromJson(snapshot.schema).names, REPLACES)
-
     def _change(self, rows: DataFrame, receipt: Receipt | None, keep: bool) -> int:
         if self.has_taken(receipt):
             return 0
@@ -231,8 +235,6 @@ class Table:
             receipts=before.receipts | dict([receipt] if receipt else []),
         )
         self.commit(after)
-        if len(after.parts) > _MAX_LOOSE_PARTS:
-            self.compact(_first_outweighed(after.parts))
         return part.rows
 
 
@@ -242,15 +244,6 @@ def require_filled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns(checks) if checks else rows
 
 
-def _first_outweighed(parts: list[Part]) -> int:
-    """The first part with no more rows than all later ones together, or else the last but one.
-
-    Compacting from there leaves large old parts alone, which keeps small loads cheap.
-    """
-    rows = [part.rows for part in parts]
-    return next((n for n in range(len(rows)) if rows[n] <= sum(rows[n + 1 :])), len(rows) - 2)
-
-
 def _gather_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files."""
     if leaves_cores_idle(rows):

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from threatsift.functions.hashing import row_hash
 from threatsift.operators.classify import Rules
 from threatsift.operators.extract import Extractor
 from threatsift.operators.merge import new_or_changed_rows, stored
@@ -19,13 +19,15 @@ from threatsift.plans.articles import (
 )
 from threatsift.plans.enrichment import classify_files, classify_titles
 from threatsift.plans.images import latest_images
-from threatsift.schemas import ARTICLE_FIELDS
 from threatsift.session import cached
+from threatsift.sources.deliveries import read_news
 from threatsift.sources.tables import Receipt, Table
 from threatsift.streaming.runner import Runner
 
 IMAGE_COLUMNS = ("filename", "batch_no", "image_id", "imagebytes")
 
+_NEWS_RESULTS = "file_id bigint, row_hash string, title string, category string"
+
 
 def ingest_articles(runner: Runner, articles: DataFrame, text: Table) -> StreamingQuery:
     """Keep each content once in the text table, however far apart its repeats arrive."""
@@ -38,24 +40,31 @@ def ingest_articles(runner: Runner, articles: DataFrame, text: Table) -> Streami
 
 
 def enrich_news_files(
-    runner: Runner, files: DataFrame, rules: Rules, results: Table, quarantine: Table
+    runner: Runner,
+    arrivals: DataFrame,
+    landing: str,
+    rules: Rules,
+    results: Table,
+    quarantine: Table,
 ) -> StreamingQuery:
-    """Check, classify and store the records of each CSV file once, as it arrives."""
+    """Check, classify and store the records of each CSV file in `landing` once, as it arrives.
+
+    `arrivals` comes from `watch_arrivals`. The files are read as a batch load reads them, so an
+    empty one is quarantined and a large one is shared among tasks.
+    """
 
     def classified(checked: DataFrame) -> DataFrame:
-        return classify_titles(accepted_articles(checked), rules).select(
-            "file_id", row_hash(*ARTICLE_FIELDS).alias("row_hash"), "title", "category"
-        )
+        articles = classify_titles(accepted_articles(checked), rules)
+        return articles.select("file_id", "row_hash", "title", "category")
 
-    def apply(arrived: DataFrame, receipt: Receipt) -> None:
+    def apply(listing: DataFrame, receipt: Receipt) -> None:
         # Rebalanced, so that many small CSV files don't become many small files in the tables.
-        with cached(arrived):
-            quarantine.append(refused_records(arrived).hint("rebalance"), receipt)
-            results.append(classified(arrived).hint("rebalance"), receipt)
+        with cached(check_news_files(read_news(listing, landing))) as checked:
+            quarantine.append(refused_records(checked).hint("rebalance"), receipt)
+            results.append(classified(checked).hint("rebalance"), receipt)
 
-    records = check_news_files(files)
-    results.create_if_missing(classified(records).schema)
-    return runner.start(records, apply)
+    results.create_if_missing(StructType.fromDDL(_NEWS_RESULTS))
+    return runner.start(arrivals, apply)
 
 
 def enrich_images(

@@ -40,14 +40,18 @@ class Feed:
         ]
 
 
+@dataclass(frozen=True, kw_only=True)
 class NewsFileFeed(Feed):
-    """Archived news files that land as the CSV files they were."""
+    """Archived news files that land as the CSV files they were. The stream is their listing."""
+
+    landing: str
 
     def land(self, increment: DataFrame, folder: str) -> None:
-        deliveries.unpack_news(increment, folder)
+        deliveries.unpack_news(increment, self.landing)
+        deliveries.note_arrivals(increment.sparkSession, self.landing, folder)
 
     def watch(self, folder: str) -> DataFrame:
-        return deliveries.watch_news(self.rows.sparkSession, folder)
+        return deliveries.watch_arrivals(self.rows.sparkSession, folder)
 
 
 def replay(job: Callable[..., StreamingQuery], feeds: Sequence[Feed], increments: int = 3) -> None:
