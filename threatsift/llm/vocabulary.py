@@ -23,8 +23,8 @@ from threatsift.llm.words import Words
 from threatsift.operators.skew import spread
 from threatsift.sources.storage import materialize, temporary_steps
 
-# So many of the commonest words are sent to every task, in 8 MB. All others are joined.
-COMMON_WORDS = 1 << 20
+# So many of the commonest words are sent to every task, in 2 MB. All others are joined.
+COMMON_WORDS = 1 << 18
 
 BLOCK_BYTES = 4_500_000
 
