@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant
 from threatsift.llm.arrays import run_starts
-from threatsift.llm.tasks import binaries, flat_bytes, share, text_portions
+from threatsift.llm.tasks import binaries, flat_bytes, for_python, share, text_portions
 from threatsift.llm.words import AT_PUNCTUATION
 from threatsift.operators.ranking import first_per_key, top_per_key
-from threatsift.operators.skew import spread
 
 UNDETERMINED = "und"
 
@@ -86,7 +85,7 @@ class LanguageIdentifier:
 
     def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """`doc_id`, `lang_pred`, a `score` from 0 to 1 that rises with `margin`, and `rejected`."""
-        guessed = spread(docs).select("doc_id", self.guess("text").alias("guess"))
+        guessed = for_python(docs).select("doc_id", self.guess("text").alias("guess"))
         margin = F.col("guess.margin")
         return guessed.select(
             "doc_id",
@@ -98,7 +97,7 @@ class LanguageIdentifier:
 
     def drop_unclear(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """The documents that are not rejected for a narrow margin, with all their columns."""
-        return spread(docs).where(self.guess("text")["margin"] >= min_margin)
+        return for_python(docs).where(self.guess("text")["margin"] >= min_margin)
 
 
 def normalise(texts: pa.Array) -> pa.Array:

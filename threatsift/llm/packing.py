@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.llm.arrays import ranges
-from threatsift.llm.tasks import binaries, share, text_batches
+from threatsift.llm.tasks import binaries, for_python, share, text_batches
 from threatsift.llm.tokenizing import BATCH_BYTES, ID_TYPE, TextEncoder
-from threatsift.operators.skew import spread
 
 # Unused room grows far more slowly than a stream does, so streams should be long.
 PIECES_PER_STREAM = 50_000
@@ -99,7 +98,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return spread(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, schema)
+    return for_python(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int, streams: int) -> DataFrame:

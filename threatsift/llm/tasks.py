@@ -8,12 +8,26 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threatsift.llm.arrays import portions
+from threatsift.operators.skew import spread
 
 PORTION_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """Prepare documents for a step in Python that the caller runs later.
+
+    Spark's usual batches of 64 MB are held several times over outside the JVM's heap. A session
+    that has not chosen a size therefore gets batches of 8 MB from here on.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return spread(docs)
+
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts with at most `limit` bytes. A longer text stands alone."""

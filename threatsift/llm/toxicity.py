@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant, constant_rows
-from threatsift.llm.tasks import share
+from threatsift.llm.tasks import for_python, share
 from threatsift.llm.text_cnn import CnnSettings, TextCnn
 from threatsift.operators.ranking import first_per_key
-from threatsift.operators.skew import spread
-from threatsift.sources.storage import temporary_steps
+from threatsift.operators.skew import broadcast_if_small
+from threatsift.sources.storage import materialize, temporary_steps
 
 # The best threshold for exact probabilities, if a missed document costs 7 and a false alarm 3.
 DEFAULT_THRESHOLD = 0.3
@@ -79,7 +79,7 @@ class ToxicityModel:
         Of equally good thresholds the one nearest to the default is taken. A null language, and
         one with too few labels, is left out and so keeps the default.
         """
-        labelled = spread(_labelled(docs.select("doc_id", "lang", "text"), labels))
+        labelled = for_python(_labelled(docs.select("doc_id", "lang", "text"), labels))
         step = F.least(F.floor(self.score("text") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
         counted = (
             labelled.where(F.col("lang").isNotNull())
@@ -100,14 +100,14 @@ class ToxicityModel:
 
     def judge(self, docs: DataFrame, thresholds: dict[str, float]) -> DataFrame:
         """`doc_id`, `score`, its language's `threshold`, and whether the document is `rejected`."""
-        scored = spread(docs).select(
+        scored = for_python(docs).select(
             "doc_id", self.score("text").alias("score"), _threshold(thresholds).alias("threshold")
         )
         return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
     def drop_toxic(self, docs: DataFrame, thresholds: dict[str, float]) -> DataFrame:
         """The documents that are not rejected, with all their columns. No text is joined."""
-        return spread(docs).where(self.score("text") < _threshold(thresholds))
+        return for_python(docs).where(self.score("text") < _threshold(thresholds))
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    return docs.join(verdicts, "doc_id")
+    return docs.join(broadcast_if_small(materialize(verdicts)), "doc_id")
 
 
 def _draw(candidates: DataFrame, label: int, max_texts: int, max_bytes: int) -> list[dict]:

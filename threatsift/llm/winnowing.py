@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.llm.arrays import bounds, run_starts, scramble
-from threatsift.operators.skew import spread
+from threatsift.llm.tasks import for_python
 
 FINGERPRINT = "struct<hashes: array<long>, positions: array<int>>"
 
@@ -55,7 +55,7 @@ class Winnower:
 
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """`doc_id` and `fingerprint` of each document."""
-        return spread(docs).select("doc_id", self.fingerprint("text").alias("fingerprint"))
+        return for_python(docs).select("doc_id", self.fingerprint("text").alias("fingerprint"))
 
     def _winnow(self, text: str, powers: np.ndarray, inverses: np.ndarray):
         if not text:
