@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import Doc, frame, odd_docs, ordered, plain_docs, rows_of, words_of
 from threatsift.llm import parcels
+from threatsift.llm.arrays import distinct_rows
 from threatsift.llm.elias_fano import EliasFano
 from threatsift.llm.language_model import NgramModel
 from threatsift.llm.ngram_trie import COST_STEP, Trie
@@ -69,6 +70,13 @@ def test_a_sequence_takes_two_bits_more_than_its_gaps():
     assert 8 * size / len(sequence) < 12.5
 
 
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 1 << 31)] * 3)))
+def test_rows_are_sorted_and_numbered_however_large_their_values(rows):
+    columns, places = distinct_rows(*np.array(rows, np.int64).reshape(-1, 3).T)
+    distinct = list(zip(*columns))
+    assert distinct == sorted(set(rows)) and [distinct[place] for place in places] == rows
+
+
 @given(NUMBERS)
 def test_a_parcel_gives_back_its_columns(values):
     column = np.array(values, np.int64)

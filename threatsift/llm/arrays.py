@@ -49,13 +49,25 @@ def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     for column in columns:
         span = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
-            keys = np.unique(keys, return_inverse=True)[1]
+            keys, _ = _rank(keys)
         keys = keys * span + column
-    order = np.argsort(keys)
-    is_first = run_starts(keys[order])
-    keys[order] = np.cumsum(is_first) - 1
-    firsts = order[is_first]
-    return [column[firsts] for column in columns], keys
+    places, firsts = _rank(keys)
+    return [column[firsts] for column in columns], places
+
+
+def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the distinct keys, and for each of those a row that has it."""
+    row_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + row_bits <= 64:
+        # Sorting keys that carry their row number is several times faster than `argsort`.
+        tagged = np.sort(keys.astype(np.uint64) << row_bits | np.arange(len(keys), dtype=np.uint64))
+        order, in_order = (tagged & ((1 << row_bits) - 1)).view(np.int64), tagged >> row_bits
+    else:
+        order = np.argsort(keys)
+        in_order = keys[order]
+    is_first, places = run_starts(in_order), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return places, order[is_first]
 
 
 def sum_by(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:
