@@ -169,11 +169,17 @@ def _normalised(text: Column | str) -> Column:
 
 
 def _sample(texts: DataFrame, per_language: int) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes. Only these texts are shuffled."""
+    """Each language's distinct texts with the lowest hashes.
+
+    Hashes are uniform, so a language's size says which ones can be among the lowest. Only those
+    texts, about twice as many as are wanted, are shuffled.
+    """
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_key(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    last_draws = dict(lowest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1))
-    if len(last_draws) > MAX_LANGUAGES:
+    sizes = dict(texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
-    last_draw = F.try_element_at(constant(last_draws, "map<string, long>"), F.col("lang"))
-    return first_per_key(texts.where(F.col("draw") <= last_draw), ["lang", "draw"], ["text"])
+    size = F.try_element_at(constant(sizes, "map<string, long>"), F.col("lang"))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * size
+    low = texts.where(expected_rank <= 2 * per_language + 30)
+    distinct = first_per_key(low, ["lang", "draw"], ["text"])
+    return top_per_key(distinct, ["lang"], ["draw"], per_language)
