@@ -41,6 +41,7 @@ def text_batches(
     for batch in batches:
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
+    release_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +58,20 @@ def binaries(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; Arrow and the C library would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object of bounded size together with its class.
 
     Executors then need no copy of this package. A worker keeps the object from task to task.
     """
-    return spark.sparkContext.broadcast(_WithCode(value))
+    shared = spark.sparkContext.broadcast(_WithCode(value))
+    release_memory()
+    return shared
 
 
 class _WithCode:

@@ -188,7 +188,7 @@ class _Occurrences:
         self._usual_share = float((self._texts[1].sum() + 1) / (self._texts.sum() + 2))
 
     def evidence(self) -> np.ndarray:
-        return self._excess(*self._texts)
+        return np.concatenate([self._excess(*part) for part in np.array_split(self._texts, 64, 1)])
 
     def evidence_without(self, features: np.ndarray, label: int) -> np.ndarray:
         """For one training text, from the others only, so that it looks as a new text will."""

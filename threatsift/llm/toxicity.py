@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.constants import constant, constant_rows
-from threatsift.llm.tasks import for_python, share
+from threatsift.llm.tasks import for_python, release_memory, share
 from threatsift.llm.text_cnn import CnnSettings, TextCnn
 from threatsift.operators.ranking import first_per_key
 from threatsift.operators.skew import broadcast_if_small
@@ -57,8 +57,8 @@ class ToxicityModel:
             drawn = [_draw(candidates, label, texts_per_class, bytes_per_class) for label in (0, 1)]
         chosen = constant_rows(spark, drawn[0] + drawn[1], "draw long, toxic int")
         sample = first_per_key(texts.join(F.broadcast(chosen), "draw"), ["draw"], ["doc_id"])
-        sample = sample.toArrow().sort_by("draw")
-        network = TextCnn.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+        network = _fit(sample, settings)
+        release_memory()
         if all(drawn):
             network.shift_odds(available[1] / len(drawn[1]) * len(drawn[0]) / available[0])
         return cls(share(spark, network))
@@ -110,6 +110,14 @@ class ToxicityModel:
         return for_python(docs).where(self.score("text") < _threshold(thresholds))
 
 
+def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+    examples = sample.toArrow().sort_by("draw")
+    texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
+    del examples
+    release_memory()
+    return TextCnn.fit(texts, labels, settings)
+
+
 def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = (
         labels.where(F.col("toxic").isin(0, 1))
