@@ -8,17 +8,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from threatsift.llm.arrays import bounds
-from threatsift.llm.tasks import binaries, flat_bytes, text_portions
+from threatsift.llm.tasks import binaries, flat_bytes, release_memory, text_portions
 
 # Looking words up costs the same for few or many, so texts are best encoded this many at a time.
 BATCH_BYTES = 12 << 20
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_PHRASE = 256
 
 # A tokenizer must give the same ids for this text word by word as it does for all of it.
@@ -39,6 +39,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text's."""
+        release_memory()
         ids, edges = self._by_word(texts) if self._keeps_words_apart else self._whole(texts)
         return np.insert(ids, edges[1:], self.end_id), edges + np.arange(len(edges))
 
@@ -61,6 +62,19 @@ class TextEncoder:
         probe = pa.array([_PROBE])
         return np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """By id, how many bytes of text a token stands for, if the tokenizer changes no text."""
+        splitter = self._tokenizer.pre_tokenizer
+        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        is_plain &= all(token.content.isascii() and not token.lstrip for token in added)
+        vocabulary = self._tokenizer.get_vocab()
+        is_plain &= vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
+        if not is_plain or self._tokenizer.normalizer is not None:
+            return None
+        return np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(np.int64)
+
     def _forget(self) -> None:
         self._words = self._word_ids = pa.array([], pa.large_binary())
 
@@ -102,6 +116,11 @@ class TextEncoder:
         is_break = ~_safe_cuts(data)[edges]
         is_break[::_WORDS_PER_PHRASE] = True
         phrases = binaries(data, edges[is_break]).cast(pa.large_string()).to_pylist()
+        if self._token_bytes is not None:
+            # Then the ids themselves say where words begin, and tracking offsets can be spared.
+            encoded = self._tokenizer.encode_batch_fast(phrases, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(phrase.ids for phrase in encoded), ID_TYPE)
+            return binaries(ids, np.searchsorted(bounds(self._token_bytes[ids]), edges))
         encoded = self._tokenizer.encode_batch(phrases, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(phrase.ids for phrase in encoded), ID_TYPE)
         starts = np.array([start for phrase in encoded for start, _ in phrase.offsets], np.int64)
