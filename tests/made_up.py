@@ -116,6 +116,10 @@ def write_archive(folder: Path) -> Path:
             for symbol, bitmap in {**GLYPHS, "a": GLYPHS["A"], "!": "0" * 47}.items()
         ],
         "article_reviews": _reviews(chance, articles),
+        "reader_posts": [
+            {"post_id": number, "batch_no": 1 + number % 2, "received_at": START, "title": title}
+            for number, title in enumerate([None, "", "ARSON", "4r$on", "4r$on", "car song"])
+        ],
         "pages": [
             {"page_id": number, "url": chance.choice(["https://a.invalid", None]), "html": html}
             for number, html in enumerate(

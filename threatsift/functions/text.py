@@ -1,6 +1,7 @@
 """Cleaning and splitting text."""
 
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,12 +10,17 @@ MAX_FOLDER_KEY_LENGTH = 100
 
 # Characters that are written in place of the letters they resemble.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-# The lower-case Latin letters with an accent, and their bare forms.
-_ACCENTED = {
-    letter: bare
-    for letter in map(chr, range(0xC0, 0x250))
-    if letter.islower() and (bare := unicodedata.normalize("NFD", letter)[0]) != letter
-}
+# Lower-case Cyrillic and Greek letters, and the Latin ones that they or their capitals look like.
+_TWINS = dict(zip("авекмнорстухѕіј" + "αβεζηικμνορτυχ", "abekmhopctyxsij" + "abezhikmnoptyx"))
+# The blocks of accented, letter-like, circled, full-width and mathematical characters.
+_DECORATED_BLOCKS = [
+    range(0xC0, 0x250),
+    range(0x1E00, 0x1F00),
+    range(0x2100, 0x2150),
+    range(0x2460, 0x2500),
+    range(0xFF00, 0xFF5F),
+    range(0x1D400, 0x1D800),
+]
 
 
 def is_blank(value: Column | str) -> Column:
@@ -46,15 +52,24 @@ def strip_tags(html: Column) -> Column:
     return F.concat(F.regexp_replace(head, "<[^>]*+>", " "), tail)
 
 
+def bare_letters(text: Column | str) -> Column:
+    """Lower-case text with plain Latin letters for accented, styled and foreign look-alike ones.
+
+    Combining and invisible marks are dropped. 'ＲⓘÖТ' gives 'riot'.
+    """
+    lowered = F.lower(text)
+    swapped = F.translate(lowered, "".join(_bare_forms()), "".join(_bare_forms().values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(swapped, r"[\p{M}\p{Cf}]", ""))
+
+
 def plain_spelling(text: Column | str) -> Column:
     """Lower-case text without accents, invisible marks, look-alike characters or odd spacing.
 
     'ÉM3UTE' gives 'emeute', and 'armed -- raid' gives 'armed raid'.
     """
-    swaps = _LOOK_ALIKES | _ACCENTED
-    swapped = F.translate(F.lower(text), "".join(swaps), "".join(swaps.values()))
-    visible = F.regexp_replace(swapped, r"[\p{M}\p{Cf}]", "")
-    return F.regexp_replace(visible, r"[\s\p{Z}\p{Pd}_]+", " ")
+    swapped = F.translate(bare_letters(text), "".join(_LOOK_ALIKES), "".join(_LOOK_ALIKES.values()))
+    return F.regexp_replace(swapped, r"[\s\p{Z}\p{Pd}_]+", " ")
 
 
 def words(text: Column | str, letter: str = r"\p{L}") -> Column:
@@ -66,3 +81,14 @@ def words(text: Column | str, letter: str = r"\p{L}") -> Column:
 def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly this text, in both Java's and RE2's syntax."""
     return "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in text)
+
+
+@cache
+def _bare_forms() -> dict[str, str]:
+    """The twins, and each decorated character that Unicode reduces to one of ASCII and marks."""
+    forms = dict(_TWINS)
+    for character in (chr(point) for block in _DECORATED_BLOCKS for point in block):
+        base, *marks = unicodedata.normalize("NFKD", character)
+        if base.isascii() and all(map(unicodedata.combining, marks)):
+            forms[character] = base.lower()
+    return forms

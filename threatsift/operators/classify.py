@@ -21,6 +21,9 @@ MIN_TOLERANT_LENGTH = 7
 # as the automaton, and needs no Python workers.
 _MAX_INLINE_RULES = 64
 
+# Clues, of which one comes with every match, and the pattern that is to match.
+Search = tuple[list[str], str]
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -38,6 +41,11 @@ class Rules:
     def keyword(self, rank: Column | str) -> Column:
         return F.try_element_at(constant(self.keywords, "array<string>"), rank)
 
+    def rank(self, keyword: Column | str) -> Column:
+        """The rank of a rule's keyword; null for null."""
+        keyword = F.col(keyword) if isinstance(keyword, str) else keyword
+        return F.array_position(constant(self.keywords, "array<string>"), keyword).cast("int")
+
     def category(self, rank: Column | str) -> Column:
         """The category of a rule; 'Unknown' for a null rank."""
         listed = F.try_element_at(constant(self.categories, "array<string>"), rank)
@@ -101,24 +109,28 @@ def classify_tolerantly(rows: DataFrame, text: str, rules: Rules) -> DataFrame:
     return _apply_rank(rows, text, rules, _first_pattern(rules, one_exchange))
 
 
-def _first_pattern(rules: Rules, describe: Callable[[str], tuple[list[str], str]]) -> Column:
-    """The rank of the first rule whose pattern matches.
+def matching_patterns(text: Column, clue_text: Column, searches: Iterable[Search]) -> Column:
+    """The places, from 1, of all searches whose pattern matches the text.
 
-    `describe` gives a keyword's pattern, and clues of which every match contains one. One pass
-    over the text finds the clues of all rules, and only their patterns are tried.
+    One pass over `clue_text` finds the clues of all searches, and only their patterns are tried.
     """
     patterns, ranks_by_clue = [], defaultdict(list)
-    for rank, (clues, pattern) in enumerate(map(describe, rules.keywords), start=1):
+    for rank, (clues, pattern) in enumerate(searches, start=1):
         patterns.append(pattern)
         for clue in clues:
             ranks_by_clue[clue].append(rank)
     ranks = constant(list(ranks_by_clue.values()), "array<array<int>>")
-    found = matching_ranks(F.col("lowered"), list(ranks_by_clue))
-    matched = F.filter(
+    found = matching_ranks(clue_text, list(ranks_by_clue))
+    return F.filter(
         F.array_distinct(F.flatten(F.transform(found, lambda clue: F.element_at(ranks, clue)))),
-        lambda rank: F.rlike("lowered", F.element_at(constant(patterns, "array<string>"), rank)),
+        lambda rank: F.rlike(text, F.element_at(constant(patterns, "array<string>"), rank)),
     )
-    return F.array_min(matched)
+
+
+def _first_pattern(rules: Rules, describe: Callable[[str], Search]) -> Column:
+    """The rank of the first rule whose keyword, as `describe` has it searched for, is found."""
+    lowered = F.col("lowered")
+    return F.array_min(matching_patterns(lowered, lowered, map(describe, rules.keywords)))
 
 
 def _apply_rank(rows: DataFrame, text: str, rules: Rules, rank: Column) -> DataFrame:

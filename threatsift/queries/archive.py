@@ -53,6 +53,10 @@ class Archive:
     def reviews(self) -> DataFrame:
         return self._table("article_reviews", schemas.REVIEWS)
 
+    @property
+    def posts(self) -> DataFrame:
+        return self._table("reader_posts", schemas.POSTS)
+
     @property
     def pages(self) -> DataFrame:
         return self._table("pages", schemas.PAGES)

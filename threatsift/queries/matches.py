@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatsift.plans import matches
+from threatsift.plans import matches, posts
 from threatsift.queries.archive import Archive
 from threatsift.queries.shared_sql import CLASSIFIED_SQL, RULES_SQL, classified_sql
 
@@ -124,6 +124,17 @@ def disguised_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.disguised_keywords(archive.classified_articles(), archive.rules)
 
 
+def post_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the headlines that readers post, seeing through disguised keywords."""
+    archive = Archive(spark, data_dir)
+    return posts.screen_posts(archive.posts, archive.rules)
+
+
+def evasion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's threatening posts the plain rules miss, by category."""
+    return posts.evasion_rates(post_screening(spark, data_dir))
+
+
 def match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deciding keyword of each flagged body, with its position and the words around it."""
     archive = Archive(spark, data_dir)

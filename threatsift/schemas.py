@@ -19,6 +19,7 @@ GLYPHS = "symbol string, bitmap string"
 REVIEWS = (
     "review_id bigint, article_id bigint, reviewer_id bigint, reviewed_at timestamp, label string"
 )
+POSTS = "post_id bigint, batch_no int, received_at timestamp, title string"
 PAGES = "page_id bigint, url string, html string"
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
