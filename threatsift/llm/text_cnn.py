@@ -9,6 +9,7 @@ Filters of several widths slide over the whole text. Each one's few largest resp
 pooling) feed a logistic unit, which can thus tell one stray word from several.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,6 +24,9 @@ from threatsift.llm.words import AT_PUNCTUATION, Words
 # A word's evidence is damped as if it had also been in this many texts of the average kind.
 _PRIOR_TEXTS = 4
 
+# A word takes a few hundred bytes on its way through the network.
+_PORTION_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class CnnSettings:
@@ -66,18 +70,17 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> "TextCnn":
-        """Learn from labels 0 and 1. If only one occurs it is always given; with none, 0 is."""
+        """Learn from labels 0 and 1. If only one occurs it is always given; with none, 0 is.
+
+        Features take several times the room of their texts, so only one batch's are held.
+        """
         network = cls(settings)
         if labels.all() or not labels.any():
             network.output[:], network.output_bias[:] = 0, 20 if labels.any() else -20
             return network
-        examples = []
-        for portion in text_portions(texts):
-            features, counts = network._features(texts[portion])
-            examples += [features[begin:end] for begin, end in pairwise(bounds(counts))]
-        occurrences = _Occurrences(examples, labels, settings.evidence_buckets)
+        occurrences = _Occurrences(network._examples(texts), labels, settings.evidence_buckets)
         network.evidence = occurrences.evidence()
-        network._train(examples, labels, occurrences)
+        network._train(texts, labels, occurrences)
         return network
 
     def shift_odds(self, factor: float) -> None:
@@ -87,7 +90,7 @@ class TextCnn:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each whole text is to be of class 1."""
         result = np.empty(len(texts))
-        for portion in text_portions(texts, 1 << 17):
+        for portion in text_portions(texts, _PORTION_BYTES):
             features, counts = self._features(texts[portion])
             inputs, _, edges = self._lay_out(features, self.evidence[features], counts)
             result[portion] = self._decide(self._pool(self._convolve(inputs), edges))[1]
@@ -100,6 +103,12 @@ class TextCnn:
         buckets = [(view >> 32).astype(np.uint32) % len(self.evidence) for view in views]
         return np.stack(buckets, axis=1), words.counts
 
+    def _examples(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The features of one text after the other."""
+        for portion in text_portions(texts, _PORTION_BYTES):
+            features, counts = self._features(texts[portion])
+            yield from np.split(features, bounds(counts)[1:-1])
+
     def _lay_out(self, features: np.ndarray, evidence: np.ndarray, counts: np.ndarray):
         """One input row per word, with zeros between texts so that no filter sees two of them.
 
@@ -135,18 +144,15 @@ class TextCnn:
         logits = (np.tensordot(hidden, self.output) + self.output_bias).astype(np.float64)
         return hidden, np.exp(-np.logaddexp(0, -logits))
 
-    def _train(self, examples: list, labels: np.ndarray, occurrences: "_Occurrences") -> None:
+    def _train(self, texts: pa.Array, labels: np.ndarray, occurrences: "_Occurrences") -> None:
         settings = self.settings
         random = np.random.default_rng(settings.seed)
         optimiser = _Adam([self.filters, self.filter_bias, self.output, self.output_bias])
-        evidence = [occurrences.evidence_without(*example) for example in zip(examples, labels)]
         for step in range(settings.steps):
-            batch = random.integers(len(examples), size=settings.batch_texts)
-            inputs, buckets, edges = self._lay_out(
-                np.concatenate([examples[number] for number in batch]),
-                np.concatenate([evidence[number] for number in batch]),
-                np.array([len(examples[number]) for number in batch]),
-            )
+            batch = random.integers(len(texts), size=settings.batch_texts)
+            features, counts = self._features(texts.take(batch))
+            evidence = occurrences.evidence_without(features, np.repeat(labels[batch], counts))
+            inputs, buckets, edges = self._lay_out(features, evidence, counts)
             gradients, rows, row_gradients = self._gradients(inputs, edges, labels[batch])
             slowing = 1 - step / settings.steps
             optimiser.step(gradients, settings.learning_rate * slowing)
@@ -181,19 +187,20 @@ class TextCnn:
 class _Occurrences:
     """In how many training texts of each class a bucket's words occur."""
 
-    def __init__(self, examples: list[np.ndarray], labels: np.ndarray, buckets: int):
-        self._texts = np.zeros((2, buckets), np.float32)
+    def __init__(self, examples: Iterable[np.ndarray], labels: np.ndarray, buckets: int):
+        self._texts = np.zeros((2, buckets), np.min_scalar_type(len(labels)))
         for features, label in zip(examples, labels):
             self._texts[label, features] += 1
         self._usual_share = float((self._texts[1].sum() + 1) / (self._texts.sum() + 2))
 
     def evidence(self) -> np.ndarray:
-        return np.concatenate([self._excess(*part) for part in np.array_split(self._texts, 64, 1)])
+        parts = np.array_split(self._texts, 64, axis=1)
+        return np.concatenate([self._excess(*part.astype(np.float32)) for part in parts])
 
-    def evidence_without(self, features: np.ndarray, label: int) -> np.ndarray:
-        """For one training text, from the others only, so that it looks as a new text will."""
-        negative, positive = self._texts[:, features]
-        return self._excess(negative - (1 - label), positive - label)
+    def evidence_without(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For training words with their texts' labels: from the other texts, as for a new one."""
+        negative, positive = self._texts.take(features, axis=1).astype(np.float32)
+        return self._excess(negative - (labels == 0)[:, None], positive - (labels == 1)[:, None])
 
     def _excess(self, negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
         """0 for a word that is in positive texts no more than usual, up to 1 if it always is."""

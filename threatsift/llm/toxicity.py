@@ -111,10 +111,14 @@ class ToxicityModel:
 
 
 def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
-    examples = sample.toArrow().sort_by("draw")
-    texts, labels = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
+    """The texts are put in the order of their draws, so that the same sample gives one network."""
+    examples = sample.toArrow()
+    order, labels = examples["draw"].to_numpy().argsort(), examples["toxic"].to_numpy()
+    texts, labels = examples["text"].combine_chunks(), labels[order]
     del examples
     release_memory()
+    texts = texts.take(order)
+    release_memory()
     return TextCnn.fit(texts, labels, settings)
 
 
