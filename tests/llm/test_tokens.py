@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models
 
 from tests.llm.corpus import frame, odd_docs, ordered, plain_docs, rows_of
-from threatsift.llm import packing, queries
+from threatsift.llm import packing, queries, tokenizing
 from threatsift.llm.rans import FrequencyTable
 from threatsift.llm.token_files import read_checkpoints, read_tokens, write_tokens
 from threatsift.llm.tokenizing import TextEncoder
@@ -51,6 +51,13 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(edges)] == [ids_of(t, name, 2) for t in texts]
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    encoder = queries.encoder(BYTES, end_id=2)
+    for doc in DOCS[:20] * 2:
+        assert encoder.encode(pa.array([doc.text]))[0].tolist() == ids_of(doc.text, BYTES, 2)
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(tmp_path):
     vocabulary = {"f": 0, " ": 1, "t": 2, "f ": 3, "f t": 4}
     Tokenizer(models.BPE(vocabulary, [("f", " "), ("f ", "t")])).save(str(tmp_path / "t.json"))

@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` vocabulary file, with each distinct word encoded only once."""
 
 import os
+from collections import deque
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -35,7 +36,8 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
-        self._forget()
+        # The words that each batch brought, and their ids. Joining them would take a second copy.
+        self._remembered: deque[tuple[pa.Array, pa.Array]] = deque()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text's."""
@@ -75,9 +77,6 @@ class TextEncoder:
             return None
         return np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(np.int64)
 
-    def _forget(self) -> None:
-        self._words = self._word_ids = pa.array([], pa.large_binary())
-
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, ID_TYPE)
@@ -86,29 +85,38 @@ class TextEncoder:
         return np.concatenate([np.empty(0, ID_TYPE), *encoded]), bounds([*map(len, encoded)])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, edges = flat_bytes(texts)
-        is_cut = _safe_cuts(data)
-        is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
+        words, edges = _split_words(texts)
+        release_memory()
         ids, id_edges = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        return ids.view(ID_TYPE), id_edges[np.searchsorted(cuts, edges)] // ID_TYPE.itemsize
+        return ids.view(ID_TYPE), id_edges[edges] // ID_TYPE.itemsize
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as one binary each."""
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
+        words = words.cast(pa.binary())
+        known, known_ids = self._recall(words)
+        new = np.delete(np.arange(len(words)), known)
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(words))
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(words.take(new))])
+        return ids.take(places).cast(pa.large_binary())
+
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, pa.ChunkedArray]:
+        """Which of the words are remembered, and the ids of those."""
+        seen = pa.chunked_array([some for some, _ in self._remembered], pa.binary())
+        ids = pa.chunked_array([some for _, some in self._remembered], pa.binary())
         # The table is built on the batch's words, which are fewer than those remembered.
-        needed_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        needed = np.flatnonzero(needed_as >= 0)
-        places = np.full(len(words), -1)
-        places[needed_as[needed]] = needed
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encode_words(new[some]) for some in text_portions(new, 1 << 16)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        return self._word_ids.take(places)
+        needed_as = pc.index_in(seen, words)
+        return needed_as.drop_null().to_numpy(), ids.filter(needed_as.is_valid())
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode new words and remember them, in place of the oldest if there are too many."""
+        encoded = [self._encode_words(words[some]) for some in text_portions(words, 1 << 15)]
+        ids = pa.chunked_array(encoded, pa.large_binary()).combine_chunks().cast(pa.binary())
+        if len(words):
+            self._remembered.append((words, ids))
+        while sum(len(some) for some, _ in self._remembered) > _REMEMBERED_WORDS:
+            self._remembered.popleft()
+        return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are run together where that is safe, as each input costs the tokenizer extra."""
@@ -129,6 +137,15 @@ class TextEncoder:
         return binaries(ids, np.searchsorted(starts, word_starts))
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the space before it, and the bounds of each text's."""
+    data, edges = flat_bytes(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, edges)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """True before each space or line feed that surely follows no other white space."""
     is_cut = np.zeros(len(data) + 1, bool)
