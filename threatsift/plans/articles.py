@@ -13,7 +13,7 @@ from threatsift.operators.ranking import first_per_key
 from threatsift.schemas import ARTICLE_FIELDS
 from threatsift.session import cached
 from threatsift.sources import csv
-from threatsift.sources.deliveries import by_delivery
+from threatsift.sources.deliveries import one_at_a_time
 from threatsift.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def merge_deliveries(articles: DataFrame, text: Table) -> dict[int, LoadCounts]:
     Stored rows are never touched, so loading a delivery again changes nothing.
     """
     counts = {}
-    for delivery in by_delivery(articles):
+    for delivery in one_at_a_time(articles):
         load = LoadCounts(delivery.size, insert_new(text, distinct_articles(delivery.rows)))
         log.info("delivery %d: %s", delivery.batch_no, load)
         counts[delivery.batch_no] = load

@@ -16,7 +16,7 @@ from threatsift.plans.articles import ARRIVAL_ORDER, distinct_articles, with_has
 from threatsift.plans.images import latest_images
 from threatsift.plans.taxonomy import Version, rules_of
 from threatsift.session import cached, run_together
-from threatsift.sources.deliveries import by_delivery
+from threatsift.sources.deliveries import one_at_a_time
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import REPLACES, Table
 
@@ -133,7 +133,7 @@ def refresh_daily_report(articles: DataFrame, rules: Rules, results: Table, repo
         "last_batch": F.greatest(stored("last_batch"), "last_batch"),
         "revisions": stored("revisions") + 1,
     }
-    for delivery in by_delivery(articles):
+    for delivery in one_at_a_time(articles):
         enrich_new_articles(delivery.rows, rules, results)
         added = (
             results.read()

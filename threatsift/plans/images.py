@@ -17,7 +17,13 @@ from threatsift.operators.png import bgr_pixels, image_shape
 from threatsift.operators.ranking import first_per_key
 from threatsift.operators.skew import lookup
 from threatsift.session import cached, run_together
-from threatsift.sources.deliveries import bare_name, by_delivery, delivered_name, delivered_order
+from threatsift.sources.deliveries import (
+    bare_name,
+    by_delivery,
+    delivered_name,
+    delivered_order,
+    one_at_a_time,
+)
 from threatsift.sources.files import read_files, write_files
 from threatsift.sources.storage import materialize
 from threatsift.sources.tables import Table, require_filled
@@ -138,7 +144,7 @@ def record_versions(files: DataFrame, history: Table) -> None:
     """
     files = files.select("filename", "batch_no", "image_id", *fingerprint())
     no_batch = F.lit(None).cast("int")
-    for delivery in by_delivery(files):
+    for delivery in one_at_a_time(files):
         arrived = latest_images(delivery.rows).select(
             "filename",
             F.struct(
@@ -171,7 +177,7 @@ def merge_decoded(files: DataFrame, decoded: Table, quarantine: Table) -> None:
     files do, so only the winners are decoded, after the shuffle.
     """
     files = files.select("image_id", "batch_no", origin().alias("origin"), "imagebytes")
-    for delivery in by_delivery(files):
+    for delivery in one_at_a_time(files):
         with cached(with_column_once(delivery.rows, "shape", image_shape("imagebytes"))) as checked:
             unreadable = checked.where(F.isnull("shape")).drop("shape")
             winners = latest_images(checked.where(F.isnotnull("shape")), "origin")

@@ -13,7 +13,7 @@ from threatsift.plans.workflow import Warehouse
 from threatsift.queries.archive import Archive
 from threatsift.queries.shared_sql import CLASSIFIED_SQL, DAYS_SQL, RULES_SQL, classified_sql
 from threatsift.session import run_together
-from threatsift.sources.deliveries import by_delivery
+from threatsift.sources.deliveries import one_at_a_time
 from threatsift.sources.storage import scratch_folder
 from threatsift.sources.tables import Table
 
@@ -59,7 +59,7 @@ def incremental_text_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
     """After each delivery, classify only the articles that haven't been seen before."""
     archive = Archive(spark, data_dir)
     results = Table.scratch(spark, "text_results", key=["row_hash"])
-    for delivery in by_delivery(archive.articles):
+    for delivery in one_at_a_time(archive.articles):
         enrichment.enrich_new_articles(delivery.rows, archive.rules, results)
     return results.read().select("row_hash", "title", "category", "batch_no")
 
@@ -74,7 +74,7 @@ def incremental_image_enrichment(spark: SparkSession, data_dir: str) -> DataFram
     archive = Archive(spark, data_dir)
     results = Table.scratch(spark, "image_results", key=["filename"])
     extractor = archive.typeface.text
-    for delivery in by_delivery(archive.image_files):
+    for delivery in one_at_a_time(archive.image_files):
         enrichment.enrich_changed_images(delivery.rows, archive.rules, extractor, results)
     return results.read()
 
@@ -178,7 +178,7 @@ def mixed_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV deliveries whatever their columns into one text table, and classify them."""
     archive, tables = Archive(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
     taxonomy.load_taxonomy(archive.taxonomy_files, tables.categories)
-    for delivery in by_delivery(archive.news_files):
+    for delivery in one_at_a_time(archive.news_files):
         ingest_news_files(delivery.rows, tables.text, tables.text_quarantine, any_header=True)
     enrichment.enrich_text(tables.text, tables.categories, tables.text_results)
     listed = F.transform_values("other_fields", lambda name, value: F.concat_ws("=", name, value))

@@ -44,7 +44,7 @@ IMAGE_INGEST_SQL = f"SELECT filename, {_SIZE_AND_HASH_SQL} FROM image_files"
 def image_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivery into the image table by file name, replacing the bytes of known files."""
     table = Table.scratch(spark, "images", key=["filename"])
-    for delivery in deliveries.by_delivery(Archive(spark, data_dir).image_files):
+    for delivery in deliveries.one_at_a_time(Archive(spark, data_dir).image_files):
         images.merge_images(delivery.rows, table)
     return table.read().select("filename", "folder", "first_batch", *images.fingerprint())
 

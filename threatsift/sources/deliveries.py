@@ -7,20 +7,25 @@ share a name. Both are optional, so a plain folder of files reads as one deliver
 functions lay archived deliveries out in this way, to load them again.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.functions.text import folder_key, utf8_text
+from threatsift.sizes import leaves_cores_idle
 from threatsift.sources.csv_pieces import BLOCK_BYTES, read_pieces
 from threatsift.sources.files import list_files, read_files, write_files
-from threatsift.sources.storage import Location, materialize
+from threatsift.sources.storage import Location, materialize, temporary_steps
 from threatsift.sources.tables import Receipt
 
 _LISTING = "path string, size_bytes bigint, modified_ns bigint"
 _ARRIVAL = r"^(-?\d{1,19})~"
 
+# Writing a copy of some rows and reading it takes about as long as this many scans of them.
+_SCANS_PER_COPY = 4
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -45,6 +50,19 @@ def by_delivery(rows: DataFrame) -> list[Delivery]:
     return [Delivery(n, size, rows.where(F.col("batch_no") == n)) for n, size in sizes]
 
 
+def one_at_a_time(rows: DataFrame) -> Iterator[Delivery]:
+    """Like `by_delivery`, for a loop that is done with each delivery before it takes the next.
+
+    Where many deliveries share the files of a large input, each would scan all of it. The rows
+    are then copied once, a folder per delivery, and the copy is removed when the loop ends.
+    """
+    if leaves_cores_idle(rows) or _deliveries_per_split(rows) <= _SCANS_PER_COPY:
+        yield from by_delivery(rows)
+        return
+    with temporary_steps(rows.sparkSession) as store:
+        yield from by_delivery(store(rows, partition_by=["batch_no"]))
+
+
 def read_images(listing: DataFrame, folder: str) -> DataFrame:
     """Every listed file: `image_id`, `batch_no`, `folder`, `filename`, `imagebytes`."""
     return read_files(listing, folder).select(
@@ -123,6 +141,11 @@ def bare_name(column: str) -> Column:
     return F.when(F.col(column).contains("/"), refusal).otherwise(F.col(column))
 
 
+def _deliveries_per_split(rows: DataFrame) -> float:
+    held = rows.select(F.spark_partition_id().alias("split"), "batch_no").distinct()
+    return held.groupBy("split").count().agg(F.avg("count")).first()[0] or 0
+
+
 def _write(rows: DataFrame, path: Column, content: str, folder: str) -> int:
     return write_files(rows.select(path.alias("path"), F.col(content).alias("content")), folder)
 

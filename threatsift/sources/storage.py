@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatsift.session import default_settings
 
 # Writes rows somewhere that outlives any executor, and returns them read back.
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -154,7 +154,11 @@ def temporary_steps(spark: SparkSession) -> Iterator[Store]:
     """
     folder = Location(spark, scratch_folder(spark, "steps"))
     folder.make_folder()
+
+    def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return write_step(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
     try:
-        yield lambda rows: write_step(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield store
     finally:
         folder.remove_own()
