@@ -9,7 +9,7 @@ never compared, and pairs come in three passes:
 2. The members of crowded buckets that still hold several groups are bucketed anew by their rarest
    shingles. Similar sets must share one of those (the prefix filter), while a common passage is
    never among them. Members try each bucket's most promising partner, and those that are still
-   apart try more and more of the next best.
+   apart try more and more of the other good ones.
 3. What is left in either kind of bucket is compared across groups, unless the sizes rule it out.
 
 Nothing is capped, so a link is missed only if its two ends share no band.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from threatsift.llm.minmax_hash import Banding, ShingleSets
 from threatsift.llm.tasks import text_batches
 from threatsift.operators.graph import TASK_EDGES, connected_components
-from threatsift.operators.ranking import first_per_key, top_per_key
+from threatsift.operators.ranking import first_per_key
 from threatsift.operators.skew import broadcast_if_small, lookup, spread
 from threatsift.sources.storage import Store, materialize, temporary_steps
 
@@ -197,9 +197,15 @@ class _Linker:
         return best.select("node", F.col("anchor.node").alias("partner"))
 
     def promising_pairs(self, members: DataFrame, tries: int) -> DataFrame:
-        """Pairs with each bucket's few anchors that have the most shingles to spare for a link."""
+        """Pairs with up to `tries` anchors of each bucket that have many shingles to spare.
+
+        A bucket's anchors are hashed into that many lanes, and the best of each lane is taken.
+        Ranking them all against each other would gather a crowded bucket in one task.
+        """
         spare = (100 + self._percent) * F.col("reach") - self._percent * F.col("size")
-        best = top_per_key(self._anchors(members), ["bucket"], [spare.desc(), "node"], tries)
+        lane = F.pmod(F.xxhash64("node"), F.lit(tries))
+        anchors = self._anchors(members).withColumn("lane", lane)
+        best = first_per_key(anchors, ["bucket", "lane"], [spare.desc(), "node"])
         best = self._store(best.select("bucket", _as_anchor().alias("anchor")))
         offers = lookup(members, best, ["bucket"], salt_by="node").where(self._is_open())
         return offers.select("node", F.col("anchor.node").alias("partner")).distinct()
