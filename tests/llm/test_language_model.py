@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import Doc, frame, odd_docs, ordered, plain_docs, rows_of, words_of
 from threatsift.llm import parcels
-from threatsift.llm.arrays import distinct_rows
+from threatsift.llm.arrays import distinct_rows, sorting_order
 from threatsift.llm.elias_fano import EliasFano
 from threatsift.llm.language_model import NgramModel
 from threatsift.llm.ngram_trie import COST_STEP, Trie
-from threatsift.llm.vocabulary import Vocabulary
+from threatsift.llm.vocabulary import COMMON_WORDS, Vocabulary, WordCounts
 from threatsift.llm.words import Words
 
 END, DISCOUNT = " ", 0.9
@@ -77,6 +77,18 @@ def test_rows_are_sorted_and_numbered_however_large_their_values(rows):
     assert distinct == sorted(set(rows)) and [distinct[place] for place in places] == rows
 
 
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 1 << 20, 1 << 40, (1 << 63) - 1])] * 3)))
+def test_sorting_is_stable_whether_or_not_the_columns_fit_one_key(rows):
+    order = sorting_order(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
+def test_common_rare_and_unknown_words_have_their_counts():
+    counts, words = np.array([9, 4, 2, 1]), np.array([1, COMMON_WORDS - 2, 3, 5])
+    expected = np.append(np.repeat(counts, words), 0)
+    assert np.array_equal(WordCounts(counts, words).of(np.arange(len(expected))), expected)
+
+
 @given(NUMBERS)
 def test_a_parcel_gives_back_its_columns(values):
     column = np.array(values, np.int64)

@@ -43,31 +43,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorting_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of natural 64-bit numbers, the first column leading.
+
+    Sorting keys that carry their row number is several times faster than `argsort`. As many of
+    the last columns as fit into one key are sorted that way first, and then those before them.
+    """
+    row_bits = len(columns[0]).bit_length()
+    keys, used, leading = np.arange(len(columns[0])), row_bits, list(columns)
+    while leading and used + (bits := int(leading[-1].max(initial=0)).bit_length()) < 64:
+        keys |= leading.pop() << used
+        used += bits
+    if len(leading) == len(columns):
+        return np.lexsort(columns[::-1])
+    keys.sort()
+    keys &= (1 << row_bits) - 1
+    return keys[sorting_order(*[column[keys] for column in leading])] if leading else keys
+
+
 def distinct_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted distinct rows of columns of natural numbers, and each row's place among them."""
-    keys = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >= 1 << 63:
-            keys, _ = _rank(keys)
-        keys = keys * span + column
-    places, firsts = _rank(keys)
-    return [column[firsts] for column in columns], places
-
-
-def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's place among the distinct keys, and for each of those a row that has it."""
-    row_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + row_bits <= 64:
-        # Sorting keys that carry their row number is several times faster than `argsort`.
-        tagged = np.sort(keys.astype(np.uint64) << row_bits | np.arange(len(keys), dtype=np.uint64))
-        order, in_order = (tagged & ((1 << row_bits) - 1)).view(np.int64), tagged >> row_bits
-    else:
-        order = np.argsort(keys)
-        in_order = keys[order]
-    is_first, places = run_starts(in_order), np.empty(len(keys), np.int64)
+    order = sorting_order(*columns)
+    in_order, places = [column[order] for column in columns], np.empty_like(order)
+    is_first = np.logical_or.reduce([*map(run_starts, in_order)])
     places[order] = np.cumsum(is_first) - 1
-    return places, order[is_first]
+    firsts = np.flatnonzero(is_first)
+    return [column[firsts] for column in in_order], places
 
 
 def sum_by(groups: np.ndarray, amounts: np.ndarray, n_groups: int) -> np.ndarray:

@@ -51,14 +51,16 @@ class EliasFano:
         """
         last_bucket = 8 * len(self.unary) - len(self) - 2
         wanted = np.minimum(targets >> self._width, last_bucket)
-        is_wanted = np.zeros(last_bucket + 1, bool)
+        lowest = wanted.min(initial=last_bucket)
+        wanted -= lowest
+        is_wanted = np.zeros(wanted.max(initial=0) + 1, bool)
         is_wanted[wanted] = True
-        buckets = np.flatnonzero(is_wanted)
-        begins = self._select(buckets, False) - buckets
-        sizes = self._select(buckets + 1, False) - buckets - 1 - begins
+        buckets = np.flatnonzero(is_wanted) + lowest
+        begins, ends = self._select(np.stack([buckets, buckets + 1]), False) - buckets
+        sizes = ends - 1 - begins
         values = np.repeat(buckets << self._width, sizes) | self._low(ranges(begins, sizes))
-        skipped = np.zeros(last_bucket + 1, np.int64)
-        skipped[buckets] = begins - bounds(sizes)[:-1]
+        skipped = np.zeros(len(is_wanted), np.int64)
+        skipped[buckets - lowest] = begins - bounds(sizes)[:-1]
         ranks = np.searchsorted(values, targets)
         return ranks + skipped[wanted], np.append(values, -1)[ranks] == targets
 
@@ -73,7 +75,7 @@ class EliasFano:
 
     def _select(self, ranks: np.ndarray, bit: bool) -> np.ndarray:
         """Where the ones or zeros with these ranks are. Reads only the blocks that they span."""
-        if not len(ranks):
+        if not ranks.size:
             return ranks
         block_bits = 8 * _DIRECTORY_BYTES
         before = self.directory

@@ -18,11 +18,14 @@ from dataclasses import astuple, dataclass, fields
 import numpy as np
 import pyarrow as pa
 
-from threatsift.llm.arrays import distinct_rows, run_starts
+from threatsift.llm.arrays import bounds, distinct_rows, run_starts, sorting_order
 from threatsift.llm.elias_fano import EliasFano
 
 COST_STEP = 0.05
 
+# The arrays of this many searches fit into a core's cache.
+_SEARCHES_AT_ONCE = 1 << 14
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The nearest costs. The grid is the same everywhere, so sharding never changes a score."""
@@ -48,19 +51,28 @@ class Level:
         """From distinct nodes that are sorted by parent and label."""
         steps = np.where(run_starts(parents), labels + 1, np.diff(labels, prepend=0))
         return cls(
-            EliasFano.encode(np.searchsorted(parents, np.arange(n_parents + 1))),
+            EliasFano.encode(bounds(np.bincount(parents, minlength=n_parents))),
             EliasFano.encode(np.cumsum(np.append(0, steps))),
             np.minimum(quantise(probabilities), 255).astype(np.uint8),
         )
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The child with each label and its rank among its siblings; -1 where there is none."""
-        (parents, labels), asked = distinct_rows(parents, labels)
-        begins, ends = self.pointers[parents], self.pointers[parents + 1]
-        places, is_equal = self.labels.successor(self.labels[begins] + 1 + labels)
-        is_found = is_equal & (places <= ends)
-        nodes, ranks = np.where(is_found, [places - 1, places - 1 - begins], -1)
-        return nodes[asked], ranks[asked]
+        """The child with each label and its rank among its siblings; -1 where there is none.
+
+        A parent or a label of -1 finds nothing.
+        """
+        nodes, ranks = np.full((2, len(parents)), -1)
+        asked = np.flatnonzero((parents >= 0) & (labels >= 0))
+        asked = asked[sorting_order(parents[asked], labels[asked])]
+        parents = parents[asked]
+        is_first = run_starts(parents)
+        parents, parent = parents[is_first], np.cumsum(is_first) - 1
+        begins, ends = self.pointers[np.stack([parents, parents + 1])]
+        places, is_equal = self.labels.successor(self.labels[begins][parent] + 1 + labels[asked])
+        found = np.flatnonzero(is_equal & (places <= ends[parent]))
+        asked, children = asked[found], places[found] - 1
+        nodes[asked], ranks[asked] = children, children - begins[parent[found]]
+        return nodes, ranks
 
     def cost_of(self, nodes: np.ndarray, otherwise: np.ndarray | int) -> np.ndarray:
         """The nodes' costs, and `otherwise` for those that were not found."""
@@ -77,11 +89,21 @@ class Trie:
     trigrams: Level
 
     def costs(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """What each w costs after u and v, given what it costs `alone`, without a context."""
+        """What each w costs after u and v, given what it costs `alone`, without a context.
+
+        Trigrams are searched in the trie's own order, so each run touches little of every level.
+        """
+        order, costs = sorting_order(v, u), np.empty(len(w), np.int64)
+        for begin in range(0, len(order), _SEARCHES_AT_ONCE):
+            run = order[begin : begin + _SEARCHES_AT_ONCE]
+            costs[run] = self._search(u[run], v[run], w[run], alone[run])
+        return costs
+
+    def _search(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, alone: np.ndarray) -> np.ndarray:
         word, _ = self.words.find(np.zeros_like(v), v)
-        bigram, rank = _find_below(self.bigrams, word, w)
-        context, _ = _find_below(self.contexts, word, u)
-        trigram, _ = _find_below(self.trigrams, context, rank)
+        bigram, rank = self.bigrams.find(word, w)
+        context, _ = self.contexts.find(word, u)
+        trigram, _ = self.trigrams.find(context, rank)
         after_v = self.bigrams.cost_of(bigram, self.words.cost_of(word, 0) + alone)
         return self.trigrams.cost_of(trigram, self.contexts.cost_of(context, 0) + after_v)
 
@@ -105,13 +127,6 @@ class Trie:
         return cls(*[Level(sequence(), sequence(), next(arrays)) for _ in fields(cls)])
 
 
-def _find_below(level: Level, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Like `Level.find`, where parents or labels may be missing."""
-    found, is_known = np.full((2, len(parents)), -1), (parents >= 0) & (labels >= 0)
-    found[0, is_known], found[1, is_known] = level.find(parents[is_known], labels[is_known])
-    return found
-
-
 def _flatten(nested: tuple) -> Iterator[np.ndarray]:
     for item in nested:
         yield from _flatten(item) if isinstance(item, tuple) else [item]

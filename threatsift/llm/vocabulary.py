@@ -36,15 +36,21 @@ class WordCounts:
     """Every word's count, by id. The id after the last stands for all unknown words.
 
     Words with one count have consecutive ids, so this keeps an entry per distinct count. For n
-    tokens there are fewer than sqrt(2 n) of those.
+    tokens there are fewer than sqrt(2 n) of those. The commonest words need no search among them.
     """
 
     def __init__(self, counts: np.ndarray, words_with_count: np.ndarray):
         self._counts, self._first_ids = np.append(counts, 0), bounds(words_with_count)
         self.n_words = int(self._first_ids[-1])
         self.n_tokens = int(counts @ words_with_count)
+        self._of_common = self._search(np.arange(min(self.n_words + 1, COMMON_WORDS)))
 
     def of(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self._of_common.take(ids, mode="clip"), ids >= len(self._of_common)
+        counts[rare] = self._search(ids[rare])
+        return counts
+
+    def _search(self, ids: np.ndarray) -> np.ndarray:
         return self._counts[np.searchsorted(self._first_ids, ids, "right") - 1]
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
